@@ -1,0 +1,55 @@
+"""Safe pieces of Spark SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column or table name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_one_of(value: str, texts: Iterable[str]) -> str:
+    """Whether a value equals one of the texts; false if there are none."""
+    options = ", ".join(map(literal, texts))
+    return f"{value} IN ({options})" if options else "false"
+
+
+def first_match(branches: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The value of the first condition that holds."""
+    whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches.items())
+    return f"CASE {whens} ELSE {otherwise} END"
+
+
+def struct_of(fields: Mapping[str, str]) -> str:
+    """A struct from field names and their values."""
+    return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
+
+
+def table_schema(columns: Mapping[str, str]) -> str:
+    """A schema for a reader, from column names and their types."""
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+
+
+def struct_type(fields: Mapping[str, str]) -> str:
+    """A struct type from field names and their types."""
+    return f"struct<{table_schema(fields)}>"
+
+
+def fields_of(struct: str, names: Iterable[str], prefix: str = "") -> list[str]:
+    """A select list that lifts the named fields out of a struct."""
+    return [f"{struct}.{quoted(name)} AS {quoted(prefix + name)}" for name in names]
+
+
+def named(**values: str) -> list[Column]:
+    """Columns for ``agg`` or ``select``, each named by its keyword."""
+    return [F.expr(f"{value} AS {quoted(name)}") for name, value in values.items()]
