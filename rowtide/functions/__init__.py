@@ -1,6 +1 @@
-"""Scalar expressions.
-
-Every function takes and returns Spark SQL text. The same text then serves in ``selectExpr``, in
-``where`` and in a catalog view, and a whole expression reaches the JVM in one call, which counts
-when a plan is built again for every micro-batch.
-"""
+"""Column expressions. All are built from Spark's own functions, so no row ever passes through Python."""

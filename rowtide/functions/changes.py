@@ -2,48 +2,78 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from rowtide.functions.syntax import first_match, is_one_of, literal, quoted, struct_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rowtide.functions.columns import first_match
 
 # The operation codes of a change message and their labels in the archive.
-OPERATION_LABELS = {"c": "INSERT", "u": "UPDATE", "d": "DELETE", "r": "SNAPSHOT"}
+INSERT, UPDATE, DELETE, SNAPSHOT_READ = "c", "u", "d", "r"
+OPERATION_LABELS = {INSERT: "INSERT", UPDATE: "UPDATE", DELETE: "DELETE", SNAPSHOT_READ: "SNAPSHOT"}
+
+CHANGE_ORDER_TYPE = "struct<is_streamed: boolean, lsn: bigint, offset: bigint, partition: int>"
 
-# A position after that of every message.
-LAST_OFFSET, LAST_PARTITION = str(2**63 - 1), str(2**31 - 1)
+_LAST_OFFSET, _LAST_PARTITION = 2**63 - 1, 2**31 - 1
 
 
-def operation_label(op: str) -> str:
+def operation_label(op: Column) -> Column:
     """The label of an operation code, or UNKNOWN."""
-    labels = {f"{op} = {literal(code)}": literal(label) for code, label in OPERATION_LABELS.items()}
-    return first_match(labels, otherwise="'UNKNOWN'")
+    return first_match((op == code, label) for code, label in OPERATION_LABELS.items()).otherwise("UNKNOWN")
 
 
-def row_image(op: str, before: str, after: str) -> str:
+def row_image(op: Column, before: Column, after: Column) -> Column:
     """The image that names the changed row: a delete has only the old one."""
-    return f"IF({op} = 'd', {before}, {after})"
+    return F.when(op == DELETE, before).otherwise(after)
+
+
+def lacks_key(image: Column, keys: Sequence[str]) -> Column:
+    """Whether any key column of a row image is null."""
+    return reduce(operator.or_, (image[key].isNull() for key in keys))
 
 
-def rejection_reason(op: str, image: str, keys: Sequence[str]) -> str:
+def rejection_reason(op: Column, image: Column, has_no_key: Column) -> Column:
     """Why a change cannot be applied, or null if it can."""
-    return first_match(
-        {
-            f"{op} IS NULL OR NOT {is_one_of(op, OPERATION_LABELS)}": "'unknown_op'",
-            f"{image} IS NULL": "'missing_image'",
-            " OR ".join(f"{image}.{quoted(key)} IS NULL" for key in keys): "'null_key'",
-        }
-    )
+    problem = F.when(image.isNull(), "missing_image").when(has_no_key, "null_key")
+    return F.when(op.isin(*OPERATION_LABELS), problem).otherwise("unknown_op")
+
+
+def is_valid() -> Column:
+    """Whether an event is a change that can be applied."""
+    return F.isnull("failure_reason")
 
 
-def change_order(op: str = "cdc_op", lsn: str = "src_lsn", offset: str = "offset", partition: str = "partition") -> str:
+def is_delete() -> Column:
+    return F.col("cdc_op") == DELETE
+
+
+def is_streamed() -> Column:
+    """Whether a change comes from the database log, and not from a snapshot."""
+    return F.col("cdc_op") != SNAPSHOT_READ
+
+
+def change_order() -> Column:
     """A struct that sorts the changes to one row from first to last, with nulls first.
 
     Snapshot reads come before everything else, because a transaction that was open during the
     snapshot later delivers changes whose log position is below the snapshot's.
     """
-    return struct_of({"is_streamed": f"{op} <> 'r'", "lsn": lsn, "offset": offset, "partition": partition})
+    return F.struct(is_streamed().alias("is_streamed"), F.col("src_lsn").alias("lsn"), "offset", "partition")
 
 
-def place_after_lsn(lsn: str) -> str:
-    """The place in :func:`change_order` that follows all snapshot reads and all changes up to a log position."""
-    return change_order("'u'", lsn, LAST_OFFSET, LAST_PARTITION)
+def log_order() -> Column:
+    """Sorts changes by log position alone, with no special place for snapshot reads."""
+    return F.struct("src_lsn", "offset", "partition")
+
+
+def last_place_at(lsn: Column, streamed: Column | bool = True) -> Column:
+    """The place in :func:`change_order` that follows every message with this log position."""
+    return F.struct(
+        F.lit(streamed).alias("is_streamed"),
+        lsn.alias("lsn"),
+        F.lit(_LAST_OFFSET).alias("offset"),
+        F.lit(_LAST_PARTITION).alias("partition"),
+    )

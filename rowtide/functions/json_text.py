@@ -1,35 +1,46 @@
-"""Strict JSON reading and compact JSON writing with Spark's own JSON functions."""
+"""Strict JSON reading and compact JSON writing."""
 
 from __future__ import annotations
 
-from rowtide.functions.syntax import literal
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from rowtide.functions.columns import computed_once
 
-def read_json(text: str, object_type: str) -> str:
-    """Parse text that should be one JSON object of a struct type; :func:`well_formed` judges the result.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-    ``from_json`` stops after the first value and ignores what follows it. Placing the text inside
-    a larger document exposes such leftovers in the same pass: they break the syntax, add a second
-    element, or end the document before its last member.
-    """
-    document = f"""concat('{{"values":[', {text}, '],"ended":true}}')"""
-    schema = f"values array<{object_type}>, ended boolean, error string"
-    return f"from_json({document}, {literal(schema)}, {_STRICT})"
 
+def read_json(text: Column, object_type: str) -> Column:
+    """Text as a struct, or null unless it is exactly one JSON object with no member of a wrong type.
 
-def well_formed(reading: str) -> str:
-    """Whether :func:`read_json` found exactly one object, with no member of a wrong type."""
-    whole = f"{reading}.error IS NULL AND {reading}.ended AND size({reading}.values) = 1"
-    return f"({whole} AND {json_object(reading)} IS NOT NULL)"
+    ``from_json`` alone returns half-parsed rows, and ignores whatever follows the first value. Placing
+    the text inside a larger document exposes such leftovers in the same pass: they break the syntax,
+    add a second element, or end the document before its last member.
+    """
 
+    def sole_object(document: Column) -> Column:
+        objects = document["objects"]
+        return F.when(document["error"].isNull() & document["ended"] & (F.size(objects) == 1), objects[0])
 
-def json_object(reading: str) -> str:
-    """The object that :func:`read_json` found. It may be half-parsed unless it is :func:`well_formed`."""
-    return f"get({reading}.values, 0)"
+    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"ended":true}'))
+    schema = f"objects array<{object_type}>, ended boolean, error string"
+    return computed_once(F.from_json(wrapped, schema, _STRICT), sole_object)
 
 
-def write_json(struct: str) -> str:
+def write_json(struct: Column) -> Column:
     """A struct as compact JSON, with its nulls written out."""
-    return f"to_json({struct}, map('ignoreNullFields', 'false'))"
+    return F.to_json(struct, {"ignoreNullFields": "false"})
+
+
+def may_hold_code(text: Column, codes: Iterable[str]) -> Column:
+    """A cheap test that fails only for JSON in which none of the one-letter strings occurs.
+
+    JSON can spell a letter plainly or as a Unicode escape. A job that needs only rare operations
+    uses this to leave most values unparsed.
+    """
+    spellings = {form for code in codes for form in (f'"{code}"', f'"\\u{ord(code):04x}"', f'"\\u{ord(code):04X}"')}
+    return reduce(operator.or_, map(text.contains, sorted(spellings)))

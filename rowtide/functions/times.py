@@ -4,28 +4,34 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The years 1 to 9999, in days and in milliseconds since 1970-01-01.
 FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 FIRST_MILLI, LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
+MILLISECOND = timedelta(milliseconds=1)
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_SECONDS_PER_DAY = 86_400
 
 
-def timestamp_from_millis(millis: str) -> str:
+def timestamp_from_millis(millis: Column) -> Column:
     """The exact time, or null outside the years 1 to 9999, where ``timestamp_millis`` alone can fail."""
-    return f"IF({millis} >= {FIRST_MILLI} AND {millis} <= {LAST_MILLI}, timestamp_millis({millis}), NULL)"
+    return F.when(millis.between(FIRST_MILLI, LAST_MILLI), F.timestamp_millis(millis))
 
 
-def date_from_days(days: str) -> str:
+def date_from_days(days: Column) -> Column:
     """The date, or null outside the years 1 to 9999."""
-    return f"IF({days} >= {FIRST_DAY} AND {days} <= {LAST_DAY}, date_from_unix_date({days}), NULL)"
+    return F.when(days.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(days))
 
 
-def utc_date(timestamp: str) -> str:
+def utc_date(timestamp: Column | str) -> Column:
     """The date of a timestamp in UTC."""
-    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400) AS INT))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
 def epoch_millis(moment: datetime) -> int:
     """The whole milliseconds from 1970 to a moment, which must carry a time zone."""
-    return (moment - _EPOCH) // timedelta(milliseconds=1)
+    return (moment - _EPOCH) // MILLISECOND

@@ -2,39 +2,40 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, TimestampNTZType, TimestampType
 
-from rowtide.functions.syntax import literal
 from rowtide.functions.times import date_from_days, timestamp_from_millis
 
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
-def to_wire(value: str, kind: DataType) -> str:
+def to_wire(value: Column, kind: DataType) -> Column:
     """The wire form of a value of the given type. Times lose their sub-millisecond digits."""
     match kind:
         case DecimalType():
             # Unlike a plain cast, try_cast never writes an exponent, whatever the ANSI setting.
-            return f"try_cast({value} AS STRING)"
+            return value.try_cast("string")
         case TimestampType():
-            return f"unix_millis({value})"
+            return F.unix_millis(value)
         case TimestampNTZType():
-            return f"unix_millis(CAST(concat(CAST({value} AS STRING), 'Z') AS TIMESTAMP_LTZ))"
+            return F.unix_millis(F.concat(value.cast("string"), F.lit("Z")).cast("timestamp_ltz"))
         case DateType():
-            return f"unix_date({value})"
+            return F.unix_date(value)
     return value
 
 
-def from_wire(value: str, kind: DataType) -> str:
+def from_wire(value: Column, kind: DataType) -> Column:
     """A wire value as the given type, or null if it is not a value of that type."""
     match kind:
         case DecimalType():
-            return f"IF({value} RLIKE {literal(_PLAIN_DECIMAL)}, try_cast({value} AS {kind.simpleString()}), NULL)"
+            return F.when(value.rlike(_PLAIN_DECIMAL), value.try_cast(kind))
         case TimestampType():
             return timestamp_from_millis(value)
         case TimestampNTZType():
-            millis = f"unix_millis({timestamp_from_millis(value)})"
-            return f"timestampadd(MILLISECOND, {millis}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+            millis = F.unix_millis(timestamp_from_millis(value))
+            return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01").cast(kind))
         case DateType():
             return date_from_days(value)
     return value

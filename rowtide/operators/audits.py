@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import fields_of, first_match, literal, named, quoted
+from rowtide.functions.changes import is_delete, is_streamed
+from rowtide.functions.columns import fields_of, first_match
 from rowtide.operators.merging import live_rows
 from rowtide.operators.sequences import Sequences, max_before
+from rowtide.operators.stacking import stack_by_name
 from rowtide.operators.wire_columns import encode_columns
 from rowtide.tables import Table, shared_keys
 
+MISSING_IN_REPLICA, MISSING_IN_SOURCE, DIFFERENT = "missing_in_replica", "missing_in_source", "different"
+
 
 def redeliveries(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes, by key, operation and lsn, found at several positions, and whether their after images disagree."""
-    identity = ["table_name", *map(quoted, keys), "cdc_op", "src_lsn"]
-    deliveries = changes.where("src_lsn IS NOT NULL").selectExpr(
+    deliveries = changes.where(F.isnotnull("src_lsn")).select(
         "table_name",
         *fields_of("image", keys),
         "cdc_op",
@@ -25,26 +28,26 @@ def redeliveries(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         "partition",
         "offset",
         "kafka_ts",
-        "IF(cdc_op = 'd', NULL, after) AS after",
+        F.when(~is_delete(), F.col("after")).alias("after"),
     )
     copies = (
         deliveries.distinct()
-        .groupBy(*identity)
+        .groupBy("src_lsn", *keys, "cdc_op", "table_name")
         .agg(
-            *named(
-                n_deliveries="count(*)",
-                first_seen="min(kafka_ts)",
-                last_seen="max(kafka_ts)",
-                conflicting="NOT min(after) <=> max(after)",
-            )
+            F.count("*").alias("n_deliveries"),
+            F.min("kafka_ts").alias("first_seen"),
+            F.max("kafka_ts").alias("last_seen"),
+            (~F.min("after").eqNullSafe(F.max("after"))).alias("conflicting"),
         )
     )
-    return copies.where("n_deliveries > 1")
+    return copies.where(F.col("n_deliveries") > 1).select(
+        "table_name", *keys, "cdc_op", "src_lsn", "n_deliveries", "first_seen", "last_seen", "conflicting"
+    )
 
 
 def overtaken_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Streamed changes that follow, in their partition, a change to the same row with a ``newer_lsn``."""
-    streamed = changes.where("cdc_op <> 'r' AND src_lsn IS NOT NULL").selectExpr(
+    streamed = changes.where(is_streamed() & F.isnotnull("src_lsn")).select(
         "topic", "partition", "offset", *fields_of("image", keys), "cdc_op", "src_lsn"
     )
     arrivals = Sequences.of(streamed, [*keys, "topic", "partition"], ["offset"])
@@ -52,32 +55,46 @@ def overtaken_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return arrivals.with_columns(newer_lsn=max_before("src_lsn")).rows.where("src_lsn < newer_lsn").distinct()
 
 
+def keys_in_several_partitions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose changes came through more than one partition, so that the broker did not keep their order.
+
+    ``home_partition`` is the one with most of a row's distinct messages, the lowest of them on a tie,
+    and ``n_strays`` counts the messages elsewhere.
+    """
+    positions = changes.select("table_name", *fields_of("image", keys), "partition", "offset")
+    per_partition = positions.groupBy("table_name", *keys, "partition").agg(F.count_distinct("offset").alias("n"))
+    per_key = per_partition.groupBy("table_name", *keys).agg(
+        F.count("*").alias("n_partitions"),
+        F.min_by("partition", F.struct(-F.col("n"), "partition")).alias("home_partition"),
+        F.sum("n").alias("n_messages"),
+        (F.sum("n") - F.max("n")).alias("n_strays"),
+    )
+    return per_key.where(F.col("n_partitions") > 1)
+
+
 def reconcile(changes: DataFrame, tables: Sequence[Table], sources: Mapping[str, DataFrame]) -> DataFrame:
     """The keys on which the replica that the changes imply disagrees with the source tables, given by name.
 
     Rows are compared in wire form on the declared columns. All tables share one aggregate and one
     join, which reuses the aggregate's partitioning.
     """
-    keys = shared_keys(tables)
-    source_rows = (
-        encode_columns(sources[table.name].selectExpr(*map(quoted, table.columns))).selectExpr(
-            f"{literal(table.name)} AS table_name", *map(quoted, keys), "struct(*) AS _source"
-        )
-        for table in tables
-    )
-    source = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), source_rows)
-    pairs = live_rows(changes, keys, "after AS _replica").join(source, [*keys, "table_name"], "full")
+    keys, replica, source = shared_keys(tables), F.col("_replica"), F.col("_source")
 
-    def differing(table: Table) -> str:
-        names = (f"IF(_replica.{quoted(c)} <=> _source.{quoted(c)}, NULL, {literal(c)})" for c in table.columns)
-        return f"concat_ws(',', {', '.join(names)})"
+    def source_rows(table: Table) -> DataFrame:
+        rows = encode_columns(sources[table.name].select(*table.columns))
+        return rows.select(*keys, F.struct("*").alias("_source"))
 
-    finding = first_match(
-        {"_replica IS NULL": "'missing_in_replica'", "_source IS NULL": "'missing_in_source'"}, otherwise="'different'"
-    )
-    columns = first_match(
-        {"_replica IS NULL OR _source IS NULL": "NULL"}
-        | {f"table_name = {literal(table.name)}": differing(table) for table in tables}
+    def differing(table: Table) -> Column:
+        return F.concat_ws(",", *(F.when(~replica[name].eqNullSafe(source[name]), name) for name in table.columns))
+
+    all_sources = stack_by_name({table.name: source_rows(table) for table in tables}, "table_name")
+    pairs = live_rows(changes, keys, F.col("after").alias("_replica")).join(all_sources, [*keys, "table_name"], "full")
+    missing = F.when(replica.isNull(), MISSING_IN_REPLICA).when(source.isNull(), MISSING_IN_SOURCE)
+    columns = first_match((F.col("table_name") == table.name, differing(table)) for table in tables)
+    compared = pairs.select(
+        "table_name",
+        *keys,
+        missing.otherwise(DIFFERENT).alias("finding"),
+        F.when(missing.isNull(), columns).alias("differing_columns"),
     )
-    compared = pairs.selectExpr("table_name", *map(quoted, keys), f"{finding} AS finding", f"{columns} AS differing_columns")
-    return compared.where("NOT differing_columns <=> ''")
+    return compared.where(~F.col("differing_columns").eqNullSafe(""))

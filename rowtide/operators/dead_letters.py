@@ -5,35 +5,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import first_match, literal, named
+from rowtide.functions.changes import is_valid
+from rowtide.functions.columns import fields_of, first_match
 from rowtide.functions.times import utc_date
 from rowtide.operators.merging import keep_latest
 from rowtide.operators.parsing import parse_values
+from rowtide.operators.positions import POSITION
 from rowtide.tables import ENVELOPE, FLATTENED, Table
 
 STILL_DEAD = "still_dead"
 
-_POSITION = ["topic", "partition", "offset"]
-
 
 def summarize_letters(letters: DataFrame) -> DataFrame:
-    """Letters, distinct messages, tombstones and bytes per UTC day of failure, topic and reason."""
-    group = ["failed_date", "topic", "failure_reason"]
-    distinct = letters.selectExpr(
-        *_POSITION, "failed_at", "failure_reason", "kafka_ts", "octet_length(raw_value) AS bytes"
-    ).distinct()
+    """Letters, distinct messages, tombstones and bytes per UTC day of failure, topic and reason.
+
+    A message fails at most once at any instant, so copies are found without shuffling their text.
+    """
+    sizes = letters.select(*POSITION, "failed_at", "failure_reason", "kafka_ts", F.octet_length("raw_value").alias("n"))
     return (
-        distinct.selectExpr("*", f"{utc_date('failed_at')} AS failed_date")
-        .groupBy(*group)
+        sizes.distinct()
+        .groupBy(utc_date("failed_at").alias("failed_date"), "topic", "failure_reason")
         .agg(
-            *named(
-                n_letters="count(*)",
-                n_messages="count(DISTINCT partition, offset)",
-                n_tombstones="count_if(bytes IS NULL)",
-                raw_bytes="sum(coalesce(bytes, 0))",
-                oldest_kafka_ts="min(kafka_ts)",
-            )
+            F.count("*").alias("n_letters"),
+            F.count_distinct("partition", "offset").alias("n_messages"),
+            F.count_if(F.isnull("n")).alias("n_tombstones"),
+            F.sum(F.zeroifnull("n")).alias("raw_bytes"),
+            F.min("kafka_ts").alias("oldest_kafka_ts"),
         )
     )
 
@@ -44,11 +43,12 @@ def judge_again(letters: DataFrame, tables: Sequence[Table]) -> DataFrame:
     Gives the ``letter``, the ``outcome`` (a wire format, or ``still_dead``) and the recovered
     ``event``, whose columns can be merged like those of any parsed message.
     """
-    rows = keep_latest(letters, _POSITION, "failed_at").selectExpr("struct(*) AS letter")
-    for wire in (ENVELOPE, FLATTENED):
-        message = rows.selectExpr("*", *(f"letter.{name}" for name in (*_POSITION, "kafka_ts", "raw_value")))
-        events = parse_values(message, [table.sent_as(wire) for table in tables])
-        event = ", ".join(name for name in events.columns if name not in rows.columns)
-        rows = events.selectExpr(*rows.columns, f"IF(failure_reason IS NULL, struct({event}), NULL) AS {wire}")
-    outcome = first_match({f"{wire} IS NOT NULL": literal(wire) for wire in (ENVELOPE, FLATTENED)}, literal(STILL_DEAD))
-    return rows.selectExpr("letter", f"{outcome} AS outcome", f"coalesce({ENVELOPE}, {FLATTENED}) AS event")
+    wires = (ENVELOPE, FLATTENED)
+    rows = keep_latest(letters, POSITION, "failed_at").select(F.struct("*").alias("letter"))
+    for wire in wires:
+        messages = rows.select("*", *fields_of("letter", [*POSITION, "kafka_ts", "raw_value"]))
+        events = parse_values(messages, [table.sent_as(wire) for table in tables])
+        event = F.struct(*(name for name in events.columns if name not in rows.columns))
+        rows = events.select(*rows.columns, F.when(is_valid(), event).alias(wire))
+    outcome = first_match((F.isnotnull(wire), wire) for wire in wires).otherwise(STILL_DEAD)
+    return rows.select("letter", outcome.alias("outcome"), F.coalesce(*wires).alias("event"))

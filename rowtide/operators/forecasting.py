@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import literal, named
 from rowtide.functions.times import epoch_millis
 from rowtide.operators.positions import count_messages
 from rowtide.operators.routing import subscribed, table_of_topic
@@ -18,19 +18,19 @@ _HOUR_MS = 3_600_000
 
 def hourly_volume(messages: DataFrame, tables: Sequence[Table], start: datetime, end: datetime) -> DataFrame:
     """The ``actual`` distinct messages of each table in every ``hour`` since 1970 from start to before end."""
-    first, stop = epoch_millis(start) // _HOUR_MS, epoch_millis(end) // _HOUR_MS
-    in_range = f"timestamp >= timestamp_millis({first * _HOUR_MS}) AND timestamp < timestamp_millis({stop * _HOUR_MS})"
+    first, stop, arrival = _hour_of(start), _hour_of(end), F.col("timestamp")
     hours = (
         subscribed(messages, tables)
-        .where(in_range)
-        .selectExpr("*", f"{table_of_topic(tables)} AS table_name", "floor(unix_seconds(timestamp) / 3600) AS hour")
+        .where((arrival >= _start_of(F.lit(first))) & (arrival < _start_of(F.lit(stop))))
+        .withColumns({"table_name": table_of_topic(tables), "hour": F.floor(F.unix_millis(arrival) / _HOUR_MS)})
     )
     busy = count_messages(hours, ["table_name", "hour"]).select("table_name", "hour", "n_messages")
-    names = ", ".join(literal(table.name) for table in tables)
-    silent = messages.sparkSession.range(first, stop, numPartitions=1).selectExpr(
-        f"explode(array({names})) AS table_name", "id AS hour", "0L AS n_messages"
+    silent = messages.sparkSession.range(first, stop, numPartitions=1).select(
+        F.explode(F.lit([table.name for table in tables])).alias("table_name"),
+        F.col("id").alias("hour"),
+        F.lit(0).alias("n_messages"),
     )
-    return busy.unionByName(silent).groupBy("table_name", "hour").agg(*named(actual="sum(n_messages)"))
+    return busy.unionByName(silent).groupBy("table_name", "hour").agg(F.sum("n_messages").alias("actual"))
 
 
 def forecast_volume(volume: DataFrame, cutoff: datetime) -> DataFrame:
@@ -40,22 +40,35 @@ def forecast_volume(volume: DataFrame, cutoff: datetime) -> DataFrame:
     database tend to share one daily cycle. So the prediction leans from the table's own mean toward
     the shared cycle at the table's level, by the part of their difference that noise explains
     (James-Stein shrinkage). A table with a rhythm of its own keeps it.
+
+    The windows run over one row per table and hour, however many messages there were.
     """
-    cutoff_hour = epoch_millis(cutoff) // _HOUR_MS
-    slot, table = "PARTITION BY table_name, hour_of_day", "PARTITION BY table_name"
-    own = volume.selectExpr(
-        "*", "pmod(hour, 24) AS hour_of_day", f"IF(hour < {cutoff_hour}, DOUBLE(actual), NULL) AS seen"
-    ).selectExpr(
-        "*",
-        f"coalesce(avg(seen) OVER ({slot}), 0) AS own",
-        f"try_divide(avg(seen * seen) OVER ({slot}) - pow(avg(seen) OVER ({slot}), 2),"
-        f" count(seen) OVER ({slot}) - 1) AS noise",
-        "avg(seen) OVER (PARTITION BY hour_of_day) AS cycle",
+    is_past, hour_of_day = F.col("hour") < _hour_of(cutoff), F.pmod("hour", F.lit(24))
+    slot, table = Window.partitionBy("table_name", hour_of_day), Window.partitionBy("table_name")
+    seen, own, cycle, shared = F.when(is_past, F.col("actual")), F.col("own"), F.col("cycle"), F.col("shared")
+
+    def ratio_of_means(upper: Column, lower: Column) -> Column:
+        return F.coalesce(F.try_divide(F.avg(upper).over(table), F.avg(lower).over(table)), F.lit(0.0))
+
+    means = volume.withColumns(
+        {
+            "own": F.coalesce(F.avg(seen).over(slot), F.lit(0.0)),
+            "noise": F.try_divide(F.var_samp(seen).over(slot), F.count(seen).over(slot)),
+            "cycle": F.coalesce(F.avg(seen).over(Window.partitionBy(hour_of_day)), F.lit(0.0)),
+        }
     )
-    shared = own.selectExpr("*", f"coalesce(cycle * try_divide(avg(own) OVER ({table}), avg(cycle) OVER ({table})), 0) AS shared")
-    lean = f"least(1, coalesce(try_divide(avg(noise) OVER ({table}), avg(pow(own - shared, 2)) OVER ({table})), 0))"
+    lean = F.least(F.lit(1.0), ratio_of_means(F.col("noise"), (own - shared) ** 2))
     return (
-        shared.selectExpr("*", f"round(own + {lean} * (shared - own), 6) AS predicted")
-        .where(f"hour >= {cutoff_hour}")
-        .selectExpr("table_name", "timestamp_seconds(hour * 3600) AS hour_start", "actual", "predicted")
+        means.withColumn("shared", cycle * ratio_of_means(own, cycle))
+        .withColumn("predicted", F.round(own + lean * (shared - own), 6))
+        .where(~is_past)
+        .select("table_name", _start_of(F.col("hour")).alias("hour_start"), "actual", "predicted")
     )
+
+
+def _hour_of(moment: datetime) -> int:
+    return epoch_millis(moment) // _HOUR_MS
+
+
+def _start_of(hour: Column) -> Column:
+    return F.timestamp_millis(hour.cast("long") * _HOUR_MS)

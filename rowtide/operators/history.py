@@ -5,21 +5,28 @@ Every function takes the valid changes of one table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.changes import change_order
-from rowtide.functions.syntax import fields_of, first_match, literal, named, quoted, struct_of
+from rowtide.functions.changes import CHANGE_ORDER_TYPE, UPDATE, change_order, is_delete
+from rowtide.functions.columns import fields_of
 from rowtide.operators.merging import live_rows
 from rowtide.operators.sequences import Sequences, following, previous, sum_before
 from rowtide.tables import Table
 
+PLACE_TYPE = f"struct<order: {CHANGE_ORDER_TYPE}, commit_ms: bigint>"
+
 
 def state_as_of(changes: DataFrame, table: Table, commit_ms: int) -> DataFrame:
     """The table as the changes committed up to a moment left it, however late they arrived."""
-    return live_rows(changes.where(f"src_ts_ms <= {commit_ms}"), table.keys, "after", "src_ts_ms").selectExpr(
-        *fields_of("after", table.columns), "cdc_op AS _cdc_op", "src_lsn AS _cdc_lsn", "src_ts_ms AS commit_ms"
+    rows = live_rows(changes.where(F.col("src_ts_ms") <= commit_ms), table.keys, "after", "src_ts_ms")
+    return rows.select(
+        *fields_of("after", table.columns),
+        F.col("cdc_op").alias("_cdc_op"),
+        F.col("src_lsn").alias("_cdc_lsn"),
+        F.col("src_ts_ms").alias("commit_ms"),
     )
 
 
@@ -28,32 +35,31 @@ def net_effect(changes: DataFrame, table: Table, from_ms: int, to_ms: int) -> Da
 
     Both states come out of a single aggregate, so there is no join. Changes that cancel out give no row.
     """
+    committed, earlier, later = F.col("src_ts_ms"), F.col("_earlier"), F.col("_later")
 
-    def row_at(commit_ms: int) -> str:
-        return f"max_by(IF(cdc_op = 'd', NULL, after), {change_order()}) FILTER (WHERE src_ts_ms <= {commit_ms})"
+    def row_at(commit_ms: int) -> Column:
+        return F.max_by(F.when(~is_delete(), F.col("after")), F.when(committed <= commit_ms, change_order()))
 
     states = (
-        changes.where(f"src_ts_ms <= {max(from_ms, to_ms)}")
-        .groupBy(*(f"image.{quoted(key)}" for key in table.keys))
-        .agg(*named(_earlier=row_at(from_ms), _later=row_at(to_ms)))
+        changes.where(committed <= max(from_ms, to_ms))
+        .groupBy(*fields_of("image", table.keys))
+        .agg(row_at(from_ms).alias("_earlier"), row_at(to_ms).alias("_later"))
     )
-    action = first_match({"_earlier IS NULL": "'INSERT'", "_later IS NULL": "'DELETE'"}, otherwise="'UPDATE'")
-    return states.where("NOT _earlier <=> _later").selectExpr(
-        f"{action} AS action", *fields_of("coalesce(_later, _earlier)", table.columns)
+    action = F.when(earlier.isNull(), "INSERT").when(later.isNull(), "DELETE").otherwise("UPDATE")
+    return (
+        states.where(~earlier.eqNullSafe(later))
+        .select(action.alias("action"), F.coalesce(later, earlier).alias("row"))
+        .select("action", *fields_of("row", table.columns))
     )
 
 
-def tracked_values(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def tracked_values(changes: DataFrame, keys: Sequence[str], columns: Iterable[str]) -> DataFrame:
     """Each change as its key, its ``_place`` in order (ending in the commit time) and its ``_value``.
 
     The value is a struct of the tracked columns, or null for a delete.
     """
-    value = struct_of({name: f"after.{quoted(name)}" for name in columns})
-    return changes.selectExpr(
-        *fields_of("image", keys),
-        f"{struct_of({'order': change_order(), 'commit_ms': 'src_ts_ms'})} AS _place",
-        f"IF(cdc_op = 'd', NULL, {value}) AS _value",
-    )
+    place = F.struct(change_order().alias("order"), F.col("src_ts_ms").alias("commit_ms"))
+    return changes.select(*fields_of("image", keys), place.alias("_place"), _value_after(columns).alias("_value"))
 
 
 def value_runs(values: DataFrame, keys: Sequence[str], resume_from: DataFrame | None = None) -> DataFrame:
@@ -63,36 +69,35 @@ def value_runs(values: DataFrame, keys: Sequence[str], resume_from: DataFrame |
     ``_until`` is the place of the next run. ``resume_from`` may hold one earlier run per key, which
     stands in for everything before that key's values, and from which the numbers go on.
     """
-    steps = values.selectExpr("*", "1L AS _run", "BIGINT(_value IS NOT NULL) AS _version")
+    steps = values.withColumns({"_run": F.lit(1).cast("long"), "_version": F.isnotnull("_value").cast("long")})
     if resume_from is not None:
-        steps = steps.unionByName(resume_from.selectExpr(*map(quoted, steps.columns)))
+        steps = steps.unionByName(resume_from.select(*steps.columns))
     runs = (
         Sequences.of(steps, keys, ["_place"])
-        .with_columns(_previous=previous("struct(_value)"))
-        .where("_previous IS NULL OR NOT _previous._value <=> _value")
+        .with_columns(_previous=previous(F.struct("_value")))
+        .where(~F.struct("_value").eqNullSafe(F.col("_previous")))
         .with_columns(_runs=sum_before("_run"), _versions=sum_before("_version"), _until=following("_place"))
     )
-    return runs.rows.selectExpr(
-        *map(quoted, values.columns),
-        "coalesce(_runs, 0) + _run AS _run",
-        "coalesce(_versions, 0) + _version AS _version",
+    return runs.rows.select(
+        *values.columns,
+        (F.zeroifnull("_runs") + F.col("_run")).alias("_run"),
+        (F.zeroifnull("_versions") + F.col("_version")).alias("_version"),
         "_until",
     )
 
 
 def row_versions(changes: DataFrame, table: Table) -> DataFrame:
     """A type 2 history: one row per version of each key, with the log positions and commit times of its span."""
-    columns = [name for name in table.columns if name not in table.keys]
-    runs = value_runs(tracked_values(changes, table.keys, columns or table.keys), table.keys)
-    return runs.where("_value IS NOT NULL").selectExpr(
-        *map(quoted, table.keys),
-        "_version AS version",
-        *fields_of("_value", columns),
-        "_place.order.lsn AS valid_from_lsn",
-        "_place.commit_ms AS valid_from_ms",
-        "_until.order.lsn AS valid_to_lsn",
-        "_until.commit_ms AS valid_to_ms",
-        "_until IS NULL AS is_current",
+    runs = value_runs(tracked_values(changes, table.keys, table.value_columns or table.keys), table.keys)
+    return runs.where(F.isnotnull("_value")).select(
+        *table.keys,
+        F.col("_version").alias("version"),
+        *fields_of("_value", table.value_columns),
+        F.col("_place.order.lsn").alias("valid_from_lsn"),
+        F.col("_place.commit_ms").alias("valid_from_ms"),
+        F.col("_until.order.lsn").alias("valid_to_lsn"),
+        F.col("_until.commit_ms").alias("valid_to_ms"),
+        F.isnull("_until").alias("is_current"),
     )
 
 
@@ -102,40 +107,37 @@ def column_changes(changes: DataFrame, table: Table) -> DataFrame:
     Updates rarely carry a before image, so the old values come from the key's preceding change.
     A repeated message follows its own copy, differs in nothing, and so is reported once.
     """
-    differences = ", ".join(
-        struct_of({"name": literal(name), "old": f"STRING(_old.{quoted(name)})", "new": f"STRING(_value.{quoted(name)})"})
-        for name in table.columns
-    )
-    updates = _steps(changes, table.keys, list(table.columns)).where("cdc_op = 'u' AND _old <> _value")
-    return (
-        updates.selectExpr("*", f"explode(array({differences})) AS _column")
-        .where("NOT _column.old <=> _column.new")
-        .selectExpr(
-            "partition",
-            "offset",
-            *map(quoted, table.keys),
-            "src_lsn",
-            "_column.name AS column_name",
-            "_column.old AS old_value",
-            "_column.new AS new_value",
+    old, new = F.col("_old"), F.col("_value")
+    comparisons = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            old[name].cast("string").alias("old_value"),
+            new[name].cast("string").alias("new_value"),
         )
+        for name in table.columns
     )
+    updates = _steps(changes, table.keys, table.columns).where(F.col("cdc_op") == UPDATE)
+    compared = updates.select("partition", "offset", *table.keys, "src_lsn", F.inline(F.array(*comparisons)))
+    return compared.where(~F.equal_null("old_value", "new_value"))
 
 
 def value_transitions(changes: DataFrame, table: Table, column: str) -> DataFrame:
     """How often, and in how many distinct rows, a column went from one value to another. A delete breaks the chain."""
-    moves = _steps(changes, table.keys, [column]).where("_old <> _value")
-    per_row = moves.groupBy(
-        *named(from_value=f"_old.{quoted(column)}", to_value=f"_value.{quoted(column)}"), *map(quoted, table.keys)
-    ).agg(*named(_moves="count(*)"))
-    return per_row.groupBy("from_value", "to_value").agg(*named(n_transitions="sum(_moves)", n_rows="count(*)"))
-
-
-def _steps(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The changes that take a live row from the columns' ``_old`` values to their new ``_value``."""
-    value = struct_of({name: f"after.{quoted(name)}" for name in columns})
-    values = changes.selectExpr(
-        *fields_of("image", keys), "cdc_op", "src_lsn", "offset", "partition", f"IF(cdc_op = 'd', NULL, {value}) AS _value"
+    move = F.col("_old")[column].alias("from_value"), F.col("_value")[column].alias("to_value")
+    per_row = _steps(changes, table.keys, [column]).groupBy(*move, *table.keys).agg(F.count("*").alias("_moves"))
+    return per_row.groupBy("from_value", "to_value").agg(
+        F.sum("_moves").alias("n_transitions"), F.count("*").alias("n_rows")
+    )
+
+
+def _value_after(columns: Iterable[str]) -> Column:
+    return F.when(~is_delete(), F.struct(*fields_of("after", columns)))
+
+
+def _steps(changes: DataFrame, keys: Sequence[str], columns: Iterable[str]) -> DataFrame:
+    """The changes that take a live row from the columns' ``_old`` values to a different ``_value``."""
+    values = changes.select(
+        *fields_of("image", keys), "cdc_op", "src_lsn", "offset", "partition", _value_after(columns).alias("_value")
     )
-    pairs = Sequences.of(values, keys, [change_order()]).with_columns(_previous=previous("struct(_value)")).rows
-    return pairs.selectExpr("*", "_previous._value AS _old").where("_old IS NOT NULL AND _value IS NOT NULL")
+    pairs = Sequences.of(values, keys, [change_order()]).with_columns(_previous=previous(F.struct("_value"))).rows
+    return pairs.withColumn("_old", F.col("_previous._value")).where(F.col("_old") != F.col("_value"))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import named, quoted
 from rowtide.operators.sequences import Sequences, last_before, max_before, min_before
 from rowtide.operators.skew import fits_broadcast, hot_key_test, shuffle_width
 from rowtide.storage import stage
 
-_MAX_SALTS = 1024
+_SALTS_PER_TASK = 4
 
 
 def lookup_join(
@@ -27,14 +27,16 @@ def lookup_join(
     is_hot = None if fits_broadcast(dimension) else hot_key_test(facts if like is None else like, on)
     if is_hot is None:
         return facts.join(dimension, list(on), how)
-    salts = min(_MAX_SALTS, 4 * shuffle_width(facts.sparkSession))
-    spread = facts.selectExpr("*", f"IF({is_hot}, pmod(hash(*), {salts}), 0) AS _salt")
-    repeated = dimension.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0))) AS _salt")
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    salts = _SALTS_PER_TASK * shuffle_width(facts.sparkSession)
+    # A task that runs again draws the same salts, and identical rows in different tasks draw different ones.
+    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    spread = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    return spread.join(dimension.withColumn("_salt", F.explode(all_salts)), [*on, "_salt"], how).drop("_salt")
 
 
 def as_of_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], order: Sequence[str], value: str, strict: bool = False
+    left: DataFrame, right: DataFrame, on: Sequence[str], order: Column | str, value: str, strict: bool = False
 ) -> DataFrame:
     """Give each left row the ``value`` of the last right row at or, if ``strict``, before its place in order.
 
@@ -42,7 +44,7 @@ def as_of_join(
     which is never null there. The sides are merged into one sequence, so no pairs are formed.
     """
     merged = _interleave(left, right, on, order, strict).with_columns(_partner=last_before(value))
-    return merged.rows.where("_is_left").selectExpr(*map(quoted, left.columns), f"_partner AS {value}")
+    return merged.rows.where("_is_left").select(*left.columns, F.col("_partner").alias(value))
 
 
 def recent_as_of_join(
@@ -54,20 +56,21 @@ def recent_as_of_join(
     it does, the nearest earlier row decides; only the left rows that it leaves in doubt go through
     a search of their whole time range, in which copies of one left row become one.
     """
-    right_time = f"IF(_is_left, NULL, {time})"
-    merged = _interleave(left, right, on, [order], strict=True).with_columns(
+    now = F.col(time)
+    right_time = F.when(~F.col("_is_left"), now)
+    merged = _interleave(left, right, on, order, strict=True).with_columns(
         _partner=last_before(value),
         _nearest=last_before(right_time),
         _oldest=min_before(right_time),
         _newest=max_before(right_time),
     )
-    nearest_fits = f"_nearest >= {time} - {max_age} AND _nearest <= {time}"
-    another_may_fit = f"_newest >= {time} - {max_age} AND _oldest <= {time}"
+    nearest_fits = F.col("_nearest").between(now - max_age, now)
+    another_may_fit = (F.col("_newest") >= now - max_age) & (F.col("_oldest") <= now)
     judged = stage(
-        merged.rows.where("_is_left").selectExpr(
-            *map(quoted, left.columns),
-            f"IF({nearest_fits}, _partner, NULL) AS {value}",
-            f"coalesce(NOT ({nearest_fits}) AND {another_may_fit}, false) AS _in_doubt",
+        merged.rows.where("_is_left").select(
+            *left.columns,
+            F.when(nearest_fits, F.col("_partner")).alias(value),
+            (~nearest_fits & another_may_fit).eqNullSafe(True).alias("_in_doubt"),
         )
     )
     settled = judged.where("NOT _in_doubt").drop("_in_doubt")
@@ -77,11 +80,11 @@ def recent_as_of_join(
     return settled.unionByName(_search_time_ranges(doubtful, right, on, order, value, time, max_age))
 
 
-def _interleave(left: DataFrame, right: DataFrame, on: Sequence[str], order: Sequence[str], strict: bool) -> Sequences:
-    both = left.selectExpr("*", "true AS _is_left").unionByName(
-        right.selectExpr("*", "false AS _is_left"), allowMissingColumns=True
+def _interleave(left: DataFrame, right: DataFrame, on: Sequence[str], order: Column | str, strict: bool) -> Sequences:
+    both = left.withColumn("_is_left", F.lit(True)).unionByName(
+        right.withColumn("_is_left", F.lit(False)), allowMissingColumns=True
     )
-    return Sequences.of(both, on, [*order, "NOT _is_left" if strict else "_is_left"])
+    return Sequences.of(both, on, [order, ~F.col("_is_left") if strict else "_is_left"])
 
 
 def _search_time_ranges(
@@ -93,20 +96,21 @@ def _search_time_ranges(
     A left row's range is covered by the first and the last span of each size that it holds whole.
     Within one span, time no longer matters, so a plain as-of join finds the span's best partner.
     """
-    sizes = f"explode(sequence(0, {max_age.bit_length()})) AS _size"
-    first = f"-shiftright({max_age} - {time}, _size)"
-    last = f"shiftright({time} + 1, _size) - 1"
+
+    def span_of(moment: Column) -> Column:
+        return F.call_function("shiftright", moment, F.col("_size"))
+
+    now, sizes = F.col(time), F.explode(F.sequence(F.lit(0), F.lit(max_age.bit_length())))
+    first, last = span_of(now - max_age - 1) + 1, span_of(now + 1) - 1
     wanted = (
-        left.selectExpr("*", sizes)
-        .where(f"{first} <= {last}")
-        .selectExpr("*", f"explode(array_distinct(array({first}, {last}))) AS _span")
+        left.withColumn("_size", sizes)
+        .where(first <= last)
+        .withColumn("_span", F.explode(F.array_distinct(F.array(first, last))))
     )
     offered = (
-        lookup_join(right, left.select(*map(quoted, on)).distinct(), on, "left_semi")
-        .selectExpr(*map(quoted, on), order, time, f"struct({order}, {value}) AS _offer", sizes)
-        .selectExpr("*", f"shiftright({time}, _size) AS _span")
-    )
-    best_per_span = as_of_join(wanted, offered, [*on, "_size", "_span"], [order], "_offer", strict=True)
-    return best_per_span.groupBy(*map(quoted, left.columns)).agg(
-        *named(**{value: f"max_by(_offer.{value}, _offer.{order})"})
+        lookup_join(right, left.select(*on).distinct(), on, "left_semi")
+        .select(*on, order, time, F.struct(order, value).alias("_offer"), sizes.alias("_size"))
+        .withColumn("_span", span_of(now))
     )
+    best_per_span = as_of_join(wanted, offered, [*on, "_size", "_span"], order, "_offer", strict=True)
+    return best_per_span.groupBy(*left.columns).agg(F.max_by(f"_offer.{value}", f"_offer.{order}").alias(value))

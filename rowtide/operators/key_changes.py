@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import named, quoted
+from rowtide.functions.changes import DELETE, INSERT
 from rowtide.operators.joins import as_of_join, lookup_join
 from rowtide.storage import stage
 
 
 def key_changes(changes: DataFrame, key: str) -> DataFrame:
-    """The log positions at which a table's valid changes delete exactly one ``old_id`` and insert one other ``new_id``."""
-    deleted, inserted = (f"IF(cdc_op = '{op}', image.{quoted(key)}, NULL)" for op in "dc")
+    """The lsns at which a table's valid changes delete exactly one ``old_id`` and insert one other ``new_id``."""
+    op, value = F.col("cdc_op"), F.col("image")[key]
+    deleted, inserted = F.when(op == DELETE, value), F.when(op == INSERT, value)
     per_lsn = (
-        changes.where("src_lsn IS NOT NULL AND cdc_op IN ('c', 'd')")
+        changes.where(F.isnotnull("src_lsn") & op.isin(DELETE, INSERT))
         .groupBy("src_lsn")
         .agg(
-            *named(
-                old_id=f"min({deleted})",
-                new_id=f"min({inserted})",
-                is_single=f"min({deleted}) = max({deleted}) AND min({inserted}) = max({inserted})",
-            )
+            F.when(F.min(deleted) == F.max(deleted), F.min(deleted)).alias("old_id"),
+            F.when(F.min(inserted) == F.max(inserted), F.min(inserted)).alias("new_id"),
         )
     )
-    return per_lsn.where("is_single AND old_id <> new_id").drop("is_single")
+    return per_lsn.where("old_id <> new_id")
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -33,17 +32,18 @@ def follow_chains(links: DataFrame) -> DataFrame:
     the link that it points at, which doubles its reach, so a chain of n links needs log2(n) passes.
     """
     links = stage(links)
-    successors = links.selectExpr("old_id AS new_id", "src_lsn", "src_lsn AS next_lsn")
-    linked = as_of_join(links, successors, ["new_id"], ["~src_lsn"], "next_lsn", strict=True)
-    chains = stage(linked.selectExpr("*", "new_id AS final_id", "1L AS hops"))
-    while not chains.where("next_lsn IS NOT NULL").isEmpty():
+    successors = links.select(F.col("old_id").alias("new_id"), "src_lsn", F.col("src_lsn").alias("next_lsn"))
+    latest_first = F.bitwise_not("src_lsn")
+    linked = as_of_join(links, successors, ["new_id"], latest_first, "next_lsn", strict=True)
+    chains = stage(linked.withColumns({"final_id": F.col("new_id"), "hops": F.lit(1).cast("long")}))
+    while not chains.where(F.isnotnull("next_lsn")).isEmpty():
         ahead = chains.selectExpr("src_lsn AS next_lsn", "struct(next_lsn, final_id, hops) AS ahead")
         chains = stage(
-            lookup_join(chains, ahead, ["next_lsn"]).selectExpr(
+            lookup_join(chains, ahead, ["next_lsn"]).select(
                 *links.columns,
-                "ahead.next_lsn AS next_lsn",
-                "coalesce(ahead.final_id, final_id) AS final_id",
-                "hops + coalesce(ahead.hops, 0) AS hops",
+                "ahead.next_lsn",
+                F.coalesce("ahead.final_id", "final_id").alias("final_id"),
+                (F.col("hops") + F.zeroifnull("ahead.hops")).alias("hops"),
             )
         )
     return chains.drop("next_lsn")

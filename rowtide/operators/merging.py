@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StructField, StructType
 
-from rowtide.functions.changes import change_order
-from rowtide.functions.syntax import fields_of, named, quoted
+from rowtide.functions.changes import change_order, is_delete, is_valid, log_order
+from rowtide.functions.columns import fields_of
 from rowtide.tables import Table
 
-IS_UPSERT = "failure_reason IS NULL AND cdc_op <> 'd'"
-IS_DELETE = "failure_reason IS NULL AND cdc_op = 'd'"
-
-# Orders changes by log position alone, with no special place for snapshot reads.
-LOG_ORDER = "struct(src_lsn, offset, partition)"
-
 # The audit columns of a current-state table, and the event columns that fill them.
 AUDIT_COLUMNS = {
     "_cdc_event_time": "event_time",
@@ -32,78 +27,63 @@ class SchemaChangeError(ValueError):
     """New rows give a stored column a type that its stored values do not have."""
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key, the row with the greatest value of the ``order`` expression.
+def keep_latest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """For each key, the row with the greatest ``order``.
 
     This is an aggregate, so every task reduces its own rows before the shuffle and a hot key
     costs one shuffled row per task.
     """
-    others = ", ".join(quoted(column) for column in rows.columns if column not in keys)
-    latest = rows.groupBy(*map(quoted, keys)).agg(*named(_latest=f"max_by(struct({others}), {order})"))
-    return latest.selectExpr(*(quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in rows.columns))
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    latest = rows.groupBy(*keys).agg(F.max_by(others, order).alias("_latest"))
+    return latest.select(*(name if name in keys else f"_latest.{name}" for name in rows.columns))
 
 
-def last_changes(changes: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+def last_changes(changes: DataFrame, keys: Sequence[str], *columns: Column | str) -> DataFrame:
     """The last valid change to each row of each table, deletes included.
 
-    The result has ``table_name``, the key columns, ``cdc_op``, ``src_lsn`` and the further select
-    expressions in ``columns``. Nothing else is shuffled.
+    The result has ``table_name``, the key columns, ``cdc_op``, ``src_lsn`` and the further
+    ``columns``. Nothing else is shuffled.
     """
-    narrow = changes.selectExpr(
+    narrow = changes.select(
         "table_name", *fields_of("image", keys), "cdc_op", "src_lsn", "offset", "partition", *columns
     )
     return keep_latest(narrow, [*keys, "table_name"], change_order()).drop("offset", "partition")
 
 
-def live_rows(changes: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+def live_rows(changes: DataFrame, keys: Sequence[str], *columns: Column | str) -> DataFrame:
     """Like :func:`last_changes`, without the rows that end deleted."""
-    return last_changes(changes, keys, *columns).where("cdc_op <> 'd'")
-
-
-def latest_events(events: DataFrame, table: Table) -> DataFrame:
-    """The last valid change to each key, with just the event columns that a merge needs."""
-    changes = events.where("failure_reason IS NULL").selectExpr(
-        *fields_of("image", table.keys, prefix="_key_"),
-        "image",
-        "failure_reason",
-        "offset",
-        "partition",
-        *AUDIT_COLUMNS.values(),
-    )
-    keys = changes.columns[: len(table.keys)]
-    return keep_latest(changes, keys, change_order()).drop(*keys)
+    return last_changes(changes, keys, *columns).where(~is_delete())
 
 
-def changed_row(table: Table) -> list[str]:
+def changed_row(table: Table) -> list[Column | str]:
     """A select list for the row that a valid change leaves: its after image, or for a delete only its key."""
-    values = {name: f"image.{quoted(name)}" for name in table.columns}
+    image, survives = F.col("image"), ~is_delete()
     return [
-        f"{value if name in table.keys else f'IF({IS_DELETE}, NULL, {value})'} AS {quoted(name)}"
-        for name, value in values.items()
+        f"image.{name}" if name in table.keys else F.when(survives, image[name]).alias(name) for name in table.columns
     ]
 
 
-def audit_columns() -> list[str]:
+def audit_columns() -> list[Column]:
     """A select list that takes the audit columns from events."""
-    return [f"{source} AS {name}" for name, source in AUDIT_COLUMNS.items()]
+    return [F.col(source).alias(name) for name, source in AUDIT_COLUMNS.items()]
 
 
 def upsert_rows(events: DataFrame, table: Table) -> DataFrame:
     """One row, with audit columns, for each upserted key: the one at the highest log position."""
-    rows = events.where(IS_UPSERT).selectExpr(
-        *fields_of("after", table.columns), *audit_columns(), f"{LOG_ORDER} AS _cdc_order"
+    rows = events.where(is_valid() & ~is_delete()).select(
+        *fields_of("after", table.columns), *audit_columns(), log_order().alias("_cdc_order")
     )
     return keep_latest(rows, table.keys, "_cdc_order").drop("_cdc_order")
 
 
 def delete_keys(events: DataFrame, table: Table) -> DataFrame:
     """The distinct keys that the events delete."""
-    return events.where(IS_DELETE).selectExpr(*fields_of("before", table.keys)).distinct()
+    return events.where(is_valid() & is_delete()).select(*fields_of("before", table.keys)).distinct()
 
 
 def remove_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
     """The target without the rows whose key is listed. The keys are joined, so any number will do."""
-    return target.join(keys, keys.columns, "left_anti").select(*map(quoted, target.columns))
+    return target.join(keys, keys.columns, "left_anti").select(*target.columns)
 
 
 def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -112,8 +92,7 @@ def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame
     ``rows`` must be unique by key. Columns that only one side has read null on the other.
     """
     schema = widen_schema(target.schema, rows.schema)
-    untouched = remove_keys(target, rows.select(*map(quoted, keys)))
-    return untouched.unionByName(rows, allowMissingColumns=True).to(schema)
+    return remove_keys(target, rows.select(*keys)).unionByName(rows, allowMissingColumns=True).to(schema)
 
 
 def widen_schema(stored: StructType, incoming: StructType) -> StructType:

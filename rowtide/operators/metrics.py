@@ -8,64 +8,79 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import fields_of, literal, named, quoted, struct_of
-from rowtide.functions.times import timestamp_from_millis, utc_date
-from rowtide.operators.merging import IS_DELETE, IS_UPSERT
+from rowtide.functions.changes import DELETE, INSERT, SNAPSHOT_READ, UPDATE, is_delete, is_streamed, is_valid
+from rowtide.functions.columns import fields_of
+from rowtide.functions.times import FIRST_MILLI, LAST_MILLI, utc_date
+from rowtide.operators.positions import POSITION
 
 # 2**14 sketch buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 # A quantile's rank is off by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 5_000
+_LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 # Tracking this many values for each that can be frequent keeps the count's error to a few percent of the threshold.
 _TRACKED_PER_FREQUENT_VALUE = 50
 
+_STREAMED_COUNTS = {INSERT: "n_inserts", UPDATE: "n_updates", DELETE: "n_deletes"}
+
 
 def partition_traffic(messages: DataFrame) -> DataFrame:
     """Messages, tombstones, repeats, bytes and offsets per topic and partition. Only lengths are shuffled."""
-    positions = messages.groupBy("topic", "partition", "offset").agg(
-        *named(copies="count(*)", bytes="max(BIGINT(octet_length(value)))", timestamp="max(timestamp)")
+    size = F.zeroifnull("bytes")
+    return (
+        _distinct_messages(messages)
+        .groupBy("topic", "partition")
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(F.isnull("bytes")).alias("n_tombstones"),
+            F.sum(F.col("copies") - 1).alias("n_repeats"),
+            F.sum(size).alias("value_bytes"),
+            F.max(size).alias("max_value_bytes"),
+            F.min("offset").alias("min_offset"),
+            F.max("offset").alias("max_offset"),
+            F.max("timestamp").alias("last_timestamp"),
+        )
     )
-    return positions.groupBy("topic", "partition").agg(
-        *named(
-            n_messages="count(*)",
-            n_tombstones="count_if(bytes IS NULL)",
-            n_repeats="sum(copies - 1)",
-            value_bytes="sum(coalesce(bytes, 0))",
-            max_value_bytes="max(coalesce(bytes, 0))",
-            min_offset="min(offset)",
-            max_offset="max(offset)",
-            last_timestamp="max(timestamp)",
+
+
+def partition_backlog(unread: DataFrame) -> DataFrame:
+    """Per topic and partition, the size and age of a reader's unread messages, which have an ``is_expired`` flag."""
+    return (
+        _distinct_messages(unread, "is_expired")
+        .groupBy("topic", "partition")
+        .agg(
+            F.min("offset").alias("next_offset"),
+            F.count("*").alias("n_waiting"),
+            F.sum(F.zeroifnull("bytes")).alias("waiting_bytes"),
+            F.min("timestamp").alias("oldest_waiting"),
+            F.count_if("is_expired").alias("n_past_retention"),
         )
     )
 
 
 def merge_counts(events: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, or overall: all events, the distinct upserted keys and the distinct deleted keys."""
-    per_key = events.groupBy(*by, *(f"image.{quoted(key)}" for key in keys)).agg(
-        *named(_events="count(*)", _upserted=f"bool_or({IS_UPSERT})", _deleted=f"bool_or({IS_DELETE})")
+    per_key = events.groupBy(*by, *fields_of("image", keys)).agg(
+        F.count("*").alias("_events"),
+        F.bool_or(is_valid() & ~is_delete()).alias("_upserted"),
+        F.bool_or(is_valid() & is_delete()).alias("_deleted"),
     )
     return per_key.groupBy(*by).agg(
-        *named(n_events="coalesce(sum(_events), 0)", n_upserts="count_if(_upserted)", n_delete_keys="count_if(_deleted)")
+        F.zeroifnull(F.sum("_events")).alias("n_events"),
+        F.count_if("_upserted").alias("n_upserts"),
+        F.count_if("_deleted").alias("n_delete_keys"),
     )
 
 
 def change_rates(events: DataFrame, window: str) -> DataFrame:
     """Valid changes by operation, tombstones and rejects, per table and tumbling window of arrival time."""
-
-    def valid(op: str) -> str:
-        return f"count_if(failure_reason IS NULL AND cdc_op = '{op}')"
-
+    valid_op, names = F.when(is_valid(), F.col("cdc_op")), {**_STREAMED_COUNTS, SNAPSHOT_READ: "n_snapshots"}
     counts = events.groupBy("table_name", F.window("kafka_ts", window)).agg(
-        *named(
-            n_inserts=valid("c"),
-            n_updates=valid("u"),
-            n_deletes=valid("d"),
-            n_snapshots=valid("r"),
-            n_tombstones="count_if(is_tombstone)",
-            n_rejected="count_if(failure_reason IS NOT NULL AND NOT is_tombstone)",
-        )
+        *(F.count_if(valid_op == op).alias(name) for op, name in names.items()),
+        F.count_if("is_tombstone").alias("n_tombstones"),
+        F.count_if(~is_valid() & ~F.col("is_tombstone")).alias("n_rejected"),
     )
     return counts.selectExpr("table_name", "window.start AS window_start", "* EXCEPT (table_name, window)")
 
@@ -75,38 +90,38 @@ def changed_key_estimates(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The overall figure merges the daily sketches, so the changes are read once.
     """
-    key_hash = f"xxhash64({', '.join(f'image.{quoted(key)}' for key in keys)})"
-    daily = changes.groupBy("table_name", *named(day=utc_date("kafka_ts"))).agg(
-        *named(n_changes="count(*)", sketch=f"hll_sketch_agg({key_hash}, {_SKETCH_BITS})")
+    daily = changes.groupBy("table_name", utc_date("kafka_ts").alias("day")).agg(
+        F.count("*").alias("n_changes"),
+        F.hll_sketch_agg(F.xxhash64(*fields_of("image", keys)), _SKETCH_BITS).alias("sketch"),
     )
     return (
-        daily.selectExpr("*", "explode(array(STRING(day), 'all')) AS period")
+        daily.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
         .groupBy("table_name", "period")
-        .agg(*named(n_changes="sum(n_changes)", approx_keys="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(
+            F.sum("n_changes").alias("n_changes"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_keys"),
+        )
     )
 
 
 def lag_quantiles(changes: DataFrame) -> DataFrame:
     """The delay from commit to arrival of streamed changes, per table and day: median, tail and exact maximum."""
-    lags = changes.where(f"cdc_op <> 'r' AND {timestamp_from_millis('src_ts_ms')} IS NOT NULL").selectExpr(
+    committed = F.col("src_ts_ms")
+    lags = changes.where(is_streamed() & committed.between(FIRST_MILLI, LAST_MILLI)).select(
         "table_name",
         "partition",
         "offset",
-        f"{utc_date('kafka_ts')} AS arrival_date",
-        "unix_millis(kafka_ts) - src_ts_ms AS lag",
+        utc_date("kafka_ts").alias("arrival_date"),
+        (F.unix_millis("kafka_ts") - committed).alias("lag"),
     )
-    quantiles = f"percentile_approx(lag, array(0.5D, 0.95D, 0.99D), {_QUANTILE_ACCURACY})"
+    quantiles = F.percentile_approx("lag", list(_LAG_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         lags.distinct()
         .groupBy("table_name", "arrival_date")
         .agg(
-            *named(
-                n_changes="count(*)",
-                p50_ms=f"{quantiles}[0]",
-                p95_ms=f"{quantiles}[1]",
-                p99_ms=f"{quantiles}[2]",
-                max_lag_ms="max(lag)",
-            )
+            F.count("*").alias("n_changes"),
+            *(quantiles[index].alias(name) for index, name in enumerate(_LAG_QUANTILES)),
+            F.max("lag").alias("max_lag_ms"),
         )
     )
 
@@ -117,66 +132,65 @@ def frequent_values(changes: DataFrame, columns: Mapping[str, Sequence[str]], sh
     One pass fills a fixed-size frequent-items sketch per column. Every value at ``share`` is found,
     and none below half of it is reported.
     """
-    candidates = ", ".join(
-        struct_of(
-            {
-                "key_name": literal(f"{table}.{column}"),
-                "key_value": f"IF(table_name = {literal(table)}, image.{quoted(column)}, NULL)",
-            }
+    candidates = (
+        F.struct(
+            F.lit(f"{table}.{column}").alias("key_name"),
+            F.when(F.col("table_name") == table, F.col("image")[column]).alias("key_value"),
         )
         for table in columns
         for column in columns[table]
     )
     most = ceil(2 / share)
+    top = F.call_function("approx_top_k", F.col("key_value"), F.lit(most), F.lit(most * _TRACKED_PER_FREQUENT_VALUE))
     sketches = (
-        changes.selectExpr(f"inline(array({candidates}))")
-        .where("key_value IS NOT NULL")
+        changes.select(F.inline(F.array(*candidates)))
+        .where(F.isnotnull("key_value"))
         .groupBy("key_name")
-        .agg(*named(n_total="count(*)", top=f"approx_top_k(key_value, {most}, {most * _TRACKED_PER_FREQUENT_VALUE})"))
+        .agg(F.count("*").alias("n_total"), top.alias("top"))
     )
-    found = sketches.selectExpr("key_name", "inline(top) AS (key_value, approx_count)", "n_total")
-    return found.where(f"approx_count >= n_total * {0.75 * share}D")
+    found = sketches.select("key_name", F.inline("top").alias("key_value", "approx_count"), "n_total")
+    return found.where(F.col("approx_count") >= F.col("n_total") * (0.75 * share))
 
 
 def transactions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per source transaction, across tables, with a count of its changes that never arrived.
 
     A transaction numbers its changes to each table from 1, so a number below the highest that is
-    absent stands for a lost change.
+    absent stands for a lost change. Distinct changes and distinct numbers are found by one shuffle
+    on those values, which spreads even a huge transaction over all tasks.
     """
-    facts = changes.where("cdc_op <> 'r' AND src_tx_id IS NOT NULL").selectExpr(
+    number = F.col("tx_table_order")
+    facts = changes.where(is_streamed() & F.isnotnull("src_tx_id")).select(
         "src_tx_id",
         "table_name",
-        f"struct({', '.join(fields_of('image', keys))}) AS row_key",
+        *fields_of("image", keys),
         "cdc_op",
         "src_lsn",
         "src_ts_ms",
-        "IF(tx_table_order > 0, tx_table_order, NULL) AS number",
+        F.when(number > 0, number).alias("_number"),
     )
-    per_table, change = ["src_tx_id", "table_name"], ["row_key", "cdc_op", "src_lsn"]
-    distinct = facts.groupingSets([[*per_table, *change], [*per_table, "number"]], *per_table, *change, "number").agg(
-        *named(commit_ms="max(src_ts_ms)")
+    per_table, change = ["src_tx_id", "table_name"], [*keys, "cdc_op", "src_lsn"]
+    distinct = facts.groupingSets([[*per_table, *change], [*per_table, "_number"]], *per_table, *change, "_number").agg(
+        F.max("src_ts_ms").alias("commit_ms")
     )
     tables = distinct.groupBy(*per_table).agg(
-        *named(
-            n_inserts="count_if(cdc_op = 'c')",
-            n_updates="count_if(cdc_op = 'u')",
-            n_deletes="count_if(cdc_op = 'd')",
-            first_lsn="min(src_lsn)",
-            last_lsn="max(src_lsn)",
-            commit_ms="max(commit_ms)",
-            n_missing="coalesce(max(number), 0) - count(number)",
-        )
+        *(F.count_if(F.col("cdc_op") == op).alias(name) for op, name in _STREAMED_COUNTS.items()),
+        F.min("src_lsn").alias("first_lsn"),
+        F.max("src_lsn").alias("last_lsn"),
+        F.max("commit_ms").alias("commit_ms"),
+        (F.zeroifnull(F.max("_number")) - F.count("_number")).alias("n_missing"),
     )
     return tables.groupBy("src_tx_id").agg(
-        *named(
-            n_inserts="sum(n_inserts)",
-            n_updates="sum(n_updates)",
-            n_deletes="sum(n_deletes)",
-            n_tables="count(*)",
-            first_lsn="min(first_lsn)",
-            last_lsn="max(last_lsn)",
-            commit_ms="max(commit_ms)",
-            n_missing="sum(n_missing)",
-        )
+        *(F.sum(name).alias(name) for name in _STREAMED_COUNTS.values()),
+        F.count("*").alias("n_tables"),
+        F.min("first_lsn").alias("first_lsn"),
+        F.max("last_lsn").alias("last_lsn"),
+        F.max("commit_ms").alias("commit_ms"),
+        F.sum("n_missing").alias("n_missing"),
     )
+
+
+def _distinct_messages(messages: DataFrame, *carried: str) -> DataFrame:
+    """One row per position, with its ``timestamp``, the number of its ``copies`` and its value's ``bytes``."""
+    size = F.octet_length("value").cast("long").alias("bytes")
+    return messages.groupBy(*POSITION, "timestamp", size, *carried).agg(F.count("*").alias("copies"))

@@ -5,9 +5,9 @@ An *event* is a message together with these columns, whichever wire format it ca
 ================================== =============================================================
 ``table_name``                     the declared table of the message's topic
 ``is_tombstone``, ``is_malformed`` the value is null; the value does not fit the declared schema
-``cdc_op``, ``op_label``           the operation, as a code and as a word
-``cdc_ts_ms``, ``event_time``      when the change was captured
-``src_db``, ``src_table``          where it was made
+``cdc_op``, ``cdc_ts_ms``          the operation code, and when the change was captured
+``event_time``                     the capture time as a timestamp
+``src_db``, ``src_table``          where the change was made
 ``src_lsn``, ``src_ts_ms``         its position in the database log, and its commit time
 ``src_tx_id``, ``tx_id``           its transaction, by the database's and the connector's id
 ``tx_table_order``                 its number within its transaction and table
@@ -19,16 +19,25 @@ An *event* is a message together with these columns, whichever wire format it ca
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.changes import operation_label, rejection_reason, row_image
-from rowtide.functions.json_text import json_object, read_json, well_formed
-from rowtide.functions.syntax import first_match, is_one_of, literal, quoted, struct_of, struct_type
+from rowtide.functions.changes import DELETE, is_valid, lacks_key, rejection_reason, row_image
+from rowtide.functions.columns import computed_once
+from rowtide.functions.json_text import may_hold_code, read_json
 from rowtide.functions.times import timestamp_from_millis
-from rowtide.operators.routing import subscribed, table_of_topic
-from rowtide.tables import ENVELOPE, Table
+from rowtide.operators.routing import for_own_table, subscribed, table_of_topic
+from rowtide.tables import ENVELOPE, Table, struct_ddl
+
+DECODED_COLUMNS = {
+    "topic": "string",
+    "partition": "int",
+    "offset": "bigint",
+    "kafka_ts": "timestamp",
+    "raw_value": "string",
+}
 
 # The members of an envelope's source and transaction blocks.
 SOURCE_FIELDS = {
@@ -45,10 +54,6 @@ SOURCE_FIELDS = {
 }
 TRANSACTION_FIELDS = {"id": "string", "total_order": "bigint", "data_collection_order": "bigint"}
 
-# The source members that events carry. The others are text, and any JSON value reads as text, so
-# skipping them saves time and hides no malformed value.
-_PARSED_SOURCE = {name: SOURCE_FIELDS[name] for name in ("ts_ms", "db", "table", "txId", "lsn")}
-
 # The members that follow the row's own columns in a flattened message.
 FLATTENED_FIELDS = {
     "__op": "string",
@@ -58,12 +63,29 @@ FLATTENED_FIELDS = {
     "__deleted": "string",
 }
 
+# The source members that events carry. The others are text, and any JSON value reads as text, so
+# skipping them saves time and hides no malformed value.
+_PARSED_SOURCE = {name: SOURCE_FIELDS[name] for name in ("ts_ms", "db", "table", "txId", "lsn")}
+
+# The event columns that are members of the envelope, and where in it they lie.
+_ENVELOPE_PATHS = {
+    "cdc_op": "op",
+    "cdc_ts_ms": "ts_ms",
+    "src_db": "source.db",
+    "src_table": "source.table",
+    "src_lsn": "source.lsn",
+    "src_ts_ms": "source.ts_ms",
+    "src_tx_id": "source.txId",
+    "tx_id": "transaction.id",
+    "tx_table_order": "transaction.data_collection_order",
+    "before": "before",
+    "after": "after",
+}
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Each message's position, arrival time (``kafka_ts``) and value as text (``raw_value``)."""
-    return messages.selectExpr(
-        "topic", "partition", "offset", "timestamp AS kafka_ts", "CAST(value AS STRING) AS raw_value"
-    )
+    return messages.selectExpr("topic", "partition", "offset", "timestamp AS kafka_ts", "STRING(value) AS raw_value")
 
 
 def parse_messages(messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -71,15 +93,15 @@ def parse_messages(messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return parse_values(decode_messages(subscribed(messages, tables)), tables)
 
 
-def valid_changes(messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The events on the tables' topics that can be applied."""
-    return parse_messages(messages, tables).where("failure_reason IS NULL")
+def valid_changes(messages: DataFrame, tables: Sequence[Table], operations: Sequence[str] = ()) -> DataFrame:
+    """The events on the tables' topics that can be applied.
 
-
-def changes_with_operations(messages: DataFrame, tables: Sequence[Table], codes: Sequence[str]) -> DataFrame:
-    """The valid changes with one of the operation codes. Most other messages are dropped unparsed."""
-    candidates = messages.where(may_hold_operation("CAST(value AS STRING)", codes))
-    return valid_changes(candidates, tables).where(is_one_of("cdc_op", codes))
+    If ``operations`` are named, only those are kept, and most other messages are dropped unparsed.
+    """
+    if not operations:
+        return parse_messages(messages, tables).where(is_valid())
+    candidates = messages.where(may_hold_code(F.col("value").cast("string"), operations))
+    return valid_changes(candidates, tables).where(F.col("cdc_op").isin(*operations))
 
 
 def parse_values(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -89,83 +111,98 @@ def parse_values(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     scan. Their images then share one struct type with the columns of them all. A malformed value
     gives nulls throughout, never a half-parsed row.
     """
-    readings = {f"_reading{number}": table for number, table in enumerate(tables)}
     image_columns = _image_columns(tables)
-    change = first_match(
-        {
-            well_formed(reading): struct_of(_change_fields(f"{json_object(reading)}.payload", table, image_columns))
-            for reading, table in readings.items()
-        }
-    )
-    failure_reason = first_match(
-        {
-            "raw_value IS NULL": "'tombstone'",
-            "table_name IS NULL": "'unknown_topic'",
-            "_is_parsed IS NULL": "'parse_error'",
-        },
-        otherwise="_rejection",
-    )
-    read = evaluate_once(rows, {reading: _read_value(table) for reading, table in readings.items()})
-    return _describe(
-        read.selectExpr("*", f"{table_of_topic(tables)} AS table_name", f"inline(array({change}))")
-        .selectExpr(
-            "*",
-            "raw_value IS NULL AS is_tombstone",
-            "raw_value IS NOT NULL AND _is_parsed IS NULL AS is_malformed",
-            f"{failure_reason} AS failure_reason",
-        )
-        .drop(*readings, "_is_parsed", "_rejection")
+    message = for_own_table(tables, lambda table: _read_message(table, image_columns))
+    judged = computed_once(message, lambda parsed: _judge(parsed, tables))
+    # Catalyst copies a projected expression into every filter that uses it, but not one that a generator holds.
+    events = rows.select("*", F.inline(F.array(judged))).selectExpr(
+        "* EXCEPT (_envelope)",
+        "raw_value IS NULL AS is_tombstone",
+        "failure_reason <=> 'parse_error' AS is_malformed",
+        *(f"_envelope.{path} AS {name}" for name, path in _ENVELOPE_PATHS.items()),
     )
+    return events.withColumns({"table_name": table_of_topic(tables), **_derived_columns()})
 
 
 def validate_parsed(changes: DataFrame, table: Table) -> DataFrame:
     """Make mergeable events of changes parsed elsewhere, which have ``cdc_op``, ``cdc_ts_ms`` and both images."""
-    return _describe(changes).selectExpr("*", f"{rejection_reason('cdc_op', 'image', table.keys)} AS failure_reason")
+    image = F.col("image")
+    reason = rejection_reason(F.col("cdc_op"), image, lacks_key(image, table.keys))
+    return changes.withColumns(_derived_columns()).withColumn("failure_reason", reason)
 
 
-def may_hold_operation(text: str, codes: Iterable[str]) -> str:
-    """A cheap test that fails only for JSON that cannot hold one of the operation codes.
+def _derived_columns() -> dict[str, Column]:
+    return {
+        "image": row_image(F.col("cdc_op"), F.col("before"), F.col("after")),
+        "event_time": timestamp_from_millis(F.col("cdc_ts_ms")),
+        "processed_at": F.current_timestamp(),
+    }
 
-    JSON has two ways to spell a one-letter string, plainly and as a Unicode escape. A job that
-    needs only rare operations uses this to leave most values unparsed.
-    """
-    spellings = [spelling for code in codes for spelling in (f'"{code}"', f'"\\u{ord(code):04x}"')]
-    return "(" + " OR ".join(f"contains({text}, {literal(spelling)})" for spelling in spellings) + ")"
 
+def _judge(message: Column, tables: Sequence[Table]) -> Column:
+    """A struct of a parsed message's envelope and the reason, if any, why it cannot be applied."""
+    envelope = message["payload"]
+    op = envelope["op"]
+    image = row_image(op, envelope["before"], envelope["after"])
+    reason = (
+        F.when(F.isnull("raw_value"), "tombstone")
+        .when(message.isNull(), "parse_error")
+        .otherwise(rejection_reason(op, image, for_own_table(tables, lambda table: lacks_key(image, table.keys))))
+    )
+    return F.struct(envelope.alias("_envelope"), reason.alias("failure_reason"))
 
-def evaluate_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
 
-    Catalyst copies a projected expression into every filter that uses it. It does not look
-    through a generator, so the columns are generated from a one-element array instead.
-    """
-    return rows.selectExpr("*", f"inline(array({struct_of(columns)}))")
+def _read_message(table: Table, image_columns: Mapping[str, str]) -> Column:
+    """``raw_value`` as a struct whose ``payload`` is an envelope, or null if it is malformed."""
+    read = _read_envelope if table.wire == ENVELOPE else _read_flattened
+    return read(F.col("raw_value"), table, image_columns)
 
 
-def _describe(changes: DataFrame) -> DataFrame:
-    return changes.selectExpr(
-        "*",
-        f"{row_image('cdc_op', 'before', 'after')} AS image",
-        f"{timestamp_from_millis('cdc_ts_ms')} AS event_time",
-        f"{operation_label('cdc_op')} AS op_label",
-        "current_timestamp() AS processed_at",
-    )
-
+def _read_envelope(text: Column, table: Table, image_columns: Mapping[str, str]) -> Column:
+    members = {
+        "before": struct_ddl(table.columns),
+        "after": struct_ddl(table.columns),
+        "source": struct_ddl(_PARSED_SOURCE),
+        "op": "string",
+        "ts_ms": "bigint",
+        "transaction": struct_ddl(TRANSACTION_FIELDS),
+    }
 
-def _read_value(table: Table) -> str:
-    if table.wire == ENVELOPE:
-        payload = {
-            "before": struct_type(table.columns),
-            "after": struct_type(table.columns),
-            "source": struct_type(_PARSED_SOURCE),
-            "op": "string",
-            "ts_ms": "bigint",
-            "transaction": struct_type(TRANSACTION_FIELDS),
+    def with_shared_images(message: Column) -> Column:
+        payload = message["payload"]
+        images = {side: _shared_image(payload[side], table, image_columns) for side in ("before", "after")}
+        return _with_envelope(message, {name: payload[name] for name in members} | images)
+
+    message = read_json(text, struct_ddl({"payload": struct_ddl(members)}))
+    is_shared_already = list(table.columns.items()) == list(image_columns.items())
+    return message if is_shared_already else computed_once(message, with_shared_images)
+
+
+def _read_flattened(text: Column, table: Table, image_columns: Mapping[str, str]) -> Column:
+    """A flattened message has no capture time, database or transaction. Its commit time stands in for the first."""
+
+    def as_envelope(message: Column) -> Column:
+        flat = message["payload"]
+        op, commit_ms, row = flat["__op"], flat["__source_ts_ms"], _shared_image(flat, table, image_columns)
+        source = {"ts_ms": commit_ms, "table": flat["__table"], "lsn": flat["__lsn"]}
+        envelope = {
+            "before": F.when(op == DELETE, row),
+            "after": F.when(~op.eqNullSafe(DELETE), row),
+            "source": _padded_struct(source, _PARSED_SOURCE),
+            "op": op,
+            "ts_ms": commit_ms,
+            "transaction": F.lit(None).cast(struct_ddl(TRANSACTION_FIELDS)),
         }
-    else:
-        payload = {**table.columns, **FLATTENED_FIELDS}
-    own_value = f"IF(topic = {literal(table.topic)}, raw_value, NULL)"
-    return read_json(own_value, struct_type({"payload": struct_type(payload)}))
+        return _with_envelope(message, envelope)
+
+    members = {**table.columns, **FLATTENED_FIELDS}
+    return computed_once(read_json(text, struct_ddl({"payload": struct_ddl(members)})), as_envelope)
+
+
+def _with_envelope(message: Column, members: Mapping[str, Column]) -> Column:
+    """A parsed message with another payload. A malformed one stays null."""
+    envelope = F.struct(*(value.alias(name) for name, value in members.items()))
+    return F.when(message.isNotNull(), F.struct(envelope.alias("payload")))
 
 
 def _image_columns(tables: Sequence[Table]) -> dict[str, str]:
@@ -177,44 +214,19 @@ def _image_columns(tables: Sequence[Table]) -> dict[str, str]:
     return columns
 
 
-def _shared_image(row: str, table: Table, image_columns: Mapping[str, str]) -> str:
-    values = {name: f"{row}.{quoted(name)}" if name in table.columns else "NULL" for name in image_columns}
-    fields = {name: f"CAST({values[name]} AS {kind})" for name, kind in image_columns.items()}
-    return f"IF({row} IS NULL, NULL, {struct_of(fields)})"
-
-
-def _change_fields(payload: str, table: Table, image_columns: Mapping[str, str]) -> dict[str, str]:
-    if table.wire == ENVELOPE:
-        op, before, after = f"{payload}.op", f"{payload}.before", f"{payload}.after"
-        return {
-            "cdc_op": op,
-            "cdc_ts_ms": f"{payload}.ts_ms",
-            "src_db": f"{payload}.source.db",
-            "src_table": f"{payload}.source.table",
-            "src_lsn": f"{payload}.source.lsn",
-            "src_ts_ms": f"{payload}.source.ts_ms",
-            "src_tx_id": f"{payload}.source.txId",
-            "tx_id": f"{payload}.transaction.id",
-            "tx_table_order": f"{payload}.transaction.data_collection_order",
-            "before": _shared_image(before, table, image_columns),
-            "after": _shared_image(after, table, image_columns),
-            "_is_parsed": "true",
-            "_rejection": rejection_reason(op, row_image(op, before, after), table.keys),
-        }
-    # A flattened message has no capture time, database or transaction; its commit time stands in for the first.
-    op, row = f"{payload}.__op", _shared_image(payload, table, image_columns)
-    return {
-        "cdc_op": op,
-        "cdc_ts_ms": f"{payload}.__source_ts_ms",
-        "src_db": "CAST(NULL AS STRING)",
-        "src_table": f"{payload}.__table",
-        "src_lsn": f"{payload}.__lsn",
-        "src_ts_ms": f"{payload}.__source_ts_ms",
-        "src_tx_id": "CAST(NULL AS BIGINT)",
-        "tx_id": "CAST(NULL AS STRING)",
-        "tx_table_order": "CAST(NULL AS BIGINT)",
-        "before": f"IF({op} = 'd', {row}, NULL)",
-        "after": f"IF({op} = 'd', NULL, {row})",
-        "_is_parsed": "true",
-        "_rejection": rejection_reason(op, payload, table.keys),
+def _shared_image(row: Column, table: Table, image_columns: Mapping[str, str]) -> Column:
+    values = {
+        name: row[name] if kind == image_columns[name] else row[name].cast(image_columns[name])
+        for name, kind in table.columns.items()
     }
+    return F.when(row.isNotNull(), _padded_struct(values, image_columns))
+
+
+def _padded_struct(values: Mapping[str, Column], fields: Mapping[str, str]) -> Column:
+    """A struct with all the ``fields``, of which those without a value are null."""
+    return F.struct(
+        *(
+            values[name].alias(name) if name in values else F.expr(f"CAST(NULL AS {kind}) AS `{name}`")
+            for name, kind in fields.items()
+        )
+    )

@@ -1,4 +1,4 @@
-"""Counting messages by position and finding missing offsets, without shuffling a row per message.
+"""Counting messages by position and finding what is missing, without shuffling a row per message.
 
 Offsets come in long stretches, so they are packed 64 to a word of bits before the shuffle. Repeated
 rows set the same bit and vanish on the way.
@@ -7,12 +7,19 @@ rows set the same bit and vanish on the way.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import named
+from rowtide.functions.times import MILLISECOND
 from rowtide.operators.sequences import Sequences, previous
 
+POSITION = ("topic", "partition", "offset")
+
+_WORD_SHIFT = 6
+_LAST_BIT = 2**_WORD_SHIFT - 1
+
 
 class DataLossError(RuntimeError):
     """Offsets are missing, and the caller asked not to go on without them."""
@@ -20,34 +27,68 @@ class DataLossError(RuntimeError):
 
 def count_messages(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, ``n_messages`` (the distinct positions) and the ``first_seen`` and ``last_seen`` of ``timestamp``."""
-    words = _offset_words(rows, by, first_seen="min(timestamp)", last_seen="max(timestamp)")
+    words = _offset_words(rows, by, F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
     return words.groupBy(*by).agg(
-        *named(n_messages="sum(bit_count(bits))", first_seen="min(first_seen)", last_seen="max(last_seen)")
+        F.sum(F.bit_count("bits")).alias("n_messages"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
 
 
 def missing_offsets(messages: DataFrame, fail_on_data_loss: bool = False) -> DataFrame:
     """One row for each stretch of offsets, of any width, that is missing between two messages of a partition."""
-
-    def set_bits(mask: str) -> str:
-        return f"filter(sequence(0, 63), place -> bit_get({mask}, place) = 1)"
-
-    starts, ends = set_bits("bits & ~shiftleft(bits, 1)"), set_bits("bits & ~shiftrightunsigned(bits, 1)")
-    stretch = "named_struct('first', shiftleft(word, 6) + first, 'last', shiftleft(word, 6) + last)"
-    stretches = _offset_words(messages, []).selectExpr(
-        "topic", "partition", f"inline(zip_with({starts}, {ends}, (first, last) -> {stretch}))"
-    )
-    neighbours = Sequences.of(stretches, ["topic", "partition"], ["first"]).with_columns(below=previous("last")).rows
-    gaps = neighbours.where("below + 1 < first").selectExpr(
-        "topic", "partition", "below + 1 AS first_missing", "first - 1 AS last_missing", "first - below - 1 AS n_missing"
+    stretches = Sequences.of(_stretches(messages), ["topic", "partition"], ["first"])
+    below, above = F.col("below"), F.col("first")
+    gaps = (
+        stretches.with_columns(below=previous("last"))
+        .rows.where(below + 1 < above)
+        .select(
+            "topic",
+            "partition",
+            (below + 1).alias("first_missing"),
+            (above - 1).alias("last_missing"),
+            (above - below - 1).alias("n_missing"),
+        )
     )
     if fail_on_data_loss and (gap := gaps.first()):
         raise DataLossError(f"{gap.topic}-{gap.partition} lacks offsets {gap.first_missing} to {gap.last_missing}")
     return gaps
 
 
-def _offset_words(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
-    groups = dict.fromkeys([*by, "topic", "partition"])
-    return rows.groupBy(*groups, *named(word="shiftright(offset, 6)")).agg(
-        *named(bits="bit_or(shiftleft(1L, INT(offset & 63)))", **aggregates)
+def silences(messages: DataFrame, longer_than: timedelta) -> DataFrame:
+    """The stretches between two arrivals on a topic that lasted ``longer_than`` a limit, in whole milliseconds.
+
+    No such stretch fits inside a window of the limit's length, so only the first and the last
+    arrival of each window are shuffled.
+    """
+    limit = longer_than // MILLISECOND
+    windows = messages.groupBy("topic", F.floor(F.unix_millis("timestamp") / limit).alias("window")).agg(
+        F.min("timestamp").alias("silent_until"), F.max("timestamp").alias("last")
     )
+    gaps = Sequences.of(windows, ["topic"], ["window"]).with_columns(silent_from=previous("last")).rows
+    length = F.unix_millis("silent_until") - F.unix_millis("silent_from")
+    return gaps.where(length > limit).select("topic", "silent_from", "silent_until", length.alias("silent_ms"))
+
+
+def _offset_words(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per group, partition and ``word`` of 64 offsets, with the ``bits`` of those that are present."""
+    place = F.col("offset").bitwiseAND(_LAST_BIT).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    groups = dict.fromkeys([*by, "topic", "partition"])
+    word = F.shiftright("offset", _WORD_SHIFT).alias("word")
+    return rows.groupBy(*groups, word).agg(F.bit_or(bit).alias("bits"), *aggregates)
+
+
+def _stretches(messages: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` offset of each unbroken stretch of offsets within a word."""
+    bits, base = F.col("bits"), F.shiftleft("word", _WORD_SHIFT)
+
+    def edges(neighbours: Column) -> Column:
+        lone_bits = bits.bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter(F.sequence(F.lit(0), F.lit(_LAST_BIT)), lambda place: F.bit_get(lone_bits, place) == 1)
+
+    def stretch(start: Column, end: Column) -> Column:
+        return F.struct((base + start).alias("first"), (base + end).alias("last"))
+
+    stretches = F.zip_with(edges(F.shiftleft(bits, 1)), edges(F.shiftrightunsigned(bits, 1)), stretch)
+    return _offset_words(messages, []).select("topic", "partition", F.inline(stretches))

@@ -7,20 +7,23 @@ and ``after`` in database types, and the ``source`` and ``transaction`` blocks o
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.changes import rejection_reason, row_image
+from rowtide.functions.changes import DELETE, SNAPSHOT_READ, is_valid, lacks_key, rejection_reason, row_image
+from rowtide.functions.columns import fields_of, first_match
 from rowtide.functions.json_text import write_json
-from rowtide.functions.syntax import first_match, literal, quoted, struct_of, struct_type
 from rowtide.functions.wire_types import to_wire
 from rowtide.operators.parsing import FLATTENED_FIELDS, SOURCE_FIELDS, TRANSACTION_FIELDS, validate_parsed
-from rowtide.tables import ENVELOPE, Table
+from rowtide.operators.wire_columns import encode_columns
+from rowtide.tables import ENVELOPE, Table, struct_ddl
 
 DEFAULT_PARTITIONS = 6
+PUBLISHED, NOT_INCLUDED = "published", "not_included"
 
 # The names that embedded schemas use for Spark's types.
 _SCHEMA_TYPES = {"tinyint": "int8", "smallint": "int16", "int": "int32", "bigint": "int64", "binary": "bytes"}
@@ -39,136 +42,140 @@ class Snapshot:
 def publish_changes(
     changes: DataFrame, tables: Sequence[Table], partitions: int = DEFAULT_PARTITIONS, first_offset: int = 0
 ) -> DataFrame:
-    """One message for each usable change to the tables, in its table's wire format, and a tombstone after each delete.
+    """A message for each usable change to the tables, in its table's wire format, and a tombstone after each delete.
 
     A key always goes to the same partition. Offsets count two for each ``change_id``, which leaves
     room for the tombstone. They have gaps, but they keep capture order without any shuffle, and
     publishing a change again gives it the same position.
     """
-    images = changes.schema["after"].dataType
-
-    def per_table(values: Mapping[str, str]) -> str:
-        return first_match({_is_from(table): values[table.topic] for table in tables})
-
-    encoded = changes.where(f"{_is_included(tables)} AND {_capture_error(tables)} IS NULL").selectExpr(
+    images, seq = changes.schema["after"].dataType, F.col("seq")
+    encoded = changes.where(capture_outcome(tables) == PUBLISHED).select(
         "change_id",
-        "op",
-        f"{per_table({table.topic: literal(table.topic) for table in tables})} AS topic",
-        f"{per_table({table.topic: _key_text(table, images) for table in tables})} AS key",
-        f"{per_table({table.topic: _value_text(table, images) for table in tables})} AS value",
+        _for_source_table(tables, lambda table: table.topic).alias("topic"),
+        _for_source_table(tables, lambda table: _key_text(table, images)).alias("key"),
+        _for_source_table(tables, lambda table: _value_text(table, images)).alias("value"),
+        F.when(F.col("op") == DELETE, F.lit([0, 1])).otherwise(F.lit([0])).alias("seq"),
     )
-    return encoded.selectExpr("*", "explode(IF(op = 'd', array(0, 1), array(0))) AS seq").selectExpr(
+    return encoded.withColumn("seq", F.explode(seq)).select(
         "topic",
-        f"pmod(hash(key), {partitions}) AS partition",
-        f"{first_offset} + change_id * 2 + seq AS offset",
-        "current_timestamp() AS timestamp",
-        "CAST(key AS BINARY) AS key",
-        "CAST(IF(seq = 0, value, NULL) AS BINARY) AS value",
+        F.pmod(F.hash("key"), F.lit(partitions)).alias("partition"),
+        (F.col("change_id") * 2 + seq + first_offset).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.col("key").cast("binary"),
+        F.when(seq == 0, F.col("value").cast("binary")).alias("value"),
     )
 
 
+def capture_outcome(tables: Sequence[Table]) -> Column:
+    """What becomes of a captured change: ``published``, ``not_included``, or the reason why it is unusable."""
+    image = _changed_image()
+    has_no_key = _for_source_table(tables, lambda table: lacks_key(image, table.keys))
+    reason = rejection_reason(F.col("op"), image, has_no_key)
+    return F.when(has_no_key.isNull(), NOT_INCLUDED).otherwise(F.coalesce(reason, F.lit(PUBLISHED)))
+
+
 def capture_errors(changes: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The changes to the tables that :func:`publish_changes` leaves out, each with its ``failure_reason``."""
-    return changes.selectExpr("*", f"{_capture_error(tables)} AS failure_reason").where("failure_reason IS NOT NULL")
+    judged = changes.withColumn("failure_reason", capture_outcome(tables))
+    return judged.where(~F.col("failure_reason").isin(PUBLISHED, NOT_INCLUDED))
 
 
 def capture_snapshot(rows: DataFrame, table: Table, snapshot: Snapshot) -> DataFrame:
     """Every row of a source table as a captured snapshot read. The rows may come from any reader, JDBC included."""
     known = {
-        "name": literal(table.server),
-        "ts_ms": str(snapshot.taken_at_ms),
-        "snapshot": "'true'",
-        "db": literal(snapshot.database),
-        "schema": literal(table.namespace),
-        "table": literal(table.name),
-        "lsn": str(snapshot.lsn),
+        "name": table.server,
+        "ts_ms": snapshot.taken_at_ms,
+        "snapshot": "true",
+        "db": snapshot.database,
+        "schema": table.namespace,
+        "table": table.name,
+        "lsn": snapshot.lsn,
     }
-    source = {name: f"CAST({known.get(name, 'NULL')} AS {kind})" for name, kind in SOURCE_FIELDS.items()}
-    row = struct_of({name: quoted(name) for name in table.columns})
-    return rows.selectExpr(
-        "monotonically_increasing_id() AS change_id",
-        "'r' AS op",
-        f"BIGINT({snapshot.taken_at_ms}) AS ts_ms",
-        f"IF(false, {row}, NULL) AS before",
-        f"{row} AS after",
-        f"{struct_of(source)} AS source",
-        f"CAST(NULL AS {struct_type(TRANSACTION_FIELDS)}) AS transaction",
+    source = F.struct(*(F.lit(known.get(name)).cast(kind).alias(name) for name, kind in SOURCE_FIELDS.items()))
+    row = F.struct(*table.columns)
+    return rows.select(
+        F.monotonically_increasing_id().alias("change_id"),
+        F.lit(SNAPSHOT_READ).alias("op"),
+        F.lit(snapshot.taken_at_ms).cast("long").alias("ts_ms"),
+        F.when(F.lit(False), row).alias("before"),
+        row.alias("after"),
+        source.alias("source"),
+        F.lit(None).cast(struct_ddl(TRANSACTION_FIELDS)).alias("transaction"),
     )
 
 
 def snapshot_events(rows: DataFrame, table: Table, snapshot: Snapshot) -> DataFrame:
     """A source table as events that seed a state table directly, without the detour through JSON."""
-    reads = capture_snapshot(rows, table, snapshot)
-    images = reads.schema["after"].dataType
-    changes = reads.selectExpr(
-        "CAST(NULL AS INT) AS partition",
-        "CAST(NULL AS BIGINT) AS offset",
+    reads = capture_snapshot(encode_columns(rows), table, snapshot).selectExpr(
+        "INT(NULL) AS partition",
+        "BIGINT(NULL) AS offset",
         "op AS cdc_op",
         "ts_ms AS cdc_ts_ms",
         "source.lsn AS src_lsn",
-        *(f"{_wire_image(side, table, images)} AS {side}" for side in ("before", "after")),
+        "before",
+        "after",
     )
-    return validate_parsed(changes, table)
+    return validate_parsed(reads, table)
 
 
 def unwrap(events: DataFrame, table: Table) -> DataFrame:
     """Valid changes as flat rows, with deletes kept and flagged, and tombstones as empty rows."""
-    row = {name: f"image.{quoted(name)}" for name in table.columns}
-    flat = row | _change_fields("cdc_op", "src_table", "src_lsn", "src_ts_ms")
-    return events.where("failure_reason IS NULL OR is_tombstone").selectExpr(
-        "partition", "offset", "is_tombstone", *(f"{value} AS {quoted(name)}" for name, value in flat.items())
+    return events.where(is_valid() | F.col("is_tombstone")).select(
+        "partition",
+        "offset",
+        "is_tombstone",
+        *fields_of("image", table.columns),
+        *_change_fields("cdc_op", "src_table", "src_lsn", "src_ts_ms"),
     )
 
 
-def payload_text(text: str) -> str:
-    """The payload member of a key or value that :func:`publish_changes` wrote, exactly as written."""
-    start = f"instr({text}, {literal(_PAYLOAD_MEMBER)}) + {len(_PAYLOAD_MEMBER)}"
-    return f"substring({text}, {start}, length({text}) - ({start}))"
-
+def origin_columns(first_offset: int = 0) -> list[Column]:
+    """The ``change_id`` behind a message that :func:`publish_changes` wrote, and its ``seq``: 1 for a tombstone."""
+    number = F.col("offset") - first_offset
+    return [F.shiftright(number, 1).alias("change_id"), number.bitwiseAND(1).cast("int").alias("seq")]
 
-def _is_from(table: Table) -> str:
-    return f"(source.schema = {literal(table.namespace)} AND source.table = {literal(table.name)})"
 
-
-def _is_included(tables: Sequence[Table]) -> str:
-    return "(" + " OR ".join(map(_is_from, tables)) + ")"
+def payload_text(document: Column) -> Column:
+    """The payload member of a key or value that :func:`publish_changes` wrote, exactly as written."""
+    text = document.cast("string")
+    start = F.octet_length(F.substring_index(text, _PAYLOAD_MEMBER, 1)) + len(_PAYLOAD_MEMBER) + 1
+    return document.substr(start, F.octet_length(document) - start).cast("string")
 
 
-def _capture_error(tables: Sequence[Table]) -> str:
-    image = row_image("op", "before", "after")
-    return first_match({_is_from(table): rejection_reason("op", image, table.keys) for table in tables})
+def _for_source_table(tables: Sequence[Table], value: Callable[[Table], Column | str]) -> Column:
+    """In each captured change, the ``value`` of the table that it was made in, or null if that is not listed."""
+    namespace, name = F.col("source.schema"), F.col("source.table")
+    return first_match(((namespace == table.namespace) & (name == table.name), value(table)) for table in tables)
 
 
-def _change_fields(op: str, table_name: str, lsn: str, commit_ms: str) -> dict[str, str]:
-    return dict(zip(FLATTENED_FIELDS, [op, table_name, lsn, commit_ms, f"STRING({op} = 'd')"], strict=True))
+def _changed_image() -> Column:
+    return row_image(F.col("op"), F.col("before"), F.col("after"))
 
 
-def _wire_fields(image: str, names: Sequence[str], images: StructType) -> dict[str, str]:
-    return {name: to_wire(f"{image}.{quoted(name)}", images[name].dataType) for name in names}
+def _change_fields(op: str, table_name: str, lsn: str, commit_ms: str) -> list[Column]:
+    values = [*map(F.col, (op, table_name, lsn, commit_ms)), (F.col(op) == DELETE).cast("string")]
+    return [value.alias(name) for name, value in zip(FLATTENED_FIELDS, values, strict=True)]
 
 
-def _wire_image(image: str, table: Table, images: StructType) -> str:
-    return f"IF({image} IS NULL, NULL, {struct_of(_wire_fields(image, list(table.columns), images))})"
+def _wire_fields(image: Column, names: Iterable[str], images: StructType) -> list[Column]:
+    return [to_wire(image[name], images[name].dataType).alias(name) for name in names]
 
 
-def _key_text(table: Table, images: StructType) -> str:
-    key = _wire_fields(row_image("op", "before", "after"), table.keys, images)
-    fields = _schema_fields({name: table.columns[name] for name in table.keys}, table.keys)
-    return _document(f"{table.topic}.Key", fields, key)
+def _key_text(table: Table, images: StructType) -> Column:
+    key = _wire_fields(_changed_image(), table.keys, images)
+    return _document(f"{table.topic}.Key", _schema_fields(table.key_columns, table.keys), key)
 
 
-def _value_text(table: Table, images: StructType) -> str:
+def _value_text(table: Table, images: StructType) -> Column:
     row_fields = _schema_fields(table.columns, table.keys)
     if table.wire != ENVELOPE:
-        row = _wire_fields(row_image("op", "before", "after"), list(table.columns), images)
-        flat = row | _change_fields("op", "source.table", "source.lsn", "source.ts_ms")
-        return _document(f"{table.topic}.Value", row_fields + _schema_fields(FLATTENED_FIELDS), flat)
-
-    envelope = {
-        "before": _wire_image("before", table, images),
-        "after": _wire_image("after", table, images),
-        **{name: name for name in ("source", "op", "ts_ms", "transaction")},
-    }
+        row = _wire_fields(_changed_image(), table.columns, images)
+        change = _change_fields("op", "source.table", "source.lsn", "source.ts_ms")
+        return _document(f"{table.topic}.Value", row_fields + _schema_fields(FLATTENED_FIELDS), row + change)
+
+    def wire_image(side: str) -> Column:
+        return F.when(F.isnotnull(side), F.struct(*_wire_fields(F.col(side), table.columns, images))).alias(side)
+
     fields = [
         _schema_struct("before", row_fields),
         _schema_struct("after", row_fields),
@@ -176,7 +183,8 @@ def _value_text(table: Table, images: StructType) -> str:
         *_schema_fields({"op": "string", "ts_ms": "bigint"}),
         _schema_struct("transaction", _schema_fields(TRANSACTION_FIELDS)),
     ]
-    return _document(f"{table.topic}.Envelope", fields, envelope)
+    payload = [wire_image("before"), wire_image("after"), "source", "op", "ts_ms", "transaction"]
+    return _document(f"{table.topic}.Envelope", fields, payload)
 
 
 def _schema_fields(columns: Mapping[str, str], required: Sequence[str] = ()) -> list[dict]:
@@ -190,8 +198,7 @@ def _schema_struct(name: str, fields: list[dict]) -> dict:
     return {"type": "struct", "fields": fields, "optional": True, "field": name}
 
 
-def _document(name: str, fields: list[dict], payload: Mapping[str, str]) -> str:
+def _document(name: str, fields: list[dict], payload: Sequence[Column | str]) -> Column:
     """JSON with a schema and a payload. The schema is the same for every row, so it is serialised here, once."""
     schema = json.dumps({"type": "struct", "fields": fields, "optional": False, "name": name}, separators=(",", ":"))
-    opening = '{"schema":' + schema + _PAYLOAD_MEMBER
-    return f"concat({literal(opening)}, {write_json(struct_of(payload))}, '}}')"
+    return F.concat(F.lit('{"schema":' + schema + _PAYLOAD_MEMBER), write_json(F.struct(*payload)), F.lit("}"))

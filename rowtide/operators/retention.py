@@ -5,30 +5,36 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.times import epoch_millis
+from rowtide.functions.times import MILLISECOND, epoch_millis
 from rowtide.operators.joins import lookup_join
 
 DEFAULT_TOPIC_RETENTION = timedelta(days=7)
 DEAD_LETTER_RETENTION = timedelta(days=60)
 
 
-def retained_messages(
+def with_expiry(
     messages: DataFrame, settings: DataFrame, now: datetime, default: timedelta = DEFAULT_TOPIC_RETENTION
 ) -> DataFrame:
-    """The messages that are no older than their topic's retention.
+    """Add ``is_expired``: whether a message is older than its topic's retention.
 
     ``settings`` has one ``retention_ms`` per ``topic``. A negative one means forever; a null one,
     like an unlisted topic, means the default.
     """
-    retention = f"coalesce(retention_ms, {default // timedelta(milliseconds=1)})"
-    return (
-        lookup_join(messages, settings.select("topic", "retention_ms"), ["topic"])
-        .where(f"IF({retention} < 0, true, unix_millis(timestamp) >= {epoch_millis(now)} - {retention})")
-        .drop("retention_ms")
-    )
+    retention = F.coalesce("retention_ms", F.lit(default // MILLISECOND))
+    is_expired = (retention >= 0) & (epoch_millis(now) - F.unix_millis("timestamp") > retention)
+    with_settings = lookup_join(messages, settings.select("topic", "retention_ms"), ["topic"])
+    return with_settings.select(*messages.columns, is_expired.alias("is_expired"))
+
+
+def retained_messages(
+    messages: DataFrame, settings: DataFrame, now: datetime, default: timedelta = DEFAULT_TOPIC_RETENTION
+) -> DataFrame:
+    """The messages that :func:`with_expiry` does not find expired."""
+    return with_expiry(messages, settings, now, default).where("NOT is_expired").drop("is_expired")
 
 
 def retained_letters(letters: DataFrame, now: datetime, retention: timedelta = DEAD_LETTER_RETENTION) -> DataFrame:
     """The dead letters that failed no longer ago than the retention."""
-    return letters.where(f"failed_at >= timestamp_millis({epoch_millis(now - retention)})")
+    return letters.where(F.col("failed_at") >= F.timestamp_millis(F.lit(epoch_millis(now - retention))))

@@ -2,30 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import first_match, is_one_of, literal
+from rowtide.functions.columns import first_match
 from rowtide.tables import Table
 
 # Heartbeat and connector topics start with one of these.
 CONTROL_PREFIXES = ("__", "debezium")
 
+CONTROL, TABLE, UNSUBSCRIBED = "control", "table", "unsubscribed"
+
+
+def topics_of(tables: Sequence[Table]) -> list[str]:
+    return [table.topic for table in tables]
+
 
 def subscribed(messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The messages on the tables' topics."""
-    return messages.where(is_one_of("topic", (table.topic for table in tables)))
+    return messages.where(F.col("topic").isin(topics_of(tables)))
+
+
+def for_own_table(tables: Sequence[Table], value: Callable[[Table], Column | str]) -> Column:
+    """In each row, the ``value`` of the table that owns its ``topic``, or null if none does."""
+    topic = F.col("topic")
+    return first_match((topic == table.topic, value(table)) for table in tables)
 
 
-def table_of_topic(tables: Sequence[Table]) -> str:
-    """The name of the table that owns the ``topic`` column's value, or null."""
-    return first_match({f"topic = {literal(table.topic)}": literal(table.name) for table in tables})
+def table_of_topic(tables: Sequence[Table]) -> Column:
+    """The name of the table that owns a row's ``topic``, or null."""
+    return for_own_table(tables, lambda table: table.name)
 
 
 def with_route(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Add each topic's ``route`` (control, table or unsubscribed) and, for a table, its ``table_name``."""
-    is_control = " OR ".join(f"startswith(topic, {literal(prefix)})" for prefix in CONTROL_PREFIXES)
+    is_control = reduce(operator.or_, map(F.col("topic").startswith, CONTROL_PREFIXES))
     table_name = table_of_topic(tables)
-    route = first_match({is_control: "'control'", f"{table_name} IS NULL": "'unsubscribed'"}, otherwise="'table'")
-    return rows.selectExpr("*", f"{route} AS route", f"IF({is_control}, NULL, {table_name}) AS table_name")
+    route = F.when(is_control, CONTROL).when(table_name.isNull(), UNSUBSCRIBED).otherwise(TABLE)
+    return rows.withColumns({"route": route, "table_name": F.when(~is_control, table_name)})

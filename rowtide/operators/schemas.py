@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.json_text import json_object, read_json, well_formed
-from rowtide.functions.syntax import first_match, is_one_of, literal
-from rowtide.operators.parsing import evaluate_once
-from rowtide.operators.positions import count_messages
-from rowtide.operators.routing import subscribed, table_of_topic
+from rowtide.functions.columns import first_match
+from rowtide.functions.json_text import read_json
+from rowtide.operators.positions import POSITION, count_messages
+from rowtide.operators.routing import for_own_table, subscribed, table_of_topic
 from rowtide.tables import ENVELOPE, Table
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -18,50 +18,48 @@ _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 def embedded_schemas(messages: DataFrame) -> DataFrame:
     """The row schemas that flattened messages embed, as ``field:type`` lists, per topic and with their time span."""
-    fields = _member(messages, "struct<schema: struct<fields: array<variant>>>", "schema.fields")
 
-    def is_text(name: str) -> str:
-        return f"schema_of_variant(variant_get(entry, '$.{name}')) = 'STRING'"
+    def text_of(entry: Column, member: str) -> Column:
+        value = F.variant_get(entry, f"$.{member}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    def describe(entry: Column) -> Column:
+        return F.concat(text_of(entry, "field"), F.lit(":"), text_of(entry, "type"))
 
-    name, kind = (f"try_variant_get(entry, '$.{member}', 'string')" for member in ("field", "type"))
-    is_column = f"{is_text('field')} AND {is_text('type')} AND NOT startswith({name}, '__')"
-    row_schema = f"array_join(transform(member, entry -> IF({is_column}, concat({name}, ':', {kind}), NULL)), ',')"
-    return count_messages(fields.selectExpr("*", f"{row_schema} AS row_schema"), ["topic", "row_schema"])
+    fields = _member(messages, "struct<schema: struct<fields: array<variant>>>", "schema.fields")
+    columns = F.filter(F.transform("member", describe), lambda column: ~column.startswith("__"))
+    return count_messages(fields.withColumn("row_schema", F.array_join(columns, ",")), ["topic", "row_schema"])
 
 
 def drifted_columns(messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The members of after images that are ``undeclared``, or declared but of a ``wrong_type``, with their time span."""
+    """The members of after images that are ``undeclared``, or declared but of a ``wrong_type``, and their time span."""
     if any(table.wire != ENVELOPE for table in tables):
         raise ValueError("only envelopes have an after image; see embedded_schemas for flattened messages")
-    images = _member(subscribed(messages, tables), "struct<payload: struct<after: map<string, variant>>>", "payload.after")
-    finding = first_match({f"topic = {literal(table.topic)}": _finding(table) for table in tables})
+    any_image = "struct<payload: struct<after: map<string, variant>>>"
     findings = (
-        images.selectExpr("* EXCEPT (member)", "explode(member) AS (column_name, content)")
-        .selectExpr("*", f"{table_of_topic(tables)} AS table_name", f"{finding} AS finding")
-        .where("finding IS NOT NULL")
+        _member(subscribed(messages, tables), any_image, "payload.after")
+        .select(*POSITION, "timestamp", F.explode("member").alias("column_name", "content"))
+        .withColumns({"table_name": table_of_topic(tables), "finding": for_own_table(tables, _finding)})
+        .where(F.isnotnull("finding"))
     )
     return count_messages(findings, ["table_name", "column_name", "finding"])
 
 
 def _member(messages: DataFrame, object_type: str, path: str) -> DataFrame:
     """The position, timestamp and one ``member`` of the messages that are a JSON object and have that member."""
-    read = evaluate_once(messages, {"reading": read_json("CAST(value AS STRING)", object_type)})
-    member = f"{json_object('reading')}.{path}"
-    return read.where(f"{well_formed('reading')} AND {member} IS NOT NULL").selectExpr(
-        "topic", "partition", "offset", "timestamp", f"{member} AS member"
-    )
-
-
-def _finding(table: Table) -> str:
-    def declared_as(kind: str) -> str:
-        return is_one_of("column_name", (name for name in table.columns if table.columns[name] == kind))
-
-    misfits = {kind: f"schema_of_variant(content) <> 'BIGINT' OR try_cast(content AS {kind}) IS NULL" for kind in _INTEGER_TYPES}
-    misfits["boolean"] = "schema_of_variant(content) <> 'BOOLEAN'"
-    return first_match(
-        {
-            f"NOT {is_one_of('column_name', table.columns)}": "'undeclared'",
-            "is_variant_null(content)": "NULL",
-            **{f"{declared_as(kind)} AND ({misfit})": "'wrong_type'" for kind, misfit in misfits.items()},
-        }
-    )
+    document = read_json(F.col("value").cast("string"), object_type)
+    # The generator keeps Catalyst from parsing a second time for the filter.
+    documents = messages.select(*POSITION, "timestamp", F.explode(F.array(document)).alias("document"))
+    return documents.withColumn("member", F.col(f"document.{path}")).where(F.isnotnull("member"))
+
+
+def _finding(table: Table) -> Column:
+    name, content = F.col("column_name"), F.col("content")
+    found = F.schema_of_variant(content)
+    misfits = {kind: (found != "BIGINT") | content.try_cast(kind).isNull() for kind in _INTEGER_TYPES}
+    misfits["boolean"] = found != "BOOLEAN"
+    cases = [(~name.isin(*table.columns), "undeclared")]
+    for kind, misfit in misfits.items():
+        if declared := [column for column in table.columns if table.columns[column] == kind]:
+            cases.append((name.isin(declared) & misfit & ~F.is_variant_null(content), "wrong_type"))
+    return first_match(cases)

@@ -8,14 +8,13 @@ is exactly that of the plain window, and without a hot key the plan *is* the pla
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import named, quoted
-from rowtide.operators.skew import as_constant, min_hot_rows, positional_struct, shuffle_width
+from rowtide.operators.skew import as_constant, min_hot_rows, shuffle_width
 from rowtide.storage import stage
 
 # Bounds the cut points, the sample that they come from and the broadcast summaries, at any input size.
@@ -23,51 +22,54 @@ _MAX_SLICES = 20_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 @dataclass(frozen=True)
 class Neighbours:
-    """What a row learns about ``value`` from the other rows of its key."""
+    """What a row learns about ``value`` from the other rows of its key.
 
-    value: str
-    function: str
-    frame: str
-    summary: str
-    combine: str = "coalesce({near}, {far})"
+    ``over`` is the window function. ``summarize`` reduces the values of a slice, given with their
+    order, to the one that other slices see. ``combine`` joins a row's results from within its own
+    slice and from beyond it.
+    """
 
-    def over(self, value: str, window: str) -> str:
-        return f"{self.function.format(value)} OVER ({window} {self.frame})"
+    value: Column | str
+    over: Callable[[Column | str, WindowSpec], Column]
+    summarize: Callable[[Column | str, Column], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
 
 
-def previous(value: str) -> Neighbours:
+def previous(value: Column | str) -> Neighbours:
     """The value in the row before. It must not be null in any row; wrap it in a struct if it can be."""
-    return Neighbours(value, "lag({})", "", "max_by({value}, {order})")
+    return Neighbours(value, lambda values, window: F.lag(values).over(window), F.max_by)
 
 
-def following(value: str) -> Neighbours:
+def following(value: Column | str) -> Neighbours:
     """The value in the row after. It must not be null in any row; wrap it in a struct if it can be."""
-    return Neighbours(value, "lead({})", "", "min_by({value}, {order})")
+    return Neighbours(value, lambda values, window: F.lead(values).over(window), F.min_by)
 
 
-def last_before(value: str) -> Neighbours:
+def last_before(value: Column | str) -> Neighbours:
     """The last non-null value in earlier rows."""
-    return Neighbours(value, "last({}, true)", _EARLIER_ROWS, "max_by({value}, IF({value} IS NULL, NULL, {order}))")
+    return Neighbours(
+        value,
+        lambda values, window: F.last(values, ignorenulls=True).over(_earlier_rows(window)),
+        lambda values, order: F.max_by(values, F.when(F.isnotnull(values), order)),
+    )
 
 
-def max_before(value: str) -> Neighbours:
+def max_before(value: Column | str) -> Neighbours:
     """The greatest value in earlier rows."""
-    return Neighbours(value, "max({})", _EARLIER_ROWS, "max({value})", "greatest({near}, {far})")
+    return _running(value, F.max, F.greatest)
 
 
-def min_before(value: str) -> Neighbours:
+def min_before(value: Column | str) -> Neighbours:
     """The least value in earlier rows."""
-    return Neighbours(value, "min({})", _EARLIER_ROWS, "min({value})", "least({near}, {far})")
+    return _running(value, F.min, F.least)
 
 
-def sum_before(value: str) -> Neighbours:
+def sum_before(value: Column | str) -> Neighbours:
     """The sum of the values in earlier rows."""
-    return Neighbours(value, "sum({})", _EARLIER_ROWS, "sum({value})", "coalesce({near} + {far}, {near}, {far})")
+    return _running(value, F.sum, lambda near, far: F.coalesce(near + far, near, far))
 
 
 @dataclass(frozen=True)
@@ -76,76 +78,94 @@ class Sequences:
 
     _rows: DataFrame
     _keys: list[str]
-    _order: list[str]
+    _order: list[Column | str]
     _is_sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Sequences:
         """Group by the ``keys`` columns and sort by the ``order`` expressions, ascending with nulls first.
 
         The rows are staged with a unique number that breaks ties, so even a flood of identical rows is cut up.
         """
-        staged = stage(rows.selectExpr("*", "monotonically_increasing_id() AS _tie"))
-        keys, order = [quoted(key) for key in keys], [*order, "_tie"]
+        staged = stage(rows.withColumn("_tie", F.monotonically_increasing_id()))
+        keys, order = list(keys), [*order, "_tie"]
         slice_number = _slice_number(staged, keys, order)
         if slice_number is None:
             return cls(staged, keys, order, False)
-        return cls(staged.selectExpr("*", f"{slice_number} AS _slice"), keys, order, True)
+        return cls(staged.withColumn("_slice", slice_number), keys, order, True)
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop("_tie", "_slice")
 
-    def where(self, condition: str) -> Sequences:
+    def where(self, condition: Column) -> Sequences:
         """Keep some rows; later steps see only those as neighbours."""
         return replace(self, _rows=self._rows.where(condition))
 
     def with_columns(self, **columns: Neighbours) -> Sequences:
         """Add one column for each keyword."""
         partition = [*self._keys, "_slice"] if self._is_sliced else self._keys
-        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self._order)}"
-        rows = self._rows.selectExpr("*", *(f"{n.over(n.value, window)} AS {name}" for name, n in columns.items()))
+        window = Window.partitionBy(*partition).orderBy(*self._order)
+        rows = self._rows.withColumns({name: each.over(each.value, window) for name, each in columns.items()})
         if self._is_sliced:
-            same_slice = F.expr(f"_slice = _far_slice AND {positional_struct(self._keys)} = _far_key")
-            rows = rows.join(F.broadcast(self._beyond_slices(columns)), same_slice, "left").selectExpr(
-                *map(quoted, self._rows.columns),
-                *(f"{n.combine.format(near=name, far=f'_far_{name}')} AS {name}" for name, n in columns.items()),
+            same_slice = (F.col("_slice") == F.col("_far_slice")) & (F.struct(*self._keys) == F.col("_far_key"))
+            rows = rows.join(F.broadcast(self._beyond_slices(columns)), same_slice, "left").select(
+                *self._rows.columns,
+                *(each.combine(F.col(name), F.col(f"_far_{name}")).alias(name) for name, each in columns.items()),
             )
         return replace(self, _rows=rows)
 
     def _beyond_slices(self, columns: dict[str, Neighbours]) -> DataFrame:
         """One row per slice of a hot key, with what the key's other slices add to each column."""
-        order = positional_struct(self._order)
+        order = F.struct(*self._order)
         summaries = (
-            self._rows.where("_slice IS NOT NULL")
-            .groupBy(*named(_far_key=positional_struct(self._keys), _far_slice="_slice"))
-            .agg(*named(**{name: n.summary.format(value=n.value, order=order) for name, n in columns.items()}))
+            self._rows.where(F.isnotnull("_slice"))
+            .groupBy(F.struct(*self._keys).alias("_far_key"), F.col("_slice").alias("_far_slice"))
+            .agg(*(each.summarize(each.value, order).alias(name) for name, each in columns.items()))
         )
-        window = "PARTITION BY _far_key ORDER BY _far_slice"
-        return summaries.selectExpr(
-            "_far_key", "_far_slice", *(f"{n.over(name, window)} AS _far_{name}" for name, n in columns.items())
+        window = Window.partitionBy("_far_key").orderBy("_far_slice")
+        return summaries.select(
+            "_far_key", "_far_slice", *(each.over(name, window).alias(f"_far_{name}") for name, each in columns.items())
         )
 
 
-def _slice_number(rows: DataFrame, keys: list[str], order: list[str]) -> str | None:
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _running(
+    value: Column | str, aggregate: Callable[[Column | str], Column], combine: Callable[[Column, Column], Column]
+) -> Neighbours:
+    return Neighbours(
+        value,
+        lambda values, window: aggregate(values).over(_earlier_rows(window)),
+        lambda values, _: aggregate(values),
+        combine,
+    )
+
+
+def _slice_number(rows: DataFrame, keys: list[str], order: list[Column | str]) -> Column | None:
     """An expression that numbers a hot key's slices in order and is null for other keys; None if no key is hot."""
     spark, total = rows.sparkSession, rows.count()
     slice_rows = max(min_hot_rows(spark), total // min(_MAX_SLICES, _SLICES_PER_TASK * shuffle_width(spark)))
     if total <= 2 * slice_rows:
         return None
 
-    key = positional_struct(keys)
-    place = positional_struct([key, *order])
+    key = F.struct(*keys)
+    place = F.struct(key.alias("key"), F.struct(*order).alias("order"))
     step = min(slice_rows, _SAMPLES_PER_SLICE)
-    sample = rows.selectExpr(f"{place} AS place").sample(step / slice_rows, seed=0)
-    ranked = sample.selectExpr("place", "row_number() OVER (PARTITION BY place._0 ORDER BY place) AS rank")
-    cuts, n_cuts = as_constant(ranked.where(f"rank % {step} = 0"), "place")
+    sample = rows.select(place.alias("place")).sample(step / slice_rows, seed=0)
+    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("place.key").orderBy("place")))
+    cuts, n_cuts = as_constant(ranked.where(F.col("rank") % step == 0), "place")
     if not n_cuts:
         return None
 
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+    def unless_cold(passed: Column) -> Column:
+        return F.when((F.get(cuts, passed - 1)["key"] == key) | (F.get(cuts, passed)["key"] == key), passed)
+
     # A binary search counts the cuts up to the row. Its key is hot if it owns the cut on either side.
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(n_cuts.bit_length())))
-    return f"""aggregate(
-        array({strides}), 0,
-        (_passed, _stride) -> IF(get({cuts}, _passed + _stride - 1) <= {place}, _passed + _stride, _passed),
-        _passed -> IF(exists(array(_passed - 1, _passed), _cut -> get({cuts}, _cut)._0 = {key}), _passed, NULL))"""
+    strides = [1 << bit for bit in reversed(range(n_cuts.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance, unless_cold)

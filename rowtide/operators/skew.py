@@ -7,15 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from rowtide.functions.syntax import literal, named, quoted, struct_of
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A key with fewer rows than this is never worth spreading over several tasks.
 MIN_HOT_ROWS_SETTING = "spark.rowtide.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 50_000
 
-# A join key is hot from this share of the rows upward, so at most 500 keys are.
+# A join key is hot from this share of the rows upward, so at most about 500 keys are.
 _HOT_SHARE = 0.002
 _SAMPLES_PER_HOT_KEY = 100
 
@@ -29,36 +28,29 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate, which for a scan follows from the size of the files."""
+    """Catalyst's size estimate, which for a scan is the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's own limit for a broadcast join."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def positional_struct(values: Sequence[str]) -> str:
-    """A struct of any expressions, for comparing them in turn."""
-    return struct_of({f"_{number}": value for number, value in enumerate(values)})
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def as_constant(few_rows: DataFrame, value: str) -> tuple[str, int]:
+def as_constant(few_rows: DataFrame, column: str) -> tuple[Column, int]:
     """The sorted values of a bounded number of rows as an array constant, and their number."""
-    values = few_rows.selectExpr(f"sort_array(collect_list({value})) AS found")
-    text, size = values.selectExpr("to_json(found)", "size(found)").first()
-    return f"from_json({literal(text)}, {literal(values.schema['found'].dataType.json())})", size
+    values = few_rows.select(F.sort_array(F.collect_list(column)).alias("found"))
+    text, size = values.select(F.to_json("found"), F.size("found")).first()
+    return F.from_json(F.lit(text), values.schema["found"].dataType), size
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys that dominate the rows, or None if no key does."""
     total = rows.count()
     hot_rows = max(min_hot_rows(rows.sparkSession), total * _HOT_SHARE)
     if total <= hot_rows:
         return None
-    key = positional_struct([quoted(column) for column in keys])
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
-    sampled = rows.selectExpr(f"{key} AS key").sample(fraction, seed=0).groupBy("key").agg(*named(n="count(*)"))
-    hot_keys, n_hot = as_constant(sampled.where(f"n >= {hot_rows * fraction}"), "key")
-    return f"array_contains({hot_keys}, {key})" if n_hot else None
+    key, fraction = F.struct(*keys), min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
+    sampled = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    hot_keys, n_hot = as_constant(sampled.where(F.col("count") >= hot_rows * fraction), "key")
+    return F.array_contains(hot_keys, key) if n_hot else None

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.syntax import quoted
 from rowtide.functions.wire_types import from_wire, to_wire
 
 
 def encode_columns(rows: DataFrame) -> DataFrame:
     """Turn every decimal into text, every timestamp into epoch milliseconds and every date into epoch days."""
-    return rows.selectExpr(*(f"{to_wire(quoted(f.name), f.dataType)} AS {quoted(f.name)}" for f in rows.schema))
+    return rows.withColumns({field.name: to_wire(F.col(field.name), field.dataType) for field in rows.schema})
 
 
 def decode_columns(rows: DataFrame, target: StructType) -> DataFrame:
@@ -19,9 +19,6 @@ def decode_columns(rows: DataFrame, target: StructType) -> DataFrame:
 
     A value that does not convert becomes null, and the added ``n_unconverted`` counts those in each row.
     """
-    decoded = {field.name: from_wire(quoted(field.name), field.dataType) for field in target}
-    lost = [f"INT({quoted(name)} IS NOT NULL AND {value} IS NULL)" for name, value in decoded.items()]
-    return rows.selectExpr(
-        *(f"{decoded.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns),
-        f"{' + '.join(['0', *lost])} AS n_unconverted",
-    )
+    decoded = {field.name: from_wire(F.col(field.name), field.dataType) for field in target}
+    lost = ((F.isnotnull(name) & value.isNull()).cast("int") for name, value in decoded.items())
+    return rows.withColumns({**decoded, "n_unconverted": sum(lost, F.lit(0))})

@@ -3,78 +3,83 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructField, StructType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.concurrency import concurrently
+from rowtide.functions.changes import DELETE, operation_label
+from rowtide.functions.columns import fields_of
 from rowtide.functions.json_text import write_json
-from rowtide.functions.syntax import fields_of, first_match, literal
+from rowtide.operators import publishing
 from rowtide.operators.parsing import parse_messages
-from rowtide.operators.publishing import capture_errors, capture_snapshot, payload_text, publish_changes, unwrap
+from rowtide.operators.routing import for_own_table
+from rowtide.operators.stacking import stack
 from rowtide.operators.wire_columns import decode_columns, encode_columns
+from rowtide.plans.running import work_folder
 from rowtide.plans.shop import (
     CUSTOMERS,
+    DELIVERED_ORDERS,
     ORDERS,
-    PRICE,
     PRODUCTS,
     SNAPSHOT,
     TABLES,
     envelope_source,
     flattened_source,
+    in_database_types,
     read_table,
-    work_folder,
 )
 from rowtide.sinks.messages import write_topics
-from rowtide.sources.messages import FolderSource
 from rowtide.storage import Location
-from rowtide.tables import FLATTENED, Table
-
-# The database types of the orders columns that travel as something else.
-ORDER_TYPES = StructType(
-    [
-        StructField("total_price", PRICE),
-        StructField("created_at", TimestampType()),
-        StructField("updated_at", TimestampType()),
-        StructField("delivery_date", DateType()),
-    ]
-)
+from rowtide.tables import FLATTENED, Table, ddl
 
 
 def initial_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish every row of the source tables once as a snapshot read, and return what an ingest reads from that."""
-    messages = (
-        publish_changes(capture_snapshot(read_table(spark, data_dir, f"source_{table.name}"), table, SNAPSHOT), [table])
-        for table in TABLES
-    )
-    topics = write_topics(reduce(DataFrame.unionByName, messages), (work_folder(spark, work_dir) / "topics").path)
-    after_json = first_match(
-        {
-            f"table_name = {literal(table.name)}": write_json(f"struct({', '.join(fields_of('after', table.columns))})")
-            for table in TABLES
-        }
-    )
-    return parse_messages(topics.read(spark), TABLES).selectExpr(
-        "topic", "after.id", "cdc_op", "cdc_ts_ms", "src_table", "src_lsn", f"{after_json} AS after_json"
+
+    def messages_of(table: Table) -> DataFrame:
+        reads = publishing.capture_snapshot(read_table(spark, data_dir, f"source_{table.name}"), table, SNAPSHOT)
+        return publishing.publish_changes(reads, [table])
+
+    written = write_topics(stack(map(messages_of, TABLES)), work_folder(spark, work_dir) / "topics")
+    after_json = for_own_table(TABLES, lambda table: write_json(F.struct(*fields_of("after", table.columns))))
+    return parse_messages(written, TABLES).select(
+        "topic", "after.id", "cdc_op", "cdc_ts_ms", "src_table", "src_lsn", after_json.alias("after_json")
     )
 
 
 def publish_envelopes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the captured changes as keyed envelopes with tombstones, and return each message's key and payload."""
-    return _payloads(spark, _publish(data_dir, TABLES, work_folder(spark, work_dir)))
+    return _publish(data_dir, TABLES, work_folder(spark, work_dir))
 
 
 def publish_flattened_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the captured changes as keyed flat rows with tombstones, and return each message's key and payload."""
-    tables = [table.sent_as(FLATTENED) for table in TABLES]
-    return _payloads(spark, _publish(data_dir, tables, work_folder(spark, work_dir)))
+    return _publish(data_dir, [table.sent_as(FLATTENED) for table in TABLES], work_folder(spark, work_dir))
+
+
+def capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every captured change by source table: published, not on the include list, or unusable.
+
+    ``n_messages`` is what the table's topic should have received, tombstones included.
+    """
+    outcome = publishing.capture_outcome(TABLES)
+    n_tombstones = F.count_if(F.col("op") == DELETE)
+    n_messages = F.when(F.col("outcome") == publishing.PUBLISHED, F.count("*") + n_tombstones).otherwise(0)
+    return (
+        read_table(spark, data_dir, "captured_changes")
+        .withColumns({"src_schema": F.col("source.schema"), "src_table": F.col("source.table"), "outcome": outcome})
+        .groupBy("src_schema", "src_table", "outcome")
+        .agg(F.count("*").alias("n_changes"), n_messages.alias("n_messages"))
+    )
 
 
 def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers' envelopes as typed events with both images, tombstones and malformed values flagged."""
     events = parse_messages(envelope_source(data_dir).read(spark), [CUSTOMERS])
-    return _with_images(events, CUSTOMERS, "cdc_op", "op_label", "src_lsn", "src_tx_id", "event_time")
+    labelled = events.withColumn("op_label", operation_label(F.col("cdc_op")))
+    return _with_images(labelled, CUSTOMERS, "cdc_op", "op_label", "src_lsn", "src_tx_id", "event_time")
 
 
 def parse_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +90,7 @@ def parse_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders' envelopes as a flat change table, with deletes kept as flagged rows."""
-    return unwrap(parse_messages(envelope_source(data_dir).read(spark), [ORDERS]), ORDERS)
+    return publishing.unwrap(parse_messages(envelope_source(data_dir).read(spark), [ORDERS]), ORDERS)
 
 
 def encode_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,30 +100,27 @@ def encode_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The after images of the waiting changes in database types, with a count of the values that do not convert."""
-    changes = read_table(spark, data_dir, "order_changes").where("after IS NOT NULL")
-    return decode_columns(changes.selectExpr("partition", "offset", "after.*"), ORDER_TYPES)
+    changes = read_table(spark, data_dir, "order_changes").where(F.isnotnull("after"))
+    target = StructType.fromDDL(ddl(in_database_types(DELIVERED_ORDERS)))
+    return decode_columns(changes.select("partition", "offset", "after.*"), target)
 
 
-def _publish(data_dir: str, tables: Sequence[Table], work: Location) -> FolderSource:
+def _publish(data_dir: str, tables: Sequence[Table], work: Location) -> DataFrame:
+    """Write the messages to ``topics`` and the unusable changes to ``errors``, and read the messages back."""
     changes = read_table(work.spark, data_dir, "captured_changes")
-    topics, _ = concurrently(
+    written, _ = concurrently(
         work.spark,
-        lambda: write_topics(publish_changes(changes, tables), (work / "topics").path),
-        lambda: capture_errors(changes, tables).write.mode("append").parquet((work / "errors").path),
+        lambda: write_topics(publishing.publish_changes(changes, tables), work / "topics"),
+        lambda: publishing.capture_errors(changes, tables).write.parquet((work / "errors").path, mode="append"),
     )
-    return topics
-
-
-def _payloads(spark: SparkSession, topics: FolderSource) -> DataFrame:
-    return topics.read(spark).selectExpr(
-        "shiftright(offset, 1) AS change_id",
-        "INT(offset & 1) AS seq",
+    return written.select(
+        *publishing.origin_columns(),
         "topic",
-        "BIGINT(get_json_object(STRING(key), '$.payload.id')) AS id",
-        f"{payload_text('STRING(value)')} AS payload",
+        F.get_json_object(publishing.payload_text(F.col("key")), "$.id").cast("long").alias("id"),
+        publishing.payload_text(F.col("value")).alias("payload"),
     )
 
 
 def _with_images(events: DataFrame, table: Table, *columns: str) -> DataFrame:
-    images = [*fields_of("before", table.columns, "before_"), *fields_of("after", table.columns, "after_")]
-    return events.selectExpr("partition", "offset", "is_tombstone", "is_malformed", *columns, *images)
+    images = (F.col(side)[name].alias(f"{side}_{name}") for side in ("before", "after") for name in table.columns)
+    return events.select("partition", "offset", "is_tombstone", "is_malformed", *columns, *images)

@@ -3,20 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.functions.wire_types import from_wire
-from rowtide.plans.shop import (
-    CUSTOMERS,
-    ORDERS,
-    PRICE,
-    PRODUCTS,
-    TABLES,
-    drain_events,
-    drain_messages,
-    draining_ingest,
-    envelope_source,
-    work_folder,
-)
+from rowtide.operators.routing import topics_of
+from rowtide.plans.running import drain_events, drain_messages, draining_ingest, work_folder
+from rowtide.plans.shop import CUSTOMERS, ORDERS, PRICE, PRODUCTS, TABLES, envelope_source
 from rowtide.streaming.enrichment import EnrichedChanges, Lookup
 from rowtide.streaming.feed import DistinctFeed
 from rowtide.streaming.history import ColumnHistory
@@ -44,7 +36,10 @@ def stream_dedup_changes(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_customer_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each customer's live orders, with their total quantity and value."""
     work = work_folder(spark, work_dir)
-    sums = {"total_quantity": "BIGINT(quantity)", "total_value": f"CAST({from_wire('total_price', PRICE)} AS DECIMAL(38, 2))"}
+    sums = {
+        "total_quantity": F.col("quantity").cast("long"),
+        "total_value": from_wire(F.col("total_price"), PRICE).cast("decimal(38, 2)"),
+    }
     totals = LiveTotals(work, ORDERS, ["customer_id"], sums)
     drain_events(envelope_source(data_dir), [ORDERS], totals.write, work)
     return totals.read().withColumnRenamed("n_rows", "n_orders")
@@ -62,7 +57,7 @@ def stream_tombstone_matching(spark: SparkSession, data_dir: str, work_dir: str
     """Each tombstone with the delete that it follows, if that came within the hour before."""
     work = work_folder(spark, work_dir)
     matches = TombstoneMatches(work, TABLES)
-    drain_messages(envelope_source(data_dir), TABLES, matches.write, work)
+    drain_messages(envelope_source(data_dir, for_parsing=False), topics_of(TABLES), matches.write, work)
     return matches.read()
 
 
@@ -73,9 +68,11 @@ def stream_enrich_with_live_state(spark: SparkSession, data_dir: str, work_dir:
     """
     source, work = envelope_source(data_dir), work_folder(spark, work_dir)
     states = draining_ingest(source, [CUSTOMERS, PRODUCTS], work, outputs=[STATE], database=None).run().states
+    of_customer = {"customer_name": "name", "customer_email": "email"}
+    of_product = {"product_name": "name", "category": "category", "current_price": "price"}
     lookups = [
-        Lookup("customer_id", states[CUSTOMERS.name], {"customer_name": "name", "customer_email": "email"}),
-        Lookup("product_id", states[PRODUCTS.name], {"product_name": "name", "category": "category", "current_price": "price"}),
+        Lookup("customer_id", states[CUSTOMERS.name], of_customer),
+        Lookup("product_id", states[PRODUCTS.name], of_product),
     ]
     enriched = EnrichedChanges(work / "enriched", ORDERS, lookups)
     drain_events(source, [ORDERS], enriched.write, work)

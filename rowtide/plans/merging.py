@@ -5,30 +5,33 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.concurrency import concurrently
-from rowtide.operators.merging import IS_UPSERT, LOG_ORDER, delete_keys, keep_latest, remove_keys, upsert, upsert_rows
+from rowtide.functions.changes import is_delete, is_streamed, log_order
+from rowtide.operators.merging import delete_keys, keep_latest, remove_keys, upsert, upsert_rows
 from rowtide.operators.metrics import merge_counts
-from rowtide.operators.parsing import validate_parsed
+from rowtide.operators.parsing import valid_changes, validate_parsed
 from rowtide.operators.publishing import snapshot_events
+from rowtide.plans.running import drain_events, drain_messages, work_folder
 from rowtide.plans.shop import (
     CUSTOMERS,
+    DELIVERED_ORDERS,
     ORDERS,
     SNAPSHOT,
     TABLES,
     changes_of,
-    drain_events,
     envelope_source,
     flattened_source,
     read_table,
     waiting_order_events,
-    work_folder,
 )
-from rowtide.sinks.state import DEFAULT_DATABASE, StateTable
+from rowtide.sinks.catalog import DEFAULT_DATABASE
+from rowtide.sinks.state import StateTable
 from rowtide.sources.folders import cap_for_batches, spool, stream_folder
 from rowtide.storage import Location, write_table
 from rowtide.streaming.ingest import STATE
-from rowtide.streaming.runner import Pace, await_all, start_stream
+from rowtide.streaming.runner import DRAIN, Pace, await_all, start_stream
 from rowtide.streaming.soft_deletes import SoftDeleteTable
 from rowtide.tables import FLATTENED, Table
 
@@ -37,23 +40,22 @@ logger = logging.getLogger(__name__)
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upsert with the highest log position for every key of every table."""
-    upserts = changes_of(spark, data_dir, *TABLES).where(IS_UPSERT)
-    narrow = upserts.selectExpr("table_name", "after.id", "cdc_op", "src_lsn", "cdc_ts_ms", "partition", "offset")
-    return keep_latest(narrow, ["id", "table_name"], LOG_ORDER)
+    upserts = changes_of(spark, data_dir, *TABLES).where(~is_delete())
+    narrow = upserts.select("table_name", "after.id", "cdc_op", "src_lsn", "cdc_ts_ms", "partition", "offset")
+    return keep_latest(narrow, ["id", "table_name"], log_order())
 
 
 def apply_change_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the waiting inserts, updates and deletes to a copy of the stored orders, ignoring stale ones."""
-    events, work = waiting_order_events(spark, data_dir), work_folder(spark, work_dir)
-    state, counts = concurrently(spark, lambda: _stored_orders(data_dir, work), merge_counts(events, ORDERS.keys).first)
-    state.merge(events)
+    events, state = waiting_order_events(spark, data_dir), _stored_orders(data_dir, work_folder(spark, work_dir))
+    counts, _ = concurrently(spark, merge_counts(events, ORDERS.keys).first, lambda: state.merge(events))
     logger.info("applied %d events: %d upserted keys, %d deleted keys", *counts)
     return state.read()
 
 
 def evolve_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge under a declaration that has gained ``delivery_date``; rows that no change touches read null for it."""
-    state = _stored_orders(data_dir, work_folder(spark, work_dir), ORDERS.widened(delivery_date="int"))
+    state = _stored_orders(data_dir, work_folder(spark, work_dir), DELIVERED_ORDERS)
     state.merge(waiting_order_events(spark, data_dir))
     return state.read()
 
@@ -71,19 +73,20 @@ def register_and_query_state(
 
 
 def catch_up_stored_state(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Work the waiting changes off into the stored orders in capped micro-batches.
 
-    The result is that of one large merge. Without a ``pace`` the backlog is drained in about three batches.
+    The result is that of one large merge. If the ``pace`` sets no cap, the backlog is taken in about
+    three batches. With ``Pace()`` it is taken 10,000 changes every 30 seconds, until the stream is stopped.
     """
     work, backlog = work_folder(spark, work_dir), read_table(spark, data_dir, "order_changes")
-    cap = (pace and pace.batch_cap) or cap_for_batches(backlog, 3)
+    cap = pace.batch_cap or cap_for_batches(backlog, 3)
     state, spooled = concurrently(
         spark, lambda: _stored_orders(data_dir, work), lambda: spool(backlog, work / "backlog", cap)
     )
     events = validate_parsed(stream_folder(spark, spooled, backlog.schema, cap), ORDERS)
-    await_all([start_stream(events, state.merge, work / "checkpoint", pace or Pace(interval=None, batch_cap=cap))])
+    await_all([start_stream(events, state.merge, work / "checkpoint", pace)])
     return state.read()
 
 
@@ -96,9 +99,9 @@ def merge_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 def hard_delete(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the stored orders without every row whose key a waiting change deletes."""
-    keys, target = delete_keys(waiting_order_events(spark, data_dir), ORDERS), work_folder(spark, work_dir) / ORDERS.name
+    keys, work = delete_keys(waiting_order_events(spark, data_dir), ORDERS), work_folder(spark, work_dir)
     remaining = remove_keys(read_table(spark, data_dir, "stored_orders"), keys)
-    written, n_keys = concurrently(spark, lambda: write_table(remaining, target), keys.count)
+    written, n_keys = concurrently(spark, lambda: write_table(remaining, work / ORDERS.name), keys.count)
     logger.info("deleted by %d distinct keys", n_keys)
     return written
 
@@ -117,12 +120,15 @@ def snapshot_handover(spark: SparkSession, data_dir: str, work_dir: str | None =
     Commit time, not log position, says which changes the snapshot lacks: a transaction that was
     open while it was taken has lower positions but commits later.
     """
+
+    def committed_since(messages: DataFrame) -> DataFrame:
+        return valid_changes(messages, [ORDERS]).where(is_streamed() & (F.col("src_ts_ms") >= SNAPSHOT.taken_at_ms))
+
     work = work_folder(spark, work_dir)
     state = StateTable(work / f"{STATE}/{ORDERS.name}", ORDERS)
     if not state.exists():
         state.merge(snapshot_events(read_table(spark, data_dir, "source_orders"), ORDERS, SNAPSHOT))
-    is_newer = f"cdc_op <> 'r' AND src_ts_ms >= {SNAPSHOT.taken_at_ms}"
-    drain_events(envelope_source(data_dir), [ORDERS], lambda events, batch: state.merge(events.where(is_newer), batch), work)
+    drain_messages(envelope_source(data_dir), [ORDERS.topic], state.merge, work, committed_since)
     return state.read().drop("_cdc_event_time", "_cdc_processed_at")
 
 

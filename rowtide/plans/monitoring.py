@@ -5,15 +5,21 @@ from __future__ import annotations
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.operators import audits, forecasting, metrics, positions, schemas
+from rowtide.operators import audits, forecasting, metrics, positions, retention, schemas
+from rowtide.operators.routing import topics_of
 from rowtide.plans.shop import (
+    HEARTBEAT_TOPIC,
     ORDERS,
+    RETENTION_CLOCK,
     SNAPSHOT,
     TABLES,
     changes_of,
+    chosen_start,
     envelope_source,
     flattened_source,
+    raw_messages,
     read_table,
     waiting_order_events,
 )
@@ -25,12 +31,26 @@ KEY_COLUMNS = {"orders": ["id", "customer_id", "product_id"], "customers": ["id"
 
 def topic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, tombstones, repeats, bytes and offsets per topic and partition."""
-    return metrics.partition_traffic(envelope_source(data_dir).read(spark))
+    return metrics.partition_traffic(raw_messages(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str, fail_on_data_loss: bool = False) -> DataFrame:
     """The stretches of offsets that are missing from the stream, so that tolerated loss is at least seen."""
-    return positions.missing_offsets(envelope_source(data_dir).read(spark), fail_on_data_loss)
+    return positions.missing_offsets(raw_messages(spark, data_dir), fail_on_data_loss)
+
+
+def heartbeat_silences(spark: SparkSession, data_dir: str, longer_than: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """The times when the capture side sent no heartbeat, which tell a stalled connector from a quiet database.
+
+    A heartbeat is due every ten seconds, so the default allows for five missed ones.
+    """
+    return positions.silences(raw_messages(spark, data_dir, [HEARTBEAT_TOPIC]), longer_than)
+
+
+def reader_backlog(spark: SparkSession, data_dir: str, now: datetime = RETENTION_CLOCK) -> DataFrame:
+    """What a reader at ``start_offsets`` still has to read per partition, and how much of it is about to expire."""
+    unread = raw_messages(spark, data_dir, topics_of(TABLES)).where(chosen_start(spark, data_dir).reached())
+    return metrics.partition_backlog(retention.with_expiry(unread, read_table(spark, data_dir, "topic_settings"), now))
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +86,7 @@ def traffic_forecast(
     horizon: timedelta = timedelta(hours=48),
 ) -> DataFrame:
     """Each table's predicted and actual messages per hour after a cutoff, to set batch caps and cluster size."""
-    volume = forecasting.hourly_volume(envelope_source(data_dir).read(spark), TABLES, train_from, cutoff + horizon)
+    volume = forecasting.hourly_volume(raw_messages(spark, data_dir), TABLES, train_from, cutoff + horizon)
     return forecasting.forecast_volume(volume, cutoff)
 
 
@@ -90,8 +110,13 @@ def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.overtaken_changes(changes_of(spark, data_dir, *TABLES), shared_keys(TABLES))
 
 
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose changes came through several partitions, so that consumers cannot rely on their order."""
+    return audits.keys_in_several_partitions(changes_of(spark, data_dir, *TABLES), shared_keys(TABLES))
+
+
 def reconcile_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that are missing, extra or different when the replica is compared with the source's snapshot."""
-    committed = changes_of(spark, data_dir, *TABLES).where(f"src_ts_ms < {SNAPSHOT.taken_at_ms}")
+    committed = changes_of(spark, data_dir, *TABLES).where(F.col("src_ts_ms") < SNAPSHOT.taken_at_ms)
     sources = {table.name: read_table(spark, data_dir, f"source_{table.name}") for table in TABLES}
     return audits.reconcile(committed, TABLES, sources)

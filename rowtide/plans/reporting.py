@@ -5,39 +5,40 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.functions.changes import change_order, place_after_lsn
-from rowtide.functions.syntax import named
+from rowtide.functions.changes import DELETE, INSERT, change_order, is_delete, is_streamed, last_place_at, log_order
+from rowtide.functions.columns import fields_of
 from rowtide.functions.times import epoch_millis
 from rowtide.functions.wire_types import from_wire
 from rowtide.operators import history
 from rowtide.operators.joins import as_of_join, lookup_join
 from rowtide.operators.key_changes import follow_chains, key_changes
 from rowtide.operators.merging import keep_latest, last_changes, live_rows
-from rowtide.operators.parsing import changes_with_operations
-from rowtide.plans.shop import CUSTOMERS, ORDERS, PRICE, PRODUCTS, TABLES, changes_of, envelope_source
+from rowtide.operators.stacking import stack_by_name
+from rowtide.plans.shop import CUSTOMERS, ORDERS, PRICE, PRODUCTS, TABLES, changes_of
 from rowtide.storage import stage_by
 
 
 def live_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders are live in each status, and what those with a readable price are worth."""
     orders = live_rows(changes_of(spark, data_dir, ORDERS), ORDERS.keys, "after.status", "after.total_price")
-    priced = orders.selectExpr("status", f"{from_wire('total_price', PRICE)} AS price")
+    priced = orders.withColumn("price", from_wire(F.col("total_price"), PRICE).cast("decimal(38, 2)"))
     return priced.groupBy("status").agg(
-        *named(n_orders="count(*)", n_priced="count(price)", total_value="sum(CAST(price AS DECIMAL(28, 2)))")
+        F.count("*").alias("n_orders"), F.count("price").alias("n_priced"), F.sum("price").alias("total_value")
     )
 
 
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live order with its live customer's name and email and its live product's name, category and price."""
-    used = ("customer_id", "product_id", "quantity", "total_price", "status", "name", "email", "category", "price")
-    rows = live_rows(changes_of(spark, data_dir, *TABLES), ["id"], *(f"after.{column}" for column in used))
-    orders, customers, products = _split_by_table(rows)
+    of_order = ["customer_id", "product_id", "quantity", "total_price", "status"]
+    used = fields_of("after", [*of_order, "name", "email", "category", "price"])
+    orders, customers, products = _split_by_table(live_rows(changes_of(spark, data_dir, *TABLES), ["id"], *used))
+    orders = orders.selectExpr("id AS order_id", *of_order)
     customers = customers.selectExpr("id AS customer_id", "name AS customer_name", "email AS customer_email")
     products = products.selectExpr("id AS product_id", "name AS product_name", "category", "price AS current_price")
-    orders = orders.selectExpr("id AS order_id", "customer_id", "product_id", "quantity", "total_price", "status")
     joined = lookup_join(lookup_join(orders, customers, ["customer_id"]), products, ["product_id"], like=orders)
-    return joined.selectExpr(*orders.columns, *customers.columns[1:], *products.columns[1:])
+    return joined.select(*orders.columns, *customers.columns[1:], *products.columns[1:])
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +46,14 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = last_changes(changes_of(spark, data_dir, *TABLES), ["id"], "after.customer_id", "after.product_id")
     orders, customers, products = _split_by_table(rows)
 
-    def dangling(column: str, table_name: str, known: DataFrame) -> DataFrame:
-        links = orders.where(f"cdc_op <> 'd' AND {column} IS NOT NULL").selectExpr("id AS order_id", f"{column} AS ref_id")
-        found = lookup_join(links, known.selectExpr("id AS ref_id", "cdc_op"), ["ref_id"])
-        return found.where("cdc_op IS NULL OR cdc_op = 'd'").selectExpr(
-            "order_id", f"'{table_name}' AS ref_table", "ref_id", "IF(cdc_op = 'd', 'deleted', 'never_seen') AS reason"
-        )
+    def referenced(column: str, known: DataFrame) -> DataFrame:
+        links = orders.where(~is_delete() & F.isnotnull(column)).select("id", column).toDF("order_id", "ref_id")
+        return lookup_join(links, known.selectExpr("id AS ref_id", "cdc_op"), ["ref_id"])
 
-    return dangling("customer_id", CUSTOMERS.name, customers).unionByName(dangling("product_id", PRODUCTS.name, products))
+    found = {CUSTOMERS.name: referenced("customer_id", customers), PRODUCTS.name: referenced("product_id", products)}
+    reason = F.when(F.isnull("cdc_op"), "never_seen").when(is_delete(), "deleted")
+    links = stack_by_name(found, "ref_table").select("order_id", "ref_table", "ref_id", reason.alias("reason"))
+    return links.where(F.isnotnull("reason"))
 
 
 def orders_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 1, 3, tzinfo=UTC)) -> DataFrame:
@@ -88,33 +89,26 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_price_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new order with its product's price and stock flag as they stood at the order's log position."""
-    inserts = changes_with_operations(envelope_source(data_dir).read(spark), [ORDERS], "c").where("src_lsn IS NOT NULL")
+    inserts = changes_of(spark, data_dir, ORDERS, operations=[INSERT]).where(F.isnotnull("src_lsn"))
     copies = inserts.selectExpr("after.id AS order_id", "src_lsn", "after.product_id", "offset", "partition")
-    orders = keep_latest(copies, ["order_id", "src_lsn"], "struct(offset, partition)")
-
-    versions = changes_of(spark, data_dir, PRODUCTS).where("cdc_op = 'r' OR src_lsn IS NOT NULL")
-    version = "IF(cdc_op = 'd', NULL, struct(src_lsn, after.price, after.in_stock))"
-    joined = as_of_join(
-        orders.selectExpr("order_id", "src_lsn", "product_id", f"{place_after_lsn('src_lsn')} AS place"),
-        versions.selectExpr("image.id AS product_id", f"{change_order()} AS place", f"struct({version} AS live) AS product"),
-        on=["product_id"],
-        order=["place"],
-        value="product",
+    orders = keep_latest(copies, ["order_id", "src_lsn"], log_order()).select(
+        "order_id", F.col("src_lsn").alias("order_lsn"), "product_id", last_place_at(F.col("src_lsn")).alias("place")
     )
-    return joined.selectExpr(
-        "order_id",
-        "src_lsn AS order_lsn",
-        "product_id",
-        "product.live.src_lsn AS product_lsn",
-        "product.live.price",
-        "product.live.in_stock",
+
+    placed = changes_of(spark, data_dir, PRODUCTS).where(~is_streamed() | F.isnotnull("src_lsn"))
+    live = F.when(~is_delete(), F.struct(F.col("src_lsn").alias("product_lsn"), "after.price", "after.in_stock"))
+    versions = placed.select(
+        F.col("image.id").alias("product_id"),
+        change_order().alias("place"),
+        F.struct(live.alias("live")).alias("version"),
     )
+    joined = as_of_join(orders, versions, on=["product_id"], order="place", value="version")
+    return joined.select("order_id", "order_lsn", "product_id", "version.live.*")
 
 
 def key_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a customer's id, with the id that the customer ended up with."""
-    changes = changes_with_operations(envelope_source(data_dir).read(spark), [CUSTOMERS], "cd")
-    return follow_chains(key_changes(changes, "id"))
+    return follow_chains(key_changes(changes_of(spark, data_dir, CUSTOMERS, operations=[INSERT, DELETE]), "id"))
 
 
 def _split_by_table(rows: DataFrame) -> list[DataFrame]:

@@ -1,21 +1,20 @@
-"""The shop's table declarations, and the inputs and work folders of its jobs."""
+"""The shop's table declarations, and the input tables that its jobs read."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
-from rowtide.operators.parsing import parse_messages, valid_changes, validate_parsed
+from rowtide.operators.parsing import SOURCE_FIELDS, TRANSACTION_FIELDS, valid_changes, validate_parsed
 from rowtide.operators.publishing import Snapshot
-from rowtide.sinks.batches import BatchWriter
+from rowtide.sinks.dead_letters import DEAD_LETTER_COLUMNS
+from rowtide.sinks.state import AUDIT_TYPES
 from rowtide.sources.messages import FolderSource
 from rowtide.sources.offsets import StartOffsets
-from rowtide.storage import Location, scratch_folder
-from rowtide.streaming.ingest import Ingest, IngestSettings
-from rowtide.streaming.runner import DRAIN, await_all, start_stream
-from rowtide.tables import Table
+from rowtide.tables import DEFAULT_SERVER, Table, ddl, struct_ddl
 
 # The replicated tables, with their columns in wire types.
 ORDERS = Table(
@@ -53,27 +52,88 @@ STOCK_LEVELS = Table(
 )
 TABLES = (ORDERS, CUSTOMERS, PRODUCTS)
 
+HEARTBEAT_TOPIC = f"__debezium-heartbeat.{DEFAULT_SERVER}"
+
 PRICE = DecimalType(18, 2)
 
+# The types that the database gives to the columns that travel as something else.
+DATABASE_TYPES = {
+    "total_price": PRICE.simpleString(),
+    "price": PRICE.simpleString(),
+    "created_at": "timestamp",
+    "updated_at": "timestamp",
+    "delivery_date": "date",
+}
+
 # The source_<table> tables were read at 2025-01-01 00:00 UTC.
 SNAPSHOT = Snapshot(database="shop", taken_at_ms=1_735_689_600_000, lsn=10_000_000_000_000)
 
+# The moment from which stored data is aged, unless a job is given another.
+RETENTION_CLOCK = datetime(2025, 1, 8, tzinfo=UTC)
+
+DELIVERED_ORDERS = ORDERS.widened(delivery_date="int")
+
+
+def in_database_types(*tables: Table) -> dict[str, str]:
+    """The columns of all the tables, as the database types them."""
+    return {name: DATABASE_TYPES.get(name, kind) for table in tables for name, kind in table.columns.items()}
+
+
+# The inputs other than the two tables of broker records, cdc_messages and flat_messages.
+INPUT_TABLES = {
+    "source_orders": in_database_types(DELIVERED_ORDERS),
+    "source_customers": in_database_types(CUSTOMERS),
+    "source_products": in_database_types(PRODUCTS),
+    "captured_changes": {
+        "change_id": "bigint",
+        "op": "string",
+        "ts_ms": "bigint",
+        "before": struct_ddl(in_database_types(*TABLES)),
+        "after": struct_ddl(in_database_types(*TABLES)),
+        "source": struct_ddl(SOURCE_FIELDS),
+        "transaction": struct_ddl(TRANSACTION_FIELDS),
+    },
+    "stored_orders": {**ORDERS.columns, **AUDIT_TYPES},
+    "order_changes": {
+        "batch_id": "bigint",
+        "partition": "int",
+        "offset": "bigint",
+        "kafka_ts": "timestamp",
+        "cdc_op": "string",
+        "cdc_ts_ms": "bigint",
+        "src_lsn": "bigint",
+        "src_tx_id": "bigint",
+        "before": struct_ddl(DELIVERED_ORDERS.columns),
+        "after": struct_ddl(DELIVERED_ORDERS.columns),
+    },
+    "stored_dead_letters": DEAD_LETTER_COLUMNS,
+    "topic_settings": {"topic": "string", "partitions": "int", "replication_factor": "int", "retention_ms": "bigint"},
+    "start_offsets": {"topic": "string", "partition": "int", "start_offset": "bigint"},
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def envelope_source(data_dir: str) -> FolderSource:
-    return FolderSource(f"{data_dir}/cdc_messages.parquet")
+def envelope_source(data_dir: str, for_parsing: bool = True) -> FolderSource:
+    """The broker records whose values are envelopes."""
+    return FolderSource(f"{data_dir}/cdc_messages.parquet", spread=for_parsing)
 
 
 def flattened_source(data_dir: str) -> FolderSource:
+    """The broker records whose values are flattened rows."""
     return FolderSource(f"{data_dir}/flat_messages.parquet")
 
 
-def changes_of(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
+def raw_messages(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
+    """The envelope messages, for a job that does not look inside them."""
+    return envelope_source(data_dir, for_parsing=False).read(spark, topics)
+
+
+def changes_of(spark: SparkSession, data_dir: str, *tables: Table, operations: Sequence[str] = ()) -> DataFrame:
     """The tables' valid changes among the envelope messages."""
-    return valid_changes(envelope_source(data_dir).read(spark), tables)
+    return valid_changes(envelope_source(data_dir).read(spark), tables, operations)
 
 
 def waiting_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,29 +141,6 @@ def waiting_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_parsed(read_table(spark, data_dir, "order_changes"), ORDERS)
 
 
-def work_folder(spark: SparkSession, work_dir: str | None) -> Location:
-    return Location(spark, work_dir) if work_dir else scratch_folder(spark, "job")
-
-
-def draining_ingest(source: FolderSource, tables: Sequence[Table], work: Location, **settings) -> Ingest:
-    """An ingest below a work folder that stops once it has read all that the source holds."""
-    return Ingest(work.spark, source, tables, IngestSettings.under(work.path, pace=DRAIN, **settings))
-
-
-def drain_messages(
-    source: FolderSource,
-    tables: Sequence[Table] | None,
-    write: BatchWriter,
-    work: Location,
-    start: StartOffsets | None = None,
-) -> None:
-    """Stream the tables' topics, or all topics, into a writer until they are drained."""
-    checkpoint = work / "checkpoint"
-    topics = None if tables is None else [table.topic for table in tables]
-    messages = source.stream(checkpoint, topics, start or StartOffsets(), DRAIN.batch_cap)
-    await_all([start_stream(messages, write, checkpoint, DRAIN)])
-
-
-def drain_events(source: FolderSource, tables: Sequence[Table], write: BatchWriter, work: Location) -> None:
-    """Like :func:`drain_messages`, with each batch parsed into events."""
-    drain_messages(source, tables, lambda messages, batch: write(parse_messages(messages, tables), batch), work)
+def chosen_start(spark: SparkSession, data_dir: str) -> StartOffsets:
+    """Where the operator wants a new reader of the envelope messages to begin."""
+    return StartOffsets.from_table(read_table(spark, data_dir, "start_offsets"))

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
-from functools import partial, reduce
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.concurrency import concurrently
-from rowtide.functions.syntax import literal, named
+from rowtide.functions.changes import is_valid, row_image
 from rowtide.operators.dead_letters import STILL_DEAD, judge_again, summarize_letters
 from rowtide.operators.parsing import parse_messages
+from rowtide.operators.positions import POSITION
 from rowtide.operators.retention import retained_letters, retained_messages
-from rowtide.plans.shop import CUSTOMERS, PRODUCTS, TABLES, draining_ingest, envelope_source, read_table, work_folder
-from rowtide.sinks.archive import EVENT_DATE, Archive
-from rowtide.sinks.archive_upkeep import compact, erase_deleted
+from rowtide.operators.stacking import stack, stack_by_name
+from rowtide.plans.running import draining_ingest, work_folder
+from rowtide.plans.shop import CUSTOMERS, PRODUCTS, RETENTION_CLOCK, TABLES, envelope_source, raw_messages, read_table
+from rowtide.sinks.archive import Archive, event_date
+from rowtide.sinks.archive_upkeep import erase_deleted
 from rowtide.sinks.dead_letters import DeadLetterLog
 from rowtide.sinks.messages import write_topics
 from rowtide.sinks.state import StateTable
-from rowtide.storage import Location, scratch_folder, write_table
+from rowtide.storage import scratch_folder, scratch_scope, write_table
 from rowtide.streaming.ingest import ARCHIVE, DEAD_LETTERS, STATE
 
-# The moment from which the shop's stored data is aged, unless a job is given another.
-RETENTION_CLOCK = datetime(2025, 1, 8, tzinfo=UTC)
-
 
 def archive_daily_counts(
     spark: SparkSession,
@@ -34,70 +33,42 @@ def archive_daily_counts(
 ) -> DataFrame:
     """Bring the archives up to date, then count events and transactions per table, day and operation in a range."""
     ingest = draining_ingest(envelope_source(data_dir), TABLES, work_folder(spark, work_dir), outputs=[ARCHIVE]).run()
-    days = (
-        archive.read_dates(first, last).selectExpr(f"{literal(name)} AS table_name", f"{EVENT_DATE} AS event_date", "*")
-        for name, archive in ingest.archives.items()
-    )
-    return (
-        reduce(DataFrame.unionByName, days)
-        .groupBy("table_name", "event_date", "op_label")
-        .agg(*named(n_events="count(*)", n_transactions="count(DISTINCT src_tx_id)"))
-    )
-
-
-def compact_archives(archives: dict[str, Archive], target: Location) -> DataFrame:
-    """Compact each table's archive into ``<target>/<table>``, and report per day what is left and what was dropped."""
-    compacted = {name: Archive(target / name) for name in archives}
-    concurrently(target.spark, *(partial(compact, archives[name], compacted[name]) for name in archives))
-
-    def tally(name: str, archive: Archive, kept: str, size: str) -> DataFrame:
-        return archive.read().selectExpr(
-            f"{literal(name)} AS table_name", f"{EVENT_DATE} AS event_date", f"{kept} AS kept", f"{size} AS bytes"
-        )
-
-    rows = [
-        *(tally(name, archive, "false", "0") for name, archive in archives.items()),
-        *(tally(name, archive, "true", "octet_length(raw_value)") for name, archive in compacted.items()),
-    ]
-    return (
-        reduce(DataFrame.unionByName, rows)
-        .groupBy("table_name", "event_date")
-        .agg(*named(n_rows="count_if(kept)", n_removed="count_if(NOT kept) - count_if(kept)", raw_bytes="sum(bytes)"))
+    days = stack_by_name({name: each.read_dates(first, last) for name, each in ingest.archives.items()}, "table_name")
+    return days.groupBy("table_name", event_date().alias("event_date"), "op_label").agg(
+        F.count("*").alias("n_events"), F.count_distinct("src_tx_id").alias("n_transactions")
     )
 
 
 def rebuild_state_from_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild the products from their archive alone, recovering ``weight_grams``, which was never declared."""
     work = work_folder(spark, work_dir)
-    archive = draining_ingest(envelope_source(data_dir), [PRODUCTS], work, outputs=[ARCHIVE]).run().archives[PRODUCTS.name]
+    ingest = draining_ingest(envelope_source(data_dir), [PRODUCTS], work, outputs=[ARCHIVE]).run()
     rebuilt = StateTable(work / f"{STATE}/{PRODUCTS.name}", PRODUCTS.widened(weight_grams="int"))
-    rebuilt.merge(archive.events(rebuilt.table))
+    rebuilt.merge(ingest.archives[PRODUCTS.name].events(rebuilt.table))
     return rebuilt.read()
 
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write a customers archive in which every message about a deleted customer has lost its text.
 
-    The complete archive that this starts from is the job's own, and is removed afterwards.
+    The complete archive that this starts from is the job's own scratch, and is removed afterwards.
     """
     erased = Archive(work_folder(spark, work_dir) / f"{ARCHIVE}/{CUSTOMERS.name}")
-    complete = scratch_folder(spark, "unerased")
-    try:
+    with scratch_scope():
+        complete = scratch_folder(spark, "unerased")
         ingest = draining_ingest(envelope_source(data_dir), [CUSTOMERS], complete, outputs=[ARCHIVE]).run()
         erase_deleted(ingest.archives[CUSTOMERS.name], erased, CUSTOMERS)
-    finally:
-        complete.remove()
-    return erased.read().selectExpr("partition", "offset", "cdc_op", "src_lsn", "raw_value IS NULL AS erased", "raw_value")
+    is_erased = F.isnull("raw_value").alias("erased")
+    return erased.read().select("partition", "offset", "cdc_op", "src_lsn", is_erased, "raw_value")
 
 
 def topic_retention(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime = RETENTION_CLOCK
 ) -> DataFrame:
     """Write the stored messages that their topic's retention still keeps, and list them with their sizes."""
-    kept = retained_messages(envelope_source(data_dir).read(spark), read_table(spark, data_dir, "topic_settings"), now)
-    remainder = write_topics(kept, (work_folder(spark, work_dir) / "topics").path).read(spark)
-    return remainder.selectExpr(
-        "topic", "partition", "offset", "timestamp AS kafka_ts", "BIGINT(octet_length(value)) AS value_bytes"
+    kept = retained_messages(raw_messages(spark, data_dir), read_table(spark, data_dir, "topic_settings"), now)
+    return write_topics(kept, work_folder(spark, work_dir) / "topics").select(
+        *POSITION, F.col("timestamp").alias("kafka_ts"), F.octet_length("value").cast("long").alias("value_bytes")
     )
 
 
@@ -106,24 +77,18 @@ def quarantine_errors(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     One pass writes both outputs, as the folders ``verdict=accepted`` and ``verdict=quarantined``.
     """
-    sorted_out = parse_messages(envelope_source(data_dir).read(spark), TABLES).selectExpr(
-        "topic",
-        "partition",
-        "offset",
+    change = F.struct("cdc_op", "cdc_ts_ms", "src_lsn", "src_tx_id", "before", "after")
+    judged = parse_messages(envelope_source(data_dir).read(spark), TABLES).select(
+        *POSITION,
         "kafka_ts",
         "failure_reason",
-        "IF(failure_reason IS NULL, NULL, raw_value) AS raw_value",
-        "IF(failure_reason IS NULL, struct(cdc_op, cdc_ts_ms, src_lsn, src_tx_id, before, after), NULL) AS change",
-        "IF(failure_reason IS NULL, 'accepted', 'quarantined') AS verdict",
-    )
-    return write_table(sorted_out, work_folder(spark, work_dir) / "messages", partition_by=["verdict"]).selectExpr(
-        "topic",
-        "partition",
-        "offset",
-        "verdict = 'accepted' AS accepted",
-        "failure_reason",
-        "IF(change.cdc_op = 'd', change.before.id, change.after.id) AS id",
+        F.when(~is_valid(), F.col("raw_value")).alias("raw_value"),
+        F.when(is_valid(), change).alias("change"),
+        F.when(is_valid(), "accepted").otherwise("quarantined").alias("verdict"),
     )
+    key = row_image(F.col("change.cdc_op"), F.col("change.before.id"), F.col("change.after.id"))
+    written = write_table(judged, work_folder(spark, work_dir) / "messages", partition_by=["verdict"])
+    return written.select(*POSITION, (F.col("verdict") == "accepted").alias("accepted"), "failure_reason", key.alias("id"))
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -131,18 +96,19 @@ def replay_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None
 
     Recovered changes go to ``recovered`` as events that a state table can merge; the rest form a new log.
     """
-    work, log = work_folder(spark, work_dir), read_table(spark, data_dir, "stored_dead_letters")
+    work, is_dead = work_folder(spark, work_dir), F.col("outcome") == STILL_DEAD
     remaining = DeadLetterLog(work / DEAD_LETTERS)
-    is_dead = f"outcome = {literal(STILL_DEAD)}"
-    judged = judge_again(log, TABLES).persist()
+    judged = judge_again(read_table(spark, data_dir, "stored_dead_letters"), TABLES).persist()
     try:
-        recovered = write_table(judged.where(f"NOT {is_dead}").selectExpr("outcome", "event.*"), work / "recovered")
-        remaining.create(judged.where(is_dead).selectExpr("letter.*"))
+        recovered = write_table(judged.where(~is_dead).select("outcome", "event.*"), work / "recovered")
+        remaining.create(judged.where(is_dead).select("letter.*"))
     finally:
         judged.unpersist()
-    position = ("topic", "partition", "offset")
-    return recovered.selectExpr(*position, "outcome", "image.id", "cdc_op", "src_lsn").unionByName(
-        remaining.read().selectExpr(*position, f"{literal(STILL_DEAD)} AS outcome"), allowMissingColumns=True
+    return stack(
+        [
+            recovered.select(*POSITION, "outcome", "image.id", "cdc_op", "src_lsn"),
+            remaining.read().select(*POSITION, F.lit(STILL_DEAD).alias("outcome")),
+        ]
     )
 
 

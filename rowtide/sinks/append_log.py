@@ -6,41 +6,52 @@ from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.functions.syntax import quoted
 from rowtide.sinks.batches import Batch
-from rowtide.storage import Location, OwnFolder, marked_writer
+from rowtide.storage import Location, OwnFolder, marked_writer, no_rows
+from rowtide.tables import ddl
 
-# Text formats would otherwise cut timestamps to milliseconds and write them in the session's zone.
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_FORMAT_OPTIONS: Mapping[str, Mapping[str, str]] = {"json": _EXACT_TIMES}
+# The file formats that give back exactly what was written, with the options that they need for that.
+# JSON would otherwise cut timestamps to milliseconds and write them in the session's zone.
+FILE_FORMATS: Mapping[str, Mapping[str, str]] = {
+    "parquet": {},
+    "orc": {},
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+    "avro": {},
+}
+_BUILT_IN_FORMATS = ("parquet", "orc", "json")
 
 
 class AppendLog:
     """An append-only table of files.
 
     Spark's own file sink serves one streaming query and hides files that others add. This log is
-    shared by several streams and by batch loads, and any Parquet or JSON reader can open it. A batch
+    shared by several streams and by batch loads, and any reader of its format can open it. A batch
     is first written to a hidden folder, whose success marker records it, and its files are then
     moved into place. A replay finds the marker and only finishes the moving.
     """
 
-    def __init__(self, location: Location, schema: str, file_format: str = "parquet", partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        location: Location,
+        columns: Mapping[str, str],
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        _check_format(location.spark, file_format)
         self.location = location
-        self._schema = schema
-        self._format = file_format
-        self._options = _FORMAT_OPTIONS.get(file_format, {})
+        self.columns = columns
+        self.file_format = file_format
         self._partition_by = list(partition_by)
         self._receipts: dict[str, OwnFolder] = {}
-        try:
-            self.columns = self._load([]).columns
-        except (Py4JJavaError, PySparkException) as error:
-            raise ValueError(f"{file_format!r} is not a file format that this Spark can use here") from error
 
     def read(self) -> DataFrame:
         """All rows, with the declared schema. A log that has had no batch is empty."""
-        return self._load([self.location.path] if self.location.exists() else [])
+        spark, schema = self.location.spark, ddl(self.columns)
+        if self.is_new():
+            return no_rows(spark, schema)
+        return spark.read.load(self.location.path, self.file_format, schema, **FILE_FORMATS[self.file_format])
 
     def is_new(self) -> bool:
         """Whether no write to the log has ever begun."""
@@ -48,7 +59,7 @@ class AppendLog:
 
     def size(self) -> int:
         """The bytes stored."""
-        return self.location.size() if self.location.exists() else 0
+        return 0 if self.is_new() else self.location.size()
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows, unless this batch has been added before."""
@@ -66,11 +77,8 @@ class AppendLog:
         self._write(rows, self.location)
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        writer = marked_writer(rows.selectExpr(*map(quoted, self.columns)))
-        writer.format(self._format).options(**self._options).partitionBy(self._partition_by).save(folder.path)
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        return self.location.spark.read.schema(self._schema).format(self._format).options(**self._options).load(paths)
+        writer = marked_writer(rows.select(*self.columns)).partitionBy(self._partition_by)
+        writer.save(folder.path, self.file_format, **FILE_FORMATS[self.file_format])
 
     def _keep_only(self, receipt: OwnFolder, writer: str) -> None:
         """Only a writer's newest batch can be replayed, so the emptied folder of the one before can go."""
@@ -79,11 +87,20 @@ class AppendLog:
         self._receipts[writer] = receipt
 
 
+def _check_format(spark: SparkSession, file_format: str) -> None:
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"the file format must be one of {', '.join(FILE_FORMATS)}, not {file_format!r}")
+    if file_format not in _BUILT_IN_FORMATS:
+        try:
+            spark.read.load([], file_format, "probe int")
+        except (Py4JJavaError, PySparkException) as error:
+            raise ValueError(f"the file format {file_format!r} is not installed in this Spark") from error
+
+
 def _move_contents(source: Location, target: Location) -> None:
     for name in source.names():
         entry, place = source / name, target / name
         if not place.exists():
-            if entry.size():
-                entry.move_to(place)
+            entry.move_to(place)
         elif not entry.is_file():
             _move_contents(entry, place)

@@ -4,22 +4,38 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from rowtide.functions.changes import operation_label
 from rowtide.functions.times import utc_date
-from rowtide.operators.parsing import parse_values
+from rowtide.operators.parsing import DECODED_COLUMNS, parse_values
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
 from rowtide.storage import Location
 from rowtide.tables import Table
 
 DATE_PARTITIONS = ("year", "month", "day")
-EVENT_DATE = "make_date(year, month, day)"
-ARCHIVE_SCHEMA = """
-    topic string, partition int, offset bigint, kafka_ts timestamp, raw_value string, is_tombstone boolean,
-    cdc_op string, cdc_ts_ms bigint, src_db string, src_table string, src_lsn bigint, src_tx_id bigint, tx_id string,
-    event_time timestamp, op_label string, processed_at timestamp, year int, month int, day int
-"""
+ARCHIVE_COLUMNS = {
+    **DECODED_COLUMNS,
+    "is_tombstone": "boolean",
+    "cdc_op": "string",
+    "cdc_ts_ms": "bigint",
+    "src_db": "string",
+    "src_table": "string",
+    "src_lsn": "bigint",
+    "src_tx_id": "bigint",
+    "tx_id": "string",
+    "event_time": "timestamp",
+    "op_label": "string",
+    "processed_at": "timestamp",
+    **dict.fromkeys(DATE_PARTITIONS, "int"),
+}
+
+
+def event_date() -> Column:
+    """An archived row's date, from its partition columns."""
+    return F.make_date(*DATE_PARTITIONS)
 
 
 class Archive(AppendLog):
@@ -31,18 +47,27 @@ class Archive(AppendLog):
     """
 
     def __init__(self, location: Location, file_format: str = "parquet") -> None:
-        super().__init__(location, ARCHIVE_SCHEMA, file_format, DATE_PARTITIONS)
+        super().__init__(location, ARCHIVE_COLUMNS, file_format, DATE_PARTITIONS)
 
     def write(self, events: DataFrame, batch: Batch) -> None:
-        """Archive one batch of events."""
+        """Archive one batch of events.
+
+        Late changes put nearly every date into every task. Rebalancing gives each date as many files
+        as its size calls for, not one per task: a crowded date is split, and a quiet one is gathered.
+        """
         day = utc_date("event_time")
-        dated = events.where("NOT is_tombstone").selectExpr("*", *(f"{part}({day}) AS {part}" for part in DATE_PARTITIONS))
-        self.append(dated, batch)
+        derived = {
+            "op_label": operation_label(F.col("cdc_op")),
+            "year": F.year(day),
+            "month": F.month(day),
+            "day": F.day(day),
+        }
+        self.append(events.where("NOT is_tombstone").withColumns(derived).hint("rebalance", *DATE_PARTITIONS), batch)
 
     def read_dates(self, first: date, last: date) -> DataFrame:
         """The rows of a range of dates, both included. Only those dates' files are opened."""
-        return self.read().where(f"{EVENT_DATE} >= DATE '{first}' AND {EVENT_DATE} <= DATE '{last}'")
+        return self.read().where(event_date().between(first, last))
 
     def events(self, table: Table) -> DataFrame:
         """The archived messages parsed again, under the table's present declaration."""
-        return parse_values(self.read().selectExpr("topic", "partition", "offset", "kafka_ts", "raw_value"), [table])
+        return parse_values(self.read().select(*DECODED_COLUMNS), [table])

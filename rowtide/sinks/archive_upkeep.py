@@ -6,21 +6,27 @@ Switching readers over and retiring the old folder is left to whoever owns it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
 from math import ceil
 
-from rowtide.functions.changes import change_order
-from rowtide.functions.syntax import quoted, struct_of
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rowtide.concurrency import concurrently
+from rowtide.functions.changes import change_order, is_delete, is_valid
+from rowtide.functions.columns import fields_of
 from rowtide.operators.joins import lookup_join
 from rowtide.operators.merging import keep_latest
+from rowtide.operators.positions import POSITION
 from rowtide.operators.skew import hot_key_test
-from rowtide.sinks.archive import DATE_PARTITIONS, Archive
-from rowtide.storage import stage
+from rowtide.operators.stacking import stack, stack_by_name
+from rowtide.sinks.archive import DATE_PARTITIONS, Archive, event_date
+from rowtide.storage import Location, stage
 from rowtide.tables import Table
 
 TARGET_FILE_BYTES = 128 << 20
 
-_POSITION = ["topic", "partition", "offset"]
-
 
 def compact(old: Archive, new: Archive, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Copy an archive into few files per day, keeping the first archived row of each position.
@@ -29,13 +35,35 @@ def compact(old: Archive, new: Archive, target_file_bytes: int = TARGET_FILE_BYT
     pieces of the target size, so a crowded day gets many files and a quiet one a single file. A
     small archive is still cut into one piece per core, which adds at most that many files.
     """
-    rows, layout = old.read(), [*DATE_PARTITIONS, *_POSITION]
-    if hot_key_test(rows, _POSITION):
+    rows, layout = old.read(), [*DATE_PARTITIONS, *POSITION]
+    if hot_key_test(rows, POSITION) is not None:
         # The range shuffle cannot split one position's copies, so a flood of them is reduced first.
-        rows = keep_latest(rows, _POSITION, "-unix_micros(processed_at)")
+        rows = keep_latest(rows, POSITION, -F.unix_micros("processed_at"))
     pieces = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(old.size() / target_file_bytes))
-    copy_number = f"row_number() OVER (PARTITION BY {', '.join(layout)} ORDER BY processed_at)"
-    new.create(rows.repartitionByRange(pieces, *layout).selectExpr("*", f"{copy_number} AS copy").where("copy = 1"))
+    copy_number = F.row_number().over(Window.partitionBy(*layout).orderBy("processed_at"))
+    new.create(rows.repartitionByRange(pieces, *layout).withColumn("copy", copy_number).where("copy = 1"))
+
+
+def compact_all(archives: Mapping[str, Archive], target: Location) -> DataFrame:
+    """Compact each table's archive into ``<target>/<table>``, and report per day what is left and what was dropped."""
+    compacted = {name: Archive(target / name, archive.file_format) for name, archive in archives.items()}
+    concurrently(target.spark, *(partial(compact, archives[name], compacted[name]) for name in archives))
+
+    def rows_of(tables: Mapping[str, Archive], *columns: Column) -> DataFrame:
+        rows = stack_by_name({name: archive.read() for name, archive in tables.items()}, "table_name")
+        return rows.select("table_name", event_date().alias("event_date"), *columns)
+
+    before = rows_of(archives, F.lit(True).alias("was_there"))
+    after = rows_of(compacted, F.lit(True).alias("is_kept"), F.octet_length("raw_value").alias("bytes"))
+    return (
+        stack([before, after])
+        .groupBy("table_name", "event_date")
+        .agg(
+            F.count("is_kept").alias("n_rows"),
+            (F.count("was_there") - F.count("is_kept")).alias("n_removed"),
+            F.sum("bytes").alias("raw_bytes"),
+        )
+    )
 
 
 def erase_deleted(old: Archive, new: Archive, table: Table) -> None:
@@ -45,23 +73,22 @@ def erase_deleted(old: Archive, new: Archive, table: Table) -> None:
     ``raw_value`` marks an erased message, whose position, operation and lsn remain.
     """
 
-    def key_in(image: str) -> str:
-        return struct_of({key: f"{image}.{quoted(key)}" for key in table.keys})
+    def key_in(image: str) -> Column:
+        return F.when(F.isnotnull(image), F.struct(*fields_of(image, table.keys)))
 
+    position = ["partition", "offset"]
     mentions = stage(
-        old.events(table).selectExpr(
-            "partition",
-            "offset",
+        old.events(table).select(
+            *position,
             "cdc_op",
             "src_lsn",
-            "failure_reason",
-            f"{key_in('image')} AS row_key",
-            f"array_compact(array({', '.join(f'IF({i} IS NULL, NULL, {key_in(i)})' for i in ('before', 'after'))})) AS row_keys",
+            F.when(is_valid(), key_in("image")).alias("row_key"),
+            F.array_compact(F.array(key_in("before"), key_in("after"))).alias("row_keys"),
         )
     )
-    changes = mentions.where("failure_reason IS NULL").drop("failure_reason", "row_keys")
-    gone = stage(keep_latest(changes, ["row_key"], change_order()).where("cdc_op = 'd'").select("row_key"))
-    about = mentions.selectExpr("partition", "offset", "explode(row_keys) AS row_key")
-    erased = stage(lookup_join(about, gone, ["row_key"], "left_semi").selectExpr("partition", "offset").distinct())
-    marked = lookup_join(old.read(), erased.selectExpr("*", "true AS erased"), ["partition", "offset"])
-    new.create(marked.selectExpr("* EXCEPT (raw_value)", "IF(erased, NULL, raw_value) AS raw_value"))
+    changes = mentions.where(F.isnotnull("row_key")).drop("row_keys")
+    gone = stage(keep_latest(changes, ["row_key"], change_order()).where(is_delete()).select("row_key"))
+    about = mentions.select(*position, F.explode("row_keys").alias("row_key"))
+    erased = stage(lookup_join(about, gone, ["row_key"], "left_semi").select(*position).distinct())
+    marked = lookup_join(old.read(), erased.withColumn("erased", F.lit(True)), position)
+    new.create(marked.withColumn("raw_value", F.when(F.isnull("erased"), F.col("raw_value"))))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rowtide.functions.changes import is_valid
+from rowtide.operators.parsing import DECODED_COLUMNS
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
 from rowtide.storage import Location
 
-DEAD_LETTER_SCHEMA = """
-    topic string, partition int, offset bigint, kafka_ts timestamp, raw_value string,
-    failed_at timestamp, failure_reason string
-"""
+DEAD_LETTER_COLUMNS = {**DECODED_COLUMNS, "failed_at": "timestamp", "failure_reason": "string"}
+UNREADABLE = "null_value_or_parse_error"
 
 
 class DeadLetterLog(AppendLog):
@@ -22,17 +23,10 @@ class DeadLetterLog(AppendLog):
     """
 
     def __init__(self, location: Location) -> None:
-        super().__init__(location, DEAD_LETTER_SCHEMA, "json")
+        super().__init__(location, DEAD_LETTER_COLUMNS, "json")
 
     def write(self, events: DataFrame, batch: Batch) -> None:
         """Log the events of one batch that are not valid changes."""
-        letters = events.where("failure_reason IS NOT NULL").selectExpr(
-            "topic",
-            "partition",
-            "offset",
-            "kafka_ts",
-            "raw_value",
-            "processed_at AS failed_at",
-            "IF(is_tombstone OR is_malformed, 'null_value_or_parse_error', failure_reason) AS failure_reason",
-        )
+        reason = F.when(F.col("is_tombstone") | F.col("is_malformed"), UNREADABLE).otherwise(F.col("failure_reason"))
+        letters = events.where(~is_valid()).withColumns({"failed_at": F.col("processed_at"), "failure_reason": reason})
         self.append(letters, batch)

@@ -8,12 +8,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from rowtide.operators.merging import widen_schema
 from rowtide.sinks.batches import Batch
-from rowtide.storage import Location, OwnFolder, marked_writer
+from rowtide.storage import Location, OwnFolder, marked_writer, no_rows
 
 # A part's folder is named for the versions that it covers and the last batch among them.
 _PART_NAME = re.compile(r"v(?P<first>\d+)-(?P<last>\d+)-(?P<batch>.+)-[0-9a-f]+")
@@ -22,7 +22,7 @@ REWRITE_BELOW_SETTING = "spark.rowtide.rewritePartsBelowBytes"
 _DEFAULT_REWRITE_BELOW = 64 << 20
 
 
-@dataclass(frozen=True)
+@dataclass
 class Part:
     """One finished folder: the combined rows of the writes numbered ``first`` to ``last``."""
 
@@ -30,6 +30,7 @@ class Part:
     first: int
     last: int
     batch: str
+    written_schema: StructType | None = None
 
     @cached_property
     def size(self) -> int:
@@ -37,7 +38,7 @@ class Part:
 
     @cached_property
     def schema(self) -> StructType:
-        return self.location.spark.read.parquet(self.location.path).schema
+        return self.written_schema or self.location.spark.read.parquet(self.location.path).schema
 
 
 class KeyedTable:
@@ -58,19 +59,17 @@ class KeyedTable:
         self._combine = combine
         self._keep_seconds = keep_seconds
         self._known: dict[str, Part] = {}
-        self._written: dict[str, OwnFolder] = {}
         self._replaced: list[tuple[float, OwnFolder]] = []
 
     def parts(self) -> list[Part]:
         """The folders that make up the table now, oldest first; none if it does not exist."""
         names = filter(None, map(_PART_NAME.fullmatch, self.location.names()))
-        parts: dict[str, Part] = {}
-        covered_from = float("inf")
+        parts: list[Part] = []
         for name in sorted(names, key=lambda name: int(name["last"]), reverse=True):
-            if int(name["last"]) < covered_from and (part := self._finished_part(name)):
-                parts[name.string], covered_from = part, part.first
-        self._known = parts
-        return list(reversed(parts.values()))
+            is_replaced = parts and int(name["last"]) >= parts[0].first
+            if not is_replaced and (part := self._finished_part(name)):
+                parts.insert(0, part)
+        return parts
 
     def exists(self) -> bool:
         return bool(self.parts())
@@ -93,41 +92,43 @@ class KeyedTable:
             raise FileNotFoundError(f"no table at {self.location.path}")
         rows = self._scan(parts, parts[-1].schema)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
         return rows if len(parts) == 1 else self._combine(rows)
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Combine rows into the table, unless ``batch`` is a replay. New columns widen the table."""
-        if batch is None or not self.has(batch):
-            parts = self.parts()
-            self._add_part(rows, parts, self._outgrown(parts), batch)
-
-    def rewrite(self, keep: str = "true") -> None:
-        """Fold the whole table into one folder, which is the fastest to read, leaving out rows that fail ``keep``."""
+        if batch is not None and self.has(batch):
+            return
         parts = self.parts()
-        self._commit(self.read().where(keep), parts, parts, None)
-
-    def _add_part(self, rows: DataFrame, parts: list[Part], folded: list[Part], batch: Batch | None) -> None:
+        folded = self._outgrown(parts)
         if parts:
             stored = self._scan(folded, widen_schema(parts[-1].schema, rows.schema))
             rows = stored.unionByName(rows, allowMissingColumns=True)
         self._commit(self._combine(rows), parts, folded, batch)
 
+    def rewrite(self, keep: Column | str = "true") -> None:
+        """Fold the whole table into one folder, which is the fastest to read, leaving out rows that fail ``keep``."""
+        parts = self.parts()
+        self._commit(self.read().where(keep), parts, parts, None)
+
     def _commit(self, rows: DataFrame, parts: list[Part], folded: list[Part], batch: Batch | None) -> None:
-        version = parts[-1].last + 1 if parts else 1
-        last_batch = batch or (parts[-1].batch if parts else "load")
-        folder = OwnFolder(self.location, f"v{folded[0].first if folded else version}-{version}-{last_batch}")
+        last = parts[-1].last + 1 if parts else 1
+        first = folded[0].first if folded else last
+        last_batch = str(batch or (parts[-1].batch if parts else "load"))
+        folder = OwnFolder(self.location, f"v{first}-{last}-{last_batch}")
         marked_writer(rows).parquet(folder.path)
-        self._written[folder.path] = folder
+        self._known[folder.name] = Part(folder, first, last, last_batch, rows.schema.toNullable())
         self._retire(folded)
 
     def _retire(self, parts: list[Part]) -> None:
         """Remove replaced folders once their time is up. Those of earlier runs are left alone."""
         now = time.monotonic()
-        own = (self._written.pop(part.location.path, None) for part in parts)
-        self._replaced += [(now + self._keep_seconds, folder) for folder in own if folder]
+        own = (part.location for part in parts if isinstance(part.location, OwnFolder))
+        self._replaced += [(now + self._keep_seconds, folder) for folder in own]
         while self._replaced and self._replaced[0][0] < now:
-            self._replaced.pop(0)[1].remove()
+            _, folder = self._replaced.pop(0)
+            folder.remove()
+            del self._known[folder.name]
 
     def _outgrown(self, parts: list[Part]) -> list[Part]:
         small = int(self.location.spark.conf.get(REWRITE_BELOW_SETTING, str(_DEFAULT_REWRITE_BELOW)))
@@ -137,10 +138,11 @@ class KeyedTable:
         return []
 
     def _scan(self, parts: list[Part], schema: StructType) -> DataFrame:
-        return self.location.spark.read.schema(schema).format("parquet").load([part.location.path for part in parts])
+        spark, paths = self.location.spark, [part.location.path for part in parts]
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
     def _finished_part(self, name: re.Match[str]) -> Part | None:
-        if name.string in self._known:
-            return self._known[name.string]
         folder = self.location / name.string
-        return Part(folder, int(name["first"]), int(name["last"]), name["batch"]) if folder.is_complete() else None
+        if name.string not in self._known and folder.is_complete():
+            self._known.setdefault(name.string, Part(folder, int(name["first"]), int(name["last"]), name["batch"]))
+        return self._known.get(name.string)

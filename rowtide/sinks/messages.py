@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rowtide.operators.positions import POSITION
 from rowtide.sources.messages import FolderSource
+from rowtide.storage import Location
 
 
-def write_topics(messages: DataFrame, path: str) -> FolderSource:
-    """Add messages to a folder with one subfolder per topic. Each file is in order of partition and offset."""
-    ordered = messages.sortWithinPartitions("topic", "partition", "offset")
-    ordered.write.mode("append").partitionBy("topic").parquet(path)
-    return FolderSource(path)
+def write_topics(messages: DataFrame, folder: Location) -> DataFrame:
+    """Add messages to a folder with one subfolder per topic, and return all that it then holds.
+
+    Each file is in order of partition and offset.
+    """
+    messages.sortWithinPartitions(*POSITION).write.parquet(folder.path, mode="append", partitionBy="topic")
+    return FolderSource(folder.path, spread=False).read(folder.spark)

@@ -2,50 +2,37 @@
 
 from __future__ import annotations
 
-import logging
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
-
-from rowtide.functions.changes import LAST_OFFSET, LAST_PARTITION, change_order
-from rowtide.functions.syntax import named, quoted, table_schema
+from rowtide.functions.changes import CHANGE_ORDER_TYPE, SNAPSHOT_READ, change_order, is_delete, is_valid, last_place_at
 from rowtide.operators.merging import AUDIT_COLUMNS, audit_columns, changed_row, keep_latest
 from rowtide.sinks.batches import Batch
+from rowtide.sinks.catalog import quoted, register_view
 from rowtide.sinks.keyed_table import KeyedTable, Part
 from rowtide.storage import Location, no_rows
-from rowtide.tables import Table
-
-logger = logging.getLogger(__name__)
-
-DEFAULT_DATABASE = "cdc_output"
+from rowtide.tables import Table, ddl
 
-_STORED_BESIDE_ROW = {
+AUDIT_TYPES = {
     "_cdc_event_time": "timestamp",
     "_cdc_op": "string",
     "_cdc_lsn": "bigint",
     "_cdc_processed_at": "timestamp",
-    "_cdc_offset": "bigint",
-    "_cdc_partition": "int",
-    "_cdc_deleted": "boolean",
 }
-
-# Change order decides. Between copies of one change the first processed stays, so a replay alters nothing.
-_CHANGE_ORDER = change_order("_cdc_op", "_cdc_lsn", "_cdc_offset", "_cdc_partition")
-_RANK = f"struct({_CHANGE_ORDER}, -unix_micros(_cdc_processed_at))"
+_STORED_BESIDE_ROW = {**AUDIT_TYPES, "_cdc_order": CHANGE_ORDER_TYPE, "_cdc_deleted": "boolean"}
 
 
 class StateTable:
     """A current-state table whose content does not depend on batch boundaries, arrival order or redelivery.
 
-    Every row keeps the position of the change that wrote it, and a deleted key leaves a hidden,
+    Every row keeps the place in order of the change that wrote it, and a deleted key leaves a hidden,
     key-only marker. An older change that comes late can then neither overwrite nor revive a row.
     """
 
     def __init__(self, location: Location, table: Table, database: str | None = None) -> None:
         """With a ``database``, the catalog name ``<database>.<table>`` follows every write."""
         self.table = table
-        self._store = KeyedTable(location, lambda rows: keep_latest(rows, table.keys, _RANK))
+        self._store = KeyedTable(location, self._latest)
         self._spark = location.spark
         self._database = database
 
@@ -55,48 +42,49 @@ class StateTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The live rows with their audit columns, or only those whose keys are in ``matching``."""
         stored = self.read_stored(matching)
-        return stored.where("NOT _cdc_deleted").selectExpr(*_visible(stored.columns))
+        return stored.where("NOT _cdc_deleted").select(*_visible(stored.columns))
 
     def read_stored(self, matching: DataFrame | None = None) -> DataFrame:
-        """Like :meth:`read`, with the delete markers and each row's position in the stream."""
+        """Like :meth:`read`, with the delete markers (``_cdc_deleted``) and each row's ``_cdc_order``."""
         if self.exists():
             return self._store.read(matching)
-        return no_rows(self._spark, table_schema({**self.table.columns, **_STORED_BESIDE_ROW}))
+        return no_rows(self._spark, ddl({**self.table.columns, **_STORED_BESIDE_ROW}))
 
     def merge(self, events: DataFrame, batch: Batch | None = None) -> None:
         """Apply the valid changes among the events as one commit. The first ones create the table."""
-        rows = self._stored_form(events)
-        if not rows.isEmpty():
-            self._store.write(rows, batch)
+        self.merge_prepared(self._stored_form(events), batch)
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        """The last valid change to each key in stored form, for :meth:`effect_of` and :meth:`merge_prepared`."""
+        return self._latest(self._stored_form(events))
+
+    def merge_prepared(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        if not changes.isEmpty():
+            self._store.write(changes, batch)
             self.register()
 
-    def effect_of(self, events: DataFrame) -> DataFrame:
-        """What a merge of the events would do to the keys that they touch.
+    def effect_of(self, changes: DataFrame) -> DataFrame:
+        """What a merge of prepared changes would do to the keys that they touch.
 
         Gives those keys' live rows now, with a ``_cdc_sign`` of -1, and afterwards, with 1.
         """
-        keys, changes = [quoted(key) for key in self.table.keys], self._stored_form(events)
-        stored = self.read_stored(matching=changes.selectExpr(*keys)).selectExpr("*", "true AS _cdc_is_stored")
-        row = f"IF(_cdc_deleted, NULL, struct({', '.join(map(quoted, self.table.columns))}))"
-        return (
+        row = F.when(~F.col("_cdc_deleted"), F.struct(*self.table.columns))
+        stored = self.read_stored(matching=changes.select(*self.table.keys)).withColumn("_cdc_old", row)
+        outcomes = (
             stored.unionByName(changes, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(*named(_old=f"any_value({row}) FILTER (WHERE _cdc_is_stored)", _new=f"max_by({row}, {_RANK})"))
-            .selectExpr("stack(2, -1L, _old, 1L, _new) AS (_cdc_sign, _row)")
-            .where("_row IS NOT NULL")
-            .selectExpr("_row.*", "_cdc_sign")
+            .groupBy(*self.table.keys)
+            .agg(F.first("_cdc_old", ignorenulls=True).alias("_cdc_old"), F.max_by(row, _rank()).alias("_cdc_new"))
         )
+        signed = outcomes.selectExpr("stack(2, -1L, _cdc_old, 1L, _cdc_new) AS (_cdc_sign, _cdc_row)")
+        return signed.where(F.isnotnull("_cdc_row")).select("_cdc_row.*", "_cdc_sign")
 
     def adopt(self, rows: DataFrame) -> None:
         """Load rows that already have the audit columns, such as a table kept by another job.
 
         Their offsets are unknown, so they count as the last ones: a change must have a later lsn to replace them.
         """
-        self._store.write(
-            rows.selectExpr(
-                "*", f"{LAST_OFFSET} AS _cdc_offset", f"{LAST_PARTITION} AS _cdc_partition", "false AS _cdc_deleted"
-            )
-        )
+        order = last_place_at(F.col("_cdc_lsn"), streamed=F.col("_cdc_op") != SNAPSHOT_READ)
+        self._store.write(rows.withColumns({"_cdc_order": order, "_cdc_deleted": F.lit(False)}))
         self.register()
 
     def compact(self, forget_deletes_below: int | None = None) -> None:
@@ -105,44 +93,44 @@ class StateTable:
         Markers of deletes at an lsn below ``forget_deletes_below`` are dropped. Pass only an lsn
         below which no change will be delivered again.
         """
-        if forget_deletes_below is None:
-            self._store.rewrite()
-        else:
-            self._store.rewrite(f"NOT _cdc_deleted OR _cdc_lsn IS NULL OR _cdc_lsn >= {forget_deletes_below}")
+        is_forgotten = F.col("_cdc_deleted") & (F.col("_cdc_lsn") < F.lit(forget_deletes_below))
+        self._store.rewrite(keep=~is_forgotten.eqNullSafe(True))
         self.register()
 
     def register(self) -> None:
-        """Point the catalog name at the newest live rows. The data matter more than the name, so failure only warns."""
-        parts = self._store.parts() if self._database else []
-        if not parts:
-            return
-        name = f"{quoted(self._database)}.{quoted(self.table.name)}"
-        try:
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self._database)}")
-            self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._live_rows_sql(parts)}")
-        except (Py4JJavaError, PySparkException) as error:
-            logger.warning("%s is written but could not be registered: %s", name, error)
+        """Point the catalog name at the newest live rows."""
+        if self._database and (parts := self._store.parts()):
+            register_view(self._spark, self._database, self.table.name, self._live_rows_sql(parts))
 
     def _stored_form(self, events: DataFrame) -> DataFrame:
-        return events.where("failure_reason IS NULL").selectExpr(
+        return events.where(is_valid()).select(
             *changed_row(self.table),
             *audit_columns(),
-            "offset AS _cdc_offset",
-            "partition AS _cdc_partition",
-            "cdc_op = 'd' AS _cdc_deleted",
+            change_order().alias("_cdc_order"),
+            is_delete().alias("_cdc_deleted"),
         )
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, self.table.keys, _rank())
+
     def _live_rows_sql(self, parts: list[Part]) -> str:
+        """:meth:`read` as the text of a view."""
         columns = parts[-1].schema.names
         rows = " UNION ALL ".join(_select_from(part, columns) for part in parts)
         if len(parts) > 1:
-            newest_first = f"PARTITION BY {', '.join(map(quoted, self.table.keys))} ORDER BY {_RANK} DESC"
-            rows = f"SELECT * FROM (SELECT *, row_number() OVER ({newest_first}) AS _cdc_rank FROM ({rows})) WHERE _cdc_rank = 1"
-        return f"SELECT {', '.join(_visible(columns))} FROM ({rows}) WHERE NOT _cdc_deleted"
+            keys = ", ".join(map(quoted, self.table.keys))
+            age = f"row_number() OVER (PARTITION BY {keys} ORDER BY _cdc_order DESC, _cdc_processed_at)"
+            rows = f"SELECT * FROM (SELECT *, {age} AS _cdc_age FROM ({rows})) WHERE _cdc_age = 1"
+        return f"SELECT {', '.join(map(quoted, _visible(columns)))} FROM ({rows}) WHERE NOT _cdc_deleted"
+
+
+def _rank() -> Column:
+    """Change order decides. Between copies of one change the first processed stays, so a replay alters nothing."""
+    return F.struct("_cdc_order", -F.unix_micros("_cdc_processed_at"))
 
 
 def _visible(columns: list[str]) -> list[str]:
-    return [quoted(name) for name in columns if name not in _STORED_BESIDE_ROW] + list(AUDIT_COLUMNS)
+    return [name for name in columns if name not in _STORED_BESIDE_ROW] + list(AUDIT_COLUMNS)
 
 
 def _select_from(part: Part, columns: list[str]) -> str:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.storage import Location, marked_writer
 
 # With no cap on rows, a batch still takes no more bytes than the cluster can cache while it writes them.
-_BATCH_BYTES_PER_CORE = 512 << 20
+_BATCH_BYTES_PER_CORE = 128 << 20
 _MIN_SPOOL_FILE_ROWS = 2_500
 
 
@@ -23,7 +24,7 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType | str, batc
         reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     else:
         file_rows = spark.read.schema(schema).parquet(path).groupBy("_metadata.file_path").count()
-        largest = file_rows.selectExpr("max(count)").first()[0] or batch_cap
+        largest = file_rows.select(F.max("count")).first()[0] or batch_cap
         reader = reader.option("maxFilesPerTrigger", max(1, batch_cap // largest))
     if Location(spark, path).is_file():
         # A file stream accepts a folder or a pattern, so a lone file is named by a pattern.

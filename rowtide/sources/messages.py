@@ -4,18 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import is_one_of
+from rowtide.operators.skew import estimated_bytes
 from rowtide.sources.folders import stream_folder
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location
+from rowtide.tables import ddl
+
+MESSAGE_COLUMNS = {
+    "topic": "string",
+    "partition": "int",
+    "offset": "bigint",
+    "timestamp": "timestamp",
+    "key": "binary",
+    "value": "binary",
+}
 
 # The topic comes last, where Spark puts it when a folder has one subfolder per topic.
-MESSAGE_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary, topic string"
-MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
+_FILE_SCHEMA = ddl(dict(sorted(MESSAGE_COLUMNS.items(), key=lambda column: column[0] == "topic")))
+
+# Spark gives a scan task no less than this, though a far smaller piece of a compressed file is worth a parsing task.
+_SCAN_TASK_BYTES = 4 << 20
+_PARSE_TASK_BYTES = 256 << 10
+_LEAST_GAIN_IN_TASKS = 3
 
 
 class MessageSource(Protocol):
@@ -32,24 +48,37 @@ class MessageSource(Protocol):
 
 @dataclass(frozen=True)
 class FolderSource:
-    """Broker records kept as Parquet, in a single file or in a folder to which files are added."""
+    """Broker records kept as Parquet, in a single file or in a folder to which files are added.
+
+    Parsing a message costs several times more than shuffling it. So a folder that is too small to
+    give most cores a task is dealt out to them, unless ``spread`` is off. A large one never is.
+    """
 
     path: str
+    spread: bool = True
 
     def read(self, spark: SparkSession, topics: list[str] | None = None) -> DataFrame:
-        return self._select(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
+        present = self._files(spark)
+        return self._dealt_out(_of_topics(present, topics), present)
 
     def stream(
         self, checkpoint: Location, topics: list[str] | None, start: StartOffsets, batch_cap: int | None
     ) -> DataFrame:
-        pinned = start.pin(self.read(checkpoint.spark, topics), checkpoint)
-        messages = stream_folder(checkpoint.spark, self.path, MESSAGE_SCHEMA, batch_cap)
-        return self._select(messages.where(pinned.reached()), topics)
+        present = self._files(checkpoint.spark)
+        pinned = start.pin(_of_topics(present, topics), checkpoint)
+        messages = stream_folder(checkpoint.spark, self.path, _FILE_SCHEMA, batch_cap).where(pinned.reached())
+        return self._dealt_out(_of_topics(messages, topics), present)
 
-    def _select(self, messages: DataFrame, topics: list[str] | None) -> DataFrame:
-        if topics is not None:
-            messages = messages.where(is_one_of("topic", topics))
-        return messages.selectExpr(*MESSAGE_COLUMNS)
+    def _files(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(_FILE_SCHEMA).parquet(self.path)
+
+    def _dealt_out(self, messages: DataFrame, present: DataFrame) -> DataFrame:
+        if not self.spread:
+            return messages
+        size = estimated_bytes(present)
+        tasks = min(messages.sparkSession.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
+        is_narrow = tasks >= _LEAST_GAIN_IN_TASKS * max(1, ceil(size / _SCAN_TASK_BYTES))
+        return messages.repartition(tasks, "partition", "offset") if is_narrow else messages
 
 
 @dataclass(frozen=True)
@@ -65,19 +94,23 @@ class KafkaSource:
     fail_on_data_loss: bool = False
 
     def read(self, spark: SparkSession, topics: list[str] | None = None) -> DataFrame:
-        options = self.reader_options(topics, StartOffsets(), None)
-        return spark.read.format("kafka").options(**options).load().selectExpr(*MESSAGE_COLUMNS)
+        options = self.reader_options(spark, topics, StartOffsets(), None)
+        return spark.read.format("kafka").options(**options).load().select(*MESSAGE_COLUMNS)
 
     def stream(
         self, checkpoint: Location, topics: list[str] | None, start: StartOffsets, batch_cap: int | None
     ) -> DataFrame:
-        options = self.reader_options(topics, StartOffsets.pinned_in(checkpoint) or start, batch_cap)
-        return checkpoint.spark.readStream.format("kafka").options(**options).load().selectExpr(*MESSAGE_COLUMNS)
+        options = self.reader_options(checkpoint.spark, topics, StartOffsets.pinned_in(checkpoint) or start, batch_cap)
+        return checkpoint.spark.readStream.format("kafka").options(**options).load().select(*MESSAGE_COLUMNS)
 
-    def reader_options(self, topics: list[str] | None, start: StartOffsets, batch_cap: int | None) -> dict[str, str]:
+    def reader_options(
+        self, spark: SparkSession, topics: list[str] | None, start: StartOffsets, batch_cap: int | None
+    ) -> dict[str, str]:
+        """The connector's options. A topic has few partitions, so each is cut into ranges for all cores."""
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
         if topics is None:
             options |= {"subscribePattern": ".*", "startingOffsets": str(start)}
@@ -86,3 +119,9 @@ class KafkaSource:
         if batch_cap is not None:
             options["maxOffsetsPerTrigger"] = str(batch_cap)
         return {**options, **self.options}
+
+
+def _of_topics(messages: DataFrame, topics: list[str] | None) -> DataFrame:
+    if topics is not None:
+        messages = messages.where(F.col("topic").isin(topics))
+    return messages.select(*MESSAGE_COLUMNS)

@@ -6,9 +6,9 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import literal, named
 from rowtide.storage import Location
 
 # The broker's special offsets.
@@ -42,6 +42,11 @@ class StartOffsets:
             raise ValueError(f"start offsets for more than {_MAX_PARTITIONS} partitions")
         return cls({(topic, partition): start for topic, partition, start in rows})
 
+    @classmethod
+    def after(cls, messages: DataFrame) -> StartOffsets:
+        """The offsets that follow the last of the messages in each of their partitions."""
+        return cls.from_table(messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start_offset")))
+
     @classmethod
     def pinned_in(cls, checkpoint: Location) -> StartOffsets | None:
         """The offsets that :meth:`pin` recorded in a checkpoint, if it did."""
@@ -72,21 +77,18 @@ class StartOffsets:
             (checkpoint / _PINNED_FILE).create_text(str(pinned))
         return pinned
 
-    def reached(self, topic: str = "topic", partition: str = "partition", offset: str = "offset") -> str:
-        """Whether a position is at or after its start. "Latest" lies after every position."""
-        unlisted = str(self.default == EARLIEST)
+    def reached(self) -> Column:
+        """Whether a row's ``offset`` is at or after its ``topic`` and ``partition``'s start. None is after "latest"."""
         if not self.by_partition:
-            return unlisted
-        as_text = f"from_json({literal(str(self))}, 'map<string, map<string, bigint>>')"
-        starts = f"CAST({as_text} AS map<string, map<int, bigint>>)"
-        start = f"try_element_at(try_element_at({starts}, {topic}), {partition})"
-        listed = f"CASE {start} WHEN {EARLIEST} THEN true WHEN {LATEST} THEN false ELSE {offset} >= {start} END"
-        return f"coalesce({listed}, {unlisted})"
+            return F.lit(self.default == EARLIEST)
+        listed = F.from_json(F.lit(str(self)), "map<string, map<string, bigint>>").cast("map<string, map<int, bigint>>")
+        start = F.coalesce(listed[F.col("topic")][F.col("partition")], F.lit(self.default))
+        return (start == EARLIEST) | ((start != LATEST) & (F.col("offset") >= start))
 
     def _resolve_latest(self, present: DataFrame) -> StartOffsets:
         if LATEST not in (self.default, *self.by_partition.values()):
             return self
-        ends = self.from_table(present.groupBy("topic", "partition").agg(*named(start_offset="max(offset) + 1")))
+        ends = self.after(present)
         starts = {**dict.fromkeys(ends.by_partition, self.default), **self.by_partition}
         return StartOffsets(
             {at: ends.by_partition.get(at, EARLIEST) if start == LATEST else start for at, start in starts.items()}

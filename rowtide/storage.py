@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
@@ -98,9 +100,10 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table: what an output holds before its first write."""
-    return spark.read.schema(schema).parquet()
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -110,7 +113,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
         root = spark.sparkContext.getCheckpointDir()
@@ -155,6 +158,9 @@ def stage_by(rows: DataFrame, column: str, values: Iterable[str]) -> dict[str, D
     """Like :func:`stage`, but give one table for each of the named values of a column, from one pass."""
     table = scratch_folder(rows.sparkSession, "stage") / "rows"
     rows.write.partitionBy(column).parquet(table.path)
-    reader = rows.sparkSession.read.schema(rows.drop(column).schema).format("parquet")
-    parts = {value: table / f"{column}={value}" for value in values}
-    return {value: reader.load([part.path] if part.exists() else []) for value, part in parts.items()}
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+
+    def read(part: Location) -> DataFrame:
+        return spark.read.schema(schema).parquet(part.path) if part.exists() else no_rows(spark, schema)
+
+    return {value: read(table / f"{column}={value}") for value in values}

@@ -6,8 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import fields_of, quoted, table_schema
+from rowtide.functions.changes import is_valid
+from rowtide.functions.columns import fields_of
 from rowtide.operators.joins import lookup_join
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
@@ -26,6 +28,17 @@ class Lookup:
     state: StateTable
     fields: Mapping[str, str]
 
+    @property
+    def types(self) -> dict[str, str]:
+        return {name: self.state.table.columns[source] for name, source in self.fields.items()}
+
+    def rows_named_by(self, changes: DataFrame) -> DataFrame:
+        """``column`` and the fields, for those live rows that the changes refer to."""
+        (key,) = self.state.table.keys
+        found = self.state.read(matching=changes.select(F.col(self.column).alias(key)).distinct())
+        names = {self.column: key, **self.fields}
+        return found.select(*(F.col(source).alias(name) for name, source in names.items()))
+
 
 class EnrichedChanges(AppendLog):
     """A log of one table's valid changes, each with the looked-up fields, which are null if there is no live row.
@@ -34,18 +47,14 @@ class EnrichedChanges(AppendLog):
     """
 
     def __init__(self, location: Location, table: Table, lookups: Sequence[Lookup]) -> None:
-        found = {name: each.state.table.columns[column] for each in lookups for name, column in each.fields.items()}
-        super().__init__(location, table_schema({**_CHANGE, **table.columns, **found}))
+        found = {name: kind for lookup in lookups for name, kind in lookup.types.items()}
+        super().__init__(location, {**_CHANGE, **table.columns, **found})
         self._table = table
         self._lookups = lookups
 
     def write(self, events: DataFrame, batch: Batch) -> None:
         """Enrich and append the valid changes of one batch."""
-        changes = stage(events.where("failure_reason IS NULL").selectExpr(*_CHANGE, *fields_of("image", self._table.columns)))
-        enriched = changes
+        enriched = changes = stage(events.where(is_valid()).select(*_CHANGE, *fields_of("image", self._table.columns)))
         for lookup in self._lookups:
-            (key,), column = map(quoted, lookup.state.table.keys), quoted(lookup.column)
-            named_rows = lookup.state.read(matching=changes.selectExpr(f"{column} AS {key}").distinct())
-            fields = (f"{quoted(source)} AS {quoted(name)}" for name, source in lookup.fields.items())
-            enriched = lookup_join(enriched, named_rows.selectExpr(f"{key} AS {column}", *fields), [lookup.column], like=changes)
+            enriched = lookup_join(enriched, lookup.rows_named_by(changes), [lookup.column], like=changes)
         self.append(enriched, batch)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import table_schema
+from rowtide.functions.changes import is_valid
 from rowtide.operators.merging import changed_row
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
@@ -21,19 +22,20 @@ class DistinctFeed(AppendLog):
     """
 
     def __init__(self, location: Location, table: Table) -> None:
-        super().__init__(location, table_schema({"cdc_op": "string", "src_lsn": "bigint", **table.columns}))
+        super().__init__(location, {"cdc_op": "string", "src_lsn": "bigint", **table.columns})
         self._table = table
 
     def write(self, events: DataFrame, batch: Batch) -> None:
         """Append the valid changes of one batch that the feed does not have."""
-        changes = events.where("failure_reason IS NULL").selectExpr("cdc_op", "src_lsn", *changed_row(self._table))
-        changes = changes.distinct()
+        changes = events.where(is_valid()).select("cdc_op", "src_lsn", *changed_row(self._table)).distinct()
         if not self.is_new():
             changes = stage(changes)
+            # Narrowing the feed to the batch first lets Spark broadcast a small batch, not shuffle the feed.
             changes = changes.subtract(self._within_lsns_of(changes).intersect(changes))
         self.append(changes.sortWithinPartitions("src_lsn"), batch)
 
     def _within_lsns_of(self, changes: DataFrame) -> DataFrame:
-        low, high, n_null = changes.selectExpr("min(src_lsn)", "max(src_lsn)", "count_if(src_lsn IS NULL)").first()
-        in_range = "false" if low is None else f"src_lsn >= {low} AND src_lsn <= {high}"
-        return self.read().where(f"{in_range} OR src_lsn IS NULL" if n_null else in_range)
+        lsn = F.col("src_lsn")
+        low, high, n_null = changes.select(F.min(lsn), F.max(lsn), F.count_if(lsn.isNull())).first()
+        in_range = lsn.between(F.lit(low), F.lit(high))
+        return self.read().where(in_range | lsn.isNull() if n_null else in_range)

@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import fields_of, named, quoted, struct_type, table_schema
-from rowtide.operators.history import tracked_values, value_runs
+from rowtide.functions.changes import is_valid
+from rowtide.functions.columns import fields_of
+from rowtide.operators.history import PLACE_TYPE, tracked_values, value_runs
 from rowtide.operators.joins import lookup_join
 from rowtide.operators.merging import keep_latest
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.storage import Location, stage
-from rowtide.tables import Table
-
-_PLACE = "struct<order: struct<is_streamed: boolean, lsn: bigint, offset: bigint, partition: int>, commit_ms: bigint>"
+from rowtide.tables import Table, struct_ddl
 
 
 class ColumnHistory:
@@ -30,46 +30,45 @@ class ColumnHistory:
 
     def __init__(self, location: Location, table: Table, columns: Sequence[str]) -> None:
         self._keys, self._columns = list(table.keys), list(columns)
-        value = struct_type({name: table.columns[name] for name in columns})
-        logged = {key: table.columns[key] for key in table.keys} | {"_place": _PLACE, "_value": value}
-        self._log = AppendLog(location / "values", table_schema(logged))
+        value_type = struct_ddl({name: table.columns[name] for name in columns})
+        self._log = AppendLog(location / "values", {**table.key_columns, "_place": PLACE_TYPE, "_value": value_type})
         self._runs = KeyedTable(location / "periods", lambda rows: keep_latest(rows, [*table.keys, "_run"], "_write"))
 
     def read(self) -> DataFrame:
         """One row per key and ``period``, with the values and the lsns at which they began and ended."""
         runs = self._runs.read() if self._runs.exists() else value_runs(self._log.read().limit(0), self._keys)
-        return runs.where("_value IS NOT NULL").selectExpr(
-            *map(quoted, self._keys),
-            "_version AS period",
+        return runs.where(F.isnotnull("_value")).select(
+            *self._keys,
+            F.col("_version").alias("period"),
             *fields_of("_value", self._columns),
-            "_place.order.lsn AS valid_from_lsn",
-            "_until.order.lsn AS valid_to_lsn",
-            "_until IS NULL AS is_current",
+            F.col("_place.order.lsn").alias("valid_from_lsn"),
+            F.col("_until.order.lsn").alias("valid_to_lsn"),
+            F.isnull("_until").alias("is_current"),
         )
 
     def write(self, events: DataFrame, batch: Batch) -> None:
         """Work the valid changes of one batch into the history."""
         if self._runs.has(batch):
             return
-        values = tracked_values(events.where("failure_reason IS NULL"), self._keys, self._columns)
+        values = tracked_values(events.where(is_valid()), self._keys, self._columns)
         if not self._runs.exists():
             self._log.append(values, batch)
             self._store(value_runs(self._log.read(), self._keys), batch)
             return
         values = stage(values)
-        earliest = values.selectExpr("min(_place.order)").first()[0]
+        earliest = values.select(F.min("_place.order")).first()[0]
         if earliest is not None:
             self._log.append(values, batch)
             self._store(self._corrected_runs(values, earliest), batch)
 
     def _corrected_runs(self, values: DataFrame, earliest: Row) -> DataFrame:
-        since = values.groupBy(*map(quoted, self._keys)).agg(*named(_since="min(_place)"))
+        since = values.groupBy(*self._keys).agg(F.min("_place").alias("_since"))
         logged = self._log.read()
         if earliest.is_streamed and earliest.lsn is not None:
-            logged = logged.where(f"_place.order.lsn >= {earliest.lsn}")
+            logged = logged.where(F.col("_place.order.lsn") >= earliest.lsn)
         tail = lookup_join(logged, since, self._keys, "inner").where("_place >= _since").drop("_since")
         stored = lookup_join(self._runs.read(matching=since.drop("_since")), since, self._keys, "inner")
         return value_runs(tail, self._keys, keep_latest(stored.where("_place < _since"), self._keys, "_run"))
 
     def _store(self, runs: DataFrame, batch: Batch) -> None:
-        self._runs.write(runs.selectExpr("*", f"{self._runs.version() + 1}L AS _write"), batch)
+        self._runs.write(runs.withColumn("_write", F.lit(self._runs.version() + 1).cast("long")), batch)

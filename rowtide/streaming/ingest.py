@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
-from contextlib import ExitStack
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators.parsing import parse_messages
 from rowtide.sinks.archive import Archive
 from rowtide.sinks.batches import Batch, BatchWriter
+from rowtide.sinks.catalog import DEFAULT_DATABASE
 from rowtide.sinks.dead_letters import DeadLetterLog
-from rowtide.sinks.state import DEFAULT_DATABASE, StateTable
+from rowtide.sinks.state import StateTable
 from rowtide.sources.messages import MessageSource
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location
@@ -93,18 +94,19 @@ class Ingest:
 
     def run(self) -> Ingest:
         """Run until the input is drained or, on a timed trigger, until stopped. Any output's failure ends the run."""
-        await_all(self.start())
+        with self.running() as queries:
+            await_all(queries)
         return self
 
-    def start(self) -> list[StreamingQuery]:
-        """Start all tables' queries, or none."""
-        queries = []
-        with ExitStack() as on_failure:
+    @contextmanager
+    def running(self) -> Iterator[list[StreamingQuery]]:
+        """Start all tables' queries, and stop them when the block ends."""
+        with ExitStack() as started:
+            queries = []
             for table in self.tables:
                 queries.append(self._start(table))
-                on_failure.callback(queries[-1].stop)
-            on_failure.pop_all()
-        return queries
+                started.callback(queries[-1].stop)
+            yield queries
 
     def backfill(self) -> Ingest:
         """Load the messages before the starting offsets as one plain batch per table, with no cap.
@@ -115,15 +117,14 @@ class Ingest:
         for table in self.tables:
             present = self._source.read(self._spark, [table.topic])
             start = self._settings.starting_offsets.pin(present, self._checkpoint(table))
-            backlog = parse_messages(present.where(f"NOT {start.reached()}"), [table])
-            self._writer(table)(backlog, Batch(f"backfill-{table.name}"))
+            self._writer(table)(_events(present.where(~start.reached()), table), Batch(f"backfill-{table.name}"))
         return self
 
     def _start(self, table: Table) -> StreamingQuery:
         settings, checkpoint = self._settings, self._checkpoint(table)
         self.states[table.name].register()
         messages = self._source.stream(checkpoint, [table.topic], settings.starting_offsets, settings.pace.batch_cap)
-        return start_stream(parse_messages(messages, [table]), self._writer(table), checkpoint, settings.pace)
+        return start_stream(_events(messages, table), self._writer(table), checkpoint, settings.pace)
 
     def _writer(self, table: Table) -> BatchWriter:
         writers = {
@@ -135,3 +136,8 @@ class Ingest:
 
     def _checkpoint(self, table: Table) -> Location:
         return Location(self._spark, self._settings.checkpoint_path) / f"{'-'.join(self._outputs)}/{table.name}"
+
+
+def _events(messages: DataFrame, table: Table) -> DataFrame:
+    """The outputs need only one image, so the batch that they share is cached without the other two."""
+    return parse_messages(messages, [table]).drop("before", "after")

@@ -4,48 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import literal, named, struct_of
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
 from rowtide.storage import Location
 
-_SCHEMA = """
-    output string, topic string, batch_id bigint, rows_read bigint, duration_ms bigint,
-    end_offsets string, finished_at timestamp
-"""
+_COLUMNS = {
+    "output": "string",
+    "topic": "string",
+    "batch_id": "bigint",
+    "rows_read": "bigint",
+    "duration_ms": "bigint",
+    "end_offsets": "string",
+    "finished_at": "timestamp",
+}
 
 
 class ProgressLog(AppendLog):
     """Pass :meth:`record` to an ingest as its listener. The log outlives restarts, unlike a query's recent progress."""
 
     def __init__(self, location: Location) -> None:
-        super().__init__(location, _SCHEMA)
+        super().__init__(location, _COLUMNS)
 
     def record(self, events: DataFrame, batch: Batch, seconds: Mapping[str, float]) -> None:
         """Log one row per output. ``end_offsets`` is JSON with the batch's highest offset in each partition."""
-        partitions = events.groupBy("topic", "partition").agg(*named(n_rows="count(*)", last_offset="max(offset)"))
-        topics = partitions.groupBy("topic").agg(
-            *named(
-                rows_read="sum(n_rows)",
-                end_offsets="to_json(map_from_entries(sort_array(collect_list(struct(partition, last_offset)))))",
-            )
-        )
-        outputs = ", ".join(
-            struct_of({"output": literal(name), "duration_ms": f"{int(took * 1000)}L"}) for name, took in seconds.items()
-        )
-        rows = topics.selectExpr(
-            "*", f"inline(array({outputs}))", f"{batch.number}L AS batch_id", "current_timestamp() AS finished_at"
+        partitions = events.groupBy("topic", "partition").agg(F.count("*").alias("n"), F.max("offset").alias("end"))
+        ends = F.map_from_entries(F.sort_array(F.collect_list(F.struct("partition", "end"))))
+        topics = partitions.groupBy("topic").agg(F.sum("n").alias("rows_read"), F.to_json(ends).alias("end_offsets"))
+        millis = F.lit([int(took * 1000) for took in seconds.values()]).cast("array<bigint>")
+        rows = topics.select(
+            "*",
+            F.explode(F.map_from_arrays(F.lit(list(seconds)), millis)).alias("output", "duration_ms"),
+            F.lit(batch.number).cast("long").alias("batch_id"),
+            F.current_timestamp().alias("finished_at"),
         )
         self.append(rows, batch)
 
     def report(self, messages: DataFrame) -> DataFrame:
         """The log with ``backlog_rows``: how many of the messages now at the source each batch left unread."""
-        present = messages.groupBy("topic").agg(*named(n_present="count(*)"))
-        read_so_far = "sum(rows_read) OVER (PARTITION BY output, topic ORDER BY finished_at, batch_id)"
-        return (
-            self.read()
-            .join(present, "topic", "left")
-            .selectExpr(*self.columns, f"greatest(0, n_present - {read_so_far}) AS backlog_rows")
-        )
+        present = messages.groupBy("topic").agg(F.count("*").alias("n_present"))
+        read_so_far = F.sum("rows_read").over(Window.partitionBy("output", "topic").orderBy("finished_at", "batch_id"))
+        backlog = F.greatest(F.lit(0), F.col("n_present") - read_so_far)
+        return self.read().join(present, "topic", "left").select(*self.columns, backlog.alias("backlog_rows"))

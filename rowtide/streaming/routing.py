@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import named
-from rowtide.operators.routing import with_route
+from rowtide.operators.routing import TABLE, with_route
+from rowtide.operators.stacking import stack
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
-from rowtide.sources.messages import MESSAGE_SCHEMA
+from rowtide.sources.messages import MESSAGE_COLUMNS
 from rowtide.storage import Location
 from rowtide.streaming.runner import fan_out
 from rowtide.tables import Table
@@ -20,8 +21,9 @@ class TopicRouter:
     """Passes each table's messages on, without tombstones, and counts every message, passed on or not."""
 
     def __init__(self, location: Location, tables: Sequence[Table]) -> None:
-        self.routed = AppendLog(location / "tables", f"{MESSAGE_SCHEMA}, table_name string", partition_by=["table_name"])
-        self._counts = AppendLog(location / "counts", "topic string, n_messages bigint")
+        columns = {**MESSAGE_COLUMNS, "table_name": "string"}
+        self.routed = AppendLog(location / "tables", columns, partition_by=["table_name"])
+        self._counts = AppendLog(location / "counts", {"topic": "string", "n_messages": "bigint"})
         self._tables = tables
 
     def write(self, messages: DataFrame, batch: Batch) -> None:
@@ -30,13 +32,16 @@ class TopicRouter:
 
     def report(self) -> DataFrame:
         """Per topic: its route, the messages that came, and those now in its table's folder."""
-        came = self._counts.read().selectExpr("topic", "n_messages", "0L AS n_routed")
-        passed = self.routed.read().selectExpr("topic", "0L AS n_messages", "1L AS n_routed")
-        totals = came.unionByName(passed).groupBy("topic").agg(*named(n_messages="sum(n_messages)", n_routed="sum(n_routed)"))
-        return with_route(totals, self._tables).selectExpr("topic", "route", "table_name", "n_messages", "n_routed")
+        totals = (
+            stack([self._counts.read(), self.routed.read().select("topic", "offset")])
+            .groupBy("topic")
+            .agg(F.sum("n_messages").alias("n_messages"), F.count("offset").alias("n_routed"))
+        )
+        return with_route(totals, self._tables).select("topic", "route", "table_name", "n_messages", "n_routed")
 
     def _route(self, messages: DataFrame, batch: Batch) -> None:
-        self.routed.append(with_route(messages, self._tables).where("route = 'table' AND value IS NOT NULL"), batch)
+        is_routed = (F.col("route") == TABLE) & F.isnotnull("value")
+        self.routed.append(with_route(messages, self._tables).where(is_routed), batch)
 
     def _count(self, messages: DataFrame, batch: Batch) -> None:
-        self._counts.append(messages.groupBy("topic").agg(*named(n_messages="count(*)")), batch)
+        self._counts.append(messages.groupBy("topic").agg(F.count("*").alias("n_messages")), batch)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.changes import change_order
-from rowtide.functions.syntax import fields_of, named, quoted, table_schema
+from rowtide.functions.changes import change_order, is_delete, is_valid
+from rowtide.operators.merging import changed_row
 from rowtide.sinks.batches import Batch
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.storage import Location, no_rows
-from rowtide.tables import Table
+from rowtide.tables import Table, ddl
 
 _FLAGS = {"is_deleted": "boolean", "_cdc_op": "string", "_cdc_lsn": "bigint"}
 
@@ -23,35 +24,30 @@ class SoftDeleteTable:
 
     def __init__(self, location: Location, table: Table) -> None:
         self._table = table
-        self._values = [quoted(name) for name in table.columns if name not in table.keys]
         self._store = KeyedTable(location, self._combine)
 
     def read(self) -> DataFrame:
         columns = {**self._table.columns, **_FLAGS}
         if not self._store.exists():
-            return no_rows(self._store.location.spark, table_schema(columns))
-        return self._store.read().selectExpr(*map(quoted, columns))
+            return no_rows(self._store.location.spark, ddl(columns))
+        return self._store.read().select(*columns)
 
     def write(self, events: DataFrame, batch: Batch) -> None:
         """Merge the valid changes of one batch."""
-        rows = events.where("failure_reason IS NULL").selectExpr(
-            *fields_of("image", self._table.keys),
-            *(f"IF(cdc_op = 'd', NULL, after.{name}) AS {name}" for name in self._values),
-            f"IF(cdc_op = 'd', NULL, {change_order()}) AS _cdc_values_order",
-            "cdc_op = 'd' AS is_deleted",
-            "cdc_op AS _cdc_op",
-            "src_lsn AS _cdc_lsn",
-            f"{change_order()} AS _cdc_order",
+        rows = events.where(is_valid()).select(
+            *changed_row(self._table),
+            F.when(~is_delete(), change_order()).alias("_cdc_values_order"),
+            is_delete().alias("is_deleted"),
+            F.col("cdc_op").alias("_cdc_op"),
+            F.col("src_lsn").alias("_cdc_lsn"),
+            change_order().alias("_cdc_order"),
         )
         if not rows.isEmpty():
             self._store.write(rows, batch)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        keys = [quoted(key) for key in self._table.keys]
-        latest = rows.groupBy(*keys).agg(
-            *named(
-                _values=f"max_by(struct({', '.join([*self._values, '_cdc_values_order'])}), _cdc_values_order)",
-                _flags=f"max_by(struct({', '.join(_FLAGS)}, _cdc_order), _cdc_order)",
-            )
+        latest = rows.groupBy(*self._table.keys).agg(
+            F.max_by(F.struct(*self._table.value_columns, "_cdc_values_order"), "_cdc_values_order").alias("_values"),
+            F.max_by(F.struct(*_FLAGS, "_cdc_order"), "_cdc_order").alias("_flags"),
         )
-        return latest.selectExpr(*keys, "_values.*", "_flags.*")
+        return latest.select(*self._table.keys, "_values.*", "_flags.*")

@@ -6,20 +6,30 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.json_text import json_object, read_json, well_formed
-from rowtide.functions.syntax import quoted, struct_type, table_schema
+from rowtide.functions.changes import DELETE, is_delete, is_valid, lacks_key
+from rowtide.functions.columns import fields_of
+from rowtide.functions.json_text import may_hold_code, read_json
 from rowtide.operators.joins import lookup_join, recent_as_of_join
-from rowtide.operators.merging import IS_DELETE, keep_latest
-from rowtide.operators.parsing import evaluate_once, may_hold_operation, parse_values
+from rowtide.operators.merging import keep_latest
+from rowtide.operators.parsing import parse_values
+from rowtide.operators.positions import POSITION
 from rowtide.operators.routing import subscribed
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.storage import Location, stage
-from rowtide.tables import Table, shared_keys
+from rowtide.tables import Table, shared_keys, struct_ddl
 
-_POSITION = {"topic": "string", "partition": "int", "offset": "bigint"}
+_LOGGED_BESIDE_KEY = {
+    "topic": "string",
+    "partition": "int",
+    "offset": "bigint",
+    "is_tombstone": "boolean",
+    "micros": "bigint",
+    "src_lsn": "bigint",
+}
 
 
 class TombstoneMatches:
@@ -32,24 +42,24 @@ class TombstoneMatches:
 
     def __init__(self, location: Location, tables: Sequence[Table], max_delay: timedelta = timedelta(hours=1)) -> None:
         self._tables = tables
-        self._key_types = {key: tables[0].columns[key] for key in shared_keys(tables)}
-        self._same_row = [*self._key_types, "topic", "partition"]
+        self._keys = shared_keys(tables)
+        self._key_columns = tables[0].key_columns
+        self._same_row = [*self._keys, "topic", "partition"]
         self._max_delay = max_delay // timedelta(microseconds=1)
-        logged = _POSITION | self._key_types | {"is_tombstone": "boolean", "micros": "bigint", "src_lsn": "bigint"}
-        self._log = AppendLog(location / "removals", table_schema(logged))
+        self._log = AppendLog(location / "removals", {**_LOGGED_BESIDE_KEY, **self._key_columns})
         self._matches = KeyedTable(
-            location / "matches", lambda rows: keep_latest(rows, list(_POSITION), "struct(removal.offset)")
+            location / "matches", lambda rows: keep_latest(rows, POSITION, F.struct("removal.offset"))
         )
 
     def read(self) -> DataFrame:
         """One row per tombstone: its position and key, and its delete's offset and lsn if it has one."""
         matches = self._matches.read() if self._matches.exists() else self._match(self._log.read().limit(0))
-        return matches.selectExpr(
-            *_POSITION,
-            *map(quoted, self._key_types),
-            "removal IS NOT NULL AS matched",
-            "removal.offset AS delete_offset",
-            "removal.src_lsn AS delete_lsn",
+        return matches.select(
+            *POSITION,
+            *self._keys,
+            F.isnotnull("removal").alias("matched"),
+            F.col("removal.offset").alias("delete_offset"),
+            F.col("removal.src_lsn").alias("delete_lsn"),
         )
 
     def write(self, messages: DataFrame, batch: Batch) -> None:
@@ -62,32 +72,29 @@ class TombstoneMatches:
             self._matches.write(self._match(self._log.read()), batch)
             return
         removals = stage(removals)
-        first, last = removals.selectExpr("min(micros)", "max(micros)").first()
+        first, last = removals.select(F.min("micros"), F.max("micros")).first()
         if first is not None:
             self._log.append(removals, batch)
-            nearby = self._log.read().where(f"micros >= {first - self._max_delay} AND micros <= {last + self._max_delay}")
-            touched = removals.selectExpr(*map(quoted, self._same_row)).distinct()
-            self._matches.write(self._match(lookup_join(nearby, touched, self._same_row, "left_semi")), batch)
+            nearby = self._log.read().where(F.col("micros").between(first - self._max_delay, last + self._max_delay))
+            touched = removals.select(*self._same_row).distinct()
+            keyed = lookup_join(nearby, touched, self._same_row, "left_semi")
+            keyless = removals.where(lacks_key(F.struct(*self._keys), self._keys))
+            self._matches.write(self._match(keyed.unionByName(keyless)), batch)
 
     def _removals(self, messages: DataFrame) -> DataFrame:
         """The distinct tombstones and deletes. Only values that can be a delete are parsed."""
         texts = subscribed(messages, self._tables).selectExpr(
-            *_POSITION, "unix_micros(timestamp) AS micros", "STRING(key) AS raw_key", "STRING(value) AS raw_value"
+            *POSITION, "unix_micros(timestamp) AS micros", "STRING(key) AS raw_key", "STRING(value) AS raw_value"
         )
-        events = parse_values(texts.where(f"raw_value IS NULL OR {may_hold_operation('raw_value', 'd')}"), self._tables)
-        key_type = struct_type({"payload": struct_type(self._key_types)})
-        keyed = evaluate_once(
-            events.where(f"is_tombstone OR {IS_DELETE}"), {"_key": read_json("IF(is_tombstone, raw_key, NULL)", key_type)}
-        )
-        keys = (
-            f"IF({well_formed('_key')}, {json_object('_key')}.payload.{key}, before.{key}) AS {key}"
-            for key in map(quoted, self._key_types)
-        )
-        return keyed.selectExpr(*_POSITION, *keys, "is_tombstone", "micros", "src_lsn").distinct()
+        text, is_tombstone = F.col("raw_value"), F.col("is_tombstone")
+        events = parse_values(texts.where(text.isNull() | may_hold_code(text, [DELETE])), self._tables)
+        message_key = read_json(F.col("raw_key"), struct_ddl({"payload": struct_ddl(self._key_columns)}))["payload"]
+        row_key = F.when(is_tombstone, message_key).otherwise(F.struct(*fields_of("before", self._keys)))
+        removals = events.where(is_tombstone | (is_valid() & is_delete())).withColumn("row_key", row_key)
+        return removals.select(*_LOGGED_BESIDE_KEY, *fields_of("row_key", self._keys)).distinct()
 
     def _match(self, removals: DataFrame) -> DataFrame:
         tombstones = removals.where("is_tombstone").drop("is_tombstone", "src_lsn")
-        deletes = removals.where("NOT is_tombstone").selectExpr(
-            *map(quoted, tombstones.columns), "struct(offset, src_lsn) AS removal"
-        )
+        removal = F.struct("offset", "src_lsn").alias("removal")
+        deletes = removals.where("NOT is_tombstone").select(*tombstones.columns, removal)
         return recent_as_of_join(tombstones, deletes, self._same_row, "offset", "removal", "micros", self._max_delay)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowtide.functions.syntax import named, quoted
-from rowtide.operators.merging import latest_events
 from rowtide.operators.metrics import change_rates
 from rowtide.sinks.batches import Batch
 from rowtide.sinks.keyed_table import KeyedTable
@@ -21,8 +22,8 @@ def sums_table(location: Location, keys: Sequence[str]) -> KeyedTable:
 
     def add_up(rows: DataFrame) -> DataFrame:
         amounts = [name for name in rows.columns if name not in keys]
-        sums = rows.groupBy(*map(quoted, keys)).agg(*named(**{name: f"sum({quoted(name)})" for name in amounts}))
-        return sums.where(" OR ".join(f"{quoted(name)} <> 0" for name in amounts))
+        sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+        return sums.where(reduce(operator.or_, (F.col(name) != 0 for name in amounts)))
 
     return KeyedTable(location, add_up)
 
@@ -54,28 +55,30 @@ class LiveTotals:
     either skips them or finds the same ones.
     """
 
-    def __init__(self, location: Location, table: Table, by: Sequence[str], sums: Mapping[str, str]) -> None:
+    def __init__(self, location: Location, table: Table, by: Sequence[str], sums: Mapping[str, Column]) -> None:
         """``sums`` names expressions over a row's columns, each a BIGINT or a DECIMAL of precision 38."""
-        self._by = [quoted(name) for name in by]
+        self._by = list(by)
         self._amounts = sums
         self._state = StateTable(location / "rows", table)
         self._sums = sums_table(location / "totals", by)
 
     def read(self) -> DataFrame:
         """The groups that have a live row, with ``n_rows`` and each sum, which is null if no row has a value."""
-        sums = self._sums.read() if self._sums.exists() else self._contributions(self._state.read(), "1L")
-        totals = (f"IF(_n_{name} = 0, NULL, {name}) AS {name}" for name in self._amounts)
-        return sums.selectExpr(*self._by, "n_rows", *totals)
+        sums = self._sums.read() if self._sums.exists() else self._contributions(self._state.read(), F.lit(1))
+        totals = (F.when(F.col(f"_n_{name}") > 0, F.col(name)).alias(name) for name in self._amounts)
+        return sums.select(*self._by, "n_rows", *totals)
 
     def write(self, events: DataFrame, batch: Batch) -> None:
         """Apply the valid changes of one batch."""
-        winners = stage(latest_events(events, self._state.table))
-        if not winners.isEmpty():
-            self._sums.write(self._contributions(self._state.effect_of(winners), "_cdc_sign"), batch)
-            self._state.merge(winners, batch)
-
-    def _contributions(self, rows: DataFrame, sign: str) -> DataFrame:
-        amounts = [f"{sign} AS n_rows"]
+        changes = stage(self._state.prepare(events))
+        if not changes.isEmpty():
+            self._sums.write(self._contributions(self._state.effect_of(changes), F.col("_cdc_sign")), batch)
+            self._state.merge_prepared(changes, batch)
+
+    def _contributions(self, rows: DataFrame, sign: Column) -> DataFrame:
+        sign = sign.cast("long")
+        amounts = [sign.alias("n_rows")]
         for name, value in self._amounts.items():
-            amounts += [f"IF({sign} > 0, {value}, -({value})) AS {name}", f"IF({value} IS NULL, 0, {sign}) AS _n_{name}"]
-        return rows.selectExpr(*self._by, *amounts)
+            amounts.append(F.when(sign > 0, value).otherwise(-value).alias(name))
+            amounts.append(F.when(value.isNotNull(), sign).otherwise(0).alias(f"_n_{name}"))
+        return rows.select(*self._by, *amounts)

@@ -30,6 +30,8 @@ class Table:
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w[\w-]*", self.name):
             raise ValueError(f"table name {self.name!r} cannot name a topic and a folder")
+        if any(re.search(r"[.`]|^_cdc_", column) for column in self.columns):
+            raise ValueError(f"no column of {self.name} may hold a dot or a backtick, or start with _cdc_")
         if not self.keys or not set(self.keys) <= set(self.columns):
             raise ValueError(f"the key of {self.name} must be one or more of its columns, not {self.keys!r}")
         if self.wire not in (ENVELOPE, FLATTENED):
@@ -39,6 +41,14 @@ class Table:
     def topic(self) -> str:
         return f"{self.server}.{self.namespace}.{self.name}"
 
+    @property
+    def key_columns(self) -> dict[str, str]:
+        return {name: self.columns[name] for name in self.keys}
+
+    @property
+    def value_columns(self) -> dict[str, str]:
+        return {name: kind for name, kind in self.columns.items() if name not in self.keys}
+
     def widened(self, **columns: str) -> Table:
         """The same table with more columns declared."""
         return replace(self, columns={**self.columns, **columns})
@@ -59,3 +69,13 @@ def shared_keys(tables: Sequence[Table]) -> list[str]:
     if len(keys) != 1:
         raise ValueError(f"expected tables with the same key columns, found {sorted(keys)}")
     return list(keys.pop())
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """A schema, from column names and their types."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def struct_ddl(fields: Mapping[str, str]) -> str:
+    """A struct type, from field names and their types."""
+    return f"struct<{ddl(fields)}>"
