@@ -1,9 +1,22 @@
 """Change data capture on PySpark: from row-change messages to archives and current-state tables."""
 
+from rowtide.sinks.lake import Lake
 from rowtide.sources.messages import FolderSource, KafkaSource
 from rowtide.sources.offsets import StartOffsets
+from rowtide.storage import Location
 from rowtide.streaming.ingest import Ingest, IngestSettings
 from rowtide.streaming.runner import DRAIN, Pace
 from rowtide.tables import Table
 
-__all__ = ["DRAIN", "FolderSource", "Ingest", "IngestSettings", "KafkaSource", "Pace", "StartOffsets", "Table"]
+__all__ = [
+    "DRAIN",
+    "FolderSource",
+    "Ingest",
+    "IngestSettings",
+    "KafkaSource",
+    "Lake",
+    "Location",
+    "Pace",
+    "StartOffsets",
+    "Table",
+]

@@ -1,0 +1,190 @@
+"""Replicate database tables from their change messages, look after the outputs, and report on them."""
+
+from __future__ import annotations
+
+import inspect
+import logging
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.plans import shop
+from rowtide.plans.index import all_jobs
+from rowtide.sinks.append_log import FILE_FORMATS
+from rowtide.sinks.archive_upkeep import compact_all
+from rowtide.sinks.catalog import DEFAULT_DATABASE
+from rowtide.sinks.lake import Lake
+from rowtide.sources.messages import FolderSource, KafkaSource, MessageSource
+from rowtide.sources.offsets import StartOffsets
+from rowtide.storage import Location
+from rowtide.streaming.ingest import Ingest, IngestSettings
+from rowtide.streaming.progress import ProgressLog
+from rowtide.streaming.runner import Pace
+from rowtide.tables import Table, tables_from_json
+
+_SHOWN_ROWS = 100
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rowtide").setLevel(logging.INFO)
+    args = _parser().parse_args(argv)
+    args.command(args)
+
+
+def ingest(args: Namespace) -> None:
+    """Feed an archive and a current-state table per table, and one dead-letter log, from a change stream."""
+    spark = _session(args)
+    settings = IngestSettings(
+        args.target_path,
+        args.checkpoint_path,
+        args.dead_letter_path,
+        topics=args.topics.split(",") if args.topics else None,
+        starting_offsets=args.starting_offsets,
+        database=args.database or None,
+        archive_format=args.archive_format,
+        pace=Pace(None if args.drain else args.trigger, args.batch_cap or None),
+    )
+    listener = ProgressLog(Location(spark, args.progress_path)).record if args.progress_path else None
+    job = Ingest(spark, _source(args), _tables(args), settings, listener)
+    if args.backfill:
+        job.backfill()
+    job.run()
+
+
+def query(args: Namespace) -> None:
+    """Answer SQL on the current-state tables, which it names as <database>.<table>."""
+    lake = _lake(args)
+    for state in lake.states.values():
+        state.register()
+    _deliver(lake.location.spark.sql(args.sql), args)
+
+
+def compact_states(args: Namespace) -> None:
+    """Rewrite each current-state table as one folder. The ingest must be stopped meanwhile."""
+    for state in _lake(args).states.values():
+        if state.exists():
+            state.compact(args.forget_deletes_below)
+
+
+def compact_archives(args: Namespace) -> None:
+    """Copy each archive into few files per day, without repeated messages, and report on every day."""
+    lake = _lake(args)
+    _deliver(compact_all(lake.archives, Location(lake.location.spark, args.into)), args)
+
+
+def jobs(args: Namespace) -> None:
+    """List the ready-made jobs."""
+    for name, job in all_jobs().items():
+        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def run(args: Namespace) -> None:
+    """Run a ready-made job on a folder of input tables."""
+    job = all_jobs()[args.job]
+    if args.work_dir and "work_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} keeps no outputs of its own, so it takes no --work-dir")
+    options = {"work_dir": args.work_dir} if args.work_dir else {}
+    _deliver(job(_session(args), args.data_dir, **options), args)
+
+
+def _session(args: Namespace) -> SparkSession:
+    settings = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **dict(args.conf)}
+    return SparkSession.builder.appName("rowtide").config(map=settings).getOrCreate()
+
+
+def _tables(args: Namespace) -> list[Table]:
+    tables = tables_from_json(args.tables.read_text(encoding="utf-8")) if args.tables else shop.TABLES
+    return [replace(table, server=args.server or table.server) for table in tables]
+
+
+def _source(args: Namespace) -> MessageSource:
+    if args.source:
+        return FolderSource(args.source)
+    return KafkaSource(args.bootstrap_servers, dict(args.kafka_option), args.fail_on_data_loss)
+
+
+def _lake(args: Namespace) -> Lake:
+    return Lake(Location(_session(args), args.target_path), _tables(args), args.database or None, args.archive_format)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(_SHOWN_ROWS)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rowtide", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(action: Callable[[Namespace], None], *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        name, purpose = action.__name__.replace("_", "-"), action.__doc__
+        sub = commands.add_parser(name, help=purpose, description=purpose, formatter_class=ArgumentDefaultsHelpFormatter)
+        sub.set_defaults(command=action)
+        for add_options in options:
+            add_options(sub)
+        return sub
+
+    command(ingest, _spark_options, _lake_options, _ingest_options)
+    command(query, _spark_options, _lake_options, _result_options).add_argument("sql")
+    command(compact_states, _spark_options, _lake_options).add_argument(
+        "--forget-deletes-below", type=int, metavar="LSN", help="a log position below which no change will come again"
+    )
+    command(compact_archives, _spark_options, _lake_options, _result_options).add_argument(
+        "--into", required=True, help="new folder for the compacted archives"
+    )
+    command(jobs)
+    command(run, _spark_options, _job_options, _result_options)
+    return parser
+
+
+def _spark_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+
+
+def _result_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help=f"new Parquet folder for the result; without it, {_SHOWN_ROWS} rows are shown")
+
+
+def _job_options(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from the list of jobs")
+    parser.add_argument("--data-dir", required=True, help="folder of the input tables")
+    parser.add_argument("--work-dir", help="folder in which the job keeps its outputs and checkpoints")
+
+
+def _lake_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--target-path", required=True, help="folder of raw/<table> and current/<table>")
+    add("--tables", type=Path, help="JSON file of table declarations; without it, the shop's three tables")
+    add("--server", help="server name that starts every table's topic, if not the declared one")
+    add("--database", default=DEFAULT_DATABASE, help="catalog database of the state tables; empty for none")
+    add("--archive-format", choices=FILE_FORMATS, default="parquet", help="file format of the archives")
+
+
+def _ingest_options(parser: ArgumentParser) -> None:
+    add, origin = parser.add_argument, parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="Parquet file or folder of broker records")
+    origin.add_argument("--bootstrap-servers", help="Kafka brokers, separated by commas")
+    add("--checkpoint-path", required=True, help="folder from which a restart resumes")
+    add("--dead-letter-path", required=True, help="folder for tombstones and unusable messages")
+    add("--progress-path", help="folder for a log of every output's batches")
+    add("--topics", help="topics to subscribe to, separated by commas; without it, those of all tables")
+    add("--starting-offsets", type=StartOffsets.parse, default="earliest", help="earliest, latest or JSON by topic")
+    add("--backfill", action="store_true", help="first load the messages before the starting offsets as one batch")
+    add("--trigger", default=Pace.interval, help="time from one micro-batch to the next")
+    add("--drain", action="store_true", help="work off what is there without pausing, then stop")
+    add("--batch-cap", type=int, default=Pace.batch_cap, help="most messages in one table's micro-batch; 0 for no cap")
+    add("--kafka-option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="connector option")
+    add("--fail-on-data-loss", action="store_true", help="stop if the broker no longer has offsets that are due")

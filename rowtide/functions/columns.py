@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,5 +21,17 @@ def fields_of(struct: str, names: Iterable[str]) -> list[str]:
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once per row however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    """``use(value)``, with the value computed once per row however often ``use`` refers to it.
+
+    A fold over no elements hands its initial value to the finishing function, without copying it.
+    """
+    return F.aggregate(F.array(), value, lambda kept, _: kept, lambda kept: use(kept))
+
+
+def with_sealed_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
+
+    Catalyst copies a projected expression into every filter that uses it. It does not look through
+    a generator, so the column is generated from a one-element array instead.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

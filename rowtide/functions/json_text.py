@@ -42,5 +42,5 @@ def may_hold_code(text: Column, codes: Iterable[str]) -> Column:
     JSON can spell a letter plainly or as a Unicode escape. A job that needs only rare operations
     uses this to leave most values unparsed.
     """
-    spellings = {form for code in codes for form in (f'"{code}"', f'"\\u{ord(code):04x}"', f'"\\u{ord(code):04X}"')}
+    spellings = {form for code in codes for form in (f'"{code}"', f"\\u{ord(code):04x}", f"\\u{ord(code):04X}")}
     return reduce(operator.or_, map(text.contains, sorted(spellings)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.changes import is_delete, is_streamed
-from rowtide.functions.columns import fields_of, first_match
+from rowtide.functions.columns import fields_of, first_match, with_sealed_column
 from rowtide.operators.merging import live_rows
 from rowtide.operators.sequences import Sequences, max_before
 from rowtide.operators.stacking import stack_by_name
@@ -85,16 +85,15 @@ def reconcile(changes: DataFrame, tables: Sequence[Table], sources: Mapping[str,
         return rows.select(*keys, F.struct("*").alias("_source"))
 
     def differing(table: Table) -> Column:
-        return F.concat_ws(",", *(F.when(~replica[name].eqNullSafe(source[name]), name) for name in table.columns))
+        names = (F.when(~replica[name].eqNullSafe(source[name]), name) for name in table.value_columns)
+        return F.concat_ws(",", *names)
 
     all_sources = stack_by_name({table.name: source_rows(table) for table in tables}, "table_name")
     pairs = live_rows(changes, keys, F.col("after").alias("_replica")).join(all_sources, [*keys, "table_name"], "full")
     missing = F.when(replica.isNull(), MISSING_IN_REPLICA).when(source.isNull(), MISSING_IN_SOURCE)
     columns = first_match((F.col("table_name") == table.name, differing(table)) for table in tables)
-    compared = pairs.select(
-        "table_name",
-        *keys,
-        missing.otherwise(DIFFERENT).alias("finding"),
-        F.when(missing.isNull(), columns).alias("differing_columns"),
+    return (
+        with_sealed_column(pairs, "differing_columns", F.when(missing.isNull(), columns))
+        .where(~F.col("differing_columns").eqNullSafe(""))
+        .select("table_name", *keys, missing.otherwise(DIFFERENT).alias("finding"), "differing_columns")
     )
-    return compared.where(~F.col("differing_columns").eqNullSafe(""))

@@ -114,7 +114,7 @@ def parse_values(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     image_columns = _image_columns(tables)
     message = for_own_table(tables, lambda table: _read_message(table, image_columns))
     judged = computed_once(message, lambda parsed: _judge(parsed, tables))
-    # Catalyst copies a projected expression into every filter that uses it, but not one that a generator holds.
+    # Were this a projection and not a generator, Catalyst would copy the parse into every filter on its result.
     events = rows.select("*", F.inline(F.array(judged))).selectExpr(
         "* EXCEPT (_envelope)",
         "raw_value IS NULL AS is_tombstone",

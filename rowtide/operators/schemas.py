@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import first_match
+from rowtide.functions.columns import first_match, with_sealed_column
 from rowtide.functions.json_text import read_json
 from rowtide.operators.positions import POSITION, count_messages
 from rowtide.operators.routing import for_own_table, subscribed, table_of_topic
@@ -17,18 +17,22 @@ _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 def embedded_schemas(messages: DataFrame) -> DataFrame:
-    """The row schemas that flattened messages embed, as ``field:type`` lists, per topic and with their time span."""
-
-    def text_of(entry: Column, member: str) -> Column:
-        value = F.variant_get(entry, f"$.{member}", "variant")
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-    def describe(entry: Column) -> Column:
-        return F.concat(text_of(entry, "field"), F.lit(":"), text_of(entry, "type"))
-
-    fields = _member(messages, "struct<schema: struct<fields: array<variant>>>", "schema.fields")
-    columns = F.filter(F.transform("member", describe), lambda column: ~column.startswith("__"))
-    return count_messages(fields.withColumn("row_schema", F.array_join(columns, ",")), ["topic", "row_schema"])
+    """The row schemas that flattened messages embed, as ``field:type`` lists, per topic and with their time span.
+
+    Nearly all messages repeat one of a few schemas. So they are counted by the text of their field
+    list, and only the distinct texts are taken apart.
+    """
+    value, text = F.col("value").cast("string"), F.col("member")
+    # An array and a string that holds one read as the same text. But a string needs escapes to hold quotes.
+    is_no_string = text.contains('"') & ~value.contains("\\")
+    is_array = is_no_string | read_json(value, "struct<schema: struct<fields: array<string>>>").isNotNull()
+    lists = _member(messages, "struct<schema: struct<fields: string>>", "schema.fields")
+    texts = count_messages(lists.where(text.startswith("[") & is_array), ["topic", "member"])
+    return texts.groupBy("topic", _row_schema(text).alias("row_schema")).agg(
+        F.sum("n_messages").alias("n_messages"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 def drifted_columns(messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -46,13 +50,25 @@ def drifted_columns(messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 def _member(messages: DataFrame, object_type: str, path: str) -> DataFrame:
-    """The position, timestamp and one ``member`` of the messages that are a JSON object and have that member."""
-    document = read_json(F.col("value").cast("string"), object_type)
-    # The generator keeps Catalyst from parsing a second time for the filter.
-    documents = messages.select(*POSITION, "timestamp", F.explode(F.array(document)).alias("document"))
+    """The messages that are a JSON object with something at ``path``, which is added as ``member``."""
+    documents = with_sealed_column(messages, "document", read_json(F.col("value").cast("string"), object_type))
     return documents.withColumn("member", F.col(f"document.{path}")).where(F.isnotnull("member"))
 
 
+def _row_schema(field_list: Column) -> Column:
+    """The entries of a JSON field list that describe a row's own columns."""
+
+    def text_of(entry: Column, member: str) -> Column:
+        value = F.variant_get(entry, f"$.{member}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    def describe(entry: Column) -> Column:
+        return F.concat(text_of(entry, "field"), F.lit(":"), text_of(entry, "type"))
+
+    described = F.transform(F.from_json(field_list, "array<variant>"), describe)
+    return F.array_join(F.filter(described, lambda column: ~column.startswith("__")), ",")
+
+
 def _finding(table: Table) -> Column:
     name, content = F.col("column_name"), F.col("content")
     found = F.schema_of_variant(content)

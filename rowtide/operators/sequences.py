@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowtide.functions.columns import with_sealed_column
 from rowtide.operators.skew import as_constant, min_hot_rows, shuffle_width
 from rowtide.storage import stage
 
@@ -89,10 +90,8 @@ class Sequences:
         """
         staged = stage(rows.withColumn("_tie", F.monotonically_increasing_id()))
         keys, order = list(keys), [*order, "_tie"]
-        slice_number = _slice_number(staged, keys, order)
-        if slice_number is None:
-            return cls(staged, keys, order, False)
-        return cls(staged.withColumn("_slice", slice_number), keys, order, True)
+        sliced = _sliced(staged, keys, order)
+        return cls(staged, keys, order, False) if sliced is None else cls(sliced, keys, order, True)
 
     @property
     def rows(self) -> DataFrame:
@@ -144,28 +143,27 @@ def _running(
     )
 
 
-def _slice_number(rows: DataFrame, keys: list[str], order: list[Column | str]) -> Column | None:
-    """An expression that numbers a hot key's slices in order and is null for other keys; None if no key is hot."""
+def _sliced(rows: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame | None:
+    """The rows with a ``_slice`` that rises with a hot key's order and is null for other keys; None if none is hot."""
     spark, total = rows.sparkSession, rows.count()
     slice_rows = max(min_hot_rows(spark), total // min(_MAX_SLICES, _SLICES_PER_TASK * shuffle_width(spark)))
     if total <= 2 * slice_rows:
         return None
 
-    key = F.struct(*keys)
-    place = F.struct(key.alias("key"), F.struct(*order).alias("order"))
+    placed = rows.withColumn("_spot", F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order")))
     step = min(slice_rows, _SAMPLES_PER_SLICE)
-    sample = rows.select(place.alias("place")).sample(step / slice_rows, seed=0)
-    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("place.key").orderBy("place")))
-    cuts, n_cuts = as_constant(ranked.where(F.col("rank") % step == 0), "place")
+    sample = placed.select("_spot").sample(step / slice_rows, seed=0)
+    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("_spot.key").orderBy("_spot")))
+    cuts, n_cuts = as_constant(ranked.where(F.col("rank") % step == 0), "_spot")
     if not n_cuts:
         return None
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    def unless_cold(passed: Column) -> Column:
-        return F.when((F.get(cuts, passed - 1)["key"] == key) | (F.get(cuts, passed)["key"] == key), passed)
-
     # A binary search counts the cuts up to the row. Its key is hot if it owns the cut on either side.
-    strides = [1 << bit for bit in reversed(range(n_cuts.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance, unless_cold)
+    spot, passed = F.col("_spot"), F.col("_passed")
+    like_cuts = placed.schema.toNullable()["_spot"].dataType
+    searched = placed.withColumns({"_spot": spot.cast(like_cuts), "_passed": F.lit(0)})
+    for bit in reversed(range(n_cuts.bit_length())):
+        further = passed + (1 << bit)
+        searched = searched.withColumn("_passed", F.when(F.get(cuts, further - 1) <= spot, further).otherwise(passed))
+    is_hot = (F.get(cuts, passed - 1)["key"] == spot["key"]) | (F.get(cuts, passed)["key"] == spot["key"])
+    return with_sealed_column(searched, "_slice", F.when(is_hot, passed)).drop("_spot", "_passed")

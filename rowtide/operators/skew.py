@@ -1,4 +1,4 @@
-"""Finding the keys that would overload one task.
+"""Finding the keys and the inputs that would leave most of the work to one task.
 
 Samples here only decide how work is spread. Any sample gives the same rows in the result.
 """
@@ -6,6 +6,7 @@ Samples here only decide how work is spread. Any sample gives the same rows in t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ _DEFAULT_MIN_HOT_ROWS = 50_000
 _HOT_SHARE = 0.002
 _SAMPLES_PER_HOT_KEY = 100
 
+# Spark gives a scan task no less than 4 MiB, though far less of a compressed file is worth a task of JSON work.
+_SCAN_TASK_BYTES = 4 << 20
+_JSON_TASK_BYTES = 256 << 10
+_LEAST_GAIN_IN_TASKS = 3
+
 
 def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
@@ -37,6 +43,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def deal_out(rows: DataFrame, by: Sequence[str], files: DataFrame | None = None) -> DataFrame:
+    """Spread rows over the cores if their ``files``, by default the rows' own, are too small to give most a task.
+
+    Reading or writing a row as JSON costs several times more than shuffling it. Large inputs are never moved.
+    """
+    size = estimated_bytes(rows if files is None else files)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _JSON_TASK_BYTES)
+    is_narrow = tasks >= _LEAST_GAIN_IN_TASKS * max(1, ceil(size / _SCAN_TASK_BYTES))
+    return rows.repartition(tasks, *by) if is_narrow else rows
+
+
 def as_constant(few_rows: DataFrame, column: str) -> tuple[Column, int]:
     """The sorted values of a bounded number of rows as an array constant, and their number."""
     values = few_rows.select(F.sort_array(F.collect_list(column)).alias("found"))

@@ -15,6 +15,7 @@ from rowtide.functions.json_text import write_json
 from rowtide.operators import publishing
 from rowtide.operators.parsing import parse_messages
 from rowtide.operators.routing import for_own_table
+from rowtide.operators.skew import deal_out
 from rowtide.operators.stacking import stack
 from rowtide.operators.wire_columns import decode_columns, encode_columns
 from rowtide.plans.running import work_folder
@@ -39,8 +40,8 @@ def initial_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Publish every row of the source tables once as a snapshot read, and return what an ingest reads from that."""
 
     def messages_of(table: Table) -> DataFrame:
-        reads = publishing.capture_snapshot(read_table(spark, data_dir, f"source_{table.name}"), table, SNAPSHOT)
-        return publishing.publish_changes(reads, [table])
+        rows = deal_out(read_table(spark, data_dir, f"source_{table.name}"), table.keys)
+        return publishing.publish_changes(publishing.capture_snapshot(rows, table, SNAPSHOT), [table])
 
     written = write_topics(stack(map(messages_of, TABLES)), work_folder(spark, work_dir) / "topics")
     after_json = for_own_table(TABLES, lambda table: write_json(F.struct(*fields_of("after", table.columns))))
@@ -108,9 +109,10 @@ def decode_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish(data_dir: str, tables: Sequence[Table], work: Location) -> DataFrame:
     """Write the messages to ``topics`` and the unusable changes to ``errors``, and read the messages back."""
     changes = read_table(work.spark, data_dir, "captured_changes")
+    messages = publishing.publish_changes(deal_out(changes, ["change_id"]), tables)
     written, _ = concurrently(
         work.spark,
-        lambda: write_topics(publishing.publish_changes(changes, tables), work / "topics"),
+        lambda: write_topics(messages, work / "topics"),
         lambda: publishing.capture_errors(changes, tables).write.parquet((work / "errors").path, mode="append"),
     )
     return written.select(

@@ -9,10 +9,10 @@ from rowtide.functions.wire_types import from_wire
 from rowtide.operators.routing import topics_of
 from rowtide.plans.running import drain_events, drain_messages, draining_ingest, work_folder
 from rowtide.plans.shop import CUSTOMERS, ORDERS, PRICE, PRODUCTS, TABLES, envelope_source
+from rowtide.sinks.lake import STATE
 from rowtide.streaming.enrichment import EnrichedChanges, Lookup
 from rowtide.streaming.feed import DistinctFeed
 from rowtide.streaming.history import ColumnHistory
-from rowtide.streaming.ingest import STATE
 from rowtide.streaming.tombstones import TombstoneMatches
 from rowtide.streaming.totals import ChangeRates, LiveTotals
 

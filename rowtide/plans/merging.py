@@ -11,9 +11,9 @@ from rowtide.concurrency import concurrently
 from rowtide.functions.changes import is_delete, is_streamed, log_order
 from rowtide.operators.merging import delete_keys, keep_latest, remove_keys, upsert, upsert_rows
 from rowtide.operators.metrics import merge_counts
-from rowtide.operators.parsing import valid_changes, validate_parsed
+from rowtide.operators.parsing import validate_parsed
 from rowtide.operators.publishing import snapshot_events
-from rowtide.plans.running import drain_events, drain_messages, work_folder
+from rowtide.plans.running import drain_events, work_folder
 from rowtide.plans.shop import (
     CUSTOMERS,
     DELIVERED_ORDERS,
@@ -26,11 +26,12 @@ from rowtide.plans.shop import (
     read_table,
     waiting_order_events,
 )
+from rowtide.sinks.batches import Batch
 from rowtide.sinks.catalog import DEFAULT_DATABASE
+from rowtide.sinks.lake import STATE
 from rowtide.sinks.state import StateTable
 from rowtide.sources.folders import cap_for_batches, spool, stream_folder
-from rowtide.storage import Location, write_table
-from rowtide.streaming.ingest import STATE
+from rowtide.storage import Location, stage, write_table
 from rowtide.streaming.runner import DRAIN, Pace, await_all, start_stream
 from rowtide.streaming.soft_deletes import SoftDeleteTable
 from rowtide.tables import FLATTENED, Table
@@ -120,15 +121,17 @@ def snapshot_handover(spark: SparkSession, data_dir: str, work_dir: str | None =
     Commit time, not log position, says which changes the snapshot lacks: a transaction that was
     open while it was taken has lower positions but commits later.
     """
-
-    def committed_since(messages: DataFrame) -> DataFrame:
-        return valid_changes(messages, [ORDERS]).where(is_streamed() & (F.col("src_ts_ms") >= SNAPSHOT.taken_at_ms))
-
     work = work_folder(spark, work_dir)
     state = StateTable(work / f"{STATE}/{ORDERS.name}", ORDERS)
+
+    def merge_newer(events: DataFrame, batch: Batch) -> None:
+        # Much of a batch may be older than the snapshot. Staged, it is not parsed again to see if any is left.
+        newer = events.where(is_streamed() & (F.col("src_ts_ms") >= SNAPSHOT.taken_at_ms))
+        state.merge_prepared(stage(state.prepare(newer)), batch)
+
     if not state.exists():
         state.merge(snapshot_events(read_table(spark, data_dir, "source_orders"), ORDERS, SNAPSHOT))
-    drain_messages(envelope_source(data_dir), [ORDERS.topic], state.merge, work, committed_since)
+    drain_events(envelope_source(data_dir), [ORDERS], merge_newer, work)
     return state.read().drop("_cdc_event_time", "_cdc_processed_at")
 
 

@@ -1,19 +1,34 @@
 """What the jobs return, stated a second time in plain DuckDB SQL with no regard for scale.
 
-Each file is named for its job and reads the input tables as views. Processing times, which no
-statement can predict, are left out.
+Each file is named for its job and reads the input tables as views. The tests compare the two.
 """
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 _SHARED = _HERE / "_parsed_changes.sql"
+_LEFT_OUT = re.compile(r"-- Leaves out (\w+)")
 
 
-def statements(folder: Path = _HERE) -> dict[str, str]:
+@dataclass(frozen=True)
+class Statement:
+    """A complete query, and the column of processing times, if the job has one, that it cannot predict."""
+
+    text: str
+    left_out: str | None
+
+
+def statements(folder: Path = _HERE) -> dict[str, Statement]:
     """The statements in a folder by name, each complete with the shared definitions of parsed changes."""
-    shared = _SHARED.read_text(encoding="utf-8")
     files = (file for file in sorted(folder.glob("*.sql")) if file != _SHARED)
-    return {file.stem: f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})" for file in files}
+    return {file.stem: over_parsed_changes(file.read_text(encoding="utf-8")) for file in files}
+
+
+def over_parsed_changes(query: str) -> Statement:
+    """A query that may use the shared definitions."""
+    note = _LEFT_OUT.match(query)
+    return Statement(f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{query})", note and note[1])

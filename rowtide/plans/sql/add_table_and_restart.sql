@@ -1,2 +1,3 @@
+-- Leaves out _cdc_processed_at, the time of processing.
 SELECT warehouse, product_id, on_hand, updated_at, _cdc_event_time, _cdc_op, _cdc_lsn
 FROM live WHERE table_name = 'stock_levels'

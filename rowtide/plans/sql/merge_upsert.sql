@@ -1,3 +1,4 @@
+-- Leaves out _cdc_processed_at, the time of processing.
 WITH upserts AS (
     SELECT * FROM waiting WHERE cdc_op <> 'd'
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY src_lsn DESC NULLS LAST, "offset" DESC, partition DESC) = 1

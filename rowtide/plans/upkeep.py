@@ -18,10 +18,11 @@ from rowtide.plans.shop import CUSTOMERS, PRODUCTS, RETENTION_CLOCK, TABLES, env
 from rowtide.sinks.archive import Archive, event_date
 from rowtide.sinks.archive_upkeep import erase_deleted
 from rowtide.sinks.dead_letters import DeadLetterLog
+from rowtide.sinks.lake import ARCHIVE, STATE
 from rowtide.sinks.messages import write_topics
 from rowtide.sinks.state import StateTable
 from rowtide.storage import scratch_folder, scratch_scope, write_table
-from rowtide.streaming.ingest import ARCHIVE, DEAD_LETTERS, STATE
+from rowtide.streaming.ingest import DEAD_LETTERS
 
 
 def archive_daily_counts(

@@ -52,8 +52,9 @@ class Archive(AppendLog):
     def write(self, events: DataFrame, batch: Batch) -> None:
         """Archive one batch of events.
 
-        Late changes put nearly every date into every task. Rebalancing gives each date as many files
-        as its size calls for, not one per task: a crowded date is split, and a quiet one is gathered.
+        Late changes put nearly every date into every task. Rebalancing by date and broker partition
+        gives a date as many files as its size calls for, not one per task: Spark splits the crowded
+        groups and gathers the quiet ones.
         """
         day = utc_date("event_time")
         derived = {
@@ -62,7 +63,8 @@ class Archive(AppendLog):
             "month": F.month(day),
             "day": F.day(day),
         }
-        self.append(events.where("NOT is_tombstone").withColumns(derived).hint("rebalance", *DATE_PARTITIONS), batch)
+        dated = events.where("NOT is_tombstone").withColumns(derived)
+        self.append(dated.hint("rebalance", *DATE_PARTITIONS, "partition"), batch)
 
     def read_dates(self, first: date, last: date) -> DataFrame:
         """The rows of a range of dates, both included. Only those dates' files are opened."""

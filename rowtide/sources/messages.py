@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import estimated_bytes
+from rowtide.operators.skew import deal_out
 from rowtide.sources.folders import stream_folder
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location
@@ -28,11 +27,6 @@ MESSAGE_COLUMNS = {
 # The topic comes last, where Spark puts it when a folder has one subfolder per topic.
 _FILE_SCHEMA = ddl(dict(sorted(MESSAGE_COLUMNS.items(), key=lambda column: column[0] == "topic")))
 
-# Spark gives a scan task no less than this, though a far smaller piece of a compressed file is worth a parsing task.
-_SCAN_TASK_BYTES = 4 << 20
-_PARSE_TASK_BYTES = 256 << 10
-_LEAST_GAIN_IN_TASKS = 3
-
 
 class MessageSource(Protocol):
     """Where messages come from. ``topics`` is a list of exact names, or None for all topics."""
@@ -50,8 +44,8 @@ class MessageSource(Protocol):
 class FolderSource:
     """Broker records kept as Parquet, in a single file or in a folder to which files are added.
 
-    Parsing a message costs several times more than shuffling it. So a folder that is too small to
-    give most cores a task is dealt out to them, unless ``spread`` is off. A large one never is.
+    A folder that is too small to give most cores a task is dealt out to them for parsing. Turn
+    ``spread`` off for a reader that does not parse.
     """
 
     path: str
@@ -73,12 +67,7 @@ class FolderSource:
         return spark.read.schema(_FILE_SCHEMA).parquet(self.path)
 
     def _dealt_out(self, messages: DataFrame, present: DataFrame) -> DataFrame:
-        if not self.spread:
-            return messages
-        size = estimated_bytes(present)
-        tasks = min(messages.sparkSession.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
-        is_narrow = tasks >= _LEAST_GAIN_IN_TASKS * max(1, ceil(size / _SCAN_TASK_BYTES))
-        return messages.repartition(tasks, "partition", "offset") if is_narrow else messages
+        return deal_out(messages, ["partition", "offset"], present) if self.spread else messages
 
 
 @dataclass(frozen=True)

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators.parsing import parse_messages
-from rowtide.sinks.archive import Archive
 from rowtide.sinks.batches import Batch, BatchWriter
 from rowtide.sinks.catalog import DEFAULT_DATABASE
 from rowtide.sinks.dead_letters import DeadLetterLog
-from rowtide.sinks.state import StateTable
+from rowtide.sinks.lake import ARCHIVE, STATE, Lake
 from rowtide.sources.messages import MessageSource
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location
@@ -24,7 +23,7 @@ from rowtide.tables import Table
 
 logger = logging.getLogger(__name__)
 
-ARCHIVE, STATE, DEAD_LETTERS = "raw", "current", "dlq"
+DEAD_LETTERS = "dlq"
 ALL_OUTPUTS = (ARCHIVE, STATE, DEAD_LETTERS)
 
 
@@ -73,8 +72,6 @@ class Ingest:
         listener: BatchListener | None = None,
     ) -> None:
         """``listener`` is called when a batch is in all outputs, before its checkpoint is committed."""
-        if len({table.name for table in tables}) < len(tables):
-            raise ValueError("two tables have the same name, and so would share their outputs")
         self.tables = [table for table in tables if settings.topics is None or table.topic in settings.topics]
         if not self.tables:
             raise ValueError(f"no declared table has its topic among {settings.topics!r}")
@@ -82,9 +79,8 @@ class Ingest:
             if table not in self.tables:
                 logger.info("leaving out %s, whose topic is not subscribed", table.name)
 
-        target = Location(spark, settings.target_path)
-        self.archives = {t.name: Archive(target / f"{ARCHIVE}/{t.name}", settings.archive_format) for t in self.tables}
-        self.states = {t.name: StateTable(target / f"{STATE}/{t.name}", t, settings.database) for t in self.tables}
+        lake = Lake(Location(spark, settings.target_path), self.tables, settings.database, settings.archive_format)
+        self.archives, self.states = lake.archives, lake.states
         self.dead_letters = DeadLetterLog(Location(spark, settings.dead_letter_path))
         self._spark = spark
         self._source = source
