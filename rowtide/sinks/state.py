@@ -46,9 +46,10 @@ class StateTable:
 
     def read_stored(self, matching: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read`, with the delete markers (``_cdc_deleted``) and each row's ``_cdc_order``."""
-        if self.exists():
-            return self._store.read(matching)
-        return no_rows(self._spark, ddl({**self.table.columns, **_STORED_BESIDE_ROW}))
+        if not self.exists():
+            return no_rows(self._spark, ddl({**self.table.columns, **_STORED_BESIDE_ROW}))
+        stored = self._store.read(matching)
+        return stored.selectExpr("*", *self._unwritten_columns(stored.columns))
 
     def merge(self, events: DataFrame, batch: Batch | None = None) -> None:
         """Apply the valid changes among the events as one commit. The first ones create the table."""
@@ -59,6 +60,7 @@ class StateTable:
         return self._latest(self._stored_form(events))
 
     def merge_prepared(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Like :meth:`merge`, for changes in stored form. If there are none, nothing is written."""
         if not changes.isEmpty():
             self._store.write(changes, batch)
             self.register()
@@ -113,10 +115,16 @@ class StateTable:
     def _latest(self, rows: DataFrame) -> DataFrame:
         return keep_latest(rows, self.table.keys, _rank())
 
+    def _unwritten_columns(self, stored: list[str]) -> list[str]:
+        """Nulls, in SQL, for the columns that were declared after the last write."""
+        unwritten = (name for name in self.table.columns if name not in stored)
+        return [f"CAST(NULL AS {self.table.columns[name]}) AS {quoted(name)}" for name in unwritten]
+
     def _live_rows_sql(self, parts: list[Part]) -> str:
         """:meth:`read` as the text of a view."""
-        columns = parts[-1].schema.names
-        rows = " UNION ALL ".join(_select_from(part, columns) for part in parts)
+        stored = parts[-1].schema.names
+        columns = list(dict.fromkeys([*stored, *self.table.columns]))
+        rows = " UNION ALL ".join(_select_from(part, stored, self._unwritten_columns(stored)) for part in parts)
         if len(parts) > 1:
             keys = ", ".join(map(quoted, self.table.keys))
             age = f"row_number() OVER (PARTITION BY {keys} ORDER BY _cdc_order DESC, _cdc_processed_at)"
@@ -133,6 +141,6 @@ def _visible(columns: list[str]) -> list[str]:
     return [name for name in columns if name not in _STORED_BESIDE_ROW] + list(AUDIT_COLUMNS)
 
 
-def _select_from(part: Part, columns: list[str]) -> str:
-    values = (quoted(name) if name in part.schema.names else f"NULL AS {quoted(name)}" for name in columns)
-    return f"SELECT {', '.join(values)} FROM parquet.{quoted(part.location.path)}"
+def _select_from(part: Part, columns: list[str], constants: list[str]) -> str:
+    values = [quoted(name) if name in part.schema.names else f"NULL AS {quoted(name)}" for name in columns]
+    return f"SELECT {', '.join(values + constants)} FROM parquet.{quoted(part.location.path)}"

@@ -40,17 +40,18 @@ DRAIN = Pace(interval=None, batch_cap=None)
 
 def start_stream(rows: DataFrame, write: BatchWriter, checkpoint: Location, pace: Pace) -> StreamingQuery:
     """Hand each micro-batch to ``write``. After a failure the unfinished batch comes again with the same identity."""
-
-    def write_batch(batch_rows: DataFrame, number: int) -> None:
-        query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_scope():
-            write(batch_rows, Batch(query_id, number))
-
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint.path)
+    writer = rows.writeStream.foreachBatch(partial(write_batch, write)).option("checkpointLocation", checkpoint.path)
     return writer.trigger(**trigger).start()
 
 
+def write_batch(write: BatchWriter, rows: DataFrame, number: int) -> None:
+    """Write a micro-batch of the query that runs in this thread, and remove the scratch that this took."""
+    query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    with scratch_scope():
+        write(rows, Batch(query_id, number))
+
+
 def fan_out(outputs: Mapping[str, BatchWriter], listener: BatchListener | None = None) -> BatchWriter:
     """A writer that reads and parses each batch once and gives it to every output."""
 
