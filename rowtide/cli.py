@@ -46,6 +46,7 @@ def ingest(args: Namespace) -> None:
         starting_offsets=args.starting_offsets,
         database=args.database or None,
         archive_format=args.archive_format,
+        state_format=args.state_format,
         pace=Pace(None if args.drain else args.trigger, args.batch_cap or None),
     )
     listener = ProgressLog(Location(spark, args.progress_path)).record if args.progress_path else None
@@ -64,10 +65,12 @@ def query(args: Namespace) -> None:
 
 
 def compact_states(args: Namespace) -> None:
-    """Rewrite each current-state table as one folder. The ingest must be stopped meanwhile."""
+    """Compact the current-state tables, with the ingest stopped, and list the folders that can then be removed."""
     for state in _lake(args).states.values():
         if state.exists():
             state.compact(args.forget_deletes_below)
+            for path in state.stale_folders():
+                print(path)
 
 
 def compact_archives(args: Namespace) -> None:
@@ -108,7 +111,8 @@ def _source(args: Namespace) -> MessageSource:
 
 
 def _lake(args: Namespace) -> Lake:
-    return Lake(Location(_session(args), args.target_path), _tables(args), args.database or None, args.archive_format)
+    target = Location(_session(args), args.target_path)
+    return Lake(target, _tables(args), args.database or None, args.archive_format, args.state_format)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -130,8 +134,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action: Callable[[Namespace], None], *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        name, purpose = action.__name__.replace("_", "-"), action.__doc__
-        sub = commands.add_parser(name, help=purpose, description=purpose, formatter_class=ArgumentDefaultsHelpFormatter)
+        name, text = action.__name__.replace("_", "-"), action.__doc__
+        sub = commands.add_parser(name, help=text, description=text, formatter_class=ArgumentDefaultsHelpFormatter)
         sub.set_defaults(command=action)
         for add_options in options:
             add_options(sub)
@@ -171,6 +175,7 @@ def _lake_options(parser: ArgumentParser) -> None:
     add("--server", help="server name that starts every table's topic, if not the declared one")
     add("--database", default=DEFAULT_DATABASE, help="catalog database of the state tables; empty for none")
     add("--archive-format", choices=FILE_FORMATS, default="parquet", help="file format of the archives")
+    add("--state-format", default="parquet", help="parquet, or an installed table format with MERGE INTO, like delta")
 
 
 def _ingest_options(parser: ArgumentParser) -> None:

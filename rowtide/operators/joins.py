@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.sequences import Sequences, last_before, max_before, min_before
-from rowtide.operators.skew import fits_broadcast, hot_key_test, shuffle_width
+from rowtide.operators.skew import fits_broadcast, hot_key_test, salt, shuffle_width
 from rowtide.storage import stage
 
 _SALTS_PER_TASK = 4
@@ -28,10 +28,8 @@ def lookup_join(
     if is_hot is None:
         return facts.join(dimension, list(on), how)
     salts = _SALTS_PER_TASK * shuffle_width(facts.sparkSession)
-    # A task that runs again draws the same salts, and identical rows in different tasks draw different ones.
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    spread = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    spread = facts.withColumn("_salt", F.when(is_hot, salt(facts.columns, salts)).otherwise(0))
     return spread.join(dimension.withColumn("_salt", F.explode(all_salts)), [*on, "_salt"], how).drop("_salt")
 
 

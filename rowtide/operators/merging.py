@@ -81,6 +81,11 @@ def delete_keys(events: DataFrame, table: Table) -> DataFrame:
     return events.where(is_valid() & is_delete()).select(*fields_of("before", table.keys)).distinct()
 
 
+def with_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of the target whose key is listed."""
+    return target.join(keys, keys.columns, "left_semi").select(*target.columns)
+
+
 def remove_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
     """The target without the rows whose key is listed. The keys are joined, so any number will do."""
     return target.join(keys, keys.columns, "left_anti").select(*target.columns)

@@ -12,6 +12,7 @@ from rowtide.functions.changes import DELETE, INSERT, SNAPSHOT_READ, UPDATE, is_
 from rowtide.functions.columns import fields_of
 from rowtide.functions.times import FIRST_MILLI, LAST_MILLI, utc_date
 from rowtide.operators.positions import POSITION
+from rowtide.operators.skew import salt
 
 # 2**14 sketch buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -22,6 +23,7 @@ _LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 # Tracking this many values for each that can be frequent keeps the count's error to a few percent of the threshold.
 _TRACKED_PER_FREQUENT_VALUE = 50
+_SKETCH_MERGERS = 256
 
 _STREAMED_COUNTS = {INSERT: "n_inserts", UPDATE: "n_updates", DELETE: "n_deletes"}
 
@@ -129,8 +131,8 @@ def lag_quantiles(changes: DataFrame) -> DataFrame:
 def frequent_values(changes: DataFrame, columns: Mapping[str, Sequence[str]], share: float = 0.01) -> DataFrame:
     """The values that hold about ``share`` or more of a column's changes, for image columns listed by table.
 
-    One pass fills a fixed-size frequent-items sketch per column. Every value at ``share`` is found,
-    and none below half of it is reported.
+    Each task fills a fixed-size frequent-items sketch per column. These are merged in two steps, so
+    that no task receives them all. Every value at ``share`` is found, and none below half of it is reported.
     """
     candidates = (
         F.struct(
@@ -141,12 +143,18 @@ def frequent_values(changes: DataFrame, columns: Mapping[str, Sequence[str]], sh
         for column in columns[table]
     )
     most = ceil(2 / share)
-    top = F.call_function("approx_top_k", F.col("key_value"), F.lit(most), F.lit(most * _TRACKED_PER_FREQUENT_VALUE))
+    tracked = most * _TRACKED_PER_FREQUENT_VALUE
     sketches = (
         changes.select(F.inline(F.array(*candidates)))
         .where(F.isnotnull("key_value"))
+        .withColumn("merger", salt([], _SKETCH_MERGERS))
+        .groupBy("key_name", "merger")
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(key_value, {tracked})").alias("sketch"))
         .groupBy("key_name")
-        .agg(F.count("*").alias("n_total"), top.alias("top"))
+        .agg(
+            F.sum("n").alias("n_total"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"),
+        )
     )
     found = sketches.select("key_name", F.inline("top").alias("key_value", "approx_count"), "n_total")
     return found.where(F.col("approx_count") >= F.col("n_total") * (0.75 * share))

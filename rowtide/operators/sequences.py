@@ -103,28 +103,33 @@ class Sequences:
 
     def with_columns(self, **columns: Neighbours) -> Sequences:
         """Add one column for each keyword."""
-        partition = [*self._keys, "_slice"] if self._is_sliced else self._keys
-        window = Window.partitionBy(*partition).orderBy(*self._order)
-        rows = self._rows.withColumns({name: each.over(each.value, window) for name, each in columns.items()})
-        if self._is_sliced:
-            same_slice = (F.col("_slice") == F.col("_far_slice")) & (F.struct(*self._keys) == F.col("_far_key"))
-            rows = rows.join(F.broadcast(self._beyond_slices(columns)), same_slice, "left").select(
-                *self._rows.columns,
-                *(each.combine(F.col(name), F.col(f"_far_{name}")).alias(name) for name, each in columns.items()),
-            )
-        return replace(self, _rows=rows)
-
-    def _beyond_slices(self, columns: dict[str, Neighbours]) -> DataFrame:
+        if not self._is_sliced:
+            return replace(self, _rows=self._windowed(self._rows, self._keys, columns))
+        # Near-identical rows compress so well that Spark, left to size the tasks, would put the slices back together.
+        slices = [*self._keys, "_slice"]
+        spread = self._rows.repartition(shuffle_width(self._rows.sparkSession), *slices)
+        same_slice = (F.col("_slice") == F.col("_far_slice")) & (F.struct(*self._keys) == F.col("_far_key"))
+        both = self._windowed(spread, slices, columns).join(F.broadcast(self._beyond(columns)), same_slice, "left")
+        combined = (each.combine(F.col(name), F.col(f"_far_{name}")).alias(name) for name, each in columns.items())
+        return replace(self, _rows=both.select(*self._rows.columns, *combined))
+
+    def _windowed(self, rows: DataFrame, groups: list[str], columns: dict[str, Neighbours]) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy(*self._order)
+        return rows.withColumns({name: each.over(each.value, window) for name, each in columns.items()})
+
+    def _beyond(self, columns: dict[str, Neighbours]) -> DataFrame:
         """One row per slice of a hot key, with what the key's other slices add to each column."""
         order = F.struct(*self._order)
         summaries = (
             self._rows.where(F.isnotnull("_slice"))
-            .groupBy(F.struct(*self._keys).alias("_far_key"), F.col("_slice").alias("_far_slice"))
+            .groupBy(*self._keys, "_slice")
             .agg(*(each.summarize(each.value, order).alias(name) for name, each in columns.items()))
         )
-        window = Window.partitionBy("_far_key").orderBy("_far_slice")
+        window = Window.partitionBy(*self._keys).orderBy("_slice")
         return summaries.select(
-            "_far_key", "_far_slice", *(each.over(name, window).alias(f"_far_{name}") for name, each in columns.items())
+            F.struct(*self._keys).alias("_far_key"),
+            F.col("_slice").alias("_far_slice"),
+            *(each.over(name, window).alias(f"_far_{name}") for name, each in columns.items()),
         )
 
 

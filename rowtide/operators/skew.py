@@ -43,15 +43,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def deal_out(rows: DataFrame, by: Sequence[str], files: DataFrame | None = None) -> DataFrame:
-    """Spread rows over the cores if their ``files``, by default the rows' own, are too small to give most a task.
+def salt(columns: Sequence[str], salts: int) -> Column:
+    """A number below ``salts`` for each row.
 
-    Reading or writing a row as JSON costs several times more than shuffling it. Large inputs are never moved.
+    A task that runs again draws the same numbers, and identical rows in different tasks draw different ones.
     """
-    size = estimated_bytes(rows if files is None else files)
+    return F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(salts))
+
+
+def deal_out(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Spread the rows of a Parquet scan over the cores if its files are too small to give most of them a task.
+
+    Reading or writing a row as JSON costs several times more than shuffling it. Large inputs are never
+    moved. A stream has no size of its own, so pass that of the files now present.
+    """
+    size = estimated_bytes(rows) if size is None else size
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _JSON_TASK_BYTES)
     is_narrow = tasks >= _LEAST_GAIN_IN_TASKS * max(1, ceil(size / _SCAN_TASK_BYTES))
-    return rows.repartition(tasks, *by) if is_narrow else rows
+    return rows.repartition(tasks, "_metadata.row_index") if is_narrow else rows
 
 
 def as_constant(few_rows: DataFrame, column: str) -> tuple[Column, int]:

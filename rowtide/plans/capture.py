@@ -40,7 +40,7 @@ def initial_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Publish every row of the source tables once as a snapshot read, and return what an ingest reads from that."""
 
     def messages_of(table: Table) -> DataFrame:
-        rows = deal_out(read_table(spark, data_dir, f"source_{table.name}"), table.keys)
+        rows = deal_out(read_table(spark, data_dir, f"source_{table.name}"))
         return publishing.publish_changes(publishing.capture_snapshot(rows, table, SNAPSHOT), [table])
 
     written = write_topics(stack(map(messages_of, TABLES)), work_folder(spark, work_dir) / "topics")
@@ -109,7 +109,7 @@ def decode_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish(data_dir: str, tables: Sequence[Table], work: Location) -> DataFrame:
     """Write the messages to ``topics`` and the unusable changes to ``errors``, and read the messages back."""
     changes = read_table(work.spark, data_dir, "captured_changes")
-    messages = publishing.publish_changes(deal_out(changes, ["change_id"]), tables)
+    messages = publishing.publish_changes(deal_out(changes), tables)
     written, _ = concurrently(
         work.spark,
         lambda: write_topics(messages, work / "topics"),

@@ -46,11 +46,11 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = last_changes(changes_of(spark, data_dir, *TABLES), ["id"], "after.customer_id", "after.product_id")
     orders, customers, products = _split_by_table(rows)
 
-    def referenced(column: str, known: DataFrame) -> DataFrame:
+    def looked_up(column: str, known: DataFrame) -> DataFrame:
         links = orders.where(~is_delete() & F.isnotnull(column)).select("id", column).toDF("order_id", "ref_id")
         return lookup_join(links, known.selectExpr("id AS ref_id", "cdc_op"), ["ref_id"])
 
-    found = {CUSTOMERS.name: referenced("customer_id", customers), PRODUCTS.name: referenced("product_id", products)}
+    found = {CUSTOMERS.name: looked_up("customer_id", customers), PRODUCTS.name: looked_up("product_id", products)}
     reason = F.when(F.isnull("cdc_op"), "never_seen").when(is_delete(), "deleted")
     links = stack_by_name(found, "ref_table").select("order_id", "ref_table", "ref_id", reason.alias("reason"))
     return links.where(F.isnotnull("reason"))

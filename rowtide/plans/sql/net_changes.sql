@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT moment, id, struct_pack(id, customer_id, product_id, quantity, total_price, status, created_at, updated_at) AS r
+    SELECT moment, id,
+           struct_pack(id, customer_id, product_id, quantity, total_price, status, created_at, updated_at) AS r
     FROM (SELECT *, unnest([1735776000000, 1736035200000]) AS moment FROM changes WHERE table_name = 'orders')
     WHERE src_ts_ms <= moment
     QUALIFY row_number() OVER (PARTITION BY moment, id ORDER BY step DESC) = 1 AND cdc_op <> 'd'

@@ -89,7 +89,8 @@ def quarantine_errors(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
     key = row_image(F.col("change.cdc_op"), F.col("change.before.id"), F.col("change.after.id"))
     written = write_table(judged, work_folder(spark, work_dir) / "messages", partition_by=["verdict"])
-    return written.select(*POSITION, (F.col("verdict") == "accepted").alias("accepted"), "failure_reason", key.alias("id"))
+    was_accepted = F.col("verdict") == "accepted"
+    return written.select(*POSITION, was_accepted.alias("accepted"), "failure_reason", key.alias("id"))
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

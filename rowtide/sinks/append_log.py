@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,6 +23,8 @@ FILE_FORMATS: Mapping[str, Mapping[str, str]] = {
 }
 _BUILT_IN_FORMATS = ("parquet", "orc", "json")
 
+_RENAMES_AT_ONCE = 16
+
 
 class AppendLog:
     """An append-only table of files.
@@ -98,9 +101,18 @@ def _check_format(spark: SparkSession, file_format: str) -> None:
 
 
 def _move_contents(source: Location, target: Location) -> None:
+    """A rename mostly waits for the file system, so those of a large batch are made side by side."""
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        renames = [pool.submit(entry.move_to, place) for entry, place in _due_moves(source, target)]
+    for rename in renames:
+        rename.result()
+
+
+def _due_moves(source: Location, target: Location) -> Iterator[tuple[Location, Location]]:
+    """Each folder that the target lacks moves whole. Into the others, their contents move."""
     for name in source.names():
         entry, place = source / name, target / name
         if not place.exists():
-            entry.move_to(place)
+            yield entry, place
         elif not entry.is_file():
-            _move_contents(entry, place)
+            yield from _due_moves(entry, place)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.changes import operation_label
 from rowtide.functions.times import utc_date
 from rowtide.operators.parsing import DECODED_COLUMNS, parse_values
+from rowtide.operators.skew import salt
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
 from rowtide.storage import Location
@@ -32,6 +33,8 @@ ARCHIVE_COLUMNS = {
     **dict.fromkeys(DATE_PARTITIONS, "int"),
 }
 
+_SALTS_PER_DATE = 8
+
 
 def event_date() -> Column:
     """An archived row's date, from its partition columns."""
@@ -52,9 +55,9 @@ class Archive(AppendLog):
     def write(self, events: DataFrame, batch: Batch) -> None:
         """Archive one batch of events.
 
-        Late changes put nearly every date into every task. Rebalancing by date and broker partition
-        gives a date as many files as its size calls for, not one per task: Spark splits the crowded
-        groups and gathers the quiet ones.
+        Late changes put nearly every date into every task, so writing in place would leave a file per
+        task and date. Instead each date is salted into a few groups, of which Spark's rebalancing
+        splits the crowded ones further and gathers the quiet ones.
         """
         day = utc_date("event_time")
         derived = {
@@ -62,9 +65,10 @@ class Archive(AppendLog):
             "year": F.year(day),
             "month": F.month(day),
             "day": F.day(day),
+            "_salt": salt(["partition"], _SALTS_PER_DATE),
         }
         dated = events.where("NOT is_tombstone").withColumns(derived)
-        self.append(dated.hint("rebalance", *DATE_PARTITIONS, "partition"), batch)
+        self.append(dated.hint("rebalance", *DATE_PARTITIONS, "_salt"), batch)
 
     def read_dates(self, first: date, last: date) -> DataFrame:
         """The rows of a range of dates, both included. Only those dates' files are opened."""

@@ -1,4 +1,4 @@
-"""Names in the session catalog, by which SQL users find the outputs."""
+"""Names in the catalog, by which SQL users find the outputs. A database may be written as ``catalog.database``."""
 
 from __future__ import annotations
 
@@ -18,10 +18,23 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def qualified(database: str, *names: str) -> str:
+    """The SQL name of a database, or of a table in it."""
+    return ".".join(map(quoted, [*database.split("."), *names]))
+
+
+def string_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def create_database(spark: SparkSession, database: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)}")
+
+
 def register_view(spark: SparkSession, database: str, name: str, query: str) -> None:
     """Point ``<database>.<name>`` at a query. The data matter more than their name, so failure only warns."""
     try:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {query}")
+        create_database(spark, database)
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {query}")
     except (Py4JJavaError, PySparkException) as error:
         logger.warning("%s.%s is written but could not be registered: %s", database, name, error)

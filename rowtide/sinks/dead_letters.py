@@ -26,7 +26,7 @@ class DeadLetterLog(AppendLog):
         super().__init__(location, DEAD_LETTER_COLUMNS, "json")
 
     def write(self, events: DataFrame, batch: Batch) -> None:
-        """Log the events of one batch that are not valid changes."""
+        """Log the events of one batch that are not valid changes, gathered from all tasks into few files."""
         reason = F.when(F.col("is_tombstone") | F.col("is_malformed"), UNREADABLE).otherwise(F.col("failure_reason"))
         letters = events.where(~is_valid()).withColumns({"failed_at": F.col("processed_at"), "failure_reason": reason})
-        self.append(letters, batch)
+        self.append(letters.hint("rebalance"), batch)

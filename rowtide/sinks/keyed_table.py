@@ -8,10 +8,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rowtide.operators.merging import widen_schema
+from rowtide.operators.merging import widen_schema, with_keys
 from rowtide.sinks.batches import Batch
 from rowtide.storage import Location, OwnFolder, marked_writer, no_rows
 
@@ -63,14 +63,19 @@ class KeyedTable:
 
     def parts(self) -> list[Part]:
         """The folders that make up the table now, oldest first; none if it does not exist."""
-        names = filter(None, map(_PART_NAME.fullmatch, self.location.names()))
         parts: list[Part] = []
-        for name in sorted(names, key=lambda name: int(name["last"]), reverse=True):
+        for name in sorted(self._names(), key=lambda name: int(name["last"]), reverse=True):
             is_replaced = parts and int(name["last"]) >= parts[0].first
             if not is_replaced and (part := self._finished_part(name)):
                 parts.insert(0, part)
         return parts
 
+    def stale_folders(self) -> list[str]:
+        """The folders that newer ones have replaced, or that a failed write left. New queries do not read them."""
+        version = self.version()
+        older = {(self.location / name.string).path for name in self._names() if int(name["last"]) <= version}
+        return sorted(older - {part.location.path for part in self.parts()})
+
     def exists(self) -> bool:
         return bool(self.parts())
 
@@ -92,7 +97,7 @@ class KeyedTable:
             raise FileNotFoundError(f"no table at {self.location.path}")
         rows = self._scan(parts, parts[-1].schema)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            rows = with_keys(rows, matching)
         return rows if len(parts) == 1 else self._combine(rows)
 
     def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -106,7 +111,7 @@ class KeyedTable:
             rows = stored.unionByName(rows, allowMissingColumns=True)
         self._commit(self._combine(rows), parts, folded, batch)
 
-    def rewrite(self, keep: Column | str = "true") -> None:
+    def rewrite(self, keep: str = "true") -> None:
         """Fold the whole table into one folder, which is the fastest to read, leaving out rows that fail ``keep``."""
         parts = self.parts()
         self._commit(self.read().where(keep), parts, parts, None)
@@ -141,6 +146,9 @@ class KeyedTable:
         spark, paths = self.location.spark, [part.location.path for part in parts]
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
+    def _names(self) -> list[re.Match[str]]:
+        return [name for name in map(_PART_NAME.fullmatch, self.location.names()) if name]
+
     def _finished_part(self, name: re.Match[str]) -> Part | None:
         folder = self.location / name.string
         if name.string not in self._known and folder.is_complete():

@@ -22,10 +22,14 @@ class Lake:
         tables: Sequence[Table],
         database: str | None = DEFAULT_DATABASE,
         archive_format: str = "parquet",
+        state_format: str = "parquet",
     ) -> None:
         by_name = {table.name: table for table in tables}
         if len(by_name) < len(tables):
             raise ValueError("two tables have the same name, and so would share their outputs")
         self.location = location
         self.archives = {name: Archive(location / f"{ARCHIVE}/{name}", archive_format) for name in by_name}
-        self.states = {name: StateTable(location / f"{STATE}/{name}", by_name[name], database) for name in by_name}
+        self.states = {
+            name: StateTable(location / f"{STATE}/{name}", table, database, state_format)
+            for name, table in by_name.items()
+        }

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.changes import CHANGE_ORDER_TYPE, SNAPSHOT_READ, change_order, is_delete, is_valid, last_place_at
-from rowtide.operators.merging import AUDIT_COLUMNS, audit_columns, changed_row, keep_latest
+from rowtide.operators.merging import audit_columns, changed_row
 from rowtide.sinks.batches import Batch
 from rowtide.sinks.catalog import quoted, register_view
-from rowtide.sinks.keyed_table import KeyedTable, Part
+from rowtide.sinks.state_stores import MergeStore, ParquetStore, StateStore, latest_rows, rank
 from rowtide.storage import Location, no_rows
 from rowtide.tables import Table, ddl
 
@@ -29,12 +29,24 @@ class StateTable:
     key-only marker. An older change that comes late can then neither overwrite nor revive a row.
     """
 
-    def __init__(self, location: Location, table: Table, database: str | None = None) -> None:
-        """With a ``database``, the catalog name ``<database>.<table>`` follows every write."""
+    def __init__(
+        self, location: Location, table: Table, database: str | None = None, table_format: str = "parquet"
+    ) -> None:
+        """With a ``database``, the view ``<database>.<table>`` follows every write.
+
+        Any ``table_format`` but Parquet must support ``MERGE INTO``, and keeps the rows in
+        ``<database>.<table>_stored``.
+        """
         self.table = table
-        self._store = KeyedTable(location, self._latest)
         self._spark = location.spark
         self._database = database
+        self._store: StateStore
+        if table_format == "parquet":
+            self._store = ParquetStore(location, table.keys)
+        elif database:
+            self._store = MergeStore(location, table.keys, table_format, database, f"{table.name}_stored")
+        else:
+            raise ValueError(f"a state table in the format {table_format!r} needs a database")
 
     def exists(self) -> bool:
         return self._store.exists()
@@ -42,14 +54,13 @@ class StateTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The live rows with their audit columns, or only those whose keys are in ``matching``."""
         stored = self.read_stored(matching)
-        return stored.where("NOT _cdc_deleted").select(*_visible(stored.columns))
+        return stored.where("NOT _cdc_deleted").selectExpr(*self._visible(stored.columns))
 
     def read_stored(self, matching: DataFrame | None = None) -> DataFrame:
-        """Like :meth:`read`, with the delete markers (``_cdc_deleted``) and each row's ``_cdc_order``."""
-        if not self.exists():
-            return no_rows(self._spark, ddl({**self.table.columns, **_STORED_BESIDE_ROW}))
-        stored = self._store.read(matching)
-        return stored.selectExpr("*", *self._unwritten_columns(stored.columns))
+        """The rows as stored: with the delete markers (``_cdc_deleted``) and each row's ``_cdc_order``."""
+        if self.exists():
+            return self._store.read(matching)
+        return no_rows(self._spark, ddl({**self.table.columns, **_STORED_BESIDE_ROW}))
 
     def merge(self, events: DataFrame, batch: Batch | None = None) -> None:
         """Apply the valid changes among the events as one commit. The first ones create the table."""
@@ -57,7 +68,7 @@ class StateTable:
 
     def prepare(self, events: DataFrame) -> DataFrame:
         """The last valid change to each key in stored form, for :meth:`effect_of` and :meth:`merge_prepared`."""
-        return self._latest(self._stored_form(events))
+        return latest_rows(self._stored_form(events), self.table.keys)
 
     def merge_prepared(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Like :meth:`merge`, for changes in stored form. If there are none, nothing is written."""
@@ -71,11 +82,12 @@ class StateTable:
         Gives those keys' live rows now, with a ``_cdc_sign`` of -1, and afterwards, with 1.
         """
         row = F.when(~F.col("_cdc_deleted"), F.struct(*self.table.columns))
-        stored = self.read_stored(matching=changes.select(*self.table.keys)).withColumn("_cdc_old", row)
+        stored = self.read_stored(matching=changes.select(*self.table.keys)).withColumn("_cdc_is_stored", F.lit(True))
+        old_row = F.first(F.when(F.col("_cdc_is_stored"), row), ignorenulls=True)
         outcomes = (
             stored.unionByName(changes, allowMissingColumns=True)
             .groupBy(*self.table.keys)
-            .agg(F.first("_cdc_old", ignorenulls=True).alias("_cdc_old"), F.max_by(row, _rank()).alias("_cdc_new"))
+            .agg(old_row.alias("_cdc_old"), F.max_by(row, rank()).alias("_cdc_new"))
         )
         signed = outcomes.selectExpr("stack(2, -1L, _cdc_old, 1L, _cdc_new) AS (_cdc_sign, _cdc_row)")
         return signed.where(F.isnotnull("_cdc_row")).select("_cdc_row.*", "_cdc_sign")
@@ -90,19 +102,26 @@ class StateTable:
         self.register()
 
     def compact(self, forget_deletes_below: int | None = None) -> None:
-        """Rewrite the table as one folder.
+        """Rewrite a Parquet table as one folder, and in any format drop the markers of old deletes.
 
-        Markers of deletes at an lsn below ``forget_deletes_below`` are dropped. Pass only an lsn
-        below which no change will be delivered again.
+        For ``forget_deletes_below``, pass only an lsn below which no change will be delivered again.
         """
-        is_forgotten = F.col("_cdc_deleted") & (F.col("_cdc_lsn") < F.lit(forget_deletes_below))
-        self._store.rewrite(keep=~is_forgotten.eqNullSafe(True))
+        if forget_deletes_below is None:
+            self._store.rewrite()
+        else:
+            self._store.rewrite(f"NOT _cdc_deleted OR _cdc_lsn IS NULL OR _cdc_lsn >= {forget_deletes_below:d}")
         self.register()
 
+    def stale_folders(self) -> list[str]:
+        """Folders with older versions of the table, deleted rows included, which its owner can remove."""
+        return self._store.stale_folders()
+
     def register(self) -> None:
-        """Point the catalog name at the newest live rows."""
-        if self._database and (parts := self._store.parts()):
-            register_view(self._spark, self._database, self.table.name, self._live_rows_sql(parts))
+        """Point the view at the newest live rows."""
+        if self._database and self.exists():
+            columns = ", ".join(self._visible(self._store.read().columns))
+            query = f"SELECT {columns} FROM ({self._store.as_sql()}) WHERE NOT _cdc_deleted"
+            register_view(self._spark, self._database, self.table.name, query)
 
     def _stored_form(self, events: DataFrame) -> DataFrame:
         return events.where(is_valid()).select(
@@ -112,35 +131,9 @@ class StateTable:
             is_delete().alias("_cdc_deleted"),
         )
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, self.table.keys, _rank())
-
-    def _unwritten_columns(self, stored: list[str]) -> list[str]:
-        """Nulls, in SQL, for the columns that were declared after the last write."""
-        unwritten = (name for name in self.table.columns if name not in stored)
-        return [f"CAST(NULL AS {self.table.columns[name]}) AS {quoted(name)}" for name in unwritten]
-
-    def _live_rows_sql(self, parts: list[Part]) -> str:
-        """:meth:`read` as the text of a view."""
-        stored = parts[-1].schema.names
-        columns = list(dict.fromkeys([*stored, *self.table.columns]))
-        rows = " UNION ALL ".join(_select_from(part, stored, self._unwritten_columns(stored)) for part in parts)
-        if len(parts) > 1:
-            keys = ", ".join(map(quoted, self.table.keys))
-            age = f"row_number() OVER (PARTITION BY {keys} ORDER BY _cdc_order DESC, _cdc_processed_at)"
-            rows = f"SELECT * FROM (SELECT *, {age} AS _cdc_age FROM ({rows})) WHERE _cdc_age = 1"
-        return f"SELECT {', '.join(map(quoted, _visible(columns)))} FROM ({rows}) WHERE NOT _cdc_deleted"
-
-
-def _rank() -> Column:
-    """Change order decides. Between copies of one change the first processed stays, so a replay alters nothing."""
-    return F.struct("_cdc_order", -F.unix_micros("_cdc_processed_at"))
-
-
-def _visible(columns: list[str]) -> list[str]:
-    return [name for name in columns if name not in _STORED_BESIDE_ROW] + list(AUDIT_COLUMNS)
-
-
-def _select_from(part: Part, columns: list[str], constants: list[str]) -> str:
-    values = [quoted(name) if name in part.schema.names else f"NULL AS {quoted(name)}" for name in columns]
-    return f"SELECT {', '.join(values + constants)} FROM parquet.{quoted(part.location.path)}"
+    def _visible(self, stored: list[str]) -> list[str]:
+        """The SQL select list that readers get. A column declared after the last write reads null."""
+        written = [quoted(name) for name in stored if name not in _STORED_BESIDE_ROW]
+        declared = self.table.columns.items()
+        unwritten = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in declared if name not in stored]
+        return [*written, *unwritten, *AUDIT_TYPES]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import deal_out
+from rowtide.operators.skew import deal_out, estimated_bytes
 from rowtide.sources.folders import stream_folder
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location
@@ -27,6 +28,8 @@ MESSAGE_COLUMNS = {
 # The topic comes last, where Spark puts it when a folder has one subfolder per topic.
 _FILE_SCHEMA = ddl(dict(sorted(MESSAGE_COLUMNS.items(), key=lambda column: column[0] == "topic")))
 
+_LEAST_MESSAGES_PER_TASK = 1_000
+
 
 class MessageSource(Protocol):
     """Where messages come from. ``topics`` is a list of exact names, or None for all topics."""
@@ -67,7 +70,7 @@ class FolderSource:
         return spark.read.schema(_FILE_SCHEMA).parquet(self.path)
 
     def _dealt_out(self, messages: DataFrame, present: DataFrame) -> DataFrame:
-        return deal_out(messages, ["partition", "offset"], present) if self.spread else messages
+        return deal_out(messages, estimated_bytes(present)) if self.spread else messages
 
 
 @dataclass(frozen=True)
@@ -95,11 +98,13 @@ class KafkaSource:
     def reader_options(
         self, spark: SparkSession, topics: list[str] | None, start: StartOffsets, batch_cap: int | None
     ) -> dict[str, str]:
-        """The connector's options. A topic has few partitions, so each is cut into ranges for all cores."""
+        """The connector's options. A topic has few partitions, so each is cut into ranges for more cores."""
+        cores = spark.sparkContext.defaultParallelism
+        tasks = cores if batch_cap is None else min(cores, ceil(batch_cap / _LEAST_MESSAGES_PER_TASK))
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "minPartitions": str(tasks),
         }
         if topics is None:
             options |= {"subscribePattern": ".*", "startingOffsets": str(start)}

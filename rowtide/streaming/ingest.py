@@ -43,6 +43,7 @@ class IngestSettings:
     starting_offsets: StartOffsets = field(default_factory=StartOffsets)
     database: str | None = DEFAULT_DATABASE
     archive_format: str = "parquet"
+    state_format: str = "parquet"
     pace: Pace = field(default_factory=Pace)
     outputs: Collection[str] = ALL_OUTPUTS
 
@@ -79,7 +80,8 @@ class Ingest:
             if table not in self.tables:
                 logger.info("leaving out %s, whose topic is not subscribed", table.name)
 
-        lake = Lake(Location(spark, settings.target_path), self.tables, settings.database, settings.archive_format)
+        target = Location(spark, settings.target_path)
+        lake = Lake(target, self.tables, settings.database, settings.archive_format, settings.state_format)
         self.archives, self.states = lake.archives, lake.states
         self.dead_letters = DeadLetterLog(Location(spark, settings.dead_letter_path))
         self._spark = spark

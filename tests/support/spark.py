@@ -24,19 +24,26 @@ AS_IF_LARGE = {
 }
 FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Chatham"}
 
+# The tests run thousands of tiny queries, whose time goes into compiling and not into rows.
+_QUICK_STARTS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 def start_session(scratch: Path) -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.checkpoint.dir": str(scratch / "shared"),
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=settings | _QUICK_STARTS).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

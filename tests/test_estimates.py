@@ -35,7 +35,9 @@ def test_changed_keys_are_estimated_closely(spark, shop):
 
 def test_key_estimate_holds_beyond_the_size_of_its_sketch(spark):
     changes = spark.range(600_000).selectExpr(
-        "'t' AS table_name", "timestamp_seconds(id DIV 300000 * 86400) AS kafka_ts", "struct(id % 400000 AS id) AS image"
+        "'t' AS table_name",
+        "timestamp_seconds(id DIV 300000 * 86400) AS kafka_ts",
+        "struct(id % 400000 AS id) AS image",
     )
     estimates = {row.period: row.approx_keys for row in metrics.changed_key_estimates(changes, ["id"]).collect()}
     assert estimates == pytest.approx({"1970-01-01": 300_000, "1970-01-02": 300_000, "all": 400_000}, rel=0.05)

@@ -19,7 +19,7 @@ FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 
 
 def largest_task_share(rows):
-    sizes = [task["count"] for task in rows.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    sizes = rows_of(rows, "spark_partition_id()").values()
     return max(sizes) / sum(sizes)
 
 
@@ -74,9 +74,8 @@ def test_as_of_join_equals_brute_force(spark, strict):
         fitting = [row for row in right if row[0] == key and (row[1] < at if strict else row[1] <= at)]
         return max(fitting)[2] if fitting else None
 
-    joined = as_of_join(
-        frame(spark, "key int, at int", left), frame(spark, "key int, at int, v string", right), ["key"], "at", "v", strict
-    )
+    sides = frame(spark, "key int, at int", left), frame(spark, "key int, at int, v string", right)
+    joined = as_of_join(*sides, ["key"], "at", "v", strict)
     assert rows_of(joined) == bag(*((*row, partner(*row)) for row in left))
 
 

@@ -10,12 +10,14 @@ from rowtide.sinks.state import StateTable
 from tests.support.messages import NOTES, events_of, note
 from tests.support.spark import configured
 
+UNABRIDGED = {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}
+
 
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(result):
         capsys.readouterr()
-        with configured(spark, {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}):
+        with configured(spark, UNABRIDGED):
             result.explain()
         return capsys.readouterr().out
 

@@ -39,15 +39,16 @@ def test_log_shows_nothing_of_a_failed_write_and_accepts_its_retry(spark, folder
 def test_log_finishes_a_batch_that_was_half_moved(spark, folder, monkeypatch):
     move_to = Location.move_to
 
-    def move_then_crash(entry, place):
+    def crash_on_second_shelf(entry, place):
+        if entry.path.endswith("shelf=b"):
+            raise OSError("crash")
         move_to(entry, place)
-        raise OSError("crash")
 
     def append():
         AppendLog(folder / "log", COLUMNS, partition_by=["shelf"]).append(numbers(spark, 1, 2), Batch("a"))
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
-        patch.setattr(Location, "move_to", move_then_crash)
+        patch.setattr(Location, "move_to", crash_on_second_shelf)
         append()
     append()
     assert rows_of(spark.read.parquet((folder / "log").path), "n") == bag((1,), (2,))
@@ -108,4 +109,5 @@ def test_only_folders_written_by_this_run_are_ever_removed(spark, folder, tmp_pa
         table.write(numbers(spark, value))
     assert all(file.exists() for file in inherited)
     assert len(folder.names()) == 3
+    assert table.stale_folders() == [(folder / name).path for name in folder.names()[:2]]
     assert table.read().count() == 5

@@ -11,9 +11,12 @@ from tests.support.spark import bag, frame, rows_of
 
 def batches_of(spark, folder, backlog, cap):
     batches = []
+
+    def note_ids(rows, batch):
+        batches.append(sorted(row.id for row in rows.collect()))
+
     stream = stream_folder(spark, spool(backlog, folder / "spool", cap), backlog.schema, cap)
-    query = start_stream(stream, lambda rows, _: batches.append(sorted(r.id for r in rows.collect())), folder / "c", DRAIN)
-    await_all([query])
+    await_all([start_stream(stream, note_ids, folder / "checkpoint", DRAIN)])
     return batches
 
 
@@ -59,8 +62,7 @@ def test_broker_reader_gets_the_settings_as_connector_options(spark):
 def test_only_an_input_of_middling_size_is_dealt_out(spark):
     if spark.sparkContext.defaultParallelism < 3:
         pytest.skip("too few cores to gain from dealing out")
-    rows = spark.range(10)
-    middling = stage(spark.range(150_000, numPartitions=1).selectExpr("xxhash64(id) AS id"))
-    assert deal_out(rows, ["id"], files=rows) is rows
-    assert deal_out(rows, ["id"], files=spark.range(2**40)) is rows
-    assert deal_out(middling, ["id"]).rdd.getNumPartitions() >= 3
+    copies = stage(spark.range(1_000, numPartitions=1).selectExpr("0 AS n"))
+    assert deal_out(copies) is copies
+    assert deal_out(copies, size=1 << 40) is copies
+    assert len(rows_of(deal_out(copies, size=1 << 20), "spark_partition_id()")) >= 3

@@ -3,6 +3,7 @@ import logging
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import UnsupportedOperationException
 
 from rowtide import Table
 from rowtide.operators.merging import SchemaChangeError
@@ -165,3 +166,13 @@ def test_failure_to_register_only_warns(spark, folder, caplog):
         state.merge(events_of(spark, NOTES, [note("c", 1)]))
     assert "could not be registered" in caplog.text
     assert state.read().count() == 1
+
+
+def test_other_format_gets_a_widened_catalog_table_and_a_merge_that_resolves(spark, folder):
+    """No format that ships with Spark supports MERGE INTO, so ORC stands in up to the point of running it."""
+    for table in (NOTES, NOTES.widened(stars="int")):
+        with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+            StateTable(folder / "it's here", table, "merged", "orc").merge(events_of(spark, table, [note("c", 1)]))
+    assert ("stars", "int") in spark.table("merged.notes_stored").dtypes
+    with pytest.raises(ValueError, match="needs a database"):
+        StateTable(folder, NOTES, table_format="orc")

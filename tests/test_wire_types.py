@@ -14,8 +14,8 @@ TYPES = "price decimal(18,2), rate decimal(12,10), at timestamp, wall timestamp_
 
 
 def test_values_travel_as_text_and_epoch_numbers(spark):
-    just_before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_900)
-    row = (Decimal("-0.5"), Decimal("1E-9"), just_before_1970.replace(tzinfo=UTC), just_before_1970, date(1970, 1, 3), "x")
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_900)
+    row = (Decimal("-0.5"), Decimal("1E-9"), before_1970.replace(tzinfo=UTC), before_1970, date(1970, 1, 3), "x")
     assert rows_of(encode_columns(frame(spark, TYPES, [row, [None] * 6]))) == bag(
         ("-0.50", "0.0000000010", -1, -1, 2, "x"), (None,) * 6
     )
