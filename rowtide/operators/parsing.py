@@ -100,7 +100,7 @@ def valid_changes(messages: DataFrame, tables: Sequence[Table], operations: Sequ
     """
     if not operations:
         return parse_messages(messages, tables).where(is_valid())
-    candidates = messages.where(may_hold_code(F.col("value").cast("string"), operations))
+    candidates = subscribed(messages, tables).where(may_hold_code(F.col("value").cast("string"), operations))
     return valid_changes(candidates, tables).where(F.col("cdc_op").isin(*operations))
 
 

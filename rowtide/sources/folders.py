@@ -8,20 +8,25 @@ from pyspark.sql.types import StructType
 
 from rowtide.storage import Location, marked_writer
 
-# With no cap on rows, a batch still takes no more bytes than the cluster can cache while it writes them.
-_BATCH_BYTES_PER_CORE = 128 << 20
+_CACHEABLE_BYTES_PER_CORE = 128 << 20
 _MIN_SPOOL_FILE_ROWS = 2_500
 
 
+def cacheable_bytes(spark: SparkSession) -> int:
+    """How much of compressed files the cluster can hold, as rows, while it writes them to several outputs."""
+    return _CACHEABLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_folder(spark: SparkSession, path: str, schema: StructType | str, batch_cap: int | None) -> DataFrame:
     """Stream a Parquet folder, or a single file.
 
     A file is never split between batches. A batch takes as many files as fit under ``batch_cap``
-    if all are as large as the largest one now present, and always at least one.
+    if all are as large as the largest one now present, and always at least one. With no cap
+    it still takes no more than can be cached.
     """
     reader = spark.readStream.schema(schema)
     if batch_cap is None:
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        reader = reader.option("maxBytesPerTrigger", cacheable_bytes(spark))
     else:
         file_rows = spark.read.schema(schema).parquet(path).groupBy("_metadata.file_path").count()
         largest = file_rows.select(F.max("count")).first()[0] or batch_cap

@@ -14,7 +14,6 @@ from rowtide.operators.skew import deal_out, estimated_bytes
 from rowtide.sources.folders import stream_folder
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location
-from rowtide.tables import ddl
 
 MESSAGE_COLUMNS = {
     "topic": "string",
@@ -26,7 +25,7 @@ MESSAGE_COLUMNS = {
 }
 
 # The topic comes last, where Spark puts it when a folder has one subfolder per topic.
-_FILE_SCHEMA = ddl(dict(sorted(MESSAGE_COLUMNS.items(), key=lambda column: column[0] == "topic")))
+_FILE_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary, topic string"
 
 _LEAST_MESSAGES_PER_TASK = 1_000
 
@@ -78,7 +77,8 @@ class KafkaSource:
     """A Kafka cluster, read through Spark's Kafka connector.
 
     ``options`` go to the connector as they are, for authentication and tuning. Offsets that the
-    broker no longer has are skipped unless ``fail_on_data_loss`` is set.
+    broker no longer has are skipped unless ``fail_on_data_loss`` is set. Start offsets that name
+    one partition of a topic must name them all.
     """
 
     bootstrap_servers: str

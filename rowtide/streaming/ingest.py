@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators.parsing import parse_messages
+from rowtide.operators.skew import estimated_bytes
 from rowtide.sinks.batches import Batch, BatchWriter
 from rowtide.sinks.catalog import DEFAULT_DATABASE
 from rowtide.sinks.dead_letters import DeadLetterLog
 from rowtide.sinks.lake import ARCHIVE, STATE, Lake
+from rowtide.sources.folders import cacheable_bytes
 from rowtide.sources.messages import MessageSource
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location
@@ -115,7 +117,9 @@ class Ingest:
         for table in self.tables:
             present = self._source.read(self._spark, [table.topic])
             start = self._settings.starting_offsets.pin(present, self._checkpoint(table))
-            self._writer(table)(_events(present.where(~start.reached()), table), Batch(f"backfill-{table.name}"))
+            backlog = present.where(~start.reached())
+            write = self._writer(table, cache=estimated_bytes(backlog) <= cacheable_bytes(self._spark))
+            write(_events(backlog, table), Batch(f"backfill-{table.name}"))
         return self
 
     def _start(self, table: Table) -> StreamingQuery:
@@ -124,13 +128,13 @@ class Ingest:
         messages = self._source.stream(checkpoint, [table.topic], settings.starting_offsets, settings.pace.batch_cap)
         return start_stream(_events(messages, table), self._writer(table), checkpoint, settings.pace)
 
-    def _writer(self, table: Table) -> BatchWriter:
+    def _writer(self, table: Table, cache: bool = True) -> BatchWriter:
         writers = {
             ARCHIVE: self.archives[table.name].write,
             STATE: self.states[table.name].merge,
             DEAD_LETTERS: self.dead_letters.write,
         }
-        return fan_out({f"{output}/{table.name}": writers[output] for output in self._outputs}, self._listener)
+        return fan_out({f"{output}/{table.name}": writers[output] for output in self._outputs}, self._listener, cache)
 
     def _checkpoint(self, table: Table) -> Location:
         return Location(self._spark, self._settings.checkpoint_path) / f"{'-'.join(self._outputs)}/{table.name}"

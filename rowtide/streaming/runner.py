@@ -48,33 +48,38 @@ def start_stream(rows: DataFrame, write: BatchWriter, checkpoint: Location, pace
 def write_batch(write: BatchWriter, rows: DataFrame, number: int) -> None:
     """Write a micro-batch of the query that runs in this thread, and remove the scratch that this took."""
     query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    # A cached batch is read too few times to repay compression. This session is the query's own.
+    rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
     with scratch_scope():
         write(rows, Batch(query_id, number))
 
 
-def fan_out(outputs: Mapping[str, BatchWriter], listener: BatchListener | None = None) -> BatchWriter:
-    """A writer that reads and parses each batch once and gives it to every output."""
+def fan_out(
+    outputs: Mapping[str, BatchWriter], listener: BatchListener | None = None, cache: bool = True
+) -> BatchWriter:
+    """A writer that gives each batch to all outputs side by side.
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        if len(outputs) > 1 or listener:
-            rows = cached(rows)
+    A batch that several use is cached, so that it is read and parsed once, and skipped if it is
+    empty. Turn ``cache`` off for a batch that is too large to hold.
+    """
+
+    def write_all(rows: DataFrame, batch: Batch) -> None:
+        writes = (partial(_timed, output, rows, batch) for output in outputs.values())
+        seconds = dict(zip(outputs, concurrently(rows.sparkSession, *writes), strict=True))
+        logger.info("batch %s written: %s", batch, ", ".join(f"{name} {s:.1f} s" for name, s in seconds.items()))
+        if listener:
+            listener(rows, batch, seconds)
+
+    def write_all_from_cache(rows: DataFrame, batch: Batch) -> None:
         try:
-            # The first output fills the cache. Were all to start together, each would parse the batch.
-            first, *others = (partial(_timed, output, rows, batch) for output in outputs.values())
-            seconds = dict(zip(outputs, [first(), *concurrently(rows.sparkSession, *others)]))
-            logger.info("batch %s written: %s", batch, ", ".join(f"{name} {s:.1f} s" for name, s in seconds.items()))
-            if listener:
-                listener(rows, batch, seconds)
+            n_rows = rows.persist().count()
+            logger.info("batch %s has %d rows", batch, n_rows)
+            if n_rows:
+                write_all(rows, batch)
         finally:
             rows.unpersist()
 
-    return write
-
-
-def cached(batch_rows: DataFrame) -> DataFrame:
-    """Cache a micro-batch. It is read too few times to repay compression, which its query's own session turns off."""
-    batch_rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
-    return batch_rows.persist()
+    return write_all_from_cache if cache and (len(outputs) > 1 or listener) else write_all
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

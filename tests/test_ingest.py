@@ -4,12 +4,13 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rowtide import DRAIN, FolderSource, Ingest, IngestSettings, Pace, StartOffsets
+from rowtide import DRAIN, FolderSource, Ingest, IngestSettings, Location, Pace, StartOffsets
 from rowtide.sinks.archive import Archive
 from rowtide.sinks.dead_letters import DeadLetterLog
+from rowtide.sinks.messages import write_topics
 from rowtide.sinks.state import StateTable
 from rowtide.streaming.control_totals import table_totals
-from tests.support.messages import NOTES, deliver, note, on_topic
+from tests.support.messages import NOTES, deliver, message_frame, note, on_topic
 from tests.support.spark import bag, data_files, rows_of
 
 MEMOS = replace(NOTES, name="memos", namespace="office")
@@ -110,6 +111,20 @@ def test_timed_trigger_takes_messages_as_they_come(inbox, ingest):
     assert not query.isActive
 
 
+def test_topic_folders_may_appear_after_the_start(spark, inbox, ingest):
+    job = ingest(pace=Pace("100 milliseconds"), outputs=["raw"])
+    with job.running() as (query,):
+        write_topics(message_frame(spark, on_topic(NOTES, [note("c", 1)])), Location(spark, str(inbox)))
+        query.processAllAvailable()
+    assert offsets(job.archives["notes"]) == [0]
+
+
+def test_batch_without_rows_for_a_table_writes_nothing(inbox, ingest, tmp_path):
+    deliver(inbox, on_topic(MEMOS, [note("c", 1)]))
+    ingest().run()
+    assert [entry.name for entry in (tmp_path / "lake").iterdir()] == ["checkpoints"]
+
+
 def test_added_table_starts_from_the_beginning_and_leaves_the_others_alone(inbox, ingest, tmp_path):
     deliver(inbox, on_topic(NOTES, [note("c", 1), None]) + on_topic(MEMOS, [note("c", 5), "{}"]))
     ingest().run()
