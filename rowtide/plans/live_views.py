@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.wire_types import from_wire
 from rowtide.operators.routing import topics_of
-from rowtide.plans.running import drain_events, drain_messages, draining_ingest, work_folder
+from rowtide.plans.running import drain_events, drain_messages, work_folder
 from rowtide.plans.shop import CUSTOMERS, ORDERS, PRICE, PRODUCTS, TABLES, envelope_source
-from rowtide.sinks.lake import STATE
+from rowtide.sinks.lake import Lake
 from rowtide.streaming.enrichment import EnrichedChanges, Lookup
 from rowtide.streaming.feed import DistinctFeed
 from rowtide.streaming.history import ColumnHistory
@@ -64,10 +64,10 @@ def stream_tombstone_matching(spark: SparkSession, data_dir: str, work_dir: str
 def stream_enrich_with_live_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Order changes with the customer and product details that the state tables held when they were read.
 
-    Each run first brings those two states up to date, then enriches the order changes that are new.
+    Each micro-batch first brings those two states up to date, then enriches its own order changes.
     """
-    source, work = envelope_source(data_dir), work_folder(spark, work_dir)
-    states = draining_ingest(source, [CUSTOMERS, PRODUCTS], work, outputs=[STATE], database=None).run().states
+    work = work_folder(spark, work_dir)
+    states = Lake(work, [CUSTOMERS, PRODUCTS], database=None).states
     of_customer = {"customer_name": "name", "customer_email": "email"}
     of_product = {"product_name": "name", "category": "category", "current_price": "price"}
     lookups = [
@@ -75,5 +75,5 @@ def stream_enrich_with_live_state(spark: SparkSession, data_dir: str, work_dir:
         Lookup("product_id", states[PRODUCTS.name], of_product),
     ]
     enriched = EnrichedChanges(work / "enriched", ORDERS, lookups)
-    drain_events(source, [ORDERS], enriched.write, work)
+    drain_events(envelope_source(data_dir), TABLES, enriched.write, work)
     return enriched.read()

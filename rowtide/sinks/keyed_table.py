@@ -19,7 +19,7 @@ from rowtide.storage import Location, OwnFolder, marked_writer, no_rows
 _PART_NAME = re.compile(r"v(?P<first>\d+)-(?P<last>\d+)-(?P<batch>.+)-[0-9a-f]+")
 
 REWRITE_BELOW_SETTING = "spark.rowtide.rewritePartsBelowBytes"
-_DEFAULT_REWRITE_BELOW = 64 << 20
+_DEFAULT_REWRITE_BELOW = 16 << 20
 
 
 @dataclass

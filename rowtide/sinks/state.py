@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.changes import CHANGE_ORDER_TYPE, SNAPSHOT_READ, change_order, is_delete, is_valid, last_place_at
-from rowtide.operators.merging import audit_columns, changed_row
+from rowtide.operators.merging import AUDIT_COLUMNS, audit_columns, changed_row
 from rowtide.sinks.batches import Batch
 from rowtide.sinks.catalog import quoted, register_view
 from rowtide.sinks.state_stores import MergeStore, ParquetStore, StateStore, latest_rows, rank
@@ -21,6 +21,9 @@ AUDIT_TYPES = {
 }
 _STORED_BESIDE_ROW = {**AUDIT_TYPES, "_cdc_order": CHANGE_ORDER_TYPE, "_cdc_deleted": "boolean"}
 
+# All that a merge reads of its events.
+MERGED_EVENT_COLUMNS = ("failure_reason", "image", "partition", "offset", *AUDIT_COLUMNS.values())
+
 
 class StateTable:
     """A current-state table whose content does not depend on batch boundaries, arrival order or redelivery.

@@ -78,11 +78,11 @@ class StartOffsets:
         return pinned
 
     def reached(self) -> Column:
-        """Whether a row's ``offset`` is at or after its ``topic`` and ``partition``'s start. None is after "latest"."""
+        """Whether a row is at or after the start of its topic and partition. "Latest" lies after every row."""
         if not self.by_partition:
             return F.lit(self.default == EARLIEST)
-        listed = F.from_json(F.lit(str(self)), "map<string, map<string, bigint>>").cast("map<string, map<int, bigint>>")
-        start = F.coalesce(listed[F.col("topic")][F.col("partition")], F.lit(self.default))
+        listed = F.from_json(F.lit(str(self)), "map<string, map<string, bigint>>")
+        start = F.coalesce(listed[F.col("topic")][F.col("partition").cast("string")], F.lit(self.default))
         return (start == EARLIEST) | ((start != LATEST) & (F.col("offset") >= start))
 
     def _resolve_latest(self, present: DataFrame) -> StartOffsets:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.concurrency import concurrently
 from rowtide.functions.changes import is_valid
 from rowtide.functions.columns import fields_of
 from rowtide.operators.joins import lookup_join
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
-from rowtide.sinks.state import StateTable
-from rowtide.storage import Location, stage
+from rowtide.sinks.state import MERGED_EVENT_COLUMNS, StateTable
+from rowtide.storage import Location, stage_by
 from rowtide.tables import Table
 
 _CHANGE = {"partition": "int", "offset": "bigint", "kafka_ts": "timestamp", "cdc_op": "string", "src_lsn": "bigint"}
@@ -43,7 +45,9 @@ class Lookup:
 class EnrichedChanges(AppendLog):
     """A log of one table's valid changes, each with the looked-up fields, which are null if there is no live row.
 
-    The states are opened anew for every batch, and only the rows that the batch names are taken from them.
+    The states are opened anew for every batch, and only the rows that the batch names are taken
+    from them. If the stream also carries the looked-up tables, their changes are merged first, so
+    the states move in step with it. If it does not, another ingest can keep them up to date.
     """
 
     def __init__(self, location: Location, table: Table, lookups: Sequence[Lookup]) -> None:
@@ -51,10 +55,16 @@ class EnrichedChanges(AppendLog):
         super().__init__(location, {**_CHANGE, **table.columns, **found})
         self._table = table
         self._lookups = lookups
+        self._states = {lookup.state.table.name: lookup.state for lookup in lookups}
 
     def write(self, events: DataFrame, batch: Batch) -> None:
         """Enrich and append the valid changes of one batch."""
-        enriched = changes = stage(events.where(is_valid()).select(*_CHANGE, *fields_of("image", self._table.columns)))
+        valid = events.where(is_valid()).select("table_name", *dict.fromkeys([*_CHANGE, *MERGED_EVENT_COLUMNS]))
+        by_table = stage_by(valid, "table_name", [self._table.name, *self._states])
+        merges = (partial(state.merge, by_table[name], batch) for name, state in self._states.items())
+        concurrently(events.sparkSession, *merges)
+
+        enriched = changes = by_table[self._table.name].select(*_CHANGE, *fields_of("image", self._table.columns))
         for lookup in self._lookups:
             enriched = lookup_join(enriched, lookup.rows_named_by(changes), [lookup.column], like=changes)
         self.append(enriched, batch)

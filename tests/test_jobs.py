@@ -9,7 +9,11 @@ from tests.support.duck import assert_matches
 from tests.support.spark import AS_IF_LARGE, FAR_FROM_UTC, configured
 
 JOBS, STATEMENTS = all_jobs(), statements()
-SETTINGS = {"sample_shop": {}, "awkward_shop": AS_IF_LARGE | FAR_FROM_UTC, "empty_shop": {}}
+SETTINGS = {
+    "sample_shop": {},
+    "awkward_shop": AS_IF_LARGE | FAR_FROM_UTC,
+    "empty_shop": {"spark.sql.ansi.enabled": "false", "spark.sql.caseSensitive": "true"},
+}
 
 # These estimate or measure, and have tests of their own.
 WITHOUT_STATEMENT = {

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide import Table
+from rowtide.operators.parsing import parse_messages
 from rowtide.sinks.batches import Batch
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.state import StateTable
@@ -71,9 +72,16 @@ def test_tombstone_finds_a_delete_that_comes_in_a_later_batch(spark, folder, wri
 def test_change_is_enriched_with_the_state_of_its_own_moment(spark, folder):
     notes = StateTable(folder / "notes", NOTES)
     enriched = EnrichedChanges(folder / "enriched", LINES, [Lookup("note_id", notes, {"note_text": "text"})])
-    for number, change_to_note in enumerate([note("c", 1), note("u", 2), note("d", 3), None]):
-        enriched.write(events_of(spark, LINES, [line("u", number, 1, note_id=1)], number), Batch("stream", number))
-        notes.merge(events_of(spark, NOTES, [change_to_note], number))
+
+    def write(number, *changes_to_note):
+        messages = on_topic(LINES, [line("u", number, 1, note_id=1)], number) + on_topic(NOTES, changes_to_note, number)
+        enriched.write(parse_messages(message_frame(spark, messages), [LINES, NOTES]), Batch("stream", number))
+
+    write(0)
+    write(1, note("c", 1))
+    StateTable(folder / "notes", NOTES).merge(events_of(spark, NOTES, [note("u", 2)]))
+    write(2)
+    write(3, note("d", 3))
     assert rows_of(enriched.read(), "offset", "note_text") == bag((0, None), (1, "c@1"), (2, "u@2"), (3, None))
 
 
