@@ -19,10 +19,10 @@ _DEFAULT_MIN_HOT_ROWS = 50_000
 _HOT_SHARE = 0.002
 _SAMPLES_PER_HOT_KEY = 100
 
-# Spark gives a scan task no less than 4 MiB, though far less of a compressed file is worth a task of JSON work.
-_SCAN_TASK_BYTES = 4 << 20
+# By default Spark gives a scan task 4 to 128 MiB, though far less of a compressed file is worth a task of JSON work.
+_LEAST_SCAN_TASK_BYTES, _FULL_SCAN_TASK_BYTES = 4 << 20, 128 << 20
 _JSON_TASK_BYTES = 256 << 10
-_LEAST_GAIN_IN_TASKS = 3
+_LEAST_SPEEDUP = 3
 
 
 def min_hot_rows(spark: SparkSession) -> int:
@@ -51,16 +51,22 @@ def salt(columns: Sequence[str], salts: int) -> Column:
     return F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(salts))
 
 
-def deal_out(rows: DataFrame, size: int | None = None) -> DataFrame:
-    """Spread the rows of a Parquet scan over the cores if its files are too small to give most of them a task.
+def deal_out(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Spread the rows of a Parquet scan over the cores if one task would otherwise get far more than its share.
 
-    Reading or writing a row as JSON costs several times more than shuffling it. Large inputs are never
-    moved. A stream has no size of its own, so pass that of the files now present.
+    That happens with few small files, a few huge row groups, or a flood of copies that compress to
+    nothing. Reading or writing a row as JSON costs several times more than shuffling it. An input
+    with a full task for every core is never moved. For a stream, pass the ``files`` now present.
     """
-    size = estimated_bytes(rows) if size is None else size
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _JSON_TASK_BYTES)
-    is_narrow = tasks >= _LEAST_GAIN_IN_TASKS * max(1, ceil(size / _SCAN_TASK_BYTES))
-    return rows.repartition(tasks, "_metadata.row_index") if is_narrow else rows
+    files = rows if files is None else files
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(files)
+    tasks = min(cores, size // _JSON_TASK_BYTES)
+    if tasks < _LEAST_SPEEDUP or size >= cores * _FULL_SCAN_TASK_BYTES:
+        return rows
+    has_few_splits = tasks >= _LEAST_SPEEDUP * ceil(size / _LEAST_SCAN_TASK_BYTES)
+    if has_few_splits or tasks * _largest_task_share(files) >= _LEAST_SPEEDUP:
+        return rows.repartition(tasks, "_metadata.row_index")
+    return rows
 
 
 def as_constant(few_rows: DataFrame, column: str) -> tuple[Column, int]:
@@ -80,3 +86,9 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sampled = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     hot_keys, n_hot = as_constant(sampled.where(F.col("count") >= hot_rows * fraction), "key")
     return F.array_contains(hot_keys, key) if n_hot else None
+
+
+def _largest_task_share(rows: DataFrame) -> float:
+    """The part of the rows that the fullest task has. Counting the rows of a Parquet scan reads no column."""
+    per_task = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return per_task.select(F.max("count") / F.sum("count")).first()[0] or 0.0

@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import deal_out, estimated_bytes
+from rowtide.operators.skew import deal_out
 from rowtide.sources.folders import stream_folder
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location
@@ -46,7 +46,7 @@ class MessageSource(Protocol):
 class FolderSource:
     """Broker records kept as Parquet, in a single file or in a folder to which files are added.
 
-    A folder that is too small to give most cores a task is dealt out to them for parsing. Turn
+    A folder that would keep only a few cores busy is dealt out to them all for parsing. Turn
     ``spread`` off for a reader that does not parse.
     """
 
@@ -69,7 +69,7 @@ class FolderSource:
         return spark.read.schema(_FILE_SCHEMA).parquet(self.path)
 
     def _dealt_out(self, messages: DataFrame, present: DataFrame) -> DataFrame:
-        return deal_out(messages, estimated_bytes(present)) if self.spread else messages
+        return deal_out(messages, present) if self.spread else messages
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide import DRAIN, KafkaSource, StartOffsets
 from rowtide.operators.skew import deal_out
@@ -59,10 +60,17 @@ def test_broker_reader_gets_the_settings_as_connector_options(spark):
     }
 
 
-def test_only_an_input_of_middling_size_is_dealt_out(spark):
-    if spark.sparkContext.defaultParallelism < 3:
+def test_input_is_dealt_out_only_if_few_tasks_would_get_most_of_it(spark):
+    cores = spark.sparkContext.defaultParallelism
+    if cores < 3:
         pytest.skip("too few cores to gain from dealing out")
-    copies = stage(spark.range(1_000, numPartitions=1).selectExpr("0 AS n"))
-    assert deal_out(copies) is copies
-    assert deal_out(copies, size=1 << 40) is copies
-    assert len(rows_of(deal_out(copies, size=1 << 20), "spark_partition_id()")) >= 3
+
+    def stored(n_rows, n_files):
+        return stage(spark.range(n_rows, numPartitions=n_files).selectExpr("xxhash64(id) AS n"))
+
+    tiny, even = stored(1_000, 1), stored(250_000 * cores, cores)
+    assert deal_out(tiny) is tiny
+    assert deal_out(tiny, files=spark.range(2**50)) is tiny
+    assert deal_out(even) is even
+    for narrow in (stored(150_000, 1), stored(250_000 * cores, 1)):
+        assert deal_out(narrow).select(F.spark_partition_id()).distinct().count() >= 3
