@@ -80,7 +80,10 @@ def compact_archives(args: Namespace) -> None:
 
 
 def jobs(args: Namespace) -> None:
-    """List the ready-made jobs."""
+    """List the ready-made jobs, or explain one."""
+    if args.job:
+        print(inspect.getdoc(all_jobs()[args.job]))
+        return
     for name, job in all_jobs().items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
@@ -149,7 +152,7 @@ def _parser() -> ArgumentParser:
     command(compact_archives, _spark_options, _lake_options, _result_options).add_argument(
         "--into", required=True, help="new folder for the compacted archives"
     )
-    command(jobs)
+    command(jobs).add_argument("job", nargs="?", choices=all_jobs(), metavar="JOB", help="the job to explain")
     command(run, _spark_options, _job_options, _result_options)
     return parser
 

@@ -37,7 +37,10 @@ from rowtide.tables import FLATTENED, Table, ddl
 
 
 def initial_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish every row of the source tables once as a snapshot read, and return what an ingest reads from that."""
+    """Publish every row of the source tables once as a snapshot read, and return what an ingest reads from that.
+
+    A new replica needs the rows that existed before the log began. They travel like any other change.
+    """
 
     def messages_of(table: Table) -> DataFrame:
         rows = deal_out(read_table(spark, data_dir, f"source_{table.name}"))
@@ -51,12 +54,18 @@ def initial_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def publish_envelopes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the captured changes as keyed envelopes with tombstones, and return each message's key and payload."""
+    """Publish the captured changes as keyed envelopes with tombstones, and return each message's key and payload.
+
+    Only the declared tables are published, each on its own topic. Unusable changes are set aside in ``errors``.
+    """
     return _publish(data_dir, TABLES, work_folder(spark, work_dir))
 
 
 def publish_flattened_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the captured changes as keyed flat rows with tombstones, and return each message's key and payload."""
+    """Publish the captured changes as keyed flat rows with tombstones, and return each message's key and payload.
+
+    This form suits consumers that want plain rows. A delete becomes its old row, flagged with ``__deleted``.
+    """
     return _publish(data_dir, [table.sent_as(FLATTENED) for table in TABLES], work_folder(spark, work_dir))
 
 
@@ -77,30 +86,45 @@ def capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers' envelopes as typed events with both images, tombstones and malformed values flagged."""
+    """The customers' envelopes as typed events with both images, tombstones and malformed values flagged.
+
+    Every message gives one row, so this is the place to look at what a topic really holds.
+    """
     events = parse_messages(envelope_source(data_dir).read(spark), [CUSTOMERS])
     labelled = events.withColumn("op_label", operation_label(F.col("cdc_op")))
     return _with_images(labelled, CUSTOMERS, "cdc_op", "op_label", "src_lsn", "src_tx_id", "event_time")
 
 
 def parse_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products' flattened messages as the same typed events that envelopes give."""
+    """The products' flattened messages as the same typed events that envelopes give.
+
+    Whatever comes after parsing therefore need not know the wire format. A delete's row is its before image.
+    """
     events = parse_messages(flattened_source(data_dir).read(spark), [PRODUCTS.sent_as(FLATTENED)])
     return _with_images(events, PRODUCTS, "cdc_op", "src_table", "src_lsn", "event_time")
 
 
 def unwrap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders' envelopes as a flat change table, with deletes kept as flagged rows."""
+    """The orders' envelopes as a flat change table, with deletes kept as flagged rows.
+
+    Consumers get plain columns without parsing JSON. Tombstones stay as empty rows; unusable messages are dropped.
+    """
     return publishing.unwrap(parse_messages(envelope_source(data_dir).read(spark), [ORDERS]), ORDERS)
 
 
 def encode_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source's orders with their prices, times and dates in the forms in which they travel."""
+    """The source's orders with their prices, times and dates in the forms in which they travel.
+
+    JSON has no such types, so prices become exact text, times epoch milliseconds and dates epoch days.
+    """
     return encode_columns(read_table(spark, data_dir, "source_orders"))
 
 
 def decode_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The after images of the waiting changes in database types, with a count of the values that do not convert."""
+    """The after images of the waiting changes in database types, with a count of the values that do not convert.
+
+    A price such as ``NaN``, or a time beyond the calendar, becomes null instead of failing the job.
+    """
     changes = read_table(spark, data_dir, "order_changes").where(F.isnotnull("after"))
     target = StructType.fromDDL(ddl(in_database_types(DELIVERED_ORDERS)))
     return decode_columns(changes.select("partition", "offset", "after.*"), target)

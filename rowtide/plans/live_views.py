@@ -18,7 +18,10 @@ from rowtide.streaming.totals import ChangeRates, LiveTotals
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Running counts of inserts, updates, deletes and rejects per table in five-minute windows."""
+    """Running counts of inserts, updates, deletes and rejects per table in five-minute windows.
+
+    Windows go by arrival at the broker. A late message is added to its own window and never dropped.
+    """
     work = work_folder(spark, work_dir)
     rates = ChangeRates(work / "rates")
     drain_events(envelope_source(data_dir), TABLES, rates.write, work)
@@ -26,7 +29,10 @@ def stream_change_rates(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def stream_dedup_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A feed with each order change exactly once, however often and however late it was delivered."""
+    """A feed with each order change exactly once, however often and however late it was delivered.
+
+    This is for consumers that cannot cope with repeats, such as counters and notifications.
+    """
     work = work_folder(spark, work_dir)
     feed = DistinctFeed(work / "feed", ORDERS)
     drain_events(envelope_source(data_dir), [ORDERS], feed.write, work)
@@ -34,7 +40,10 @@ def stream_dedup_changes(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Each customer's live orders, with their total quantity and value."""
+    """Each customer's live orders, with their total quantity and value.
+
+    Each batch takes back what its updates and deletes replace, so the totals never have to be summed again.
+    """
     work = work_folder(spark, work_dir)
     sums = {
         "total_quantity": F.col("quantity").cast("long"),
@@ -46,7 +55,10 @@ def stream_customer_totals(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def stream_price_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The periods in which each product kept its price, corrected when changes come late."""
+    """The periods in which each product kept its price, corrected when changes come late.
+
+    Updates that leave the price alone do not start a period, and a delete ends one.
+    """
     work = work_folder(spark, work_dir)
     prices = ColumnHistory(work, PRODUCTS, ["price"])
     drain_events(envelope_source(data_dir), [PRODUCTS], prices.write, work)
@@ -54,7 +66,10 @@ def stream_price_history(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def stream_tombstone_matching(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Each tombstone with the delete that it follows, if that came within the hour before."""
+    """Each tombstone with the delete that it follows, if that came within the hour before.
+
+    A tombstone without its delete means that the delete was lost, and that the row lives on in the replica.
+    """
     work = work_folder(spark, work_dir)
     matches = TombstoneMatches(work, TABLES)
     drain_messages(envelope_source(data_dir, for_parsing=False), topics_of(TABLES), matches.write, work)

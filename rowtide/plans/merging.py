@@ -40,14 +40,21 @@ logger = logging.getLogger(__name__)
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upsert with the highest log position for every key of every table."""
+    """The upsert with the highest log position for every key of every table.
+
+    This is the reduction before an unguarded merge. Deletes play no part, and ties go to the later message.
+    """
     upserts = changes_of(spark, data_dir, *TABLES).where(~is_delete())
     narrow = upserts.select("table_name", "after.id", "cdc_op", "src_lsn", "cdc_ts_ms", "partition", "offset")
     return keep_latest(narrow, ["id", "table_name"], log_order())
 
 
 def apply_change_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the waiting inserts, updates and deletes to a copy of the stored orders, ignoring stale ones."""
+    """Apply the waiting inserts, updates and deletes to a copy of the stored orders, ignoring stale ones.
+
+    A key's last change takes effect only if it is later than the stored row, so applying a batch
+    twice is harmless. The batch's counts are logged.
+    """
     events, state = waiting_order_events(spark, data_dir), _stored_orders(data_dir, work_folder(spark, work_dir))
     counts, _ = concurrently(spark, merge_counts(events, ORDERS.keys).first, lambda: state.merge(events))
     logger.info("applied %d events: %d upserted keys, %d deleted keys", *counts)
@@ -55,7 +62,10 @@ def apply_change_batch(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def evolve_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge under a declaration that has gained ``delivery_date``; rows that no change touches read null for it."""
+    """Merge under a declaration that has gained ``delivery_date``; rows that no change touches read null for it.
+
+    The table stays wider for all later reads and merges. A column that changed its type would be refused.
+    """
     state = _stored_orders(data_dir, work_folder(spark, work_dir), DELIVERED_ORDERS)
     state.merge(waiting_order_events(spark, data_dir))
     return state.read()
@@ -67,7 +77,10 @@ def register_and_query_state(
     work_dir: str | None = None,
     query: str = f"SELECT * FROM {DEFAULT_DATABASE}.orders ORDER BY id LIMIT 100",
 ) -> DataFrame:
-    """Register the stored orders in the catalog, merge the waiting changes, and answer SQL on the table's name."""
+    """Register the stored orders in the catalog, merge the waiting changes, and answer SQL on the table's name.
+
+    The name always shows the newest live rows. The default query previews the 100 lowest ids.
+    """
     state = _stored_orders(data_dir, work_folder(spark, work_dir), database=DEFAULT_DATABASE)
     state.merge(waiting_order_events(spark, data_dir))
     return spark.sql(query)
@@ -92,14 +105,21 @@ def catch_up_stored_state(
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the stored orders with each key's latest upsert in place of, or in addition to, its row."""
+    """Write the stored orders with each key's latest upsert in place of, or in addition to, its row.
+
+    Log positions are not compared with the stored row, which suits changes that are known to be
+    newer. :func:`apply_change_batch` is the guarded form.
+    """
     rows = upsert_rows(waiting_order_events(spark, data_dir), ORDERS)
     merged = upsert(read_table(spark, data_dir, "stored_orders"), rows, ORDERS.keys)
     return write_table(merged, work_folder(spark, work_dir) / ORDERS.name)
 
 
 def hard_delete(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the stored orders without every row whose key a waiting change deletes."""
+    """Write the stored orders without every row whose key a waiting change deletes.
+
+    The keys are joined and never collected, so there can be any number of them. That number is logged.
+    """
     keys, work = delete_keys(waiting_order_events(spark, data_dir), ORDERS), work_folder(spark, work_dir)
     remaining = remove_keys(read_table(spark, data_dir, "stored_orders"), keys)
     written, n_keys = concurrently(spark, lambda: write_table(remaining, work / ORDERS.name), keys.count)
@@ -108,7 +128,10 @@ def hard_delete(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def soft_delete_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Keep a customers table in which deleted rows stay, flagged, with their last known values."""
+    """Keep a customers table in which deleted rows stay, flagged, with their last known values.
+
+    Reports on old orders can then still name a customer who has since been deleted.
+    """
     work, table = work_folder(spark, work_dir), CUSTOMERS.sent_as(FLATTENED)
     customers = SoftDeleteTable(work / table.name, table)
     drain_events(flattened_source(data_dir), [table], customers.write, work)

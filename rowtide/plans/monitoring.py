@@ -30,7 +30,10 @@ KEY_COLUMNS = {"orders": ["id", "customer_id", "product_id"], "customers": ["id"
 
 
 def topic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, tombstones, repeats, bytes and offsets per topic and partition."""
+    """Messages, tombstones, repeats, bytes and offsets per topic and partition.
+
+    This shows uneven partitions, oversized values and topics that have gone quiet. A repeated row counts once.
+    """
     return metrics.partition_traffic(raw_messages(spark, data_dir))
 
 
@@ -54,12 +57,18 @@ def reader_backlog(spark: SparkSession, data_dir: str, now: datetime = RETENTION
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events, distinct upserted keys and distinct deleted keys of each micro-batch of order changes."""
+    """The events, distinct upserted keys and distinct deleted keys of each micro-batch of order changes.
+
+    The gap between events and keys is the work that deduplication saves the merge.
+    """
     return metrics.merge_counts(waiting_order_events(spark, data_dir), ORDERS.keys, by=["batch_id"])
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source transactions behind the changes, and how many changes each has lost on the way."""
+    """The source transactions behind the changes, and how many changes each has lost on the way.
+
+    A transaction can span tables, so one with missing changes leaves their states inconsistent with each other.
+    """
     return metrics.transactions(changes_of(spark, data_dir, *TABLES), shared_keys(TABLES))
 
 
@@ -74,7 +83,10 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replication_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail delay from database commit to broker arrival, per table and day."""
+    """The median and tail delay from database commit to broker arrival, per table and day.
+
+    No replica can be fresher than this. The quantiles are estimates; the count and the maximum are exact.
+    """
     return metrics.lag_quantiles(changes_of(spark, data_dir, *TABLES))
 
 
@@ -96,12 +108,18 @@ def embedded_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source columns that the declarations drop, and declared columns that arrive with another type."""
+    """Source columns that the declarations drop, and declared columns that arrive with another type.
+
+    The first kind is lost silently and the second sends messages to the dead letters. Both call for a new declaration.
+    """
     return schemas.drifted_columns(envelope_source(data_dir).read(spark), TABLES)
 
 
 def redelivered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes that were delivered at more than one position, and whether the copies disagree."""
+    """Changes that were delivered at more than one position, and whether the copies disagree.
+
+    Equal copies are normal after a connector restarts. Copies that disagree mean that arrival order decides a row.
+    """
     return audits.redeliveries(changes_of(spark, data_dir, *TABLES), shared_keys(TABLES))
 
 
@@ -116,7 +134,10 @@ def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that are missing, extra or different when the replica is compared with the source's snapshot."""
+    """Rows that are missing, extra or different when the replica is compared with the source's snapshot.
+
+    This finds lost messages and edits that bypassed the log. Only changes committed before the snapshot count.
+    """
     committed = changes_of(spark, data_dir, *TABLES).where(F.col("src_ts_ms") < SNAPSHOT.taken_at_ms)
     sources = {table.name: read_table(spark, data_dir, f"source_{table.name}") for table in TABLES}
     return audits.reconcile(committed, TABLES, sources)

@@ -21,7 +21,10 @@ from rowtide.storage import stage_by
 
 
 def live_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders are live in each status, and what those with a readable price are worth."""
+    """How many orders are live in each status, and what those with a readable price are worth.
+
+    This goes from raw messages to an answer in one query, with no stored state. The sums are exact decimals.
+    """
     orders = live_rows(changes_of(spark, data_dir, ORDERS), ORDERS.keys, "after.status", "after.total_price")
     priced = orders.withColumn("price", from_wire(F.col("total_price"), PRICE).cast("decimal(38, 2)"))
     return priced.groupBy("status").agg(
@@ -30,7 +33,10 @@ def live_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every live order with its live customer's name and email and its live product's name, category and price."""
+    """Every live order with its live customer's name and email and its live product's name, category and price.
+
+    An order whose customer or product is gone is kept, with nulls, so totals over this table stay whole.
+    """
     of_order = ["customer_id", "product_id", "quantity", "total_price", "status"]
     used = fields_of("after", [*of_order, "name", "email", "category", "price"])
     orders, customers, products = _split_by_table(live_rows(changes_of(spark, data_dir, *TABLES), ["id"], *used))
@@ -42,7 +48,10 @@ def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live orders that name a customer or a product that was deleted or never seen."""
+    """Live orders that name a customer or a product that was deleted or never seen.
+
+    Tables are replicated apart from each other, so nothing but such a check enforces their foreign keys.
+    """
     rows = last_changes(changes_of(spark, data_dir, *TABLES), ["id"], "after.customer_id", "after.product_id")
     orders, customers, products = _split_by_table(rows)
 
@@ -57,7 +66,10 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 1, 3, tzinfo=UTC)) -> DataFrame:
-    """The orders table as it stood in the source at a past moment."""
+    """The orders table as it stood in the source at a past moment.
+
+    Commit time decides, not arrival, so a report can be reproduced even though its changes came late.
+    """
     return history.state_as_of(changes_of(spark, data_dir, ORDERS), ORDERS, epoch_millis(moment))
 
 
@@ -67,28 +79,43 @@ def net_changes(
     start: datetime = datetime(2025, 1, 2, tzinfo=UTC),
     end: datetime = datetime(2025, 1, 5, tzinfo=UTC),
 ) -> DataFrame:
-    """One insert, update or delete per order that takes a copy from the start of a period to its end."""
+    """One insert, update or delete per order that takes a copy from the start of a period to its end.
+
+    An incremental load applies these instead of every change. Changes that cancel out give no row.
+    """
     return history.net_effect(changes_of(spark, data_dir, ORDERS), ORDERS, epoch_millis(start), epoch_millis(end))
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every customer, with the span in which it held."""
+    """Every version of every customer, with the span in which it held.
+
+    This is a slowly changing dimension of type 2. A deleted customer has no current version.
+    """
     return history.row_versions(changes_of(spark, data_dir, CUSTOMERS), CUSTOMERS)
 
 
 def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns each order update changed, from what and to what."""
+    """Which columns each order update changed, from what and to what.
+
+    Updates rarely carry the old row, so each is compared with the order's preceding change.
+    """
     return history.column_changes(changes_of(spark, data_dir, ORDERS), ORDERS)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and for how many orders, one status followed another."""
+    """How often, and for how many orders, one status followed another.
+
+    A current-state table has forgotten these steps. They show the paths that orders really take.
+    """
     moves = history.value_transitions(changes_of(spark, data_dir, ORDERS), ORDERS, "status")
     return moves.toDF("from_status", "to_status", "n_transitions", "n_orders")
 
 
 def order_price_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new order with its product's price and stock flag as they stood at the order's log position."""
+    """Each new order with its product's price and stock flag as they stood at the order's log position.
+
+    Joining to the current product would give today's price for an old order.
+    """
     inserts = changes_of(spark, data_dir, ORDERS, operations=[INSERT]).where(F.isnotnull("src_lsn"))
     copies = inserts.selectExpr("after.id AS order_id", "src_lsn", "after.product_id", "offset", "partition")
     orders = keep_latest(copies, ["order_id", "src_lsn"], log_order()).select(
@@ -107,7 +134,10 @@ def order_price_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a customer's id, with the id that the customer ended up with."""
+    """Every change of a customer's id, with the id that the customer ended up with.
+
+    Data that still holds an old id can be resolved with this, however many times the id has changed since.
+    """
     return follow_chains(key_changes(changes_of(spark, data_dir, CUSTOMERS, operations=[INSERT, DELETE]), "id"))
 
 

@@ -32,7 +32,10 @@ def archive_daily_counts(
     first: date = date(2024, 12, 30),
     last: date = date(2025, 1, 2),
 ) -> DataFrame:
-    """Bring the archives up to date, then count events and transactions per table, day and operation in a range."""
+    """Bring the archives up to date, then count events and transactions per table, day and operation in a range.
+
+    A change counts for the day on which it was captured, however late it came. Only those days' files are read.
+    """
     ingest = draining_ingest(envelope_source(data_dir), TABLES, work_folder(spark, work_dir), outputs=[ARCHIVE]).run()
     days = stack_by_name({name: each.read_dates(first, last) for name, each in ingest.archives.items()}, "table_name")
     return days.groupBy("table_name", event_date().alias("event_date"), "op_label").agg(
@@ -41,7 +44,10 @@ def archive_daily_counts(
 
 
 def rebuild_state_from_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild the products from their archive alone, recovering ``weight_grams``, which was never declared."""
+    """Rebuild the products from their archive alone, recovering ``weight_grams``, which was never declared.
+
+    The archive keeps each message's whole text, so a column can be declared long after the broker has dropped it.
+    """
     work = work_folder(spark, work_dir)
     ingest = draining_ingest(envelope_source(data_dir), [PRODUCTS], work, outputs=[ARCHIVE]).run()
     rebuilt = StateTable(work / f"{STATE}/{PRODUCTS.name}", PRODUCTS.widened(weight_grams="int"))
@@ -66,7 +72,10 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str, work_dir: str |
 def topic_retention(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime = RETENTION_CLOCK
 ) -> DataFrame:
-    """Write the stored messages that their topic's retention still keeps, and list them with their sizes."""
+    """Write the stored messages that their topic's retention still keeps, and list them with their sizes.
+
+    Each topic's period comes from ``topic_settings``, and a message's age from its arrival at the broker.
+    """
     kept = retained_messages(raw_messages(spark, data_dir), read_table(spark, data_dir, "topic_settings"), now)
     return write_topics(kept, work_folder(spark, work_dir) / "topics").select(
         *POSITION, F.col("timestamp").alias("kafka_ts"), F.octet_length("value").cast("long").alias("value_bytes")
@@ -117,12 +126,18 @@ def replay_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None
 def expire_dead_letters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime = RETENTION_CLOCK
 ) -> DataFrame:
-    """Write the dead letters of the last 60 days as a new log, and return it."""
+    """Write the dead letters of the last 60 days as a new log, and return it.
+
+    Dead letters hold raw row data and would otherwise pile up for ever. Each is aged from when it failed.
+    """
     log = DeadLetterLog(work_folder(spark, work_dir) / DEAD_LETTERS)
     log.create(retained_letters(read_table(spark, data_dir, "stored_dead_letters"), now))
     return log.read()
 
 
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages failed per day, topic and reason, and how many of them were only tombstones."""
+    """How many messages failed per day, topic and reason, and how many of them were only tombstones.
+
+    Tombstones are expected after every delete. A rise in the rest points at a schema change or a broken producer.
+    """
     return summarize_letters(read_table(spark, data_dir, "stored_dead_letters"))

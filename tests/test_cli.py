@@ -1,5 +1,6 @@
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -45,6 +46,14 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.split()[0] for line in lines] == list(all_jobs())
     assert all(line.endswith(".") for line in lines)
 
+    main(["jobs", "orphan_orders"])
+    assert "foreign keys" in capsys.readouterr().out
+
+
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
 
 @pytest.mark.parametrize(
     "arguments",
