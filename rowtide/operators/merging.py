@@ -55,12 +55,14 @@ def live_rows(changes: DataFrame, keys: Sequence[str], *columns: Column | str) -
     return last_changes(changes, keys, *columns).where(~is_delete())
 
 
-def changed_row(table: Table) -> list[Column | str]:
-    """A select list for the row that a valid change leaves: its after image, or for a delete only its key."""
+def changed_row(table: Table) -> list[Column]:
+    """A select list for the row that a valid change leaves: its after image, or for a delete only its key.
+
+    The casts undo the text that tables parsed together use for a column whose type they disagree on.
+    """
     image, survives = F.col("image"), ~is_delete()
-    return [
-        f"image.{name}" if name in table.keys else F.when(survives, image[name]).alias(name) for name in table.columns
-    ]
+    values = {name: image[name].cast(kind) for name, kind in table.columns.items()}
+    return [(value if name in table.keys else F.when(survives, value)).alias(name) for name, value in values.items()]
 
 
 def audit_columns() -> list[Column]:

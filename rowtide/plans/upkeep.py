@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.changes import is_valid, row_image
-from rowtide.operators.dead_letters import STILL_DEAD, judge_again, summarize_letters
+from rowtide.operators.dead_letters import STILL_DEAD, summarize_letters
 from rowtide.operators.parsing import parse_messages
 from rowtide.operators.positions import POSITION
 from rowtide.operators.retention import retained_letters, retained_messages
@@ -17,12 +17,11 @@ from rowtide.plans.running import draining_ingest, work_folder
 from rowtide.plans.shop import CUSTOMERS, PRODUCTS, RETENTION_CLOCK, TABLES, envelope_source, raw_messages, read_table
 from rowtide.sinks.archive import Archive, event_date
 from rowtide.sinks.archive_upkeep import erase_deleted
-from rowtide.sinks.dead_letters import DeadLetterLog
+from rowtide.sinks.dead_letters import DEAD_LETTERS, DeadLetterLog, replay
 from rowtide.sinks.lake import ARCHIVE, STATE
 from rowtide.sinks.messages import write_topics
 from rowtide.sinks.state import StateTable
 from rowtide.storage import scratch_folder, scratch_scope, write_table
-from rowtide.streaming.ingest import DEAD_LETTERS
 
 
 def archive_daily_counts(
@@ -107,14 +106,8 @@ def replay_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None
 
     Recovered changes go to ``recovered`` as events that a state table can merge; the rest form a new log.
     """
-    work, is_dead = work_folder(spark, work_dir), F.col("outcome") == STILL_DEAD
-    remaining = DeadLetterLog(work / DEAD_LETTERS)
-    judged = judge_again(read_table(spark, data_dir, "stored_dead_letters"), TABLES).persist()
-    try:
-        recovered = write_table(judged.where(~is_dead).select("outcome", "event.*"), work / "recovered")
-        remaining.create(judged.where(is_dead).select("letter.*"))
-    finally:
-        judged.unpersist()
+    letters = read_table(spark, data_dir, "stored_dead_letters")
+    recovered, remaining = replay(letters, TABLES, work_folder(spark, work_dir))
     return stack(
         [
             recovered.select(*POSITION, "outcome", "image.id", "cdc_op", "src_lsn"),

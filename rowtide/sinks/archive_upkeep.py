@@ -6,7 +6,6 @@ Switching readers over and retiring the old folder is left to whoever owns it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 from math import ceil
 
@@ -20,9 +19,10 @@ from rowtide.operators.joins import lookup_join
 from rowtide.operators.merging import keep_latest
 from rowtide.operators.positions import POSITION
 from rowtide.operators.skew import hot_key_test
-from rowtide.operators.stacking import stack, stack_by_name
+from rowtide.operators.stacking import stack
 from rowtide.sinks.archive import DATE_PARTITIONS, Archive, event_date
-from rowtide.storage import Location, stage
+from rowtide.sinks.lake import Lake
+from rowtide.storage import stage
 from rowtide.tables import Table
 
 TARGET_FILE_BYTES = 128 << 20
@@ -44,17 +44,16 @@ def compact(old: Archive, new: Archive, target_file_bytes: int = TARGET_FILE_BYT
     new.create(rows.repartitionByRange(pieces, *layout).withColumn("copy", copy_number).where("copy = 1"))
 
 
-def compact_all(archives: Mapping[str, Archive], target: Location) -> DataFrame:
-    """Compact each table's archive into ``<target>/<table>``, and report per day what is left and what was dropped."""
-    compacted = {name: Archive(target / name, archive.file_format) for name, archive in archives.items()}
-    concurrently(target.spark, *(partial(compact, archives[name], compacted[name]) for name in archives))
+def compact_all(old: Lake, new: Lake) -> DataFrame:
+    """Compact each table's archive, and report per table and day what is left and what was dropped."""
+    copies = (partial(compact, archive, new.archives[name]) for name, archive in old.archives.items())
+    concurrently(old.location.spark, *copies)
 
-    def rows_of(tables: Mapping[str, Archive], *columns: Column) -> DataFrame:
-        rows = stack_by_name({name: archive.read() for name, archive in tables.items()}, "table_name")
-        return rows.select("table_name", event_date().alias("event_date"), *columns)
+    def rows_of(lake: Lake, *columns: Column) -> DataFrame:
+        return lake.read_archives().select("table_name", event_date().alias("event_date"), *columns)
 
-    before = rows_of(archives, F.lit(True).alias("was_there"))
-    after = rows_of(compacted, F.lit(True).alias("is_kept"), F.octet_length("raw_value").alias("bytes"))
+    before = rows_of(old, F.lit(True).alias("was_there"))
+    after = rows_of(new, F.lit(True).alias("is_kept"), F.octet_length("raw_value").alias("bytes"))
     return (
         stack([before, after])
         .groupBy("table_name", "event_date")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.changes import is_valid
+from rowtide.operators.dead_letters import STILL_DEAD, judge_again
 from rowtide.operators.parsing import DECODED_COLUMNS
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
-from rowtide.storage import Location
+from rowtide.storage import Location, write_table
+from rowtide.tables import Table
 
+DEAD_LETTERS = "dlq"
 DEAD_LETTER_COLUMNS = {**DECODED_COLUMNS, "failed_at": "timestamp", "failure_reason": "string"}
 UNREADABLE = "null_value_or_parse_error"
 
@@ -30,3 +35,19 @@ class DeadLetterLog(AppendLog):
         reason = F.when(F.col("is_tombstone") | F.col("is_malformed"), UNREADABLE).otherwise(F.col("failure_reason"))
         letters = events.where(~is_valid()).withColumns({"failed_at": F.col("processed_at"), "failure_reason": reason})
         self.append(letters.hint("rebalance"), batch)
+
+
+def replay(letters: DataFrame, tables: Sequence[Table], target: Location) -> tuple[DataFrame, DeadLetterLog]:
+    """Judge letters again, and return the two outputs that this writes below a folder.
+
+    ``recovered`` holds events that a state table can merge, each with the wire format that fitted
+    as its ``outcome``. ``dlq`` is a new log of the rest, with one letter per message.
+    """
+    is_dead, remaining = F.col("outcome") == STILL_DEAD, DeadLetterLog(target / DEAD_LETTERS)
+    judged = judge_again(letters, tables).persist()
+    try:
+        recovered = write_table(judged.where(~is_dead).select("outcome", "event.*"), target / "recovered")
+        remaining.create(judged.where(is_dead).select("letter.*"))
+    finally:
+        judged.unpersist()
+    return recovered, remaining

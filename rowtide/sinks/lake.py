@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
+from rowtide.operators.stacking import stack_by_name
 from rowtide.sinks.archive import Archive
 from rowtide.sinks.catalog import DEFAULT_DATABASE
 from rowtide.sinks.state import StateTable
@@ -33,3 +36,7 @@ class Lake:
             name: StateTable(location / f"{STATE}/{name}", table, database, state_format)
             for name, table in by_name.items()
         }
+
+    def read_archives(self) -> DataFrame:
+        """The rows of all archives, each with its ``table_name``."""
+        return stack_by_name({name: archive.read() for name, archive in self.archives.items()}, "table_name")

@@ -14,7 +14,7 @@ from rowtide.operators.parsing import parse_messages
 from rowtide.operators.skew import estimated_bytes
 from rowtide.sinks.batches import Batch, BatchWriter
 from rowtide.sinks.catalog import DEFAULT_DATABASE
-from rowtide.sinks.dead_letters import DeadLetterLog
+from rowtide.sinks.dead_letters import DEAD_LETTERS, DeadLetterLog
 from rowtide.sinks.lake import ARCHIVE, STATE, Lake
 from rowtide.sources.folders import cacheable_bytes
 from rowtide.sources.messages import MessageSource
@@ -25,7 +25,6 @@ from rowtide.tables import Table
 
 logger = logging.getLogger(__name__)
 
-DEAD_LETTERS = "dlq"
 ALL_OUTPUTS = (ARCHIVE, STATE, DEAD_LETTERS)
 
 

@@ -4,49 +4,115 @@ from pathlib import Path
 
 import pytest
 
+from rowtide import Lake
 from rowtide.cli import main
 from rowtide.plans.index import all_jobs
-from tests.support.messages import NOTES, deliver, note, on_topic
+from rowtide.sinks.dead_letters import DeadLetterLog
+from tests.support.messages import NOTES, deliver, envelope, note, on_topic
 from tests.support.spark import bag, rows_of
 
+VALUES = [
+    note("c", 1, key=1),
+    envelope("c", {"id": 2, "text": "two", "stars": 5}, 2),
+    note("d", 3, key=1),
+    None,
+    '{"payload":{"id":3,"text":"flattened","__op":"c","__lsn":4}}',
+]
 
-def test_declared_table_is_ingested_compacted_and_queried(spark, tmp_path, capsys):
-    def at(name):
-        return str(tmp_path / name)
 
-    values = [note("c", 1, 1), note("c", 2, 2), note("d", 3, 1), None]
-    for message in on_topic(replace(NOTES, server="east"), values)[1:]:
-        deliver(tmp_path / "inbox", [message])
-    (tmp_path / "tables.json").write_text(json.dumps([{"name": "notes", "columns": NOTES.columns}]))
-    lake = ["--target-path", at("lake"), "--tables", at("tables.json"), "--server", "east"]
-    paths = ["--checkpoint-path", at("checkpoints"), "--dead-letter-path", at("dlq"), "--progress-path", at("progress")]
+def rowtide(*arguments):
+    main([str(argument) for argument in arguments])
 
-    main(["ingest", "--source", at("inbox"), *lake, *paths, "--drain", "--batch-cap", "2", "--database", ""])
-    progress = spark.read.parquet(at("progress")).where("output = 'raw/notes'")
-    assert rows_of(progress, "batch_id", "rows_read") == bag((0, 2), (1, 1))
-    assert rows_of(spark.read.json(at("dlq")), "offset") == bag((3,))
 
-    main(["compact-states", *lake, "--database", "", "--forget-deletes-below", "100"])
-    main(["query", *lake, "--database", "shown", "SELECT concat('note ', id, ' is ', text) FROM shown.notes"])
-    assert "note 2 is c@2" in capsys.readouterr().out
+def declare(file, *tables):
+    file.write_text(json.dumps([{"name": table.name, "columns": table.columns} for table in tables]))
+    return file
 
-    main(["compact-archives", *lake, "--into", at("compacted"), "--output", at("report")])
-    assert rows_of(spark.read.parquet(at("report")), "table_name", "n_rows") == bag(("notes", 2))
+
+@pytest.fixture(scope="module")
+def ingested(spark, tmp_path_factory):
+    """A folder with the outputs of an ingest of the values, which came in one file each."""
+    root = tmp_path_factory.mktemp("ingested")
+    for message in on_topic(replace(NOTES, server="east"), VALUES):
+        deliver(root / "inbox", [message])
+    paths = [f"--{name}-path={root / name}" for name in ("target", "checkpoint", "dead-letter", "progress")]
+    tables = ["--tables", declare(root / "tables.json", NOTES), "--server", "east"]
+    rowtide("ingest", "--source", root / "inbox", *paths, *tables, "--drain", "--batch-cap", 3, "--database", "")
+    return root
+
+
+@pytest.fixture
+def lake(ingested):
+    return ["--target-path", ingested / "target", "--tables", ingested / "tables.json", "--server", "east"]
+
+
+def test_ingest_keeps_to_the_batch_cap_and_logs_its_progress(spark, ingested):
+    progress = spark.read.parquet(str(ingested / "progress")).where("output = 'raw/notes'")
+    assert rows_of(progress, "batch_id", "rows_read") == bag((0, 3), (1, 2))
+    assert rows_of(spark.read.json(str(ingested / "dead-letter")), "offset") == bag((3,), (4,))
+
+
+def test_compacted_state_is_queried_by_name(lake, capsys):
+    rowtide("compact-states", *lake, "--forget-deletes-below", 100)
+    stale = capsys.readouterr().out.split()
+    assert stale and all(Path(path).is_dir() for path in stale)
+    rowtide("query", *lake, "--database", "shown", "SELECT concat('note ', id, ' is ', text) FROM shown.notes")
+    assert "note 2 is two" in capsys.readouterr().out
+
+
+def test_rebuilt_state_has_a_column_that_was_declared_late(lake, folder, tmp_path):
+    wider = declare(tmp_path / "wider.json", NOTES.widened(stars="int"))
+    rowtide("rebuild-states", *lake, "--tables", wider, "--into", tmp_path / "new")
+    assert rows_of(Lake(folder / "new", [NOTES]).states["notes"].read(), "id", "stars") == bag((2, 5))
+
+
+def test_archives_are_compacted_and_reported_on(spark, lake, tmp_path):
+    rowtide("compact-archives", *lake, "--into", tmp_path / "new", "--output", tmp_path / "report")
+    assert rows_of(spark.read.parquet(str(tmp_path / "report")), "sum(n_rows)", "sum(n_removed)") == bag((4, 0))
+
+
+def test_deleted_rows_are_erased_from_a_copy_of_the_archive(lake, folder, tmp_path):
+    rowtide("erase-deleted", *lake, "--into", tmp_path / "new")
+    erased = Lake(folder / "new", [NOTES]).read_archives().where("raw_value IS NULL")
+    assert rows_of(erased, "offset") == bag((0,), (2,))
+
+
+def test_replayed_letter_reaches_its_state_in_its_own_types(spark, ingested, lake, folder, tmp_path):
+    disagreeing = replace(NOTES, name="codes", columns={"id": "string"})
+    tables = declare(tmp_path / "more.json", NOTES, disagreeing)
+    letters = ["--dead-letter-path", ingested / "dead-letter", "--into", tmp_path / "new"]
+    rowtide("replay-dead-letters", *lake, "--tables", tables, "--database", "replayed", *letters)
+    assert rows_of(spark.table("replayed.notes"), "id", "text") == bag((2, "two"), (3, "flattened"))
+    assert rows_of(DeadLetterLog(folder / "new/dlq").read(), "offset") == bag((3,))
+
+
+@pytest.mark.parametrize("days, n_kept", [(1, 2), (0, 0)])
+def test_dead_letters_expire_by_the_clock(ingested, folder, tmp_path, days, n_kept):
+    letters = ["--dead-letter-path", ingested / "dead-letter", "--into", tmp_path / "new"]
+    rowtide("expire-dead-letters", *letters, "--days", days)
+    assert DeadLetterLog(folder / "new").read().count() == n_kept
+
+
+def test_copy_needs_a_lake_to_read_and_a_new_folder_to_write(lake, tmp_path):
+    with pytest.raises(SystemExit, match="exists already"):
+        rowtide("rebuild-states", *lake, "--into", tmp_path)
+    with pytest.raises(SystemExit, match="nothing has been ingested"):
+        rowtide("rebuild-states", "--target-path", tmp_path / "missing", "--into", tmp_path / "new")
 
 
 def test_job_writes_its_result_and_keeps_its_outputs(spark, awkward_shop, tmp_path):
-    folders = ["--data-dir", str(awkward_shop), "--work-dir", str(tmp_path), "--output", str(tmp_path / "result")]
-    main(["run", "hard_delete", *folders])
-    assert spark.read.parquet(str(tmp_path / "result")).count() == spark.read.parquet(str(tmp_path / "orders")).count()
+    rowtide("run", "hard_delete", "--data-dir", awkward_shop, "--work-dir", tmp_path, "--output", tmp_path / "result")
+    result, kept = (spark.read.parquet(str(tmp_path / name)) for name in ("result", "orders"))
+    assert rows_of(result, "id") == rows_of(kept, "id") != bag()
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
-    main(["jobs"])
+    rowtide("jobs")
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(all_jobs())
     assert all(line.endswith(".") for line in lines)
 
-    main(["jobs", "orphan_orders"])
+    rowtide("jobs", "orphan_orders")
     assert "foreign keys" in capsys.readouterr().out
 
 
@@ -68,5 +134,5 @@ def test_readme_lists_every_job():
 )
 def test_wrong_arguments_end_with_a_message(arguments):
     with pytest.raises(SystemExit) as stop:
-        main(arguments)
+        rowtide(*arguments)
     assert stop.value.code

@@ -2,6 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from rowtide import Lake
 from rowtide.operators.dead_letters import STILL_DEAD, judge_again
 from rowtide.operators.positions import DataLossError, missing_offsets, silences
 from rowtide.operators.retention import retained_messages
@@ -21,16 +22,17 @@ MILLISECOND = timedelta(milliseconds=1)
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("copies", [2, 30], ids=["few repeats", "flood of repeats"])
 def test_compaction_drops_repeated_positions_and_nothing_else(spark, folder, copies):
-    archive, events = Archive(folder / "raw"), events_of(spark, NOTES, [note("c", 1), note("c", 1), "broken"])
+    old, new = Lake(folder / "old", [NOTES]), Lake(folder / "new", [NOTES])
+    archive, events = old.archives["notes"], events_of(spark, NOTES, [note("c", 1), note("c", 1), "broken"])
     archive.write(events, Batch("load", 0))
     first_copies = rows_of(archive.read())
     archive.write(events.selectExpr("*", f"explode(sequence(2, {copies}))"), Batch("load", 1))
 
-    report = compact_all({"notes": archive}, folder / "compacted")
+    report = compact_all(old, new)
     assert rows_of(report, "event_date", "n_rows", "n_removed") == bag(
         (NOON.date(), 2, 2 * (copies - 1)), (None, 1, copies - 1)
     )
-    assert rows_of(Archive(folder / "compacted/notes").read()) == first_copies
+    assert rows_of(new.archives["notes"].read()) == first_copies
     assert archive.read().count() == 3 * copies
 
 
