@@ -92,16 +92,22 @@ class KeyedTable:
 
         The match comes before the combining, so a lookup of few keys does not shuffle the table.
         """
-        parts = self.parts()
-        if not parts:
-            raise FileNotFoundError(f"no table at {self.location.path}")
+        parts = self._existing_parts()
         rows = self._scan(parts, parts[-1].schema)
         if matching is not None:
             rows = with_keys(rows, matching)
         return rows if len(parts) == 1 else self._combine(rows)
 
-    def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Combine rows into the table, unless ``batch`` is a replay. New columns widen the table."""
+    def read_uncombined(self) -> DataFrame:
+        """The rows of all folders, without any shuffle. A key can occur once in each."""
+        parts = self._existing_parts()
+        return self._scan(parts, parts[-1].schema)
+
+    def write(self, rows: DataFrame, batch: Batch | None = None, unique: bool = False) -> None:
+        """Combine rows into the table, unless ``batch`` is a replay. New columns widen the table.
+
+        Rows that are ``unique`` by key are not shuffled, unless older folders are folded in with them.
+        """
         if batch is not None and self.has(batch):
             return
         parts = self.parts()
@@ -109,7 +115,7 @@ class KeyedTable:
         if parts:
             stored = self._scan(folded, widen_schema(parts[-1].schema, rows.schema))
             rows = stored.unionByName(rows, allowMissingColumns=True)
-        self._commit(self._combine(rows), parts, folded, batch)
+        self._commit(rows if unique and not folded else self._combine(rows), parts, folded, batch)
 
     def rewrite(self, keep: str = "true") -> None:
         """Fold the whole table into one folder, which is the fastest to read, leaving out rows that fail ``keep``."""
@@ -146,6 +152,11 @@ class KeyedTable:
         spark, paths = self.location.spark, [part.location.path for part in parts]
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
+    def _existing_parts(self) -> list[Part]:
+        if parts := self.parts():
+            return parts
+        raise FileNotFoundError(f"no table at {self.location.path}")
+
     def _names(self) -> list[re.Match[str]]:
         return [name for name in map(_PART_NAME.fullmatch, self.location.names()) if name]
 
@@ -154,3 +165,8 @@ class KeyedTable:
         if name.string not in self._known and folder.is_complete():
             self._known.setdefault(name.string, Part(folder, int(name["first"]), int(name["last"]), name["batch"]))
         return self._known.get(name.string)
+
+
+def distinct_rows_table(location: Location, sorted_by: str) -> KeyedTable:
+    """A table that remembers every distinct row, in few files, of which a filter on ``sorted_by`` skips most."""
+    return KeyedTable(location, lambda rows: rows.distinct().sortWithinPartitions(sorted_by))

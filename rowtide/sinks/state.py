@@ -66,18 +66,16 @@ class StateTable:
         return no_rows(self._spark, ddl({**self.table.columns, **_STORED_BESIDE_ROW}))
 
     def merge(self, events: DataFrame, batch: Batch | None = None) -> None:
-        """Apply the valid changes among the events as one commit. The first ones create the table."""
-        self.merge_prepared(self._stored_form(events), batch)
+        """Apply the valid changes among the events, if any, as one commit. The first ones create the table."""
+        self._apply(self._stored_form(events), batch, unique=False)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         """The last valid change to each key in stored form, for :meth:`effect_of` and :meth:`merge_prepared`."""
         return latest_rows(self._stored_form(events), self.table.keys)
 
     def merge_prepared(self, changes: DataFrame, batch: Batch | None = None) -> None:
-        """Like :meth:`merge`, for changes in stored form. If there are none, nothing is written."""
-        if not changes.isEmpty():
-            self._store.write(changes, batch)
-            self.register()
+        """Like :meth:`merge`, for the result of :meth:`prepare`."""
+        self._apply(changes, batch, unique=True)
 
     def effect_of(self, changes: DataFrame) -> DataFrame:
         """What a merge of prepared changes would do to the keys that they touch.
@@ -96,12 +94,12 @@ class StateTable:
         return signed.where(F.isnotnull("_cdc_row")).select("_cdc_row.*", "_cdc_sign")
 
     def adopt(self, rows: DataFrame) -> None:
-        """Load rows that already have the audit columns, such as a table kept by another job.
+        """Load rows that are unique by key and have the audit columns, such as a table kept by another job.
 
         Their offsets are unknown, so they count as the last ones: a change must have a later lsn to replace them.
         """
         order = last_place_at(F.col("_cdc_lsn"), streamed=F.col("_cdc_op") != SNAPSHOT_READ)
-        self._store.write(rows.withColumns({"_cdc_order": order, "_cdc_deleted": F.lit(False)}))
+        self._store.write(rows.withColumns({"_cdc_order": order, "_cdc_deleted": F.lit(False)}), unique=True)
         self.register()
 
     def compact(self, forget_deletes_below: int | None = None) -> None:
@@ -126,6 +124,11 @@ class StateTable:
             query = f"SELECT {columns} FROM ({self._store.as_sql()}) WHERE NOT _cdc_deleted"
             register_view(self._spark, self._database, self.table.name, query)
 
+    def _apply(self, changes: DataFrame, batch: Batch | None, unique: bool) -> None:
+        if not changes.isEmpty():
+            self._store.write(changes, batch, unique)
+            self.register()
+
     def _stored_form(self, events: DataFrame) -> DataFrame:
         return events.where(is_valid()).select(
             *changed_row(self.table),

@@ -28,8 +28,8 @@ class StateStore(Protocol):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or only those whose keys are in ``matching``."""
 
-    def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge rows in as one commit. New columns widen the table."""
+    def write(self, rows: DataFrame, batch: Batch | None = None, unique: bool = False) -> None:
+        """Merge rows, which may be ``unique`` by key already, in as one commit. New columns widen the table."""
 
     def rewrite(self, keep: str = "true") -> None:
         """Leave only the rows for which an SQL condition holds."""
@@ -95,11 +95,12 @@ class MergeStore:
         rows = self._spark.table(self._name)
         return rows if matching is None else with_keys(rows, matching)
 
-    def write(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def write(self, rows: DataFrame, batch: Batch | None = None, unique: bool = False) -> None:
         def on_both_sides(column: str) -> tuple[Column, Column]:
             return F.col(f"incoming.{column}"), F.col(f"{self._alias}.{column}")
 
-        incoming = latest_rows(rows, self._keys).to(self._make_room_for(rows.schema)).alias("incoming")
+        latest = rows if unique else latest_rows(rows, self._keys)
+        incoming = latest.to(self._make_room_for(rows.schema)).alias("incoming")
         same_key = reduce(operator.and_, (operator.eq(*on_both_sides(key)) for key in self._keys))
         is_newer = operator.gt(*on_both_sides("_cdc_order"))
         incoming.mergeInto(self._name, same_key).whenMatched(is_newer).updateAll().whenNotMatched().insertAll().merge()

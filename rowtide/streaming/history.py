@@ -12,11 +12,10 @@ from rowtide.functions.columns import fields_of
 from rowtide.operators.history import PLACE_TYPE, tracked_values, value_runs
 from rowtide.operators.joins import lookup_join
 from rowtide.operators.merging import keep_latest
-from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
-from rowtide.sinks.keyed_table import KeyedTable
-from rowtide.storage import Location, stage
-from rowtide.tables import Table, struct_ddl
+from rowtide.sinks.keyed_table import KeyedTable, distinct_rows_table
+from rowtide.storage import Location, no_rows, stage
+from rowtide.tables import Table, ddl, struct_ddl
 
 
 class ColumnHistory:
@@ -24,19 +23,21 @@ class ColumnHistory:
 
     A late change can split a period at any point, so the tracked values of all changes are logged.
     For each key in a batch, the periods are worked out again from the one that the batch's earliest
-    change falls in; a hot key whose changes come in order therefore costs only its new changes.
+    change falls in, so a hot key whose changes come in order has only its last period rewritten.
     More changes never make fewer periods, so new rows simply replace those with the same number.
     """
 
     def __init__(self, location: Location, table: Table, columns: Sequence[str]) -> None:
         self._keys, self._columns = list(table.keys), list(columns)
         value_type = struct_ddl({name: table.columns[name] for name in columns})
-        self._log = AppendLog(location / "values", {**table.key_columns, "_place": PLACE_TYPE, "_value": value_type})
-        self._runs = KeyedTable(location / "periods", lambda rows: keep_latest(rows, [*table.keys, "_run"], "_write"))
+        self._logged = ddl({**table.key_columns, "_place": PLACE_TYPE, "_value": value_type})
+        self._log = distinct_rows_table(location / "values", sorted_by="_place.order.lsn")
+        self._runs = KeyedTable(location / "periods", self._newest)
 
     def read(self) -> DataFrame:
         """One row per key and ``period``, with the values and the lsns at which they began and ended."""
-        runs = self._runs.read() if self._runs.exists() else value_runs(self._log.read().limit(0), self._keys)
+        nothing = no_rows(self._log.location.spark, self._logged)
+        runs = self._runs.read() if self._runs.exists() else value_runs(nothing, self._keys)
         return runs.where(F.isnotnull("_value")).select(
             *self._keys,
             F.col("_version").alias("period"),
@@ -52,23 +53,26 @@ class ColumnHistory:
             return
         values = tracked_values(events.where(is_valid()), self._keys, self._columns)
         if not self._runs.exists():
-            self._log.append(values, batch)
+            self._log.write(values, batch)
             self._store(value_runs(self._log.read(), self._keys), batch)
             return
         values = stage(values)
         earliest = values.select(F.min("_place.order")).first()[0]
         if earliest is not None:
-            self._log.append(values, batch)
+            self._log.write(values, batch)
             self._store(self._corrected_runs(values, earliest), batch)
 
     def _corrected_runs(self, values: DataFrame, earliest: Row) -> DataFrame:
         since = values.groupBy(*self._keys).agg(F.min("_place").alias("_since"))
-        logged = self._log.read()
+        logged = self._log.read_uncombined()
         if earliest.is_streamed and earliest.lsn is not None:
             logged = logged.where(F.col("_place.order.lsn") >= earliest.lsn)
         tail = lookup_join(logged, since, self._keys, "inner").where("_place >= _since").drop("_since")
-        stored = lookup_join(self._runs.read(matching=since.drop("_since")), since, self._keys, "inner")
+        stored = self._newest(lookup_join(self._runs.read_uncombined(), since, self._keys, "inner"))
         return value_runs(tail, self._keys, keep_latest(stored.where("_place < _since"), self._keys, "_run"))
 
+    def _newest(self, runs: DataFrame) -> DataFrame:
+        return keep_latest(runs, [*self._keys, "_run"], "_write")
+
     def _store(self, runs: DataFrame, batch: Batch) -> None:
         self._runs.write(runs.withColumn("_write", F.lit(self._runs.version() + 1).cast("long")), batch)

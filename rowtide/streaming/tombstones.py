@@ -16,11 +16,10 @@ from rowtide.operators.merging import keep_latest
 from rowtide.operators.parsing import parse_values
 from rowtide.operators.positions import POSITION
 from rowtide.operators.routing import subscribed
-from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
-from rowtide.sinks.keyed_table import KeyedTable
-from rowtide.storage import Location, stage
-from rowtide.tables import Table, shared_keys, struct_ddl
+from rowtide.sinks.keyed_table import KeyedTable, distinct_rows_table
+from rowtide.storage import Location, no_rows, stage
+from rowtide.tables import Table, ddl, shared_keys, struct_ddl
 
 _LOGGED_BESIDE_KEY = {
     "topic": "string",
@@ -46,14 +45,15 @@ class TombstoneMatches:
         self._key_columns = tables[0].key_columns
         self._same_row = [*self._keys, "topic", "partition"]
         self._max_delay = max_delay // timedelta(microseconds=1)
-        self._log = AppendLog(location / "removals", {**_LOGGED_BESIDE_KEY, **self._key_columns})
+        self._log = distinct_rows_table(location / "removals", sorted_by="micros")
         self._matches = KeyedTable(
             location / "matches", lambda rows: keep_latest(rows, POSITION, F.struct("removal.offset"))
         )
 
     def read(self) -> DataFrame:
         """One row per tombstone: its position and key, and its delete's offset and lsn if it has one."""
-        matches = self._matches.read() if self._matches.exists() else self._match(self._log.read().limit(0))
+        nothing = no_rows(self._log.location.spark, ddl({**_LOGGED_BESIDE_KEY, **self._key_columns}))
+        matches = self._matches.read() if self._matches.exists() else self._match(nothing)
         return matches.select(
             *POSITION,
             *self._keys,
@@ -67,22 +67,23 @@ class TombstoneMatches:
         if self._matches.has(batch):
             return
         removals = self._removals(messages)
-        if self._log.is_new():
-            self._log.append(removals, batch)
+        if not self._matches.exists():
+            self._log.write(removals, batch)
             self._matches.write(self._match(self._log.read()), batch)
             return
         removals = stage(removals)
         first, last = removals.select(F.min("micros"), F.max("micros")).first()
         if first is not None:
-            self._log.append(removals, batch)
-            nearby = self._log.read().where(F.col("micros").between(first - self._max_delay, last + self._max_delay))
+            self._log.write(removals, batch)
+            is_near = F.col("micros").between(first - self._max_delay, last + self._max_delay)
+            nearby = self._log.read_uncombined().where(is_near)
             touched = removals.select(*self._same_row).distinct()
             keyed = lookup_join(nearby, touched, self._same_row, "left_semi")
-            keyless = removals.where(lacks_key(F.struct(*self._keys), self._keys))
+            keyless = removals.where(lacks_key(F.struct(*self._keys), self._keys)).distinct()
             self._matches.write(self._match(keyed.unionByName(keyless)), batch)
 
     def _removals(self, messages: DataFrame) -> DataFrame:
-        """The distinct tombstones and deletes. Only values that can be a delete are parsed."""
+        """The tombstones and deletes. Only values that can be a delete are parsed."""
         texts = subscribed(messages, self._tables).selectExpr(
             *POSITION, "unix_micros(timestamp) AS micros", "STRING(key) AS raw_key", "STRING(value) AS raw_value"
         )
@@ -91,7 +92,7 @@ class TombstoneMatches:
         message_key = read_json(F.col("raw_key"), struct_ddl({"payload": struct_ddl(self._key_columns)}))["payload"]
         row_key = F.when(is_tombstone, message_key).otherwise(F.struct(*fields_of("before", self._keys)))
         removals = events.where(is_tombstone | (is_valid() & is_delete())).withColumn("row_key", row_key)
-        return removals.select(*_LOGGED_BESIDE_KEY, *fields_of("row_key", self._keys)).distinct()
+        return removals.select(*_LOGGED_BESIDE_KEY, *fields_of("row_key", self._keys))
 
     def _match(self, removals: DataFrame) -> DataFrame:
         tombstones = removals.where("is_tombstone").drop("is_tombstone", "src_lsn")
