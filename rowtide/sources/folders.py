@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.storage import Location, marked_writer
+from rowtide.storage import Location, OwnFolder
 
 _CACHEABLE_BYTES_PER_CORE = 128 << 20
 _MIN_SPOOL_FILE_ROWS = 2_500
@@ -42,14 +42,17 @@ def spool(backlog: DataFrame, folder: Location, batch_cap: int) -> str:
     """Write a backlog, once, in files that :func:`stream_folder` can take ``batch_cap`` rows at a time.
 
     One batch is made of several files, so that it is read in parallel, and the files keep the
-    backlog's order. Returns the folder's path.
+    backlog's order. Returns the path of their folder, which appears only when it is whole.
     """
-    if not folder.is_complete():
+    files = folder / "files"
+    if not files.exists():
         cores = backlog.sparkSession.sparkContext.defaultParallelism
         files_per_batch = max(1, min(2 * cores, batch_cap // _MIN_SPOOL_FILE_ROWS))
-        marked_writer(backlog).option("maxRecordsPerFile", batch_cap // files_per_batch).parquet(folder.path)
-        folder.stamp_in_name_order()
-    return folder.path
+        draft = OwnFolder(folder, "draft")
+        backlog.write.option("maxRecordsPerFile", batch_cap // files_per_batch).parquet(draft.path)
+        draft.stamp_in_name_order()
+        draft.move_to(files)
+    return files.path
 
 
 def cap_for_batches(backlog: DataFrame, batches: int) -> int:

@@ -6,10 +6,12 @@ import logging
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.concurrency import concurrently
 from rowtide.operators.parsing import parse_messages
 from rowtide.operators.skew import estimated_bytes
 from rowtide.sinks.batches import Batch, BatchWriter
@@ -99,11 +101,12 @@ class Ingest:
 
     @contextmanager
     def running(self) -> Iterator[list[StreamingQuery]]:
-        """Start all tables' queries, and stop them when the block ends."""
+        """Open all tables' streams, then start their queries, and stop those when the block ends."""
+        streams = concurrently(self._spark, *(partial(self._open, table) for table in self.tables))
         with ExitStack() as started:
             queries = []
-            for table in self.tables:
-                queries.append(self._start(table))
+            for table, events in zip(self.tables, streams, strict=True):
+                queries.append(start_stream(events, self._writer(table), self._checkpoint(table), self._settings.pace))
                 started.callback(queries[-1].stop)
             yield queries
 
@@ -121,11 +124,12 @@ class Ingest:
             write(_events(backlog, table), Batch(f"backfill-{table.name}"))
         return self
 
-    def _start(self, table: Table) -> StreamingQuery:
+    def _open(self, table: Table) -> DataFrame:
+        """A table's stream of events. A state left by an earlier run gets its catalog name back at once."""
         settings, checkpoint = self._settings, self._checkpoint(table)
         self.states[table.name].register()
         messages = self._source.stream(checkpoint, [table.topic], settings.starting_offsets, settings.pace.batch_cap)
-        return start_stream(_events(messages, table), self._writer(table), checkpoint, settings.pace)
+        return _events(messages, table)
 
     def _writer(self, table: Table, cache: bool = True) -> BatchWriter:
         writers = {

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowtide import DRAIN, KafkaSource, StartOffsets
@@ -26,6 +27,12 @@ def test_spooled_backlog_streams_whole_in_order_and_under_the_cap(spark, folder)
     assert batches == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
 
 
+def test_spool_that_failed_halfway_is_written_again(spark, folder):
+    with pytest.raises(PySparkException, match="lost task"):
+        spool(spark.range(9).selectExpr("IF(id = 8, raise_error('lost task'), id) AS id"), folder / "spool", 10)
+    assert batches_of(spark, folder, spark.range(3, numPartitions=1), cap=10) == [[0, 1, 2]]
+
+
 def test_cap_for_three_batches_gives_at_least_three(spark, folder):
     backlog = spark.range(30_000, numPartitions=3)
     batches = batches_of(spark, folder, backlog, cap_for_batches(backlog, 3))
