@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.operators.merging import keep_latest, widen_schema, with_keys
+from rowtide.operators.merging import keep_latest, remove_keys, widen_schema, with_keys
+from rowtide.operators.skew import fits_broadcast
 from rowtide.sinks.batches import Batch
 from rowtide.sinks.catalog import create_database, qualified, quoted, string_literal
 from rowtide.sinks.keyed_table import KeyedTable, Part
@@ -51,25 +52,54 @@ def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class ParquetStore(KeyedTable):
-    """Needs nothing but Spark."""
+    """Needs nothing but Spark.
+
+    While the keys of the newer folders are few enough to broadcast, a read shuffles only their rows
+    and passes the rest of the base straight through.
+    """
 
     def __init__(self, location: Location, keys: Sequence[str]) -> None:
         super().__init__(location, partial(latest_rows, keys=keys))
         self._keys = keys
 
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        parts = self.parts()
+        changed = self._few_changed_keys(parts) if matching is None else None
+        if changed is None:
+            return super().read(matching)
+        base, everything = self._scan(parts[:1], parts[-1].schema), self._scan(parts, parts[-1].schema)
+        return remove_keys(base, changed).unionByName(self._combine(with_keys(everything, changed)))
+
     def as_sql(self) -> str:
         parts = self.parts()
+        columns, keys = parts[-1].schema.names, ", ".join(map(quoted, self._keys))
 
         def select_from(part: Part) -> str:
-            values = (quoted(c) if c in part.schema.names else f"NULL AS {quoted(c)}" for c in parts[-1].schema.names)
+            values = (quoted(name) if name in part.schema.names else f"NULL AS {quoted(name)}" for name in columns)
             return f"SELECT {', '.join(values)} FROM parquet.{quoted(part.location.path)}"
 
-        rows = " UNION ALL ".join(map(select_from, parts))
-        if len(parts) == 1:
-            return rows
-        newest_first = f"PARTITION BY {', '.join(map(quoted, self._keys))} ORDER BY _cdc_order DESC, _cdc_processed_at"
-        aged = f"SELECT *, row_number() OVER ({newest_first}) AS _cdc_age FROM ({rows})"
-        return f"SELECT * EXCEPT (_cdc_age) FROM ({aged}) WHERE _cdc_age = 1"
+        base, changes = select_from(parts[0]), " UNION ALL ".join(map(select_from, parts[1:]))
+
+        def with_changes(rows: str) -> str:
+            age = f"row_number() OVER (PARTITION BY {keys} ORDER BY _cdc_order DESC, _cdc_processed_at)"
+            aged = f"SELECT *, {age} AS _cdc_age FROM ({rows} UNION ALL {changes})"
+            return f"SELECT * EXCEPT (_cdc_age) FROM ({aged}) WHERE _cdc_age = 1"
+
+        def base_rows(join: str) -> str:
+            return f"SELECT {', '.join(map(quoted, columns))} FROM ({base}) {join} JOIN ({changes}) USING ({keys})"
+
+        if not changes:
+            return base
+        if self._few_changed_keys(parts) is None:
+            return with_changes(base)
+        return f"{base_rows('LEFT ANTI')} UNION ALL {with_changes(base_rows('LEFT SEMI'))}"
+
+    def _few_changed_keys(self, parts: list[Part]) -> DataFrame | None:
+        """The keys in the folders after the base, if there are such folders and Spark will broadcast them."""
+        if len(parts) < 2:
+            return None
+        keys = self._scan(parts[1:], parts[-1].schema).select(*self._keys)
+        return keys if fits_broadcast(keys) else None
 
 
 class MergeStore:

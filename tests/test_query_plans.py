@@ -54,10 +54,21 @@ def test_dimensions_are_broadcast_only_within_the_size_limit(spark, sample_shop,
     assert "Broadcast" not in plan and "_salt" in plan
 
 
-def test_lookup_of_few_keys_narrows_a_state_before_any_shuffle(spark, folder, plan_of):
-    state = StateTable(folder, NOTES)
+@pytest.fixture
+def state_with_small_change(spark, folder):
+    state = StateTable(folder, NOTES, "planned")
     with configured(spark, {REWRITE_BELOW_SETTING: "0"}):
         for lsn in (1, 2):
             state.merge(events_of(spark, NOTES, [note("u", lsn)]))
-    plan = plan_of(state.read(matching=spark.range(2)))
+    return state
+
+
+def test_lookup_of_few_keys_narrows_a_state_before_any_shuffle(spark, state_with_small_change, plan_of):
+    plan = plan_of(state_with_small_change.read(matching=spark.range(2)))
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin") < plan.index("FileScan")
+
+
+def test_reading_a_state_shuffles_only_its_changed_keys(spark, state_with_small_change, plan_of):
+    for rows in (state_with_small_change.read(), spark.table("planned.notes")):
+        untouched, changed = plan_of(rows).split("Exchange hashpartitioning")
+        assert re.search("BroadcastHashJoin.*LeftAnti", untouched) and re.search("BroadcastHashJoin.*LeftSemi", changed)

@@ -8,11 +8,14 @@ from pyspark.errors import UnsupportedOperationException
 from rowtide import Table
 from rowtide.operators.merging import SchemaChangeError
 from rowtide.operators.parsing import parse_messages
+from rowtide.sinks.keyed_table import REWRITE_BELOW_SETTING
 from rowtide.sinks.state import StateTable
 from rowtide.storage import scratch_folder
 from tests.support.messages import NOTES, envelope, events_of, message_frame, note, on_topic
 from tests.support.spark import AS_IF_LARGE, bag, configured, data_files, rows_of
 
+LAYOUTS = {"one folder": {}, "few changes": {REWRITE_BELOW_SETTING: "0"}, "many changes": AS_IF_LARGE}
+
 # The batches of (op, lsn) that one key gets, and the change whose row it ends with.
 HISTORIES = {
     "out of order in a batch": ([[("c", 10), ("u", 30), ("u", 20)]], "u@30"),
@@ -31,11 +34,11 @@ HISTORIES = {
 }
 
 
-@pytest.fixture(scope="module", params=[{}, AS_IF_LARGE], ids=["one folder", "several folders"])
+@pytest.fixture(scope="module", params=LAYOUTS)
 def final_texts(request, spark):
     """All histories merged side by side, each under a key of its own."""
     state = StateTable(scratch_folder(spark, "state"), NOTES)
-    with configured(spark, request.param):
+    with configured(spark, LAYOUTS[request.param]):
         for number in range(3):
             values = [
                 note(op, lsn, key)
@@ -47,6 +50,12 @@ def final_texts(request, spark):
         return {list(HISTORIES)[row.id]: row.text for row in state.read().collect()}
 
 
+@pytest.fixture(params=LAYOUTS)
+def any_layout(request, spark):
+    with configured(spark, LAYOUTS[request.param]):
+        yield
+
+
 @pytest.mark.parametrize("history", HISTORIES)
 def test_last_change_in_order_decides(final_texts, history):
     assert final_texts.get(history) == HISTORIES[history][1]
@@ -108,7 +117,7 @@ def test_key_of_several_columns_is_compared_column_by_column(spark, folder):
     assert rows_of(state.read(), "a", "b", "offset") == bag(("xy", "z", 2), ("X", "yz", 3))
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("any_layout")
 def test_new_column_widens_the_table_for_good(spark, folder):
     wider = NOTES.widened(stars="int")
     StateTable(folder, NOTES).merge(events_of(spark, NOTES, [note("c", 1, key) for key in range(1, 200)]))
@@ -121,7 +130,7 @@ def test_new_column_widens_the_table_for_good(spark, folder):
     assert rows_of(spark.table("widened.notes")) == rows_of(narrow.read())
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("any_layout")
 def test_integer_column_may_grow_but_no_type_may_change(spark, folder):
     def merge(kind, value):
         table = NOTES.widened(stars=kind)
