@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import signal
 from argparse import Namespace
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +47,8 @@ def ingest(args: Namespace) -> None:
     job = Ingest(_session(args), _source(args), _tables(args), settings, listener)
     if args.backfill:
         job.backfill()
-    job.run()
+    with _stop_on_signal() as stop:
+        job.run(stop)
 
 
 def query(args: Namespace) -> None:
@@ -113,6 +118,18 @@ def run(args: Namespace) -> None:
     _deliver(job(_session(args), args.data_dir, **options), args)
 
 
+@contextmanager
+def _stop_on_signal() -> Iterator[Event]:
+    """An event that Ctrl-C or a request to terminate sets, in place of ending the process there and then."""
+    stop = Event()
+    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield stop
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
 def _session(args: Namespace) -> SparkSession:
     settings = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **dict(args.conf)}
     return SparkSession.getActiveSession() or SparkSession.builder.appName("rowtide").config(map=settings).getOrCreate()

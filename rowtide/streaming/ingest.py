@@ -7,6 +7,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -93,10 +94,10 @@ class Ingest:
         self._outputs = [output for output in ALL_OUTPUTS if output in settings.outputs]
         self._listener = listener
 
-    def run(self) -> Ingest:
-        """Run until the input is drained or, on a timed trigger, until stopped. Any output's failure ends the run."""
+    def run(self, stop: Event | None = None) -> Ingest:
+        """Run until ``stop`` is set or, without a timed trigger, the input is drained. Any failure ends the run."""
         with self.running() as queries:
-            await_all(queries)
+            await_all(queries, stop)
         return self
 
     @contextmanager

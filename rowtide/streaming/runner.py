@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -82,11 +83,11 @@ def fan_out(
     return write_all_from_cache if cache and (len(outputs) > 1 or listener) else write_all
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until every query has ended. If one fails, stop the others and raise its error."""
+def await_all(queries: Sequence[StreamingQuery], stop: Event | None = None) -> None:
+    """Wait until every query has ended, or until ``stop`` is set. If one fails, stop the others and raise its error."""
     try:
         running = list(queries)
-        while running:
+        while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:

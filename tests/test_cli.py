@@ -1,8 +1,10 @@
 import json
+import signal
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from rowtide import Lake
 from rowtide.cli import main
@@ -52,6 +54,19 @@ def test_ingest_keeps_to_the_batch_cap_and_logs_its_progress(spark, ingested):
     assert rows_of(spark.read.json(str(ingested / "dead-letter")), "offset") == bag((3,), (4,))
 
 
+def test_timed_ingest_stops_cleanly_when_asked_to_terminate(spark, ingested, tmp_path, monkeypatch):
+    await_termination = StreamingQuery.awaitTermination
+
+    def terminate_while_waiting(query, timeout):
+        signal.raise_signal(signal.SIGTERM)
+        return await_termination(query, timeout)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", terminate_while_waiting)
+    paths = [f"--{name}-path={tmp_path / name}" for name in ("target", "checkpoint", "dead-letter")]
+    rowtide("ingest", "--source", ingested / "inbox", "--tables", ingested / "tables.json", *paths)
+    assert not spark.streams.active
+
+
 def test_compacted_state_is_queried_by_name(lake, capsys):
     rowtide("compact-states", *lake, "--forget-deletes-below", 100)
     stale = capsys.readouterr().out.split()
