@@ -1,0 +1,37 @@
+"""Running totals over a whole table, without the single task that a window over all rows would take."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rowtide.llm.columns import spare_name
+from rowtide.operators.skew import shuffle_width
+from rowtide.storage import stage
+
+
+def with_totals_before(rows: DataFrame, order: Sequence[str | Column], weights: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name, the sum of its weight over all rows that come earlier in the order.
+
+    The rows are cut into ranges of that order, each range sums its own rows, and the totals of the
+    earlier ranges are added. Those totals are one row per shuffle partition, which bounds their
+    broadcast. Rows that tie follow each other in some order, and may be cut into several ranges.
+    """
+    width, part, arrival = shuffle_width(rows.sparkSession), spare_name("range"), spare_name("arrival")
+    numbered = rows.withColumn(arrival, F.monotonically_increasing_id())
+    # Range bounds come from a sample, so the cut is written down before it is read twice.
+    ranged = stage(numbered.repartitionByRange(width, *order, arrival).withColumn(part, F.spark_partition_id()))
+
+    def before(weight: Column, window) -> Column:
+        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight
+
+    bases = {name: spare_name("base") for name in weights}
+    totals = ranged.groupBy(part).agg(*(F.sum(weights[name]).alias(base) for name, base in bases.items()))
+    starts = totals.withColumns({base: before(F.col(base), Window.orderBy(part)) for base in bases.values()})
+    in_range = Window.partitionBy(part).orderBy(*order, arrival)
+    return (
+        ranged.repartitionById(width, part)
+        .join(F.broadcast(starts), part)
+        .withColumns({name: F.col(base) + before(weights[name], in_range) for name, base in bases.items()})
+        .drop(part, arrival, *bases.values())
+    )
