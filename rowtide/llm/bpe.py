@@ -5,9 +5,7 @@ through one :class:`~rowtide.llm.pair_index.PairIndex`, and gathers each text's
 A large partition is taken in blocks, which bounds the memory. Nothing is shuffled.
 """
 
-import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,22 +13,15 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rowtide.llm.arrays import bounds_of, even_slices, lists, text_bytes, text_slices
 from rowtide.llm.columns import whole_text
 from rowtide.llm.pair_index import MergeTable, PairIndex
 from rowtide.llm.vocabulary import BYTE_OF_LETTER, Vocabulary
+from rowtide.llm.word_splitter import WordSplitter, added_word
 
 BLOCK_BYTES = 16 << 20
 _DECODE_BLOCK_IDS = 1 << 20
-_CHUNKS_AT_ONCE = 50_000
-
-# In UTF-8, every white-space character begins with one of these bytes.
-_WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-
-# An added token is a word of one letter, taken from beyond the byte alphabet.
-_FIRST_ADDED_LETTER = 0x200
 
 
 class Bpe:
@@ -77,70 +68,32 @@ def encode_documents(docs: DataFrame, bpe: Bpe, text: str = "text") -> DataFrame
 
 
 class Encoder:
-    """Encodes blocks of texts inside a task. The file's own rules normalise the text and find its words."""
+    """Encodes blocks of texts inside a task."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        self._splitter = WordSplitter(vocabulary)
         self._table = MergeTable(vocabulary.merges)
-        splitter = Tokenizer.from_str(vocabulary.splitter)
-        self._normalise = splitter.normalizer.normalize_str if splitter.normalizer else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
-        if self._plain_words("a b,  c.\n 1") != [*chain(*map(self._plain_words, ("a", " b, ", " c.\n", " 1")))]:
-            raise ValueError("tokenizers whose words reach across spaces are not supported")
-
-        added = sorted(vocabulary.added, key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
-        self._added_letter = {token: chr(_FIRST_ADDED_LETTER + number) for number, token in enumerate(added)}
-        self._opens_word = np.ones(256, bool)
-        self._opens_word[_WHITE_SPACE_LEADS + [token.encode()[0] for token in added]] = False
-
         ids = {token: number for number, token in enumerate(vocabulary.tokens)}
-        self._inner_id, self._final_id = np.zeros((2, _FIRST_ADDED_LETTER + len(added)), np.int32)
-        for letter in BYTE_OF_LETTER:
-            self._inner_id[ord(letter)], self._final_id[ord(letter)] = ids[letter], ids[letter + vocabulary.word_end]
-        for token, letter in self._added_letter.items():
-            self._inner_id[ord(letter)] = self._final_id[ord(letter)] = ids[token]
+        letters = sorted(BYTE_OF_LETTER, key=BYTE_OF_LETTER.get)
+        self._inner_id = np.array([ids[letter] for letter in letters], np.int32)
+        self._final_id = np.array([ids[letter + vocabulary.word_end] for letter in letters], np.int32)
+        self._added_words = pa.array(map(added_word, vocabulary.added), pa.binary())
+        self._added_ids = pa.array([[number] for number in vocabulary.added.values()], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks, chunks_of_text = self._chunks(texts)
+        chunks, chunks_of_text = self._splitter.chunks(texts)
         chunks = chunks.dictionary_encode()
-        words_of_chunk = self._words(chunks.dictionary)
+        words_of_chunk = self._splitter.words(chunks.dictionary)
         words = words_of_chunk.flatten().dictionary_encode()
         chunk_ids = _concatenated(self._word_ids(words.dictionary), words.indices, words_of_chunk.offsets)
         return _concatenated(chunk_ids, chunks.indices, chunks_of_text)
 
-    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut before each space that opens a word. No token spans such a cut, so a chunk is split only once."""
-        data, bounds = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(data[1:])] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return chunks, np.searchsorted(cuts, bounds)
-
-    def _words(self, chunks: pa.Array) -> pa.ListArray:
-        word_lists = pa.list_(pa.string())
-        groups = (chunks[start : start + _CHUNKS_AT_ONCE] for start in range(0, len(chunks), _CHUNKS_AT_ONCE))
-        words = [pa.array(map(self._chunk_words, group.to_numpy(zero_copy_only=False)), word_lists) for group in groups]
-        return pa.chunked_array(words, word_lists).combine_chunks()
-
-    def _chunk_words(self, chunk: str) -> list[str]:
-        plain, *rest = self._added.split(chunk)
-        words = self._plain_words(plain)
-        for at in range(0, len(rest), 2):
-            words += [self._added_letter[rest[at]], *self._plain_words(rest[at + 1])]
-        return words
-
-    def _plain_words(self, text: str) -> list[str]:
-        return [word for word, _ in self._split(self._normalise(text)) if word]
-
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        letters = np.frombuffer(text_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-        bounds = bounds_of(pc.utf8_length(words).to_numpy())
-        symbols = self._inner_id[letters]
-        symbols[bounds[1:] - 1] = self._final_id[letters[bounds[1:] - 1]]
+        data, bounds = text_bytes(words)
+        symbols = self._inner_id[data]
+        symbols[bounds[1:] - 1] = self._final_id[data[bounds[1:] - 1]]
         ids, id_bounds = PairIndex(self._table, symbols, bounds).merge_all()
-        return lists(id_bounds, ids)
+        return pc.coalesce(self._added_ids.take(pc.index_in(words, self._added_words)), lists(id_bounds, ids))
 
 
 class Decoder:

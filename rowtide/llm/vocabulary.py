@@ -19,6 +19,9 @@ BYTE_OF_LETTER = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
     chr(0x100 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)))
 }
 
+# The pattern by which a ByteLevel step splits, which the file does not spell out.
+_BYTE_LEVEL_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -54,13 +57,12 @@ class Vocabulary:
         if sorted(ids.values()) != list(range(len(ids))):
             raise ValueError(f"the ids of {path} must run from 0 without gaps")
         word_end = model.get("end_of_word_suffix") or ""
-        without_model = file | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         return cls(
             tokens=sorted(ids, key=ids.get),
             merges=_ranked_merges(model),
             added=added,
             word_end=word_end,
-            splitter=json.dumps(without_model),
+            splitter=_splitting_rules(file),
             decodes_bytes=file["decoder"] is not None,
             is_lossless=not (file["normalizer"] or word_end) and file["pre_tokenizer"]["type"] == "ByteLevel",
         )
@@ -74,8 +76,7 @@ class Vocabulary:
 
 
 def _unsupported_features(file: dict) -> list[str]:
-    model, splitter = file["model"], file["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
+    model, last_step = file["model"], _splitting_steps(file)[-1]
     flags = ("single_word", "lstrip", "rstrip", "normalized")
     features = {
         "a model other than BPE": model["type"] != "BPE",
@@ -89,6 +90,20 @@ def _unsupported_features(file: dict) -> list[str]:
     return [feature for feature, is_used in features.items() if is_used]
 
 
+def _splitting_steps(file: dict) -> list[dict]:
+    splitter = file["pre_tokenizer"] or {}
+    return splitter.get("pretokenizers") or [splitter]
+
+
+def _splitting_rules(file: dict) -> str:
+    """The file without its vocabulary, and splitting into words as they are, not spelled in the byte alphabet."""
+    *steps, byte_level = _splitting_steps(file)
+    if byte_level.get("use_regex", True):
+        steps.append({"type": "Split", "pattern": {"Regex": _BYTE_LEVEL_WORD}, "behavior": "Isolated", "invert": False})
+    no_tokens = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+    return json.dumps(file | no_tokens | {"pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}})
+
+
 def _ranked_merges(model: dict) -> np.ndarray:
     """Rows of (left, right, merged) ids. A merge must make a new token, from tokens that are made before it."""
     ids = model["vocab"]
