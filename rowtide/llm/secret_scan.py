@@ -6,6 +6,7 @@ a private key or a signed token. That keeps images, checksums and public certifi
 """
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -55,11 +56,14 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def find_secrets(text: str) -> list[Secret]:
-    found = {*_assignments(text), *_armoured_keys(text)}
+    armoured = list(_armoured_keys(text))
+    armour_bounds = [bound for key in armoured for bound in (key.start, key.end)]
+    found = {*_assignments(text), *armoured}
     found.update(Secret("access", *match.span()) for match in _ACCESS_KEY_ID.finditer(text))
     for run in _ENCODED_RUN.finditer(text):
         found.update(Secret("hex", *match.span()) for match in _LONG_HEX.finditer(text, *run.span()))
-        found.update(_confirmed_in_run(text, *run.span()))
+        # A short key fits on one line of its armour, where it must not be found a second time.
+        found.update(key for key in _confirmed_in_run(text, *run.span()) if bisect(armour_bounds, key.start) % 2 == 0)
     return sorted(found, key=lambda secret: (secret.start, _KIND_ORDER[secret.kind], secret.end))
 
 
