@@ -1,6 +1,5 @@
 """What quality rules ask about a text. A measure is taken when a rule first needs it, and at most once."""
 
-import string
 from collections import Counter
 from functools import cached_property
 
@@ -8,7 +7,6 @@ REPEAT_WINDOW = 8
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
-_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 class TextMeasures:
@@ -64,7 +62,3 @@ class TextMeasures:
     def count_of(self, characters: bytes) -> int:
         """How often any of these ASCII characters occurs."""
         return len(self._utf8) - len(self._utf8.translate(None, characters))
-
-    def count_of_words(self, listed: frozenset[bytes]) -> int:
-        """How often any of these lower-case words occurs, whatever its case and the punctuation around it."""
-        return sum(map(listed.__contains__, self._utf8.lower().translate(_WITHOUT_PUNCTUATION).split()))
