@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from rowtide.functions.columns import spare_name
 from rowtide.llm.arrays import text_slices
-from rowtide.llm.columns import spare_name, whole_text, with_fields
-from rowtide.llm.running_totals import with_totals_before
+from rowtide.llm.columns import whole_text, with_fields
+from rowtide.operators.running_totals import with_totals_before
 from rowtide.storage import stage
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. Only A to Z are lower-cased.

@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import with_sealed_column
-from rowtide.llm.columns import spare_name, whole_text
+from rowtide.functions.columns import spare_name, with_sealed_column
+from rowtide.llm.columns import whole_text
 from rowtide.llm.lines.filters import Jaccard
 from rowtide.llm.lines.rarity import commonness_levels
 from rowtide.llm.lines.search import SearchPlan, similar_to_earlier

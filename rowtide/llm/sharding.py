@@ -13,8 +13,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.columns import spare_name
-from rowtide.llm.running_totals import with_totals_before
+from rowtide.functions.columns import spare_name
+from rowtide.operators.running_totals import with_totals_before
 from rowtide.storage import stage
 
 MAX_BITS = 10
