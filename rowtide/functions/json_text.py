@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import operator
+import re
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -11,26 +13,40 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import computed_once
 
+# Members of the document that wraps a text. They are drawn anew in every process, so no text can spell them.
+_OBJECTS, _END = (f"{purpose}_{uuid.uuid4().hex[:12]}" for purpose in ("objects", "end"))
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_NUMBER_BUT_NO_INTEGER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def read_json(text: Column, object_type: str) -> Column:
-    """Text as a struct, or null unless it is exactly one JSON object with no member of a wrong type.
+    """Text as a ``struct<...>``, or null unless it is exactly one JSON object with no member of a wrong type.
 
     ``from_json`` alone returns half-parsed rows, and ignores whatever follows the first value. Placing
-    the text inside a larger document exposes such leftovers in the same pass: they break the syntax,
-    add a second element, or end the document before its last member.
+    the text in an array, before an end marker, exposes such leftovers in the same pass: they break the
+    syntax, or the marker is no longer the second and last element.
     """
 
     def sole_object(document: Column) -> Column:
-        objects = document["objects"]
-        return F.when(document["error"].isNull() & document["ended"] & (F.size(objects) == 1), objects[0])
+        objects = document[_OBJECTS]
+        is_alone = document["error"].isNull() & (F.size(objects) == 2) & F.get(objects, 1)[_END]
+        return F.when(is_alone, objects[0].dropFields(_END))
 
-    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"ended":true}'))
-    schema = f"objects array<{object_type}>, ended boolean, error string"
+    wrapped = F.concat(F.lit(f'{{"{_OBJECTS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    schema = f"{_OBJECTS} array<{object_type.removesuffix('>')}, {_END}: boolean>>, error string"
     return computed_once(F.from_json(wrapped, schema, _STRICT), sole_object)
 
 
+def quote_numbers(text: Column, members: Iterable[str]) -> Column:
+    """JSON in which the named members hold a string wherever they held a number with a point or an exponent.
+
+    For a text member, Spark would take such a number through a double: ``10000000.50`` would read ``1.00000005E7``.
+    """
+    member = rf'("(?:{"|".join(map(re.escape, sorted(members)))})"\s*+:\s*+)'
+    return F.regexp_replace(text, rf"{member}({_NUMBER_BUT_NO_INTEGER})(?=\s*+[,}}])", '$1"$2"')
+
+
 def write_json(struct: Column) -> Column:
     """A struct as compact JSON, with its nulls written out."""
     return F.to_json(struct, {"ignoreNullFields": "false"})

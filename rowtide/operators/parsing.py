@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.changes import DELETE, is_valid, lacks_key, rejection_reason, row_image
 from rowtide.functions.columns import computed_once
-from rowtide.functions.json_text import may_hold_code, read_json
+from rowtide.functions.json_text import may_hold_code, quote_numbers, read_json
 from rowtide.functions.times import timestamp_from_millis
 from rowtide.operators.routing import for_own_table, subscribed, table_of_topic
 from rowtide.tables import ENVELOPE, Table, struct_ddl
@@ -155,7 +155,14 @@ def _judge(message: Column, tables: Sequence[Table]) -> Column:
 def _read_message(table: Table, image_columns: Mapping[str, str]) -> Column:
     """``raw_value`` as a struct whose ``payload`` is an envelope, or null if it is malformed."""
     read = _read_envelope if table.wire == ENVELOPE else _read_flattened
-    return read(F.col("raw_value"), table, image_columns)
+    return read(quote_numbers(F.col("raw_value"), _text_members(table)), table, image_columns)
+
+
+def _text_members(table: Table) -> set[str]:
+    """The names of a message's text members. An integer column may share one, as it takes no fraction either way."""
+    added = FLATTENED_FIELDS if table.wire != ENVELOPE else {**_PARSED_SOURCE, **TRANSACTION_FIELDS, "op": "string"}
+    own = {name: kind for name, kind in table.columns.items() if kind not in ("int", "bigint")}
+    return {name for name, kind in (added | own).items() if kind == "string"}
 
 
 def _read_envelope(text: Column, table: Table, image_columns: Mapping[str, str]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Row
 from rowtide import Table
 from rowtide.functions.times import FIRST_MILLI, LAST_MILLI
 from rowtide.operators.parsing import parse_messages, valid_changes
-from rowtide.tables import FLATTENED
+from rowtide.tables import ENVELOPE, FLATTENED
 from tests.support.messages import NOTES, envelope, events_of, message_frame, note, on_topic
 from tests.support.spark import bag, rows_of
 
@@ -105,6 +105,24 @@ def test_text_member_reads_any_other_value_as_json(spark):
     assert rows_of(events_of(spark, NOTES, values), "after.text") == bag(("12",), ("true",), ('{"a":[1]}',))
 
 
+@pytest.mark.parametrize("wire", [ENVELOPE, FLATTENED])
+def test_value_cannot_break_out_of_the_document_that_wraps_it(spark, wire):
+    valid = '{"payload":{"op":"c","after":{"id":1},"__op":"c","id":1}}'
+    broken = [valid + '],"x":[1', '],"objects":[' + valid, valid + '],"ended":true} junk', valid + ',{}],"x":[1']
+    events = events_of(spark, NOTES.sent_as(wire), [valid, *broken])
+    assert rows_of(events, "failure_reason") == bag((None,), *[("parse_error",)] * len(broken))
+
+
+@pytest.mark.parametrize("wire", [ENVELOPE, FLATTENED])
+def test_number_in_a_text_member_keeps_its_digits(spark, wire):
+    numbers = ["10000000.50", "1234567890123456.78", "-0.10", "1E+3", "9" * 30]
+    rows = [f'"id":1,"weight":2.5,"text" : {number}' for number in [*numbers, r'"\"text\":1.50,"', "1.", "01.5"]]
+    values = [insert(row) if wire == ENVELOPE else '{"payload":{"__op":"c",' + row + "}}" for row in rows]
+    events = events_of(spark, NOTES.widened(weight="double").sent_as(wire), values)
+    texts = [(text, 2.5) for text in [*numbers, '"text":1.50,']]
+    assert rows_of(events, "after.text", "after.weight") == bag(*texts, (None, None), (None, None))
+
+
 def test_capture_time_outside_the_calendar_is_null(spark):
     times = [FIRST_MILLI - 1, FIRST_MILLI, LAST_MILLI, LAST_MILLI + 1, 2**63 - 1]
     events = events_of(spark, NOTES, [note("c", 1, ts_ms=ts_ms) for ts_ms in times])
