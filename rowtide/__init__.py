@@ -1,6 +1,7 @@
 """Change data capture on PySpark: from row-change messages to archives and current-state tables."""
 
 from rowtide.sinks.lake import Lake
+from rowtide.sinks.state import read_state
 from rowtide.sources.messages import FolderSource, KafkaSource
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location
@@ -19,4 +20,5 @@ __all__ = [
     "Pace",
     "StartOffsets",
     "Table",
+    "read_state",
 ]

@@ -8,9 +8,10 @@ from pathlib import Path
 from rowtide.cli import commands
 from rowtide.operators.retention import DEAD_LETTER_RETENTION
 from rowtide.plans.index import all_jobs
-from rowtide.sinks.append_log import FILE_FORMATS
 from rowtide.sinks.catalog import DEFAULT_DATABASE
+from rowtide.sources.folders import DEFAULT_INTAKE_BYTES
 from rowtide.sources.offsets import StartOffsets
+from rowtide.streaming.ingest import ALL_OUTPUTS
 from rowtide.streaming.runner import Pace
 
 
@@ -44,7 +45,7 @@ def _lake(parser: ArgumentParser) -> None:
     add("--tables", type=Path, help="JSON file of table declarations; without it, the shop's three tables")
     add("--server", help="server name that starts every table's topic, if not the declared one")
     add("--database", default=DEFAULT_DATABASE, help="catalog database of the state tables; empty for none")
-    add("--archive-format", choices=FILE_FORMATS, default="parquet", help="file format of the archives")
+    add("--archive-format", default="parquet", help="parquet, orc, json, or an installed format such as delta")
     add("--state-format", default="parquet", help="parquet, or an installed table format with MERGE INTO, like delta")
 
 
@@ -58,12 +59,16 @@ def _stream(parser: ArgumentParser) -> None:
     origin.add_argument("--bootstrap-servers", help="Kafka brokers, separated by commas")
     add("--checkpoint-path", required=True, help="folder from which a restart resumes")
     add("--progress-path", help="folder for a log of every output's batches")
+    add("--merge-log-path", help="folder for a log of what every batch did to each state")
+    add("--outputs", nargs="+", choices=ALL_OUTPUTS, default=ALL_OUTPUTS, help="the outputs to feed in this run")
     add("--topics", help="topics to subscribe to, separated by commas; without it, those of all tables")
     add("--starting-offsets", type=StartOffsets.parse, default="earliest", help="earliest, latest or JSON by topic")
     add("--backfill", action="store_true", help="first load the messages before the starting offsets as one batch")
     add("--trigger", default=Pace.interval, help="time from one micro-batch to the next")
     add("--drain", action="store_true", help="work off what is there without pausing, then stop")
-    add("--batch-cap", type=int, default=Pace.batch_cap, help="most messages in one table's micro-batch; 0 for no cap")
+    add("--batch-cap", type=int, default=Pace.batch_cap, help="most messages written at a time; 0 for no cap")
+    add("--intake-bytes", type=int, default=DEFAULT_INTAKE_BYTES, help="most bytes of new files taken per trigger")
+    add("--remove-replaced", action="store_true", help="on stopping, remove the state folders that this run replaced")
     add("--kafka-option", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="connector option")
     add("--fail-on-data-loss", action="store_true", help="stop if the broker no longer has offsets that are due")
 

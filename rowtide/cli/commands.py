@@ -20,6 +20,7 @@ from rowtide.plans.index import all_jobs
 from rowtide.sinks import archive_upkeep
 from rowtide.sinks.dead_letters import DeadLetterLog, replay
 from rowtide.sinks.lake import Lake
+from rowtide.sinks.log_stores import FILE_FORMATS
 from rowtide.sources.messages import FolderSource, KafkaSource, MessageSource
 from rowtide.storage import Location
 from rowtide.streaming.ingest import Ingest, IngestSettings
@@ -42,6 +43,8 @@ def ingest(args: Namespace) -> None:
         archive_format=args.archive_format,
         state_format=args.state_format,
         pace=Pace(None if args.drain else args.trigger, args.batch_cap or None),
+        outputs=args.outputs,
+        merge_log_path=args.merge_log_path,
     )
     listener = ProgressLog(_folder(args, args.progress_path)).record if args.progress_path else None
     job = Ingest(_session(args), _source(args), _tables(args), settings, listener)
@@ -49,6 +52,9 @@ def ingest(args: Namespace) -> None:
         job.backfill()
     with _stop_on_signal() as stop:
         job.run(stop)
+    if args.remove_replaced:
+        for state in job.states.values():
+            state.remove_replaced()
 
 
 def query(args: Namespace) -> None:
@@ -59,7 +65,7 @@ def query(args: Namespace) -> None:
 
 
 def compact_states(args: Namespace) -> None:
-    """Compact the current-state tables, with the ingest stopped, and list the folders that can then be removed."""
+    """With the ingest stopped, rewrite the states as plain tables, and list the folders that can then be removed."""
     for state in _lake(args).states.values():
         if state.exists():
             state.compact(args.forget_deletes_below)
@@ -142,7 +148,7 @@ def _tables(args: Namespace) -> list[Table]:
 
 def _source(args: Namespace) -> MessageSource:
     if args.source:
-        return FolderSource(args.source)
+        return FolderSource(args.source, intake_bytes=args.intake_bytes)
     return KafkaSource(args.bootstrap_servers, dict(args.kafka_option), args.fail_on_data_loss)
 
 
@@ -165,7 +171,9 @@ def _lake(args: Namespace) -> Lake:
 
 
 def _new_lake(args: Namespace) -> Lake:
-    return Lake(_new_folder(args), _tables(args), None, args.archive_format)
+    """A copy has no catalog names, so archives in a table format are copied as Parquet."""
+    file_format = args.archive_format if args.archive_format in FILE_FORMATS else "parquet"
+    return Lake(_new_folder(args), _tables(args), None, file_format)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

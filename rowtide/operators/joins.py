@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.sequences import Sequences, last_before, max_before, min_before
+from rowtide.operators.sequences import Neighbours, Sequences, last_before, max_before, min_before
 from rowtide.operators.skew import fits_broadcast, hot_key_test, salt, shuffle_width
 from rowtide.storage import stage
 
@@ -34,14 +34,21 @@ def lookup_join(
 
 
 def as_of_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], order: Column | str, value: str, strict: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    order: Column | str,
+    value: str,
+    strict: bool = False,
+    pick: Callable[[str], Neighbours] = last_before,
 ) -> DataFrame:
     """Give each left row the ``value`` of the last right row at or, if ``strict``, before its place in order.
 
     Both sides have the ``on`` columns and those that ``order`` uses. Only the right has ``value``,
-    which is never null there. The sides are merged into one sequence, so no pairs are formed.
+    which is never null there. The sides are merged into one sequence, so no pairs are formed. With
+    ``max_before`` as ``pick``, a left row gets the greatest of those rows' values instead of the last.
     """
-    merged = _interleave(left, right, on, order, strict).with_columns(_partner=last_before(value))
+    merged = _interleave(left, right, on, order, strict).with_columns(_partner=pick(value))
     return merged.rows.where("_is_left").select(*left.columns, F.col("_partner").alias(value))
 
 

@@ -39,9 +39,7 @@ class Snapshot:
     lsn: int
 
 
-def publish_changes(
-    changes: DataFrame, tables: Sequence[Table], partitions: int = DEFAULT_PARTITIONS, first_offset: int = 0
-) -> DataFrame:
+def publish_changes(changes: DataFrame, tables: Sequence[Table], partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
     """A message for each usable change to the tables, in its table's wire format, and a tombstone after each delete.
 
     A key always goes to the same partition. Offsets count two for each ``change_id``, which leaves
@@ -59,7 +57,7 @@ def publish_changes(
     return encoded.withColumn("seq", F.explode(seq)).select(
         "topic",
         F.pmod(F.hash("key"), F.lit(partitions)).alias("partition"),
-        (F.col("change_id") * 2 + seq + first_offset).alias("offset"),
+        (F.col("change_id") * 2 + seq).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.col("key").cast("binary"),
         F.when(seq == 0, F.col("value").cast("binary")).alias("value"),
@@ -129,9 +127,8 @@ def unwrap(events: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def origin_columns(first_offset: int = 0) -> list[Column]:
-    """The ``change_id`` behind a message that :func:`publish_changes` wrote, and its ``seq``: 1 for a tombstone."""
-    number = F.col("offset") - first_offset
+def origin_columns(number: Column) -> list[Column]:
+    """The ``change_id`` behind an offset that :func:`publish_changes` gave, and its ``seq``: 1 for a tombstone."""
     return [F.shiftright(number, 1).alias("change_id"), number.bitwiseAND(1).cast("int").alias("seq")]
 
 

@@ -56,7 +56,7 @@ def deal_out(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
 
     That happens with few small files, a few huge row groups, or a flood of copies that compress to
     nothing. Reading or writing a row as JSON costs several times more than shuffling it. An input
-    with a full task for every core is never moved. For a stream, pass the ``files`` now present.
+    with a full task for every core is never moved. For filtered rows, pass the plain scan as ``files``.
     """
     files = rows if files is None else files
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(files)

@@ -2,6 +2,6 @@
 
 Every job is a function of a Spark session and a folder of Parquet tables, and returns a DataFrame.
 Those that write also take a ``work_dir``: a streaming job that is run again with the same one
-resumes from its checkpoints, while a job that writes its output in one go needs a new one each time.
-Without it they work in scratch space that ends with the application.
+resumes from its checkpoints, a publishing job adds only what is new, and a job that writes its output
+in one go refuses a used one. Without it they work in scratch space that ends with the application.
 """

@@ -18,7 +18,7 @@ from rowtide.operators.routing import for_own_table
 from rowtide.operators.skew import deal_out
 from rowtide.operators.stacking import stack
 from rowtide.operators.wire_columns import decode_columns, encode_columns
-from rowtide.plans.running import work_folder
+from rowtide.plans.running import draining_ingest, work_folder
 from rowtide.plans.shop import (
     CUSTOMERS,
     DELIVERED_ORDERS,
@@ -30,25 +30,32 @@ from rowtide.plans.shop import (
     flattened_source,
     in_database_types,
     read_table,
+    stacked_states,
 )
-from rowtide.sinks.messages import write_topics
+from rowtide.sinks.catalog import DEFAULT_DATABASE, qualified
+from rowtide.sinks.log_stores import FileStore
+from rowtide.sinks.messages import Topics
 from rowtide.storage import Location
 from rowtide.tables import FLATTENED, Table, ddl
 
+_TOPICS, _CHANGES = "topics", "changes"
+
 
 def initial_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish every row of the source tables once as a snapshot read, and return what an ingest reads from that.
 
-    A new replica needs the rows that existed before the log began. They travel like any other change.
+    A new replica needs the rows that existed before the log began. They travel like any other change,
+    and a retry in the same work folder adds only the rows that are still missing.
     """
 
     def messages_of(table: Table) -> DataFrame:
         rows = deal_out(read_table(spark, data_dir, f"source_{table.name}"))
         return publishing.publish_changes(publishing.capture_snapshot(rows, table, SNAPSHOT), [table])
 
-    written = write_topics(stack(map(messages_of, TABLES)), work_folder(spark, work_dir) / "topics")
+    topics, series = Topics(work_folder(spark, work_dir) / _TOPICS), f"snapshot{SNAPSHOT.lsn}"
+    topics.publish(stack(map(messages_of, TABLES)), series, identity=["topic", "key"])
     after_json = for_own_table(TABLES, lambda table: write_json(F.struct(*fields_of("after", table.columns))))
-    return parse_messages(written, TABLES).select(
+    return parse_messages(topics.read(series), TABLES).select(
         "topic", "after.id", "cdc_op", "cdc_ts_ms", "src_table", "src_lsn", after_json.alias("after_json")
     )
 
@@ -69,6 +76,25 @@ def publish_flattened_changes(spark: SparkSession, data_dir: str, work_dir: str
     return _publish(data_dir, [table.sent_as(FLATTENED) for table in TABLES], work_folder(spark, work_dir))
 
 
+def replicate_captured_changes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, archive_format: str = "parquet"
+) -> DataFrame:
+    """Publish the captured changes as flat rows, ingest those messages, and read the replica's tables by name.
+
+    This is both sides of a deployment, driven by one list of tables. Run again, it publishes and
+    appends only what has been captured since.
+    """
+    work, tables = work_folder(spark, work_dir), [table.sent_as(FLATTENED) for table in TABLES]
+    ingest = draining_ingest(Topics(work / _TOPICS).source, tables, work, archive_format=archive_format)
+    _publish(data_dir, tables, work)
+    return stacked_states(
+        {
+            name: spark.table(qualified(DEFAULT_DATABASE, name)) if state.exists() else state.read()
+            for name, state in ingest.run().states.items()
+        }
+    )
+
+
 def capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every captured change by source table: published, not on the include list, or unusable.
 
@@ -133,20 +159,25 @@ def decode_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish(data_dir: str, tables: Sequence[Table], work: Location) -> DataFrame:
     """Write the messages to ``topics`` and the unusable changes to ``errors``, and read the messages back."""
     changes = read_table(work.spark, data_dir, "captured_changes")
-    messages = publishing.publish_changes(deal_out(changes), tables)
-    written, _ = concurrently(
+    topics, messages = Topics(work / _TOPICS), publishing.publish_changes(deal_out(changes), tables)
+    concurrently(
         work.spark,
-        lambda: write_topics(messages, work / "topics"),
-        lambda: publishing.capture_errors(changes, tables).write.parquet((work / "errors").path, mode="append"),
+        lambda: topics.publish(messages, _CHANGES),
+        lambda: _set_aside(publishing.capture_errors(changes, tables), work / "errors"),
     )
-    return written.select(
-        *publishing.origin_columns(),
+    return topics.read(_CHANGES).select(
+        *publishing.origin_columns(F.col("number")),
         "topic",
         F.get_json_object(publishing.payload_text(F.col("key")), "$.id").cast("long").alias("id"),
         publishing.payload_text(F.col("value")).alias("payload"),
     )
 
 
+def _set_aside(errors: DataFrame, folder: Location) -> None:
+    files = FileStore(folder, dict(errors.dtypes), "parquet", ())
+    files.add(errors.join(files.read(), "change_id", "left_anti") if files.exists() else errors, "errors")
+
+
 def _with_images(events: DataFrame, table: Table, *columns: str) -> DataFrame:
     images = (F.col(side)[name].alias(f"{side}_{name}") for side in ("before", "after") for name in table.columns)
     return events.select("partition", "offset", "is_tombstone", "is_malformed", *columns, *images)

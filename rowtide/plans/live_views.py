@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.wire_types import from_wire
+from rowtide.operators.parsing import parse_messages
 from rowtide.operators.routing import topics_of
-from rowtide.plans.running import drain_events, drain_messages, work_folder
+from rowtide.plans.running import CHECKPOINT, drain_events, drain_messages, work_folder
 from rowtide.plans.shop import CUSTOMERS, ORDERS, PRICE, PRODUCTS, TABLES, envelope_source
 from rowtide.sinks.lake import Lake
+from rowtide.sources.offsets import StartOffsets
 from rowtide.streaming.enrichment import EnrichedChanges, Lookup
 from rowtide.streaming.feed import DistinctFeed
 from rowtide.streaming.history import ColumnHistory
+from rowtide.streaming.runner import DRAIN, await_all
 from rowtide.streaming.tombstones import TombstoneMatches
 from rowtide.streaming.totals import ChangeRates, LiveTotals
 
@@ -35,7 +38,8 @@ def stream_dedup_changes(spark: SparkSession, data_dir: str, work_dir: str | Non
     """
     work = work_folder(spark, work_dir)
     feed = DistinctFeed(work / "feed", ORDERS)
-    drain_events(envelope_source(data_dir), [ORDERS], feed.write, work)
+    messages = envelope_source(data_dir).stream(work / CHECKPOINT, [ORDERS.topic], StartOffsets(), DRAIN.batch_cap)
+    await_all([feed.start(parse_messages(messages, [ORDERS]), work / CHECKPOINT, DRAIN)])
     return feed.read()
 
 
@@ -77,9 +81,9 @@ def stream_tombstone_matching(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def stream_enrich_with_live_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Order changes with the customer and product details that the state tables held when they were read.
+    """Order changes with the customer and product details that the state tables held when they arrived.
 
-    Each micro-batch first brings those two states up to date, then enriches its own order changes.
+    An order that reaches the broker before a price change gets the old price, even if one batch holds both.
     """
     work = work_folder(spark, work_dir)
     states = Lake(work, [CUSTOMERS, PRODUCTS], database=None).states

@@ -13,10 +13,11 @@ from rowtide.operators.merging import delete_keys, keep_latest, remove_keys, ups
 from rowtide.operators.metrics import merge_counts
 from rowtide.operators.parsing import validate_parsed
 from rowtide.operators.publishing import snapshot_events
-from rowtide.plans.running import drain_events, work_folder
+from rowtide.plans.running import CHECKPOINT, drain_events, work_folder
 from rowtide.plans.shop import (
     CUSTOMERS,
     DELIVERED_ORDERS,
+    INPUT_TABLES,
     ORDERS,
     SNAPSHOT,
     TABLES,
@@ -30,11 +31,13 @@ from rowtide.sinks.batches import Batch
 from rowtide.sinks.catalog import DEFAULT_DATABASE
 from rowtide.sinks.lake import STATE
 from rowtide.sinks.state import StateTable
-from rowtide.sources.folders import cap_for_batches, spool, stream_folder
+from rowtide.sources.folders import DEFAULT_INTAKE_BYTES, stream_folder
 from rowtide.storage import Location, stage, write_table
-from rowtide.streaming.runner import DRAIN, Pace, await_all, start_stream
+from rowtide.streaming.merge_log import MergeLog
+from rowtide.streaming.pieces import by_value, capped
+from rowtide.streaming.runner import CAPPED_DRAIN, DRAIN, Pace, await_all, start_stream
 from rowtide.streaming.soft_deletes import SoftDeleteTable
-from rowtide.tables import FLATTENED, Table
+from rowtide.tables import FLATTENED, Table, ddl
 
 logger = logging.getLogger(__name__)
 
@@ -87,23 +90,33 @@ def register_and_query_state(
 
 
 def catch_up_stored_state(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CAPPED_DRAIN
 ) -> DataFrame:
     """Work the waiting changes off into the stored orders in capped micro-batches.
 
-    The result is that of one large merge. If the ``pace`` sets no cap, the backlog is taken in about
-    three batches. With ``Pace()`` it is taken 10,000 changes every 30 seconds, until the stream is stopped.
+    The result is that of one large merge. By default the backlog is taken 10,000 changes at a time until
+    it is drained. With ``Pace()`` the job looks for more every 30 seconds, until the stream is stopped.
     """
-    work, backlog = work_folder(spark, work_dir), read_table(spark, data_dir, "order_changes")
-    cap = pace.batch_cap or cap_for_batches(backlog, 3)
-    state, spooled = concurrently(
-        spark, lambda: _stored_orders(data_dir, work), lambda: spool(backlog, work / "backlog", cap)
-    )
-    events = validate_parsed(stream_folder(spark, spooled, backlog.schema, cap), ORDERS)
-    await_all([start_stream(events, state.merge, work / "checkpoint", pace)])
+    work = work_folder(spark, work_dir)
+    state = _stored_orders(data_dir, work)
+    merge = capped(state.merge, work / CHECKPOINT, pace.batch_cap, ["offset", "partition"])
+    await_all([start_stream(_waiting_stream(spark, data_dir), merge, work / CHECKPOINT, pace)])
     return state.read()
 
 
+def stream_merge_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merge the waiting changes batch by batch, and log what each held and what it really did to the stored orders.
+
+    Upserts and deletes that changed no row were stale or repeated. The batches are those of ``batch_id``,
+    so all files are taken in one trigger, and no batch is split between two.
+    """
+    work = work_folder(spark, work_dir)
+    log = MergeLog(work / "merges", _stored_orders(data_dir, work))
+    merge = by_value(log.merge, work / CHECKPOINT, "batch_id")
+    await_all([start_stream(_waiting_stream(spark, data_dir, intake_bytes=None), merge, work / CHECKPOINT, DRAIN)])
+    return log.read().drop("batch_id").withColumnRenamed("piece", "batch_id")
+
+
 def merge_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the stored orders with each key's latest upsert in place of, or in addition to, its row.
 
@@ -164,3 +177,8 @@ def _stored_orders(data_dir: str, work: Location, table: Table = ORDERS, databas
     if not state.exists():
         state.adopt(read_table(work.spark, data_dir, "stored_orders"))
     return state
+
+
+def _waiting_stream(spark: SparkSession, data_dir: str, intake_bytes: int | None = DEFAULT_INTAKE_BYTES) -> DataFrame:
+    changes = stream_folder(spark, f"{data_dir}/order_changes.parquet", ddl(INPUT_TABLES["order_changes"]), intake_bytes)
+    return validate_parsed(changes, ORDERS).drop("before", "after")

@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.parsing import parse_messages
 from rowtide.operators.routing import topics_of
-from rowtide.sinks.batches import BatchWriter
-from rowtide.sources.messages import MessageSource
+from rowtide.sinks.batches import Batch, BatchWriter
+from rowtide.sources.messages import MESSAGE_ORDER, MessageSource
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location, scratch_folder
 from rowtide.streaming.ingest import Ingest, IngestSettings
+from rowtide.streaming.pieces import capped
 from rowtide.streaming.runner import DRAIN, await_all, start_stream
 from rowtide.tables import Table
 
+CHECKPOINT = "checkpoint"
+
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> Location:
     return Location(spark, work_dir) if work_dir else scratch_folder(spark, "job")
 
 
 def draining_ingest(source: MessageSource, tables: Sequence[Table], work: Location, **settings) -> Ingest:
-    """An ingest below a work folder that stops once it has read all that the source holds."""
-    return Ingest(work.spark, source, tables, IngestSettings.under(work.path, pace=DRAIN, **settings))
+    """An ingest below a work folder that, unless it is given another pace, stops once it has read all there is."""
+    return Ingest(work.spark, source, tables, IngestSettings.under(work.path, **{"pace": DRAIN, **settings}))
 
 
 def drain_messages(
@@ -36,11 +38,14 @@ def drain_messages(
     start: StartOffsets | None = None,
 ) -> None:
     """Stream some topics, or all, through ``prepare`` into a writer until they are drained."""
-    checkpoint = work / "checkpoint"
-    messages = source.stream(checkpoint, topics, start or StartOffsets(), DRAIN.batch_cap)
-    await_all([start_stream(prepare(messages), write, checkpoint, DRAIN)])
+    messages = source.stream(work / CHECKPOINT, topics, start or StartOffsets(), DRAIN.batch_cap)
+    await_all([start_stream(prepare(messages), write, work / CHECKPOINT, DRAIN)])
 
 
 def drain_events(source: MessageSource, tables: Sequence[Table], write: BatchWriter, work: Location) -> None:
-    """Stream the tables' messages, parsed into events, into a writer until they are drained."""
-    drain_messages(source, topics_of(tables), write, work, partial(parse_messages, tables=tables))
+    """Stream the tables' messages, parsed into events on all cores, into a writer until they are drained."""
+
+    def write_events(messages: DataFrame, batch: Batch) -> None:
+        write(parse_messages(messages, tables), batch)
+
+    drain_messages(source, topics_of(tables), capped(write_events, work / CHECKPOINT, None, MESSAGE_ORDER), work)

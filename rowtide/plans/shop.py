@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from rowtide.operators.parsing import SOURCE_FIELDS, TRANSACTION_FIELDS, valid_changes, validate_parsed
 from rowtide.operators.publishing import Snapshot
+from rowtide.operators.stacking import stack_by_name
 from rowtide.sinks.dead_letters import DEAD_LETTER_COLUMNS
 from rowtide.sinks.state import AUDIT_TYPES
 from rowtide.sources.messages import FolderSource
@@ -144,3 +145,9 @@ def waiting_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def chosen_start(spark: SparkSession, data_dir: str) -> StartOffsets:
     """Where the operator wants a new reader of the envelope messages to begin."""
     return StartOffsets.from_table(read_table(spark, data_dir, "start_offsets"))
+
+
+def stacked_states(live_rows: Mapping[str, DataFrame]) -> DataFrame:
+    """The live rows of all tables as one: ``table_name``, the columns of them all, then the audit columns."""
+    rows = stack_by_name(live_rows, "table_name")
+    return rows.select(*(name for name in rows.columns if name not in AUDIT_TYPES), *AUDIT_TYPES)

@@ -1,118 +1,98 @@
-"""A folder of plain data files to which each batch is added exactly once."""
+"""A table to which each batch is added exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
+from threading import Lock
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from rowtide.sinks.batches import Batch
-from rowtide.storage import Location, OwnFolder, marked_writer, no_rows
+from rowtide.sinks.log_stores import open_store
+from rowtide.storage import Location, OwnFolder, no_rows
 from rowtide.tables import ddl
 
-# The file formats that give back exactly what was written, with the options that they need for that.
-# JSON would otherwise cut timestamps to milliseconds and write them in the session's zone.
-FILE_FORMATS: Mapping[str, Mapping[str, str]] = {
-    "parquet": {},
-    "orc": {},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
-    "avro": {},
-}
-_BUILT_IN_FORMATS = ("parquet", "orc", "json")
-
-_RENAMES_AT_ONCE = 16
-
 
 class AppendLog:
-    """An append-only table of files.
+    """An append-only table, shared by the streams and batch loads of one process.
 
-    Spark's own file sink serves one streaming query and hides files that others add. This log is
-    shared by several streams and by batch loads, and any reader of its format can open it. A batch
-    is first written to a hidden folder, whose success marker records it, and its files are then
-    moved into place. A replay finds the marker and only finishes the moving.
+    Spark's streaming file sink serves a single query and hides files that others add, so each batch
+    is an ordinary Spark append instead. A receipt is opened before it and signed after it. A replay
+    that finds the signature does nothing. One that finds an open receipt looks up which of its rows
+    the interrupted append had committed, and adds the others.
     """
 
     def __init__(
         self,
         location: Location,
         columns: Mapping[str, str],
-        file_format: str = "parquet",
+        data_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        identity: Sequence[str] = (),
+        catalog_name: str | None = None,
     ) -> None:
-        _check_format(location.spark, file_format)
+        """``identity`` names the columns by which a replay knows a row, if not all of them stay the same.
+
+        A ``data_format`` that is no file format needs a ``catalog_name``, as ``database.table``.
+        """
         self.location = location
         self.columns = columns
-        self.file_format = file_format
-        self._partition_by = list(partition_by)
-        self._receipts: dict[str, OwnFolder] = {}
+        self._store = open_store(location, columns, data_format, partition_by, catalog_name)
+        self._identity = list(identity or columns)
+        self._receipts: dict[tuple[str, str], OwnFolder] = {}
+        self._one_write = Lock()
 
     def read(self) -> DataFrame:
         """All rows, with the declared schema. A log that has had no batch is empty."""
-        spark, schema = self.location.spark, ddl(self.columns)
-        if self.is_new():
-            return no_rows(spark, schema)
-        return spark.read.load(self.location.path, self.file_format, schema, **FILE_FORMATS[self.file_format])
+        return no_rows(self.location.spark, ddl(self.columns)) if self.is_new() else self._store.read()
 
     def is_new(self) -> bool:
         """Whether no write to the log has ever begun."""
-        return not self.location.exists()
+        return not self._store.exists()
 
     def size(self) -> int:
         """The bytes stored."""
         return 0 if self.is_new() else self.location.size()
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add the rows, unless this batch has been added before."""
-        receipts = self.location / f"_batches/{batch.writer}"
-        attempts = (receipts / name for name in receipts.names() if name.startswith(f"{batch.number}-"))
-        written = next((attempt for attempt in attempts if attempt.is_complete()), None)
-        if written is None:
-            written = OwnFolder(receipts, str(batch.number))
-            self._write(rows, written)
-            self._keep_only(written, batch.writer)
-        _move_contents(written, self.location)
+    def has(self, batch: Batch, signature: str = "done") -> bool:
+        """Whether a writer's newest batch is in the log."""
+        return any((receipt / signature).exists() for receipt in self._receipts_of(batch))
+
+    def append(self, rows: DataFrame, batch: Batch, signature: str = "done") -> None:
+        """Add the rows, unless this batch has been added before.
+
+        Callers that may each bring a part of one batch use different signatures.
+        """
+        if self.has(batch, signature):
+            return
+        rows = rows.select(*self.columns)
+        with self._one_write:
+            self._store.prepare()
+            if self._receipts_of(batch):
+                rows = self._beyond(rows, self._store.read_batch(str(batch)))
+            receipt = OwnFolder(self.location / "_batches", str(batch))
+            receipt.create_folder()
+            self._store.add(rows, str(batch))
+            (receipt / signature).create_folder()
+            self._keep_only(receipt, (batch.writer, signature))
 
     def create(self, rows: DataFrame) -> None:
-        """Write the whole log in one go. Its folder must not exist yet."""
-        self._write(rows, self.location)
-
-    def _write(self, rows: DataFrame, folder: Location) -> None:
-        writer = marked_writer(rows.select(*self.columns)).partitionBy(self._partition_by)
-        writer.save(folder.path, self.file_format, **FILE_FORMATS[self.file_format])
-
-    def _keep_only(self, receipt: OwnFolder, writer: str) -> None:
-        """Only a writer's newest batch can be replayed, so the emptied folder of the one before can go."""
-        if writer in self._receipts:
-            self._receipts[writer].remove()
-        self._receipts[writer] = receipt
-
-
-def _check_format(spark: SparkSession, file_format: str) -> None:
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"the file format must be one of {', '.join(FILE_FORMATS)}, not {file_format!r}")
-    if file_format not in _BUILT_IN_FORMATS:
-        try:
-            spark.read.load([], file_format, "probe int")
-        except (Py4JJavaError, PySparkException) as error:
-            raise ValueError(f"the file format {file_format!r} is not installed in this Spark") from error
-
-
-def _move_contents(source: Location, target: Location) -> None:
-    """A rename mostly waits for the file system, so those of a large batch are made side by side."""
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        renames = [pool.submit(entry.move_to, place) for entry, place in _due_moves(source, target)]
-    for rename in renames:
-        rename.result()
-
-
-def _due_moves(source: Location, target: Location) -> Iterator[tuple[Location, Location]]:
-    """Each folder that the target lacks moves whole. Into the others, their contents move."""
-    for name in source.names():
-        entry, place = source / name, target / name
-        if not place.exists():
-            yield entry, place
-        elif not entry.is_file():
-            yield from _due_moves(entry, place)
+        """Write the whole log in one go. It must not exist yet."""
+        self._store.create(rows.select(*self.columns))
+
+    def _receipts_of(self, batch: Batch) -> list[Location]:
+        receipts = self.location / "_batches"
+        return [receipts / name for name in receipts.names(f"{batch}-*")]
+
+    def _beyond(self, rows: DataFrame, written: DataFrame) -> DataFrame:
+        """The rows that are not written yet. Repeated rows are numbered, so that each copy counts."""
+        copy = F.row_number().over(Window.partitionBy(*self._identity).orderBy(*self._identity))
+        rows, written = (side.withColumn("_copy", F.struct(*self._identity, copy)) for side in (rows, written))
+        return rows.join(written, "_copy", "left_anti").drop("_copy")
+
+    def _keep_only(self, receipt: OwnFolder, caller: tuple[str, str]) -> None:
+        """Only a caller's newest batch can be replayed, so the receipt of the one before can go."""
+        if caller in self._receipts:
+            self._receipts[caller].remove()
+        self._receipts[caller] = receipt

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.changes import operation_label
 from rowtide.functions.times import utc_date
 from rowtide.operators.parsing import DECODED_COLUMNS, parse_values
+from rowtide.operators.positions import POSITION
 from rowtide.operators.skew import salt
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
@@ -49,8 +50,8 @@ class Archive(AppendLog):
     to the null date.
     """
 
-    def __init__(self, location: Location, file_format: str = "parquet") -> None:
-        super().__init__(location, ARCHIVE_COLUMNS, file_format, DATE_PARTITIONS)
+    def __init__(self, location: Location, data_format: str = "parquet", catalog_name: str | None = None) -> None:
+        super().__init__(location, ARCHIVE_COLUMNS, data_format, DATE_PARTITIONS, POSITION, catalog_name)
 
     def write(self, events: DataFrame, batch: Batch) -> None:
         """Archive one batch of events.

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Batch:
-    """A writer's n-th batch. For a stream the writer is its query id, which lasts as long as its checkpoint."""
+    """A writer's n-th batch, or one piece of it. A stream keeps its writer's name as long as its checkpoint."""
 
     writer: str
     number: int = 0
+    piece: int = 0
 
     def __str__(self) -> str:
-        return f"{self.writer}.{self.number}"
+        return f"{self.writer}.{self.number}" + (f".{self.piece}" if self.piece else "")
 
 
 BatchWriter = Callable[[DataFrame, Batch], None]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -31,10 +33,41 @@ def create_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)}")
 
 
+def create_table(
+    location: Location, database: str, name: str, columns: str, table_format: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Create the external table ``<database>.<name>``. Dropping it later leaves its files alone."""
+    create_database(location.spark, database)
+    partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    definition = f"({columns}) USING {quoted(table_format)} {partitions} LOCATION {string_literal(location.path)}"
+    location.spark.sql(f"CREATE TABLE {qualified(database, name)} {definition}")
+
+
 def register_view(spark: SparkSession, database: str, name: str, query: str) -> None:
-    """Point ``<database>.<name>`` at a query. The data matter more than their name, so failure only warns."""
-    try:
+    """Point ``<database>.<name>`` at a query."""
+    with _only_warning(database, name):
         create_database(spark, database)
+        _release(spark, qualified(database, name), {"EXTERNAL": "TABLE"})
         spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {query}")
+
+
+def register_table(location: Location, database: str, name: str, columns: str) -> None:
+    """Point ``<database>.<name>`` at a folder of plain Parquet files, which any SQL engine can read."""
+    with _only_warning(database, name):
+        _release(location.spark, qualified(database, name), {"EXTERNAL": "TABLE", "VIEW": "VIEW"})
+        create_table(location, database, name, columns, "parquet")
+
+
+def _release(spark: SparkSession, name: str, keyword_by_kind: Mapping[str, str]) -> None:
+    """Free a name from an entry of these kinds. Never list managed tables, whose files would go with them."""
+    if spark.catalog.tableExists(name) and (keyword := keyword_by_kind.get(spark.catalog.getTable(name).tableType)):
+        spark.sql(f"DROP {keyword} {name}")
+
+
+@contextmanager
+def _only_warning(database: str, name: str) -> Iterator[None]:
+    """The data matter more than their name, so a failure to register only warns."""
+    try:
+        yield
     except (Py4JJavaError, PySparkException) as error:
         logger.warning("%s.%s is written but could not be registered: %s", database, name, error)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.changes import is_valid
 from rowtide.operators.dead_letters import STILL_DEAD, judge_again
 from rowtide.operators.parsing import DECODED_COLUMNS
+from rowtide.operators.positions import POSITION
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
 from rowtide.storage import Location, write_table
@@ -28,13 +29,13 @@ class DeadLetterLog(AppendLog):
     """
 
     def __init__(self, location: Location) -> None:
-        super().__init__(location, DEAD_LETTER_COLUMNS, "json")
+        super().__init__(location, DEAD_LETTER_COLUMNS, "json", identity=POSITION)
 
-    def write(self, events: DataFrame, batch: Batch) -> None:
+    def write(self, events: DataFrame, batch: Batch, signature: str = "done") -> None:
         """Log the events of one batch that are not valid changes, gathered from all tasks into few files."""
         reason = F.when(F.col("is_tombstone") | F.col("is_malformed"), UNREADABLE).otherwise(F.col("failure_reason"))
         letters = events.where(~is_valid()).withColumns({"failed_at": F.col("processed_at"), "failure_reason": reason})
-        self.append(letters.hint("rebalance"), batch)
+        self.append(letters.hint("rebalance"), batch, signature)
 
 
 def replay(letters: DataFrame, tables: Sequence[Table], target: Location) -> tuple[DataFrame, DeadLetterLog]:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rowtide.operators.merging import widen_schema, with_keys
+from rowtide.operators.merging import widen_schema
 from rowtide.sinks.batches import Batch
 from rowtide.storage import Location, OwnFolder, marked_writer, no_rows
 
@@ -21,6 +21,8 @@ _PART_NAME = re.compile(r"v(?P<first>\d+)-(?P<last>\d+)-(?P<batch>.+)-[0-9a-f]+"
 REWRITE_BELOW_SETTING = "spark.rowtide.rewritePartsBelowBytes"
 _DEFAULT_REWRITE_BELOW = 16 << 20
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class Part:
@@ -53,9 +55,10 @@ class KeyedTable:
     counts once its success marker exists, so readers see whole batches only. One writer at a time.
     """
 
-    def __init__(self, location: Location, combine: Callable[[DataFrame], DataFrame], keep_seconds: float = 3600):
-        """``keep_seconds`` is how long a replaced folder stays for the queries that still read it."""
+    def __init__(self, location: Location, combine: Combine, keep_seconds: float = 3600, order: Sequence[str] = ()):
+        """``keep_seconds`` is how long a replaced folder stays for its readers. Files are sorted by ``order``."""
         self.location = location
+        self._order = order
         self._combine = combine
         self._keep_seconds = keep_seconds
         self._known: dict[str, Part] = {}
@@ -87,15 +90,9 @@ class KeyedTable:
         """Whether this batch was the last one written."""
         return any(part.batch == str(batch) for part in self.parts()[-1:])
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or only the rows whose key columns are among those of ``matching``.
-
-        The match comes before the combining, so a lookup of few keys does not shuffle the table.
-        """
+    def read(self) -> DataFrame:
         parts = self._existing_parts()
         rows = self._scan(parts, parts[-1].schema)
-        if matching is not None:
-            rows = with_keys(rows, matching)
         return rows if len(parts) == 1 else self._combine(rows)
 
     def read_uncombined(self) -> DataFrame:
@@ -127,24 +124,28 @@ class KeyedTable:
         first = folded[0].first if folded else last
         last_batch = str(batch or (parts[-1].batch if parts else "load"))
         folder = OwnFolder(self.location, f"v{first}-{last}-{last_batch}")
+        if self._order:
+            ranged = rows.repartitionByRange(*self._order) if any(map(self._is_large, folded)) else rows
+            rows = ranged.sortWithinPartitions(*self._order)
         marked_writer(rows).parquet(folder.path)
         self._known[folder.name] = Part(folder, first, last, last_batch, rows.schema.toNullable())
-        self._retire(folded)
+        self._retire([part.location for part in folded])
 
-    def _retire(self, parts: list[Part]) -> None:
+    def _retire(self, folders: list[Location], at_once: bool = False) -> None:
         """Remove replaced folders once their time is up. Those of earlier runs are left alone."""
         now = time.monotonic()
-        own = (part.location for part in parts if isinstance(part.location, OwnFolder))
-        self._replaced += [(now + self._keep_seconds, folder) for folder in own]
-        while self._replaced and self._replaced[0][0] < now:
+        self._replaced += [(now + self._keep_seconds, folder) for folder in folders if isinstance(folder, OwnFolder)]
+        while self._replaced and (at_once or self._replaced[0][0] < now):
             _, folder = self._replaced.pop(0)
             folder.remove()
-            del self._known[folder.name]
+            self._known.pop(folder.name, None)
+
+    def _is_large(self, part: Part) -> bool:
+        return part.size >= int(self.location.spark.conf.get(REWRITE_BELOW_SETTING, str(_DEFAULT_REWRITE_BELOW)))
 
     def _outgrown(self, parts: list[Part]) -> list[Part]:
-        small = int(self.location.spark.conf.get(REWRITE_BELOW_SETTING, str(_DEFAULT_REWRITE_BELOW)))
         for index, part in enumerate(parts):
-            if part.size < small or part.size <= sum(newer.size for newer in parts[index + 1 :]):
+            if not self._is_large(part) or part.size <= sum(newer.size for newer in parts[index + 1 :]):
                 return parts[index:]
         return []
 
@@ -165,8 +166,3 @@ class KeyedTable:
         if name.string not in self._known and folder.is_complete():
             self._known.setdefault(name.string, Part(folder, int(name["first"]), int(name["last"]), name["batch"]))
         return self._known.get(name.string)
-
-
-def distinct_rows_table(location: Location, sorted_by: str) -> KeyedTable:
-    """A table that remembers every distinct row, in few files, of which a filter on ``sorted_by`` skips most."""
-    return KeyedTable(location, lambda rows: rows.distinct().sortWithinPartitions(sorted_by))

@@ -31,7 +31,10 @@ class Lake:
         if len(by_name) < len(tables):
             raise ValueError("two tables have the same name, and so would share their outputs")
         self.location = location
-        self.archives = {name: Archive(location / f"{ARCHIVE}/{name}", archive_format) for name in by_name}
+        self.archives = {
+            name: Archive(location / f"{ARCHIVE}/{name}", archive_format, database and f"{database}.{name}_archive")
+            for name in by_name
+        }
         self.states = {
             name: StateTable(location / f"{STATE}/{name}", table, database, state_format)
             for name, table in by_name.items()

@@ -1,18 +1,59 @@
-"""Messages written where an ingest can read them."""
+"""Messages written where an ingest can read them: a folder with one subfolder per topic."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from rowtide.operators.positions import POSITION
-from rowtide.sources.messages import FolderSource
-from rowtide.storage import Location
+from rowtide.sinks.log_stores import FileStore
+from rowtide.sources.messages import MESSAGE_COLUMNS, FolderSource
+from rowtide.storage import Location, stage
 
 
 def write_topics(messages: DataFrame, folder: Location) -> DataFrame:
-    """Add messages to a folder with one subfolder per topic, and return all that it then holds.
-
-    Each file is in order of partition and offset.
-    """
+    """Write messages that have their positions already to a new folder, and return them as read from it."""
+    if folder.names():
+        raise FileExistsError(f"{folder.path} holds messages already")
     messages.sortWithinPartitions(*POSITION).write.parquet(folder.path, mode="append", partitionBy="topic")
     return FolderSource(folder.path, spread=False).read(folder.spark)
+
+
+class Topics:
+    """A folder to which snapshots and changes are published, each message once and at a position of its own.
+
+    Messages come in a named ``series``, within which their offsets count. They are stored with that
+    name and ``number``, and with an offset that follows all that the folder holds. One publisher at a time.
+    """
+
+    def __init__(self, location: Location) -> None:
+        self.source = FolderSource(location.path)
+        self._files = FileStore(location, {**MESSAGE_COLUMNS, "series": "string", "number": "bigint"}, "parquet", ["topic"])
+
+    def read(self, series: str) -> DataFrame:
+        return self._files.read().where(F.col("series") == series)
+
+    def publish(self, messages: DataFrame, series: str, identity: Sequence[str] = ("number",)) -> None:
+        """Add the messages that the series lacks, so that a retry or a longer input repeats nothing.
+
+        If a rerun may number the messages differently, as with a snapshot, name an ``identity`` that lasts.
+        """
+        new, shift = messages.withColumns({"series": F.lit(series), "number": F.col("offset")}), 0
+        if self._files.exists():
+            new = stage(new.join(self.read(series), list(identity), "left_anti"))
+            lowest = new.select(F.min("number")).first()[0]
+            if lowest is None:
+                return
+            last = self._files.read().select(F.max(F.struct("offset", "series", "number"))).first()[0]
+            if last:
+                goes_on = last.series == series and "number" in identity and self._is_alone_from(last, lowest)
+                shift = last.offset - last.number if goes_on else last.offset + 1 - lowest
+        self._files.add(new.withColumn("offset", F.col("number") + shift).sortWithinPartitions(*POSITION), series)
+
+    def _is_alone_from(self, last: Row, lowest: int) -> bool:
+        """Whether the last message's shift holds back to a number, so that a retry can fill its own gaps in order."""
+        shift = last.offset - last.number
+        is_alike = (F.col("series") == last.series) & (F.col("offset") - F.col("number") == shift)
+        return self._files.read().where((F.col("offset") >= lowest + shift) & ~is_alike).isEmpty()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.changes import CHANGE_ORDER_TYPE, SNAPSHOT_READ, change_order, is_delete, is_valid, last_place_at
 from rowtide.operators.merging import AUDIT_COLUMNS, audit_columns, changed_row
 from rowtide.sinks.batches import Batch
-from rowtide.sinks.catalog import quoted, register_view
+from rowtide.sinks.catalog import quoted, register_table, register_view
 from rowtide.sinks.state_stores import MergeStore, ParquetStore, StateStore, latest_rows, rank
 from rowtide.storage import Location, no_rows
 from rowtide.tables import Table, ddl
@@ -25,6 +25,13 @@ _STORED_BESIDE_ROW = {**AUDIT_TYPES, "_cdc_order": CHANGE_ORDER_TYPE, "_cdc_dele
 MERGED_EVENT_COLUMNS = ("failure_reason", "image", "partition", "offset", *AUDIT_COLUMNS.values())
 
 
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """The live rows of the Parquet state table at a path, as its catalog name shows them, without its declaration."""
+    stored = ParquetStore.at(Location(spark, path)).read()
+    own_columns = (name for name in stored.columns if name not in _STORED_BESIDE_ROW)
+    return stored.where("NOT _cdc_deleted").select(*own_columns, *AUDIT_TYPES)
+
+
 class StateTable:
     """A current-state table whose content does not depend on batch boundaries, arrival order or redelivery.
 
@@ -93,6 +100,19 @@ class StateTable:
         signed = outcomes.selectExpr("stack(2, -1L, _cdc_old, 1L, _cdc_new) AS (_cdc_sign, _cdc_row)")
         return signed.where(F.isnotnull("_cdc_row")).select("_cdc_row.*", "_cdc_sign")
 
+    def tally(self, changes: DataFrame) -> DataFrame:
+        """One row: how many live rows a merge of prepared changes would insert, replace and remove."""
+        keys = list(self.table.keys)
+        stored = self.read_stored(matching=changes.select(*keys))
+        was = stored.select(*keys, F.struct("_cdc_order", "_cdc_deleted").alias("_cdc_was"))
+        winners = changes.join(was, keys, "left").where("_cdc_was IS NULL OR _cdc_order > _cdc_was._cdc_order")
+        was_live, is_live = F.col("_cdc_was._cdc_deleted").eqNullSafe(False), ~F.col("_cdc_deleted")
+        return winners.select(
+            F.count_if(~was_live & is_live).alias("n_inserted"),
+            F.count_if(was_live & is_live).alias("n_updated"),
+            F.count_if(was_live & ~is_live).alias("n_deleted"),
+        )
+
     def adopt(self, rows: DataFrame) -> None:
         """Load rows that are unique by key and have the audit columns, such as a table kept by another job.
 
@@ -105,21 +125,32 @@ class StateTable:
     def compact(self, forget_deletes_below: int | None = None) -> None:
         """Rewrite a Parquet table as one folder, and in any format drop the markers of old deletes.
 
+        The live rows are also written as plain files. Until the next merge, the catalog name is a table
+        on their folder, which other SQL engines can read. An interrupted rewrite changes nothing.
         For ``forget_deletes_below``, pass only an lsn below which no change will be delivered again.
         """
         if forget_deletes_below is None:
             self._store.rewrite()
         else:
             self._store.rewrite(f"NOT _cdc_deleted OR _cdc_lsn IS NULL OR _cdc_lsn >= {forget_deletes_below:d}")
+        self._store.export(self.read())
         self.register()
 
+    def remove_replaced(self) -> None:
+        """Remove the folders that this run has written and replaced, without waiting for their readers to finish."""
+        self._store.remove_replaced()
+
     def stale_folders(self) -> list[str]:
         """Folders with older versions of the table, deleted rows included, which its owner can remove."""
         return self._store.stale_folders()
 
     def register(self) -> None:
-        """Point the view at the newest live rows."""
-        if self._database and self.exists():
+        """Point the catalog name at the newest live rows."""
+        if not self._database or not self.exists():
+            return
+        if plain_files := self._store.exported():
+            register_table(plain_files, self._database, self.table.name, self.read().schema.toNullable().toDDL())
+        else:
             columns = ", ".join(self._visible(self._store.read().columns))
             query = f"SELECT {columns} FROM ({self._store.as_sql()}) WHERE NOT _cdc_deleted"
             register_view(self._spark, self._database, self.table.name, query)

@@ -5,6 +5,7 @@ Both hold one row per key, and of several keep the one with the greatest ``_cdc_
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -14,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.operators.key_ranges import KeyRanges
 from rowtide.operators.merging import keep_latest, remove_keys, widen_schema, with_keys
 from rowtide.operators.skew import fits_broadcast
 from rowtide.sinks.batches import Batch
-from rowtide.sinks.catalog import create_database, qualified, quoted, string_literal
+from rowtide.sinks.catalog import create_table, qualified, quoted
 from rowtide.sinks.keyed_table import KeyedTable, Part
-from rowtide.storage import Location
+from rowtide.storage import Location, OwnFolder, marked_writer
+
+_KEYS_FILE = "_keys.json"
 
 
 class StateStore(Protocol):
@@ -38,6 +42,15 @@ class StateStore(Protocol):
     def as_sql(self) -> str:
         """:meth:`read` as the text of a query."""
 
+    def export(self, rows: DataFrame) -> None:
+        """Keep rows that were derived from the table as plain files, unless other engines can read the store itself."""
+
+    def exported(self) -> Location | None:
+        """The folder of that export, as long as no later write has outdated it."""
+
+    def remove_replaced(self) -> None:
+        """Remove now the folders that this run has written and since replaced."""
+
     def stale_folders(self) -> list[str]:
         """The folders that are no longer read, and that nothing but their owner will remove."""
 
@@ -59,14 +72,48 @@ class ParquetStore(KeyedTable):
     """
 
     def __init__(self, location: Location, keys: Sequence[str]) -> None:
-        super().__init__(location, partial(latest_rows, keys=keys))
+        super().__init__(location, partial(latest_rows, keys=keys), order=keys)
         self._keys = keys
+        self._own_exports: list[Location] = []
+
+    @classmethod
+    def at(cls, location: Location) -> ParquetStore:
+        """An existing table, known only by its path."""
+        return cls(location, json.loads((location / _KEYS_FILE).read_text()))
+
+    def write(self, rows: DataFrame, batch: Batch | None = None, unique: bool = False) -> None:
+        if not (self.location / _KEYS_FILE).exists():
+            (self.location / _KEYS_FILE).create_text(json.dumps(list(self._keys)))
+        super().write(rows, batch, unique)
+
+    def export(self, rows: DataFrame) -> None:
+        self._retire(self._own_exports)
+        self._own_exports = [OwnFolder(self.location, f"live{self.version()}")]
+        marked_writer(rows).parquet(self._own_exports[0].path)
+
+    def exported(self) -> Location | None:
+        folders = (self.location / name for name in self.location.names(f"live{self.version()}-*"))
+        return next((folder for folder in folders if folder.is_complete()), None)
+
+    def remove_replaced(self) -> None:
+        self._retire([] if self.exported() else self._own_exports, at_once=True)
+
+    def stale_folders(self) -> list[str]:
+        current = self.exported()
+        exports = ((self.location / name).path for name in self.location.names("live*"))
+        return [*super().stale_folders(), *(path for path in exports if not current or path != current.path)]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        parts = self.parts()
-        changed = self._few_changed_keys(parts) if matching is None else None
+        """A lookup skips the pages that lack its keys, and is narrowed before any shuffle."""
+        parts = self._existing_parts()
+        if matching is not None:
+            rows = self._scan(parts, parts[-1].schema)
+            if any(map(self._is_large, parts)):
+                rows = rows.where(KeyRanges(matching, self._keys[0]).may_hold())
+            return with_keys(rows, matching) if len(parts) == 1 else self._combine(with_keys(rows, matching))
+        changed = self._few_changed_keys(parts)
         if changed is None:
-            return super().read(matching)
+            return super().read()
         base, everything = self._scan(parts[:1], parts[-1].schema), self._scan(parts, parts[-1].schema)
         return remove_keys(base, changed).unionByName(self._combine(with_keys(everything, changed)))
 
@@ -115,7 +162,7 @@ class MergeStore:
         self._keys = keys
         self._format = table_format
         self._database = database
-        self._alias = quoted(name)
+        self._table = name
         self._name = qualified(database, name)
 
     def exists(self) -> bool:
@@ -127,7 +174,7 @@ class MergeStore:
 
     def write(self, rows: DataFrame, batch: Batch | None = None, unique: bool = False) -> None:
         def on_both_sides(column: str) -> tuple[Column, Column]:
-            return F.col(f"incoming.{column}"), F.col(f"{self._alias}.{column}")
+            return F.col(f"incoming.{column}"), F.col(f"{quoted(self._table)}.{column}")
 
         latest = rows if unique else latest_rows(rows, self._keys)
         incoming = latest.to(self._make_room_for(rows.schema)).alias("incoming")
@@ -141,15 +188,22 @@ class MergeStore:
     def as_sql(self) -> str:
         return f"SELECT * FROM {self._name}"
 
+    def export(self, rows: DataFrame) -> None:
+        """Other engines read the format itself."""
+
+    def exported(self) -> Location | None:
+        return None
+
+    def remove_replaced(self) -> None:
+        """That is left to the format's own upkeep."""
+
     def stale_folders(self) -> list[str]:
         return []
 
     def _make_room_for(self, incoming: StructType) -> StructType:
         """Create or widen the table so that it can hold the incoming rows, and return its schema."""
         if not self.exists():
-            create_database(self._spark, self._database)
-            definition = f"({incoming.toNullable().toDDL()}) USING {quoted(self._format)}"
-            self._spark.sql(f"CREATE TABLE {self._name} {definition} LOCATION {string_literal(self._location.path)}")
+            create_table(self._location, self._database, self._table, incoming.toNullable().toDDL(), self._format)
         stored = self.read().schema
         wider = widen_schema(stored, incoming)
         for field in wider:

@@ -1,60 +1,27 @@
-"""Parquet files as a stream, with a cap on the rows of one micro-batch."""
+"""Parquet files as a stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.storage import Location, OwnFolder
+from rowtide.storage import Location
 
-_CACHEABLE_BYTES_PER_CORE = 128 << 20
-_MIN_SPOOL_FILE_ROWS = 2_500
+DEFAULT_INTAKE_BYTES = 1 << 30
 
 
-def cacheable_bytes(spark: SparkSession) -> int:
-    """How much of compressed files the cluster can hold, as rows, while it writes them to several outputs."""
-    return _CACHEABLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-
-
-def stream_folder(spark: SparkSession, path: str, schema: StructType | str, batch_cap: int | None) -> DataFrame:
+def stream_folder(
+    spark: SparkSession, path: str, schema: StructType | str, intake_bytes: int | None = DEFAULT_INTAKE_BYTES
+) -> DataFrame:
     """Stream a Parquet folder, or a single file.
 
-    A file is never split between batches. A batch takes as many files as fit under ``batch_cap``
-    if all are as large as the largest one now present, and always at least one. With no cap
-    it still takes no more than can be cached.
+    A trigger takes as many new files as fit into ``intake_bytes``, and always at least one. None takes them all.
     """
     reader = spark.readStream.schema(schema)
-    if batch_cap is None:
-        reader = reader.option("maxBytesPerTrigger", cacheable_bytes(spark))
-    else:
-        file_rows = spark.read.schema(schema).parquet(path).groupBy("_metadata.file_path").count()
-        largest = file_rows.select(F.max("count")).first()[0] or batch_cap
-        reader = reader.option("maxFilesPerTrigger", max(1, batch_cap // largest))
+    if intake_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", intake_bytes)
     if Location(spark, path).is_file():
         # A file stream accepts a folder or a pattern, so a lone file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     return reader.parquet(path)
-
-
-def spool(backlog: DataFrame, folder: Location, batch_cap: int) -> str:
-    """Write a backlog, once, in files that :func:`stream_folder` can take ``batch_cap`` rows at a time.
-
-    One batch is made of several files, so that it is read in parallel, and the files keep the
-    backlog's order. Returns the path of their folder, which appears only when it is whole.
-    """
-    files = folder / "files"
-    if not files.exists():
-        cores = backlog.sparkSession.sparkContext.defaultParallelism
-        files_per_batch = max(1, min(2 * cores, batch_cap // _MIN_SPOOL_FILE_ROWS))
-        draft = OwnFolder(folder, "draft")
-        backlog.write.option("maxRecordsPerFile", batch_cap // files_per_batch).parquet(draft.path)
-        draft.stamp_in_name_order()
-        draft.move_to(files)
-    return files.path
-
-
-def cap_for_batches(backlog: DataFrame, batches: int) -> int:
-    """A batch cap that makes at least this many batches of a backlog, and leaves room for part-filled files."""
-    return max(1, 2 * backlog.count() // (2 * batches - 1))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import deal_out
-from rowtide.sources.folders import stream_folder
+from rowtide.sources.folders import DEFAULT_INTAKE_BYTES, stream_folder
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location
 
@@ -27,6 +27,9 @@ MESSAGE_COLUMNS = {
 # The topic comes last, where Spark puts it when a folder has one subfolder per topic.
 _FILE_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary, topic string"
 
+# Sorts messages so that each partition's stay in order.
+MESSAGE_ORDER = ("offset", "partition", "topic")
+
 _LEAST_MESSAGES_PER_TASK = 1_000
 
 
@@ -39,38 +42,39 @@ class MessageSource(Protocol):
     def stream(
         self, checkpoint: Location, topics: list[str] | None, start: StartOffsets, batch_cap: int | None
     ) -> DataFrame:
-        """The messages as a stream. ``start`` counts only while the checkpoint is new."""
+        """The messages as a stream. ``start`` counts only while the checkpoint is new.
+
+        ``batch_cap`` is a wish, which a source that delivers whole files cannot grant.
+        """
 
 
 @dataclass(frozen=True)
 class FolderSource:
     """Broker records kept as Parquet, in a single file or in a folder to which files are added.
 
-    A folder that would keep only a few cores busy is dealt out to them all for parsing. Turn
-    ``spread`` off for a reader that does not parse.
+    A stream takes up to ``intake_bytes`` of new files per trigger. A plain read that would keep only a
+    few cores busy is dealt out to them all for parsing; turn ``spread`` off for one that does not parse.
     """
 
     path: str
     spread: bool = True
+    intake_bytes: int = DEFAULT_INTAKE_BYTES
 
     def read(self, spark: SparkSession, topics: list[str] | None = None) -> DataFrame:
         present = self._files(spark)
-        return self._dealt_out(_of_topics(present, topics), present)
+        messages = _of_topics(present, topics)
+        return deal_out(messages, present) if self.spread else messages
 
     def stream(
         self, checkpoint: Location, topics: list[str] | None, start: StartOffsets, batch_cap: int | None
     ) -> DataFrame:
-        present = self._files(checkpoint.spark)
-        pinned = start.pin(_of_topics(present, topics), checkpoint)
-        messages = stream_folder(checkpoint.spark, self.path, _FILE_SCHEMA, batch_cap).where(pinned.reached())
-        return self._dealt_out(_of_topics(messages, topics), present)
+        pinned = start.pin(_of_topics(self._files(checkpoint.spark), topics), checkpoint)
+        files = stream_folder(checkpoint.spark, self.path, _FILE_SCHEMA, self.intake_bytes)
+        return _of_topics(files.where(pinned.reached(topics)), topics)
 
     def _files(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(_FILE_SCHEMA).parquet(self.path)
 
-    def _dealt_out(self, messages: DataFrame, present: DataFrame) -> DataFrame:
-        return deal_out(messages, present) if self.spread else messages
-
 
 @dataclass(frozen=True)
 class KafkaSource:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import operator
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +59,7 @@ class StartOffsets:
     def __str__(self) -> str:
         if not self.by_partition:
             return "earliest" if self.default == EARLIEST else "latest"
-        topics: dict[str, dict[int, int]] = {}
-        for (topic, partition), start in sorted(self.by_partition.items()):
-            topics.setdefault(topic, {})[partition] = start
-        return json.dumps(topics)
+        return json.dumps(self._by_topic())
 
     def of_topics(self, topics: list[str]) -> StartOffsets:
         """The same starts, without those of other topics."""
@@ -77,13 +77,48 @@ class StartOffsets:
             (checkpoint / _PINNED_FILE).create_text(str(pinned))
         return pinned
 
-    def reached(self) -> Column:
-        """Whether a row is at or after the start of its topic and partition. "Latest" lies after every row."""
+    def reached(self, topics: Iterable[str] | None = None) -> Column:
+        """Whether a row is at or after the start of its topic and partition. "Latest" lies after every row.
+
+        For rows of the named ``topics``, plain bounds come first, by which a scan skips the backlog unread.
+        """
         if not self.by_partition:
             return F.lit(self.default == EARLIEST)
-        listed = F.from_json(F.lit(str(self)), "map<string, map<string, bigint>>")
-        start = F.coalesce(listed[F.col("topic")][F.col("partition").cast("string")], F.lit(self.default))
-        return (start == EARLIEST) | ((start != LATEST) & (F.col("offset") >= start))
+        start = self._start()
+        exact = (start == EARLIEST) | ((start != LATEST) & (F.col("offset") >= start))
+        return exact if topics is None else _by_topic(topics, self._lower_bound) & exact
+
+    def not_reached(self, topics: Iterable[str]) -> Column:
+        """The opposite of :meth:`reached`, with bounds by which a scan skips what follows the backlog."""
+        return _by_topic(topics, self._upper_bound) & ~self.reached()
+
+    def _start(self) -> Column:
+        """A row's own start. Spark searches a map from end to end, so the partitions are hashed into many small ones."""
+        tables = {topic: [{} for _ in starts] for topic, starts in self._by_topic().items()}
+        for (topic, partition), start in self.by_partition.items():
+            tables[topic][partition % len(tables[topic])][partition] = start
+        table = F.from_json(F.lit(json.dumps(tables)), "map<string, array<map<string, bigint>>>")[F.col("topic")]
+        partition = F.col("partition")
+        return F.coalesce(F.get(table, F.pmod(partition, F.size(table)))[partition.cast("string")], F.lit(self.default))
+
+    def _lower_bound(self, topic: str) -> Column:
+        """A partition that is not listed may start anywhere, so the bound holds for the unbroken run from the lowest."""
+        starts = self._by_topic().get(topic, {})
+        run = list(takewhile(starts.__contains__, count(min(starts, default=0))))
+        if not run or any(starts[partition] == EARLIEST for partition in run):
+            return F.lit(True)
+        lowest = min(starts[partition] for partition in run)
+        return (F.col("offset") >= lowest) | (F.col("partition") < run[0]) | (F.col("partition") > run[-1])
+
+    def _upper_bound(self, topic: str) -> Column:
+        starts = [self.default, *self._by_topic().get(topic, {}).values()]
+        return F.lit(True) if LATEST in starts else F.col("offset") < max(starts)
+
+    def _by_topic(self) -> dict[str, dict[int, int]]:
+        topics: dict[str, dict[int, int]] = {}
+        for (topic, partition), start in sorted(self.by_partition.items()):
+            topics.setdefault(topic, {})[partition] = start
+        return topics
 
     def _resolve_latest(self, present: DataFrame) -> StartOffsets:
         if LATEST not in (self.default, *self.by_partition.values()):
@@ -93,3 +128,7 @@ class StartOffsets:
         return StartOffsets(
             {at: ends.by_partition.get(at, EARLIEST) if start == LATEST else start for at, start in starts.items()}
         )
+
+
+def _by_topic(topics: Iterable[str], bound: Callable[[str], Column]) -> Column:
+    return reduce(operator.or_, ((F.col("topic") == topic) & bound(topic) for topic in topics), F.lit(False))

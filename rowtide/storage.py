@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import time
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -41,11 +40,12 @@ class Location:
         """Whether a write through :func:`marked_writer` finished in this folder."""
         return (self / SUCCESS_MARKER).exists()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, without those that Spark treats as hidden."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a glob pattern, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path, matching))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:
@@ -73,11 +73,13 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def stamp_in_name_order(self) -> None:
-        """Date this folder's files so that a file stream, which takes the oldest first, reads them by name."""
-        names = self.names()
-        for millis, name in enumerate(names, start=int(time.time() * 1000) - len(names)):
-            self._files.setTimes((self / name)._path, millis, -1)
+    def copy_to(self, target: Location) -> None:
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        if not copy(self._files, self._path, target._files, target._path, False, self.spark._jsc.hadoopConfiguration()):
+            raise OSError(f"could not copy {self.path} to {target.path}")
+
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
 
 
 class OwnFolder(Location):
@@ -91,7 +93,7 @@ class OwnFolder(Location):
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        self._files.mkdirs(self._path)
+        self.create_folder()
         self._files.deleteOnExit(self._path)
 
 

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.concurrency import concurrently
-from rowtide.functions.changes import is_valid
+from rowtide.functions.changes import change_order, is_delete, is_valid
 from rowtide.functions.columns import fields_of
-from rowtide.operators.joins import lookup_join
+from rowtide.operators.joins import as_of_join
+from rowtide.operators.merging import changed_row
+from rowtide.operators.sequences import max_before
+from rowtide.operators.stacking import stack
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
 from rowtide.sinks.state import MERGED_EVENT_COLUMNS, StateTable
@@ -34,37 +37,52 @@ class Lookup:
     def types(self) -> dict[str, str]:
         return {name: self.state.table.columns[source] for name, source in self.fields.items()}
 
-    def rows_named_by(self, changes: DataFrame) -> DataFrame:
-        """``column`` and the fields, for those live rows that the changes refer to."""
-        (key,) = self.state.table.keys
-        found = self.state.read(matching=changes.select(F.col(self.column).alias(key)).distinct())
-        names = {self.column: key, **self.fields}
-        return found.select(*(F.col(source).alias(name) for name, source in names.items()))
+    def attach(self, changes: DataFrame, named: DataFrame, arriving: DataFrame) -> DataFrame:
+        """Add the fields as they stood at each change's ``kafka_ts``. ``named`` is a cheap table with the same keys.
+
+        The versions of a row are the stored one and those ``arriving`` in this batch. Of those that have
+        arrived by a given moment, the state holds the last in change order.
+        """
+        table, (key,) = self.state.table, self.state.table.keys
+        stored = self.state.read_stored(matching=named.select(F.col(self.column).alias(key)).distinct())
+        new = arriving.select(
+            *changed_row(table),
+            change_order().alias("_cdc_order"),
+            is_delete().alias("_cdc_deleted"),
+            F.col("kafka_ts").alias("_cdc_arrival"),
+        )
+        row = F.struct(*(F.col(source).alias(name) for name, source in self.fields.items()))
+        versions = stack([stored, new]).select(
+            F.col(key).alias(self.column),
+            F.col("_cdc_arrival").alias("kafka_ts"),
+            F.struct("_cdc_order", F.when(~F.col("_cdc_deleted"), row).alias("row")).alias("_version"),
+        )
+        found = as_of_join(changes, versions, [self.column], "kafka_ts", "_version", pick=max_before)
+        return found.select(*changes.columns, *fields_of("_version.row", self.fields))
 
 
 class EnrichedChanges(AppendLog):
     """A log of one table's valid changes, each with the looked-up fields, which are null if there is no live row.
 
     The states are opened anew for every batch, and only the rows that the batch names are taken
-    from them. If the stream also carries the looked-up tables, their changes are merged first, so
-    the states move in step with it. If it does not, another ingest can keep them up to date.
+    from them. If the stream also carries the looked-up tables, a change sees exactly those of their
+    changes that arrived no later, within its batch too. If not, another ingest can keep them up to date.
     """
 
     def __init__(self, location: Location, table: Table, lookups: Sequence[Lookup]) -> None:
         found = {name: kind for lookup in lookups for name, kind in lookup.types.items()}
-        super().__init__(location, {**_CHANGE, **table.columns, **found})
+        super().__init__(location, {**_CHANGE, **table.columns, **found}, identity=["partition", "offset"])
         self._table = table
         self._lookups = lookups
         self._states = {lookup.state.table.name: lookup.state for lookup in lookups}
 
     def write(self, events: DataFrame, batch: Batch) -> None:
-        """Enrich and append the valid changes of one batch."""
+        """Enrich and append the valid changes of one batch. The states move on last, so a replay sees them as before."""
         valid = events.where(is_valid()).select("table_name", *dict.fromkeys([*_CHANGE, *MERGED_EVENT_COLUMNS]))
         by_table = stage_by(valid, "table_name", [self._table.name, *self._states])
-        merges = (partial(state.merge, by_table[name], batch) for name, state in self._states.items())
-        concurrently(events.sparkSession, *merges)
-
         enriched = changes = by_table[self._table.name].select(*_CHANGE, *fields_of("image", self._table.columns))
         for lookup in self._lookups:
-            enriched = lookup_join(enriched, lookup.rows_named_by(changes), [lookup.column], like=changes)
+            enriched = lookup.attach(enriched, changes, by_table[lookup.state.table.name])
         self.append(enriched, batch)
+        merges = (partial(state.merge, by_table[name], batch) for name, state in self._states.items())
+        concurrently(events.sparkSession, *merges)

@@ -3,39 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.changes import is_valid
 from rowtide.operators.merging import changed_row
-from rowtide.sinks.append_log import AppendLog
-from rowtide.sinks.batches import Batch
-from rowtide.storage import Location, stage
-from rowtide.tables import Table
+from rowtide.storage import Location
+from rowtide.streaming.runner import Pace
+from rowtide.tables import Table, ddl
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-class DistinctFeed(AppendLog):
-    """Each distinct operation, lsn and row of a table, appended when first seen.
 
-    A copy can come any number of days after its original, so no watermark could release state. The
-    feed itself serves as the memory instead. Its files are sorted by lsn, and a batch reads back
-    only the range of lsns that it holds itself.
+class DistinctFeed:
+    """Each distinct operation, lsn and row of a table, appended by Spark's file sink when first seen.
+
+    A copy can come any number of days after its original, so there is no watermark, and the state
+    grows with the feed. It lives in Spark's RocksDB store, where a change costs one lookup however
+    late it is and however long the history.
     """
 
     def __init__(self, location: Location, table: Table) -> None:
-        super().__init__(location, {"cdc_op": "string", "src_lsn": "bigint", **table.columns})
+        self._location = location
         self._table = table
 
-    def write(self, events: DataFrame, batch: Batch) -> None:
-        """Append the valid changes of one batch that the feed does not have."""
-        changes = events.where(is_valid()).select("cdc_op", "src_lsn", *changed_row(self._table)).distinct()
-        if not self.is_new():
-            changes = stage(changes)
-            # Narrowing the feed to the batch first lets Spark broadcast a small batch, not shuffle the feed.
-            changes = changes.subtract(self._within_lsns_of(changes).intersect(changes))
-        self.append(changes.sortWithinPartitions("src_lsn"), batch)
-
-    def _within_lsns_of(self, changes: DataFrame) -> DataFrame:
-        lsn = F.col("src_lsn")
-        low, high, n_null = changes.select(F.min(lsn), F.max(lsn), F.count_if(lsn.isNull())).first()
-        in_range = lsn.between(F.lit(low), F.lit(high))
-        return self.read().where(in_range | lsn.isNull() if n_null else in_range)
+    def read(self) -> DataFrame:
+        columns = ddl({"cdc_op": "string", "src_lsn": "bigint", **self._table.columns})
+        return self._location.spark.read.schema(columns).parquet(self._location.path)
+
+    def start(self, events: DataFrame, checkpoint: Location, pace: Pace) -> StreamingQuery:
+        """Follow a stream of events."""
+        changes = events.where(is_valid()).select("cdc_op", "src_lsn", *changed_row(self._table)).dropDuplicates()
+        writer = changes.writeStream.option("checkpointLocation", checkpoint.path).trigger(**pace.trigger)
+        settings = events.sparkSession.conf
+        earlier = settings.get(_STATE_STORE_SETTING)
+        settings.set(_STATE_STORE_SETTING, _ON_DISK)
+        try:
+            return writer.start(self._location.path, "parquet")
+        finally:
+            settings.set(_STATE_STORE_SETTING, earlier)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.changes import is_valid
 from rowtide.functions.columns import fields_of
 from rowtide.operators.history import PLACE_TYPE, tracked_values, value_runs
 from rowtide.operators.joins import lookup_join
+from rowtide.operators.key_ranges import KeyRanges
 from rowtide.operators.merging import keep_latest
 from rowtide.sinks.batches import Batch
-from rowtide.sinks.keyed_table import KeyedTable, distinct_rows_table
+from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.storage import Location, no_rows, stage
 from rowtide.tables import Table, ddl, struct_ddl
 
@@ -25,14 +26,17 @@ class ColumnHistory:
     For each key in a batch, the periods are worked out again from the one that the batch's earliest
     change falls in, so a hot key whose changes come in order has only its last period rewritten.
     More changes never make fewer periods, so new rows simply replace those with the same number.
+
+    Both tables are sorted by key and place. A batch reads only the pages of its own keys, each from
+    its own earliest change on, so one late change does not make the other keys read further back.
     """
 
     def __init__(self, location: Location, table: Table, columns: Sequence[str]) -> None:
         self._keys, self._columns = list(table.keys), list(columns)
         value_type = struct_ddl({name: table.columns[name] for name in columns})
         self._logged = ddl({**table.key_columns, "_place": PLACE_TYPE, "_value": value_type})
-        self._log = distinct_rows_table(location / "values", sorted_by="_place.order.lsn")
-        self._runs = KeyedTable(location / "periods", self._newest)
+        self._log = KeyedTable(location / "values", lambda rows: rows.distinct(), order=[*self._keys, "_place"])
+        self._runs = KeyedTable(location / "periods", self._newest, order=[*self._keys, "_run"])
 
     def read(self) -> DataFrame:
         """One row per key and ``period``, with the values and the lsns at which they began and ended."""
@@ -57,18 +61,17 @@ class ColumnHistory:
             self._store(value_runs(self._log.read(), self._keys), batch)
             return
         values = stage(values)
-        earliest = values.select(F.min("_place.order")).first()[0]
-        if earliest is not None:
+        if not values.isEmpty():
             self._log.write(values, batch)
-            self._store(self._corrected_runs(values, earliest), batch)
+            self._store(self._corrected_runs(values), batch)
 
-    def _corrected_runs(self, values: DataFrame, earliest: Row) -> DataFrame:
-        since = values.groupBy(*self._keys).agg(F.min("_place").alias("_since"))
-        logged = self._log.read_uncombined()
-        if earliest.is_streamed and earliest.lsn is not None:
-            logged = logged.where(F.col("_place.order.lsn") >= earliest.lsn)
+    def _corrected_runs(self, values: DataFrame) -> DataFrame:
+        since = stage(values.groupBy(*self._keys).agg(F.min("_place").alias("_since")))
+        touched = KeyRanges(since, self._keys[0], F.when(F.col("_since.order.is_streamed"), F.col("_since.order.lsn")))
+        logged = self._log.read_uncombined().where(touched.may_hold(F.col("_place.order.lsn")))
+        runs = self._runs.read_uncombined().where(touched.may_hold(F.col("_until.order.lsn")))
         tail = lookup_join(logged, since, self._keys, "inner").where("_place >= _since").drop("_since")
-        stored = self._newest(lookup_join(self._runs.read_uncombined(), since, self._keys, "inner"))
+        stored = self._newest(lookup_join(runs, since, self._keys, "inner"))
         return value_runs(tail, self._keys, keep_latest(stored.where("_place < _since"), self._keys, "_run"))
 
     def _newest(self, runs: DataFrame) -> DataFrame:

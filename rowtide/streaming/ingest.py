@@ -5,25 +5,31 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.concurrency import concurrently
+from rowtide.functions.columns import fields_of
+from rowtide.operators.metrics import merge_counts
 from rowtide.operators.parsing import parse_messages
+from rowtide.operators.routing import for_own_table, topics_of
 from rowtide.operators.skew import estimated_bytes
 from rowtide.sinks.batches import Batch, BatchWriter
 from rowtide.sinks.catalog import DEFAULT_DATABASE
 from rowtide.sinks.dead_letters import DEAD_LETTERS, DeadLetterLog
 from rowtide.sinks.lake import ARCHIVE, STATE, Lake
-from rowtide.sources.folders import cacheable_bytes
-from rowtide.sources.messages import MessageSource
+from rowtide.sources.folders import DEFAULT_INTAKE_BYTES
+from rowtide.sources.messages import MESSAGE_ORDER, MessageSource
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location
-from rowtide.streaming.runner import BatchListener, Pace, await_all, fan_out, start_stream
+from rowtide.streaming.merge_log import MergeLog
+from rowtide.streaming.pieces import capped
+from rowtide.streaming.readers import Reader, readers_for
+from rowtide.streaming.runner import BatchListener, Pace, await_all, side_by_side, start_stream
 from rowtide.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -37,7 +43,8 @@ class IngestSettings:
 
     Archives go to ``<target_path>/raw/<table>`` and states to ``<target_path>/current/<table>``.
     ``topics`` narrows the subscription, which is otherwise the topics of all declared tables.
-    A ``database`` of None leaves the catalog alone.
+    A ``database`` of None leaves the catalog alone. With a ``merge_log_path``, what each batch does to
+    a state is logged in ``<merge_log_path>/<table>``.
     """
 
     target_path: str
@@ -50,6 +57,7 @@ class IngestSettings:
     state_format: str = "parquet"
     pace: Pace = field(default_factory=Pace)
     outputs: Collection[str] = ALL_OUTPUTS
+    merge_log_path: str | None = None
 
     def __post_init__(self) -> None:
         if not self.outputs or not set(self.outputs) <= set(ALL_OUTPUTS):
@@ -62,10 +70,15 @@ class IngestSettings:
 
 
 class Ingest:
-    """One streaming query per table, each subscribed to its own topic and resumed from its own checkpoint.
+    """Reads and parses the stream once for all outputs that began together, and writes them side by side.
 
-    A query parses its batch once and writes it to all outputs, each of which ignores a replay. To add
-    a table, declare it and restart: it begins at the starting offsets while the others carry on.
+    An output is one table's archive, state or dead letters. Each resumes from its own progress,
+    whichever others run, and ignores a replay. One that is added, like those of a newly declared table,
+    begins at the starting offsets while the others carry on.
+
+    If the checkpoints are lost, the stream is read from its earliest message. An archive or dead-letter
+    log then skips each partition up to the highest offset that it holds, which presumes that a
+    partition was delivered in order, as a broker does. A state takes the changes again, which undoes nothing.
     """
 
     def __init__(
@@ -88,10 +101,16 @@ class Ingest:
         lake = Lake(target, self.tables, settings.database, settings.archive_format, settings.state_format)
         self.archives, self.states = lake.archives, lake.states
         self.dead_letters = DeadLetterLog(Location(spark, settings.dead_letter_path))
+        self.merge_logs = {
+            name: MergeLog(Location(spark, settings.merge_log_path) / name, state)
+            for name, state in self.states.items()
+            if settings.merge_log_path
+        }
         self._spark = spark
         self._source = source
         self._settings = settings
-        self._outputs = [output for output in ALL_OUTPUTS if output in settings.outputs]
+        sinks = [sink for sink in ALL_OUTPUTS if sink in settings.outputs]
+        self._outputs = {f"{sink}/{table.name}": (sink, table) for table in self.tables for sink in sinks}
         self._listener = listener
 
     def run(self, stop: Event | None = None) -> Ingest:
@@ -102,48 +121,94 @@ class Ingest:
 
     @contextmanager
     def running(self) -> Iterator[list[StreamingQuery]]:
-        """Open all tables' streams, then start their queries, and stop those when the block ends."""
-        streams = concurrently(self._spark, *(partial(self._open, table) for table in self.tables))
+        """Open all streams, then start their queries, and stop those when the block ends.
+
+        A state left by an earlier run gets its catalog name back at once.
+        """
+        for state in self.states.values():
+            state.register()
+        readers, pace = self._readers(), self._settings.pace
+        streams = [
+            self._source.stream(reader.checkpoint, topics_of(self._tables(reader)), self._start(reader), pace.batch_cap)
+            for reader in readers
+        ]
         with ExitStack() as started:
             queries = []
-            for table, events in zip(self.tables, streams, strict=True):
-                queries.append(start_stream(events, self._writer(table), self._checkpoint(table), self._settings.pace))
+            for reader, messages in zip(readers, streams, strict=True):
+                write = capped(partial(self._write, reader), reader.checkpoint, pace.batch_cap, MESSAGE_ORDER)
+                queries.append(start_stream(messages, write, reader.checkpoint, pace))
                 started.callback(queries[-1].stop)
             yield queries
 
     def backfill(self) -> Ingest:
-        """Load the messages before the starting offsets as one plain batch per table, with no cap.
+        """Load the messages before the starting offsets as one plain batch, with no cap.
 
         The stream later begins at the very same offsets, so each message is processed on one side
         only. Running the backfill again adds nothing.
         """
-        for table in self.tables:
-            present = self._source.read(self._spark, [table.topic])
-            start = self._settings.starting_offsets.pin(present, self._checkpoint(table))
-            backlog = present.where(~start.reached())
-            write = self._writer(table, cache=estimated_bytes(backlog) <= cacheable_bytes(self._spark))
-            write(_events(backlog, table), Batch(f"backfill-{table.name}"))
+        for reader in self._readers():
+            topics = topics_of(self._tables(reader))
+            present = self._source.read(self._spark, topics)
+            backlog = present.where(self._start(reader).pin(present, reader.checkpoint).not_reached(topics))
+            loader = replace(reader, writer=f"backfill-{reader.writer}")
+            self._write(loader, backlog, Batch(loader.writer), cache=estimated_bytes(backlog) <= DEFAULT_INTAKE_BYTES)
         return self
 
-    def _open(self, table: Table) -> DataFrame:
-        """A table's stream of events. A state left by an earlier run gets its catalog name back at once."""
-        settings, checkpoint = self._settings, self._checkpoint(table)
-        self.states[table.name].register()
-        messages = self._source.stream(checkpoint, [table.topic], settings.starting_offsets, settings.pace.batch_cap)
-        return _events(messages, table)
-
-    def _writer(self, table: Table, cache: bool = True) -> BatchWriter:
-        writers = {
-            ARCHIVE: self.archives[table.name].write,
-            STATE: self.states[table.name].merge,
-            DEAD_LETTERS: self.dead_letters.write,
-        }
-        return fan_out({f"{output}/{table.name}": writers[output] for output in self._outputs}, self._listener, cache)
-
-    def _checkpoint(self, table: Table) -> Location:
-        return Location(self._spark, self._settings.checkpoint_path) / f"{'-'.join(self._outputs)}/{table.name}"
-
-
-def _events(messages: DataFrame, table: Table) -> DataFrame:
-    """The outputs need only one image, so the batch that they share is cached without the other two."""
-    return parse_messages(messages, [table]).drop("before", "after")
+    def _readers(self) -> list[Reader]:
+        return readers_for(Location(self._spark, self._settings.checkpoint_path), list(self._outputs), self._lacking)
+
+    def _lacking(self, output: str) -> StartOffsets:
+        """Where an output without a checkpoint must go on, by what it holds."""
+        sink, table = self._outputs[output]
+        log = {ARCHIVE: self.archives[table.name], DEAD_LETTERS: self.dead_letters}.get(sink)
+        if log is None or log.is_new():
+            return StartOffsets()
+        return StartOffsets.after(log.read().where(F.col("topic") == table.topic))
+
+    def _start(self, reader: Reader) -> StartOffsets:
+        return StartOffsets() if reader.is_recovering else self._settings.starting_offsets
+
+    def _tables(self, reader: Reader, sinks: Collection[str] = ALL_OUTPUTS) -> list[Table]:
+        return [table for table in self.tables if any(f"{sink}/{table.name}" in reader.outputs for sink in sinks)]
+
+    def _write(self, reader: Reader, messages: DataFrame, batch: Batch, cache: bool = True) -> None:
+        """The outputs need only one image, so the batch that they share is cached without the other two."""
+        batch = replace(batch, writer=reader.writer)
+        events = parse_messages(messages, self._tables(reader)).drop("before", "after")
+        try:
+            present = _report(events.persist() if cache else events, self._tables(reader), batch)
+            due = {output: self._outputs[output] for output in reader.outputs if self._outputs[output][1] in present}
+            seconds = side_by_side(self._writers(reader, due), events, batch)
+            if self._listener and due:
+                self._listener(events, batch, {output: seconds.get(output, seconds.get(DEAD_LETTERS)) for output in due})
+        finally:
+            events.unpersist()
+
+    def _writers(self, reader: Reader, outputs: dict[str, tuple[str, Table]]) -> dict[str, BatchWriter]:
+        """A writer for each archive and state, and one for the dead letters of all tables."""
+
+        def is_due(sink: str, table: Table) -> Column:
+            return (F.col("topic") == table.topic) & reader.outputs[f"{sink}/{table.name}"].reached()
+
+        def only(wanted: Column, write: BatchWriter) -> BatchWriter:
+            return lambda events, batch: write(events.where(wanted), batch)
+
+        writers, mergers = {}, self.states | self.merge_logs
+        for output, (sink, table) in outputs.items():
+            if sink != DEAD_LETTERS:
+                write = self.archives[table.name].write if sink == ARCHIVE else mergers[table.name].merge
+                writers[output] = only(is_due(sink, table), write)
+        if lettered := [table for sink, table in outputs.values() if sink == DEAD_LETTERS]:
+            write = partial(self.dead_letters.write, signature=reader.name)
+            writers[DEAD_LETTERS] = only(for_own_table(lettered, partial(is_due, DEAD_LETTERS)), write)
+        return writers
+
+
+def _report(events: DataFrame, tables: Sequence[Table], batch: Batch) -> list[Table]:
+    """Log what a batch holds for each table, and return the tables for which it holds anything."""
+    key = for_own_table(tables, lambda table: F.array(*(F.col(k).cast("string") for k in fields_of("image", table.keys))))
+    keyed = events.withColumn("image", F.struct(key.alias("key")))
+    counts = {name: figures for name, *figures in merge_counts(keyed, ["key"], by=["table_name"]).collect()}
+    for name, figures in sorted(counts.items()):
+        logger.info("batch %s of %s: %d events, %d upserted keys, %d deleted keys", batch, name, *figures)
+    return [table for table in tables if table.name in counts]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,7 @@ _COLUMNS = {
     "output": "string",
     "topic": "string",
     "batch_id": "bigint",
+    "piece": "bigint",
     "rows_read": "bigint",
     "duration_ms": "bigint",
     "end_offsets": "string",
@@ -26,25 +28,32 @@ class ProgressLog(AppendLog):
     """Pass :meth:`record` to an ingest as its listener. The log outlives restarts, unlike a query's recent progress."""
 
     def __init__(self, location: Location) -> None:
-        super().__init__(location, _COLUMNS)
+        super().__init__(location, _COLUMNS, identity=["output"])
 
     def record(self, events: DataFrame, batch: Batch, seconds: Mapping[str, float]) -> None:
         """Log one row per output. ``end_offsets`` is JSON with the batch's highest offset in each partition."""
-        partitions = events.groupBy("topic", "partition").agg(F.count("*").alias("n"), F.max("offset").alias("end"))
+        partitions = events.groupBy("table_name", "topic", "partition").agg(
+            F.count("*").alias("n"), F.max("offset").alias("end")
+        )
         ends = F.map_from_entries(F.sort_array(F.collect_list(F.struct("partition", "end"))))
-        topics = partitions.groupBy("topic").agg(F.sum("n").alias("rows_read"), F.to_json(ends).alias("end_offsets"))
+        topics = partitions.groupBy("table_name", "topic").agg(
+            F.sum("n").alias("rows_read"), F.to_json(ends).alias("end_offsets")
+        )
         millis = F.lit([int(took * 1000) for took in seconds.values()]).cast("array<bigint>")
         rows = topics.select(
             "*",
             F.explode(F.map_from_arrays(F.lit(list(seconds)), millis)).alias("output", "duration_ms"),
             F.lit(batch.number).cast("long").alias("batch_id"),
+            F.lit(batch.piece).cast("long").alias("piece"),
             F.current_timestamp().alias("finished_at"),
         )
-        self.append(rows, batch)
+        # Outputs that have parted go on under one writer, so each group signs for its own rows.
+        group = hashlib.sha256(" ".join(sorted(seconds)).encode()).hexdigest()
+        self.append(rows.where(F.substring_index("output", "/", -1) == F.col("table_name")), batch, group)
 
     def report(self, messages: DataFrame) -> DataFrame:
         """The log with ``backlog_rows``: how many of the messages now at the source each batch left unread."""
         present = messages.groupBy("topic").agg(F.count("*").alias("n_present"))
-        read_so_far = F.sum("rows_read").over(Window.partitionBy("output", "topic").orderBy("finished_at", "batch_id"))
+        read_so_far = F.sum("rows_read").over(Window.partitionBy("output", "topic").orderBy("finished_at"))
         backlog = F.greatest(F.lit(0), F.col("n_present") - read_so_far)
         return self.read().join(present, "topic", "left").select(*self.columns, backlog.alias("backlog_rows"))

@@ -29,21 +29,25 @@ class Pace:
     """How a stream takes its input.
 
     It starts a batch every ``interval``, or, if that is None, works off what is there and stops.
-    A batch holds at most ``batch_cap`` messages; None sets no cap.
+    The outputs get at most ``batch_cap`` messages at a time; None leaves only the source's own limit.
     """
 
     interval: str | None = "30 seconds"
     batch_cap: int | None = 10_000
 
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        return {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
+
 
 DRAIN = Pace(interval=None, batch_cap=None)
+CAPPED_DRAIN = Pace(interval=None)
 
 
 def start_stream(rows: DataFrame, write: BatchWriter, checkpoint: Location, pace: Pace) -> StreamingQuery:
     """Hand each micro-batch to ``write``. After a failure the unfinished batch comes again with the same identity."""
-    trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = rows.writeStream.foreachBatch(partial(write_batch, write)).option("checkpointLocation", checkpoint.path)
-    return writer.trigger(**trigger).start()
+    return writer.trigger(**pace.trigger).start()
 
 
 def write_batch(write: BatchWriter, rows: DataFrame, number: int) -> None:
@@ -55,32 +59,25 @@ def write_batch(write: BatchWriter, rows: DataFrame, number: int) -> None:
         write(rows, Batch(query_id, number))
 
 
-def fan_out(
-    outputs: Mapping[str, BatchWriter], listener: BatchListener | None = None, cache: bool = True
-) -> BatchWriter:
-    """A writer that gives each batch to all outputs side by side.
+def side_by_side(outputs: Mapping[str, BatchWriter], rows: DataFrame, batch: Batch) -> dict[str, float]:
+    """Give a batch to all outputs at once, and return the seconds that each took."""
+    writes = (partial(_timed, output, rows, batch) for output in outputs.values())
+    seconds = dict(zip(outputs, concurrently(rows.sparkSession, *writes), strict=True))
+    logger.info("batch %s written: %s", batch, ", ".join(f"{name} {s:.1f} s" for name, s in seconds.items()))
+    return seconds
 
-    A batch that several use is cached, so that it is read and parsed once, and skipped if it is
-    empty. Turn ``cache`` off for a batch that is too large to hold.
-    """
 
-    def write_all(rows: DataFrame, batch: Batch) -> None:
-        writes = (partial(_timed, output, rows, batch) for output in outputs.values())
-        seconds = dict(zip(outputs, concurrently(rows.sparkSession, *writes), strict=True))
-        logger.info("batch %s written: %s", batch, ", ".join(f"{name} {s:.1f} s" for name, s in seconds.items()))
-        if listener:
-            listener(rows, batch, seconds)
+def fan_out(outputs: Mapping[str, BatchWriter]) -> BatchWriter:
+    """A writer that caches each batch, so that it is read and parsed once, and gives it to all outputs unless it is empty."""
 
-    def write_all_from_cache(rows: DataFrame, batch: Batch) -> None:
+    def write_all(rows: DataFrame, batch: Batch) -> None:
         try:
-            n_rows = rows.persist().count()
-            logger.info("batch %s has %d rows", batch, n_rows)
-            if n_rows:
-                write_all(rows, batch)
+            if rows.persist().count():
+                side_by_side(outputs, rows, batch)
         finally:
             rows.unpersist()
 
-    return write_all_from_cache if cache and (len(outputs) > 1 or listener) else write_all
+    return write_all
 
 
 def await_all(queries: Sequence[StreamingQuery], stop: Event | None = None) -> None:

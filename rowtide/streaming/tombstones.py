@@ -17,7 +17,7 @@ from rowtide.operators.parsing import parse_values
 from rowtide.operators.positions import POSITION
 from rowtide.operators.routing import subscribed
 from rowtide.sinks.batches import Batch
-from rowtide.sinks.keyed_table import KeyedTable, distinct_rows_table
+from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.storage import Location, no_rows, stage
 from rowtide.tables import Table, ddl, shared_keys, struct_ddl
 
@@ -45,7 +45,7 @@ class TombstoneMatches:
         self._key_columns = tables[0].key_columns
         self._same_row = [*self._keys, "topic", "partition"]
         self._max_delay = max_delay // timedelta(microseconds=1)
-        self._log = distinct_rows_table(location / "removals", sorted_by="micros")
+        self._log = KeyedTable(location / "removals", lambda rows: rows.distinct(), order=["micros"])
         self._matches = KeyedTable(
             location / "matches", lambda rows: keep_latest(rows, POSITION, F.struct("removal.offset"))
         )

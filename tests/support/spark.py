@@ -49,6 +49,8 @@ def start_session(scratch: Path) -> SparkSession:
 
 
 def sample_data(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables, such as {scale}")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 

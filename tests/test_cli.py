@@ -50,7 +50,7 @@ def lake(ingested):
 
 def test_ingest_keeps_to_the_batch_cap_and_logs_its_progress(spark, ingested):
     progress = spark.read.parquet(str(ingested / "progress")).where("output = 'raw/notes'")
-    assert rows_of(progress, "batch_id", "rows_read") == bag((0, 3), (1, 2))
+    assert rows_of(progress, "batch_id", "piece", "rows_read") == bag((0, 0, 3), (0, 1, 2))
     assert rows_of(spark.read.json(str(ingested / "dead-letter")), "offset") == bag((3,), (4,))
 
 

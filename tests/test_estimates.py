@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 
+from rowtide import Pace
 from rowtide.operators import metrics
 from rowtide.operators.forecasting import forecast_volume
 from rowtide.plans import ingestion, monitoring
@@ -133,7 +134,8 @@ def test_forecast_learns_each_rhythm_and_ignores_the_hours_that_it_predicts(spar
 def test_progress_accounts_for_every_message_of_every_output(spark, awkward_shop):
     totals = dict(ask(awkward_shop, "SELECT topic, count(*) FROM shop_events GROUP BY ALL"))
     batches = defaultdict(list)
-    for row in ingestion.stream_progress_report(spark, str(awkward_shop)).orderBy("batch_id").collect():
+    report = ingestion.stream_progress_report(spark, str(awkward_shop), pace=Pace(None, 350))
+    for row in report.orderBy("batch_id", "piece").collect():
         batches[row.output, row.topic].append(row)
 
     assert len(batches) == 9

@@ -1,3 +1,4 @@
+import logging
 from dataclasses import replace
 from datetime import date
 
@@ -134,6 +135,56 @@ def test_added_table_starts_from_the_beginning_and_leaves_the_others_alone(inbox
     assert rows_of(table_totals(done)) == bag(("notes", 1, 1, 1, 1, 1), ("memos", 2, 2, 1, 1, 5))
 
 
+def test_tables_that_start_together_cost_one_scan(inbox, ingest):
+    tables = [NOTES, MEMOS, replace(NOTES, name="codes", columns={"id": "string"})]
+    deliver(inbox, [message for table in tables for message in on_topic(table, [note("c", 1), None])])
+    job = ingest(tables)
+    with job.running() as (query,):
+        query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 6
+    assert rows_of(table_totals(job)) == bag(*((table.name, 1, 1, 1, 1, 1) for table in tables))
+
+
+def test_each_output_resumes_from_its_own_progress(inbox, ingest):
+    runs = [["raw"], ["raw", "current", "dlq"], ["dlq"], ["raw", "current", "dlq"]]
+    expected = [(1, 1, 0, 0, 0), (2, 2, 2, 2, 1), (2, 2, 3, 2, 1), (4, 4, 4, 4, 6)]
+    for run, outputs in enumerate(runs):
+        deliver(inbox, on_topic(NOTES, [note("c", run, key=run), None], first_offset=2 * run))
+        assert rows_of(table_totals(ingest(outputs=outputs).run())) == bag(("notes", *expected[run]))
+
+
+def test_tables_that_part_during_an_unfinished_batch_each_finish_it(inbox, ingest, monkeypatch):
+    def crash(*arguments, **options):
+        raise RuntimeError("crash")
+
+    deliver(inbox, on_topic(NOTES, [note("c", 1), None]) + on_topic(MEMOS, [note("c", 5), None]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        patch.setattr(DeadLetterLog, "write", crash)
+        ingest([NOTES, MEMOS]).run()
+    ingest([NOTES]).run()
+    assert rows_of(table_totals(ingest([NOTES, MEMOS]).run())) == bag(("notes", 1, 1, 1, 1, 1), ("memos", 1, 1, 1, 1, 5))
+
+
+def test_outputs_tell_where_to_go_on_when_the_checkpoints_are_lost(spark, inbox, ingest, tmp_path):
+    deliver(inbox, on_topic(NOTES, [note("c", 1), note("u", 2), None]))
+    ingest().run()
+    deliver(inbox, on_topic(NOTES, [note("c", 7, key=2), None], first_offset=3))
+    settings = IngestSettings.under(str(tmp_path / "lake"), pace=DRAIN, starting_offsets=StartOffsets.parse("latest"))
+    recovering = replace(settings, checkpoint_path=str(tmp_path / "new"), database=None)
+    for _ in range(2):
+        done = Ingest(spark, FolderSource(str(inbox)), [NOTES], recovering).run()
+    assert rows_of(table_totals(done)) == bag(("notes", 3, 3, 2, 2, 9))
+
+
+def test_each_batch_reports_its_upserts_and_deletes(inbox, ingest, tmp_path, caplog):
+    first = [note("c", 5, 1), note("u", 6, 1), note("c", 5, 2), note("c", 5, 3), note("d", 5, 9)]
+    deliver(inbox, on_topic(NOTES, [*first, note("u", 1, 1), note("d", 7, 2), note("u", 7, 3), None]))
+    with caplog.at_level(logging.INFO, "rowtide"):
+        done = ingest(pace=Pace(None, 5), outputs=["current"], merge_log_path=str(tmp_path / "merges")).run()
+    assert "of notes: 5 events, 3 upserted keys, 1 deleted keys" in caplog.text
+    assert rows_of(done.merge_logs["notes"].read()) == bag((0, 0, 5, 3, 1, 3, 0, 0, 3), (0, 1, 4, 2, 1, 0, 1, 1, 2))
+
+
 def test_latest_skips_the_backlog_once_and_never_again(inbox, ingest):
     settings = {"starting_offsets": StartOffsets.parse("latest"), "outputs": ["raw"]}
     deliver(inbox, on_topic(NOTES, [note("c", 1), note("u", 2)], first_offset=10))

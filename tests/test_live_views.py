@@ -1,10 +1,15 @@
 """Crashes between the two writes of a view, and views whose rows depend on when a change arrives."""
 
+from datetime import timedelta
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rowtide import Table
 from rowtide.operators.parsing import parse_messages
+from rowtide.plans.live_views import stream_enrich_with_live_state
+from rowtide.plans.shop import ORDERS, PRODUCTS
 from rowtide.sinks.batches import Batch
 from rowtide.sinks.keyed_table import KeyedTable
 from rowtide.sinks.state import StateTable
@@ -12,7 +17,7 @@ from rowtide.streaming.enrichment import EnrichedChanges, Lookup
 from rowtide.streaming.history import ColumnHistory
 from rowtide.streaming.tombstones import TombstoneMatches
 from rowtide.streaming.totals import LiveTotals
-from tests.support.messages import NOTES, envelope, events_of, message_frame, note, on_topic
+from tests.support.messages import NOON, NOTES, deliver, envelope, events_of, message_frame, note, on_topic
 from tests.support.spark import bag, rows_of
 
 LINES = Table("lines", {"id": "bigint", "note_id": "bigint", "words": "bigint"})
@@ -85,6 +90,27 @@ def test_change_is_enriched_with_the_state_of_its_own_moment(spark, folder):
     assert rows_of(enriched.read(), "offset", "note_text") == bag((0, None), (1, "c@1"), (2, "u@2"), (3, None))
 
 
+def test_order_gets_the_price_of_its_arrival_within_a_batch_and_after_a_replay(spark, tmp_path, monkeypatch):
+    def arriving(minute, table, op, row, lsn):
+        return on_topic(table, [envelope(op, row, lsn)], minute)[0]._replace(timestamp=NOON + timedelta(minutes=minute))
+
+    def merge_and_crash(*arguments):
+        merge(*arguments)
+        raise RuntimeError("crash")
+
+    prices = [(1, "c", "old", 10), (3, "u", "new", 30), (5, "u", "stale", 20), (7, "d", None, 40)]
+    messages = [arriving(minute, PRODUCTS, op, {"id": 1, "price": price}, lsn) for minute, op, price, lsn in prices]
+    messages += [arriving(minute, ORDERS, "c", {"id": minute, "product_id": 1}, 1) for minute in (0, 2, 4, 6, 8)]
+    deliver(tmp_path / "cdc_messages.parquet", messages)
+    merge, folders = StateTable.merge, (str(tmp_path), str(tmp_path / "work"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        patch.setattr(StateTable, "merge", merge_and_crash)
+        stream_enrich_with_live_state(spark, *folders)
+    assert rows_of(stream_enrich_with_live_state(spark, *folders), "id", "current_price") == bag(
+        (0, None), (2, "old"), (4, "new"), (6, "new"), (8, None)
+    )
+
+
 def test_views_that_have_had_no_batch_are_empty(folder):
     views = [
         LiveTotals(folder / "totals", LINES, ["note_id"], {"words": F.col("words")}),

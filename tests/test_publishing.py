@@ -10,7 +10,9 @@ from rowtide.operators.schemas import embedded_schemas
 from rowtide.operators.wire_columns import encode_columns
 from rowtide.plans import capture
 from rowtide.plans.shop import TABLES, read_table
+from rowtide.sinks.messages import Topics
 from rowtide.tables import ENVELOPE, FLATTENED
+from tests.support.messages import NOTES, message_frame, on_topic
 from tests.support.spark import bag, rows_of
 
 
@@ -64,3 +66,23 @@ def test_ingesting_a_snapshot_gives_the_source_tables_back(spark, awkward_shop,
     for table in TABLES:
         source = encode_columns(read_table(spark, str(awkward_shop), f"source_{table.name}"))
         assert rows_of(states[table.name].read(), *table.columns) == rows_of(source, *table.columns)
+
+
+def test_publishing_again_adds_nothing_and_no_two_messages_share_a_position(spark, awkward_shop, tmp_path):
+    def publish_both():
+        for job in (capture.initial_snapshot, capture.publish_envelopes):
+            result = job(spark, str(awkward_shop), str(tmp_path))
+        positions = rows_of(spark.read.parquet(str(tmp_path / "topics")), "topic", "partition", "offset")
+        return positions, rows_of(result), spark.read.parquet(str(tmp_path / "errors")).count()
+
+    first = publish_both()
+    assert set(first[0].values()) == {1} and publish_both() == first
+    assert first[1] == rows_of(capture.publish_envelopes(spark, str(awkward_shop)))
+
+
+def test_a_retry_fills_the_gaps_of_an_interrupted_publish_in_order(spark, folder):
+    topics, messages = Topics(folder / "topics"), message_frame(spark, on_topic(NOTES, [None] * 4))
+    topics.publish(messages, "first")
+    topics.publish(messages.where("offset IN (0, 2)"), "second")
+    topics.publish(messages, "second")
+    assert rows_of(topics.read("second"), "number", "offset") == bag((0, 4), (1, 5), (2, 6), (3, 7))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rowtide import FolderSource, StartOffsets
 from rowtide.plans import merging, monitoring, reporting
 from rowtide.sinks.keyed_table import REWRITE_BELOW_SETTING
 from rowtide.sinks.state import StateTable
@@ -38,6 +39,13 @@ def test_three_tables_cost_one_scan(spark, sample_shop, plan_of):
     assert (plan.count("FileScan"), plan.count("from_json("), plan.count("Exchange")) == (1, 3, 1)
 
 
+def test_start_offsets_reach_the_scan(spark, sample_shop, plan_of):
+    messages = FolderSource(str(sample_shop / "cdc_messages.parquet")).read(spark)
+    start = StartOffsets({("t", 0): 700, ("t", 1): 900})
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(offset,700\)", plan_of(messages.where(start.reached(["t"]))))
+    assert re.search(r"PushedFilters: .*LessThan\(offset,900\)", plan_of(messages.where(start.not_reached(["t"]))))
+
+
 def test_forecast_reads_no_message_text_and_only_its_own_days(spark, sample_shop, plan_of):
     plan = plan_of(monitoring.traffic_forecast(spark, str(sample_shop)))
     assert "binary" not in plan and "GreaterThanOrEqual(timestamp," in plan

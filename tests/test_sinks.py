@@ -3,10 +3,10 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from rowtide import Location
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
 from rowtide.sinks.keyed_table import KeyedTable
+from rowtide.sinks.log_stores import FileStore, TableStore
 from rowtide.streaming.totals import sums_table
 from tests.support.spark import bag, data_files, frame, rows_of
 
@@ -36,22 +36,33 @@ def test_log_shows_nothing_of_a_failed_write_and_accepts_its_retry(spark, folder
     assert rows_of(log.read(), "n") == bag((1,))
 
 
-def test_log_finishes_a_batch_that_was_half_moved(spark, folder, monkeypatch):
-    move_to = Location.move_to
+@pytest.mark.parametrize("n_committed", [2, 4])
+@pytest.mark.parametrize("store, data_format", [(FileStore, "parquet"), (TableStore, "org.apache.spark.sql.parquet")])
+def test_log_finishes_a_batch_that_was_partly_committed(spark, folder, monkeypatch, store, data_format, n_committed):
+    """Spark ships with no table format, so a provider that the log does not know as a file format stands in."""
+    add, name = store.add, f"logs.partly_{n_committed}"
 
-    def crash_on_second_shelf(entry, place):
-        if entry.path.endswith("shelf=b"):
-            raise OSError("crash")
-        move_to(entry, place)
+    def crash_after_some(own, rows, batch):
+        add(own, rows.orderBy("n").limit(n_committed), batch)
+        raise OSError("crash")
 
-    def append():
-        AppendLog(folder / "log", COLUMNS, partition_by=["shelf"]).append(numbers(spark, 1, 2), Batch("a"))
+    def log():
+        return AppendLog(folder / "log", COLUMNS, data_format, partition_by=["shelf"], catalog_name=name)
 
+    log().append(numbers(spark, 2), Batch("a", 1, piece=1))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
-        patch.setattr(Location, "move_to", crash_on_second_shelf)
-        append()
-    append()
-    assert rows_of(spark.read.parquet((folder / "log").path), "n") == bag((1,), (2,))
+        patch.setattr(store, "add", crash_after_some)
+        log().append(numbers(spark, 1, 2, 2, 3), Batch("a", 1))
+    log().append(numbers(spark, 1, 2, 2, 3), Batch("a", 1))
+    expected = bag((1,), (2,), (2,), (2,), (3,))
+    assert rows_of(log().read(), "n") == rows_of(spark.read.parquet((folder / "log").path), "n") == expected
+
+
+def test_log_does_not_commit_the_finished_tasks_of_a_killed_write(spark, folder):
+    numbers(spark, 7).write.parquet((folder / "log/_temporary/0/task_20250101000000_0001_m_000000").path)
+    log = AppendLog(folder / "log", COLUMNS)
+    log.append(numbers(spark, 1), Batch("a"))
+    assert rows_of(log.read(), "n") == bag((1,))
 
 
 @pytest.mark.usefixtures("far_from_utc")
@@ -98,7 +109,7 @@ def test_small_batches_leave_a_large_base_alone(spark, folder):
         table.write(numbers(spark, 1))
     assert table.parts()[0].location.path == base
     assert len(table.parts()) <= 5
-    assert rows_of(table.read(matching=numbers(spark, 1).select("shelf"))) == bag(("b", 7))
+    assert rows_of(table.read().where("shelf = 'b'")) == bag(("b", 7))
 
 
 def test_only_folders_written_by_this_run_are_ever_removed(spark, folder, tmp_path):

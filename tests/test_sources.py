@@ -1,44 +1,13 @@
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rowtide import DRAIN, KafkaSource, StartOffsets
+from rowtide import KafkaSource, StartOffsets
 from rowtide.operators.skew import deal_out
-from rowtide.sources.folders import cap_for_batches, spool, stream_folder
 from rowtide.sources.offsets import EARLIEST, LATEST
 from rowtide.storage import stage
-from rowtide.streaming.runner import await_all, start_stream
 from tests.support.spark import bag, frame, rows_of
 
 
-def batches_of(spark, folder, backlog, cap):
-    batches = []
-
-    def note_ids(rows, batch):
-        batches.append(sorted(row.id for row in rows.collect()))
-
-    stream = stream_folder(spark, spool(backlog, folder / "spool", cap), backlog.schema, cap)
-    await_all([start_stream(stream, note_ids, folder / "checkpoint", DRAIN)])
-    return batches
-
-
-def test_spooled_backlog_streams_whole_in_order_and_under_the_cap(spark, folder):
-    batches = batches_of(spark, folder, spark.range(25, numPartitions=1), cap=10)
-    assert batches == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
-
-
-def test_spool_that_failed_halfway_is_written_again(spark, folder):
-    with pytest.raises(PySparkException, match="lost task"):
-        spool(spark.range(9).selectExpr("IF(id = 8, raise_error('lost task'), id) AS id"), folder / "spool", 10)
-    assert batches_of(spark, folder, spark.range(3, numPartitions=1), cap=10) == [[0, 1, 2]]
-
-
-def test_cap_for_three_batches_gives_at_least_three(spark, folder):
-    backlog = spark.range(30_000, numPartitions=3)
-    batches = batches_of(spark, folder, backlog, cap_for_batches(backlog, 3))
-    assert len(batches) in (3, 4) and sum(map(len, batches)) == 30_000
-
-
 @pytest.mark.parametrize("text", ["earliest", "latest", '{"a": {"0": 5, "1": -1}, "b": {"2": -2}}'])
 def test_start_offsets_round_trip_as_text(text):
     assert str(StartOffsets.parse(text)) == text
@@ -53,6 +22,17 @@ def test_each_partition_starts_where_it_is_told(spark, default):
     assert rows_of(rows.where(start.reached())) == bag(("t", 0, 5), ("t", 2, 4), ("t", 2, 5), *unlisted)
 
 
+@pytest.mark.parametrize("default", [EARLIEST, LATEST])
+@pytest.mark.parametrize("second", [3, LATEST, EARLIEST])
+def test_plain_bounds_change_no_row(spark, default, second):
+    start = StartOffsets({("t", 1): 5, ("t", 2): second, ("t", 4): 1, ("u", -3): 2}, default)
+    topics = ["t", "u", "unlisted"]
+    places = [(topic, partition, offset) for topic in topics for partition in range(-3, 6) for offset in range(7)]
+    rows = frame(spark, "topic string, partition int, offset bigint", places)
+    exact = start.reached()
+    assert rows.where((start.reached(topics) == exact) & (start.not_reached(topics) == ~exact)).count() == len(places)
+
+
 def test_broker_reader_gets_the_settings_as_connector_options(spark):
     source = KafkaSource("broker.example:9092", {"kafka.security.protocol": "SSL", "minPartitions": "64"})
     start = StartOffsets({("a", 0): 5, ("unsubscribed", 0): 9})

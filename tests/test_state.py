@@ -9,7 +9,7 @@ from rowtide import Table
 from rowtide.operators.merging import SchemaChangeError
 from rowtide.operators.parsing import parse_messages
 from rowtide.sinks.keyed_table import REWRITE_BELOW_SETTING
-from rowtide.sinks.state import StateTable
+from rowtide.sinks.state import StateTable, read_state
 from rowtide.storage import scratch_folder
 from tests.support.messages import NOTES, envelope, events_of, message_frame, note, on_topic
 from tests.support.spark import AS_IF_LARGE, bag, configured, data_files, rows_of
@@ -170,6 +170,28 @@ def test_catalog_name_follows_every_merge(spark, folder):
     assert spark.table("followed.notes").dtypes == state.read().dtypes
 
 
+@pytest.mark.usefixtures("any_layout")
+def test_path_and_name_agree_after_several_merges(spark, folder):
+    state = StateTable(folder, NOTES, "located")
+    for values in [note("c", 1, key) for key in range(50)], [note("d", 2, 1)], [note("u", 2, 2)]:
+        state.merge(events_of(spark, NOTES, values))
+    assert rows_of(read_state(spark, folder.path)) == rows_of(spark.table("located.notes")) == rows_of(state.read())
+
+
+def test_compaction_registers_plain_files_and_can_leave_no_deleted_value(spark, folder, tmp_path):
+    state = StateTable(folder, NOTES, "plain")
+    for values in [note("c", 1, 1, "private"), note("c", 1, 2)], [note("d", 5, 1)]:
+        state.merge(events_of(spark, NOTES, values))
+        state.compact()
+    state.remove_replaced()
+    assert spark.catalog.getTable("plain.notes").tableType == "EXTERNAL" and state.stale_folders() == []
+    assert rows_of(spark.read.parquet(*spark.table("plain.notes").inputFiles())) == rows_of(state.read())
+    assert set(rows_of(spark.read.parquet(*map(str, data_files(tmp_path))), "text")) == {("c@1",), (None,)}
+
+    state.merge(events_of(spark, NOTES, [note("u", 2, 1), note("u", 2, 2)]))
+    assert rows_of(spark.table("plain.notes"), "id", "text") == bag((2, "u@2"))
+
+
 def test_failure_to_register_only_warns(spark, folder, caplog):
     state = StateTable(folder, NOTES, "no such name")
     with caplog.at_level(logging.WARNING, "rowtide"):
