@@ -91,7 +91,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, tile_side: int = 204
     sizes = entries.groupBy(*keys).agg(parts.alias("probe_parts"), parts.alias("entry_parts"))
     probes, entries = tile(probes, entries, stage(sizes.where(F.col("entry_parts") > 1)), keys, ["fingerprint"])
     matches = probes.withColumnRenamed("fingerprint", "node").join(
-        entries.withColumnRenamed("fingerprint", "parent").hint("shuffle_hash"), [*keys, "tile"]
+        entries.withColumnRenamed("fingerprint", "parent"), [*keys, "tile"]
     )
     node, parent = F.col("node"), F.col("parent")
     return matches.where((node != parent) & (F.bit_count(node.bitwiseXOR(parent)) <= max_distance)).select(node, parent)
