@@ -4,6 +4,8 @@ Each stage takes the session, the documents that its predecessor kept, and the f
 All but the last return the columns of the documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from rowtide.llm.quality import apply_quality_rules
 from rowtide.llm.queries import TRAINING_TOKENIZER, read_table, round_trip_digests
 from rowtide.llm.simhash import drop_near_duplicates
 from rowtide.llm.vocabulary import tokenizer_file
-from rowtide.storage import stage
+from rowtide.storage import scratch_folder, scratch_scope, write_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,13 +63,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to shared scratch space and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to shared scratch space, and removed once the next one is complete.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, step in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = write_table(step(spark, docs, sf_dir), folder / "rows")
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Put all columns but the text into the struct ``others``, where no result column can replace them."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
@@ -75,3 +94,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
     return packed.select(*("text" if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()
