@@ -23,7 +23,7 @@ class Jaccard:
             raise ValueError("the similarity must be from 0.001 to 1")
         self._part, self._whole = map(np.int64, Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
 
-    def holds(self, line: bytes, other: bytes) -> bool:
+    def holds(self, line: str, other: str) -> bool:
         tokens, others = token_set(line), token_set(other)
         shared = len(tokens & others)
         return bool(shared * self._whole >= (len(tokens) + len(others) - shared) * self._part)

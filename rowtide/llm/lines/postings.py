@@ -59,7 +59,8 @@ class Postings:
 
         chosen = [np.empty((3, 0), np.int64)]
         for part in even_slices(n_compared, _PAIRS_AT_ONCE):
-            pairs = self._filtered(np.repeat(places[part], n_compared[part]), ranges(places[part] + 1, n_compared[part]))
+            own, n_others = places[part], n_compared[part]
+            pairs = self._filtered(np.repeat(own, n_others), ranges(own + 1, n_others))
             is_involved[pairs[:2]] = True
             chosen.append(_closest(pairs, best, has_more))
         later, earlier, _ = _closest(np.hstack(chosen), best, has_more)
@@ -72,7 +73,8 @@ class Postings:
 
     def _filtered(self, small: np.ndarray, large: np.ndarray) -> np.ndarray:
         """Of pairs that the smaller line's filters allow, those that pass the rest: (later, earlier, distance)."""
-        distance = sum(np.bitwise_count((self[half][small] ^ self[half][large]).view(np.uint64)) for half in ("low", "high"))
+        differing = (self[half][small] ^ self[half][large] for half in ("low", "high"))
+        distance = sum(np.bitwise_count(bits.view(np.uint64)) for bits in differing)
         passes = np.flatnonzero(distance <= self._jaccard.most_unshared(self["size"][small] + self["size"][large]))
         passes = passes[self["size"][small[passes]] <= self._largest_partner[large[passes]]]
         small, large, distance = small[passes], large[passes], distance[passes]

@@ -25,7 +25,8 @@ def commonness_levels(texts: DataFrame, slot_bits: int) -> np.ndarray:
     if not 8 <= slot_bits <= 28:
         raise ValueError("the table of counts takes 8 to 28 bits")
     n_slots = 1 << slot_bits
-    counted = texts.select("text").mapInArrow(partial(_count, n_slots), "page long, slots array<int>, counts array<long>")
+    sparse_pages = "page long, slots array<int>, counts array<long>"
+    counted = texts.select("text").mapInArrow(partial(_count, n_slots), sparse_pages)
     summed = counted.repartition("page").mapInArrow(partial(_sum, n_slots), "page long, levels binary")
     levels = np.zeros((_N_PAGES, n_slots // _N_PAGES), np.uint8)
     for page, page_levels in summed.collect():

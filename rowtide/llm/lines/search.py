@@ -30,7 +30,13 @@ from rowtide.storage import stage
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """How the work is cut up. No setting changes the result."""
+    """How the work is cut up. No setting changes the result.
+
+    Tokens are counted in ``2 ** slot_bits`` slots; give a larger corpus more. A task searches about
+    ``bucket_postings`` postings at a time. The first pass salts a list into parts of at most
+    ``2 ** salt_from_bits`` postings, and compares each with ``reach`` neighbours. Later passes match
+    tiles of ``tile_side`` by ``tile_side`` postings.
+    """
 
     slot_bits: int = 22
     bucket_postings: int = 250_000
@@ -107,7 +113,8 @@ def _complete_pass(
     n_buckets = _bucket_count(parts, parts.select(F.sum(2 * F.col("n") * F.col("probe_parts"))).first()[0], plan)
 
     def search(bucket: pa.Table) -> pa.Table:
-        return Postings({name: bucket[name].to_numpy() for name in (*POSTING, "tile", "is_probe")}, jaccard).search(best)
+        columns = {name: bucket[name].to_numpy() for name in (*POSTING, "tile", "is_probe")}
+        return Postings(columns, jaccard).search(best)
 
     dealt = probes.unionByName(entries).withColumn("bucket", F.pmod(F.xxhash64("token", "tile"), F.lit(n_buckets)))
     return dealt.groupBy("bucket").applyInArrow(search, SEARCHED).where(F.size("candidates") > 0)
@@ -127,7 +134,7 @@ def _verify(searched: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFram
         pairs.withColumn("earlier", F.col("earlier").dropFields("votes_needed"))
         .join(earlier_texts, "earlier")
         .join(texts, list(LINE))
-        .select(*LINE, is_similar(F.col("text").cast("binary"), F.col("earlier_text").cast("binary")).alias("is_matched"))
+        .select(*LINE, is_similar("text", "earlier_text").alias("is_matched"))
     )
     unfinished = searched.where("has_more").select(*LINE, F.lit(False).alias("is_matched"))
     outcomes = verified.withColumn("has_more", F.lit(False)).union(unfinished.withColumn("has_more", F.lit(True)))

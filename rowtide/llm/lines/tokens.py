@@ -17,8 +17,8 @@ _FIRST_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(_WORD_BYTES
 _LONG_TOKEN_BYTES = 4 * _WORD_BYTES
 
 
-def token_set(line: bytes) -> set[bytes]:
-    return set(line.lower().split())
+def token_set(line: str) -> set[bytes]:
+    return set(line.encode().lower().split())
 
 
 class TextBlock:

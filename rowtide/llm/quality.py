@@ -10,7 +10,7 @@ import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowtide.llm.columns import per_text, with_fields
@@ -90,7 +90,7 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sam
     return steps
 
 
-def _trials(docs: DataFrame, rules: Sequence[Rule], text: str, sample_size: int) -> list:
+def _trials(docs: DataFrame, rules: Sequence[Rule], text: str, sample_size: int) -> list[Row]:
     """For each combination of ``verdicts`` in the sample: its ``n`` documents, and each rule's ``seconds`` on them."""
 
     def trial(whole: str) -> tuple[list[bool], list[float]]:
@@ -102,6 +102,7 @@ def _trials(docs: DataFrame, rules: Sequence[Rule], text: str, sample_size: int)
         return verdicts, seconds
 
     sample = docs.select(text).sample(min(1.0, sample_size / max(1, docs.count())), seed=0)
-    tried = with_fields(sample, per_text(lambda: trial, "struct<verdicts: array<boolean>, seconds: array<double>>")(text))
+    outcome = per_text(lambda: trial, "struct<verdicts: array<boolean>, seconds: array<double>>")
+    tried = with_fields(sample, outcome(text))
     seconds = F.array(*(F.sum(F.col("seconds")[at]) for at in range(len(rules))))
     return tried.groupBy("verdicts").agg(F.count("*").alias("n"), seconds.alias("seconds")).collect()

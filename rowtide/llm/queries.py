@@ -20,6 +20,7 @@ from rowtide.llm.simhash import near_duplicate_groups
 from rowtide.llm.token_counts import count_tokens, split_sections
 from rowtide.llm.url_filters import filter_urls, pattern_rule, site_rule
 from rowtide.llm.vocabulary import tokenizer_file
+from rowtide.operators.skew import deal_out
 from rowtide.storage import stage
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
@@ -57,9 +58,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out to all cores if they are so few that a single task would read them."""
+    return deal_out(read_table(spark, data_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its token count, and digests of its ids and of its decoded text."""
-    return round_trip_digests(read_table(spark, data_dir, "documents"), Bpe(spark, tokenizer_file(TRAINING_TOKENIZER)))
+    return round_trip_digests(_texts(spark, data_dir), Bpe(spark, tokenizer_file(TRAINING_TOKENIZER)))
 
 
 def round_trip_digests(docs: DataFrame, bpe: Bpe, *more_columns: str) -> DataFrame:
@@ -148,7 +154,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for every paragraph with its span and tokens, and ``doc_tokens``; one with nulls for an empty document."""
-    counted = count_tokens(_texts(spark, data_dir), Bpe(spark, tokenizer_file(COUNTING_TOKENIZER)), split_sections("text"))
+    bpe = Bpe(spark, tokenizer_file(COUNTING_TOKENIZER))
+    counted = count_tokens(_texts(spark, data_dir), bpe, split_sections("text"))
     sections = F.posexplode_outer("sections").alias("section_no", "section")
     return counted.select("doc_id", F.col("n_tokens").alias("doc_tokens"), sections).select(
         "doc_id", "doc_tokens", "section_no", "section.*"
@@ -176,7 +183,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def _ids_sha256(id_lists: pa.Array) -> pa.Array:

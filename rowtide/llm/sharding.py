@@ -109,9 +109,11 @@ def _cells(rows: DataFrame, dimensions: Sequence[str], n_rows: int, bits: int) -
         .withColumn("axis", F.explode(F.lit(list(range(len(values))))))
         .withColumns({value: F.when(axis == number, F.col(value)) for number, value in enumerate(values)})
     )
-    ranked = with_totals_before(one_value_each.groupBy(axis, *values).count(), [axis, *values], {"below": F.col("count")})
+    counts = one_value_each.groupBy(axis, *values).count()
+    ranked = with_totals_before(counts, [axis, *values], {"below": F.col("count")})
     cell = _scaled(2 * (F.col("below") - axis.cast("long") * n_rows) + F.col("count"), 1 << bits, 2 * max(n_rows, 1))
-    steps = sorted(ranked.groupBy(axis, cell.alias("cell")).agg(*(F.min(value).alias(value) for value in values)).collect())
+    lowest = (F.min(value).alias(value) for value in values)
+    steps = sorted(ranked.groupBy(axis, cell.alias("cell")).agg(*lowest).collect())
     return [
         _search(F.col(dimension), [(0, None), *((step.cell, step[value]) for step in steps if step[value] is not None)])
         for dimension, value in zip(dimensions, values)

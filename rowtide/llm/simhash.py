@@ -112,7 +112,7 @@ def simhash(text: str, shingle_words: int) -> int:
 
 
 def _row_identity(doc_id: str, text: str) -> Column:
-    return F.struct(F.col(doc_id).isNull().alias("is_nameless"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+    return F.struct(F.isnull(doc_id).alias("is_nameless"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
 
 
 def _fingerprints(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
@@ -123,7 +123,7 @@ def _fingerprints(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -
 
 
 def _with_roots(marked: DataFrame, max_distance: int) -> DataFrame:
-    """Each distinct ``fingerprint`` with its first ``row`` and its component's ``root``. Copies cost nothing further."""
+    """Each distinct ``fingerprint`` with its first ``row`` and its component's ``root``. Copies end here."""
     distinct = stage(marked.groupBy("fingerprint").agg(F.min("row").alias("row")))
     roots = component_roots(close_pairs(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

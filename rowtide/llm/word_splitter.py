@@ -64,7 +64,10 @@ class WordSplitter:
     def _chunk_words(self, chunk: str) -> list[str | bytes]:
         words = []
         for place, part in enumerate(self._added.split(chunk)):
-            words += [added_word(part)] if place % 2 else [word for word, _ in self._split(self._normalise(part)) if word]
+            if place % 2:
+                words.append(added_word(part))
+            else:
+                words += [word for word, _ in self._split(self._normalise(part)) if word]
         return words
 
 

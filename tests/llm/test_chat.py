@@ -10,7 +10,7 @@ from rowtide.llm.chat import ChatTemplate, prefix_examples, read_back
 from tests.support.spark import frame
 
 TURNS = "conv_id long, turn long, role string, text string"
-PIECES = ["\\", "<turn>", "</turn>", "<text>", "<", "/turn>", "[[", "[INST]", "[/INST]", "[:]", "\n", "$1", "ok", "🙂", " "]
+PIECES = ["\\", "<turn>", "</turn>", "<text>", "<", "/turn>", "[[", "[INST]", "[/INST]", "[:]", "$1", "ok", *"\n🙂 "]
 
 
 def test_each_reply_is_the_only_trained_text_of_its_own_example(spark):
@@ -31,7 +31,8 @@ def test_any_conversation_reads_back_exactly(spark, template):
         return rng.choice([None, "", *["".join(rng.choices(PIECES, k=8))] * 8])
 
     roles = ["user", "assistant", "assistant", None, "odd<text>\n"]
-    rows = [(rng.choice([None, *range(25)]), rng.choice([None, *range(6)]), rng.choice(roles), text()) for _ in range(150)]
+    ids, numbers = [None, *range(25)], [None, *range(6)]
+    rows = [(rng.choice(ids), rng.choice(numbers), rng.choice(roles), text()) for _ in range(150)]
     rows += [(99, number, roles[number % 2], text()) for number in range(151)]
     rows += [*rows[:10], (100, 0, "assistant", "<\\" * 100_000), (101, 0, "user", "alone")]
     examples = prefix_examples(frame(spark, TURNS, rows), template, keep_unanswered=True)
@@ -43,7 +44,8 @@ def test_any_conversation_reads_back_exactly(spark, template):
         replies = [said for *_, role, said in turns if role == "assistant"]
         assert (row.n_turns, row.n_examples) == (len(turns), len(replies) + (turns[-1][2] != "assistant"))
         assert row.turns_sha256 == sha256("".join(f"{role}\n{said}\n" for *_, role, said in turns).encode()).hexdigest()
-        assert (row.loss_chars, row.loss_sha256) == (sum(map(len, replies)), sha256("".join(replies).encode()).hexdigest())
+        trained = "".join(replies)
+        assert (row.loss_chars, row.loss_sha256) == (len(trained), sha256(trained.encode()).hexdigest())
 
 
 def test_a_text_cannot_forge_a_turn(spark):
@@ -59,7 +61,7 @@ def test_other_columns_and_empty_tables_do_no_harm(spark):
     assert read_back(prefix_examples(frame(spark, TURNS, []))).collect() == []
 
 
-@pytest.mark.parametrize("markers", [("<", "<b>", "<c>"), ("<a<", "<b>", "<c>"), ("<a>", "<a>b", "<c>"), ("\\a", "<b>", "<c>")])
-def test_markers_that_cannot_be_escaped_are_refused(markers):
+@pytest.mark.parametrize("begin", ["<", "<a<", "<text", "\\a"])
+def test_markers_that_cannot_be_escaped_are_refused(begin):
     with pytest.raises(ValueError):
-        ChatTemplate(*markers)
+        ChatTemplate(begin)

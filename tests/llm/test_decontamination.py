@@ -46,7 +46,8 @@ def test_passages_point_into_the_original_text(spark):
 
 
 def test_a_twentieth_of_the_words_is_enough(spark):
-    rows = by_id(find_contamination(documents(spark, ["hit" + " x" * 19, "hit" + " x" * 20]), frame(spark, ITEMS, [(1, "Hit")])))
+    docs = documents(spark, ["hit" + " x" * 19, "hit" + " x" * 20])
+    rows = by_id(find_contamination(docs, frame(spark, ITEMS, [(1, "Hit")])))
     assert [row.contaminated for row in rows] == [True, False]
 
 

@@ -1,6 +1,4 @@
 import random
-import re
-from fractions import Fraction
 
 import pyarrow as pa
 import pytest
@@ -11,23 +9,14 @@ from rowtide.llm.lines import dedup_lines
 from rowtide.llm.lines.search import SearchPlan
 from rowtide.llm.lines.tokens import TextBlock
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
+from tests.llm.plain import pair_by_pair
 from tests.support.spark import bag, frame, rows_of
 
 # Makes a few hundred lines take the paths of a huge corpus: shared slots, salts, tiles and all passes.
-CRAMPED = SearchPlan(slot_bits=8, bucket_postings=500, salt_from_bits=6, reach=2, tile_side=16, second_pass_candidates=1)
-
-
-def pair_by_pair(texts: list[str | None], similarity: float) -> list[list[int]]:
-    """The numbers of each text's lines that are similar to any earlier line."""
-    seen, removed, least = [], [], Fraction(str(similarity))
-    for text in texts:
-        removed.append([])
-        for number, line in enumerate((text or "").split("\n")):
-            if tokens := set(re.findall(r"[^\x20\x09-\x0D]+", line.encode().lower().decode())):
-                if any(len(tokens & earlier) >= least * len(tokens | earlier) for earlier in seen):
-                    removed[-1].append(number)
-                seen.append(tokens)
-    return removed
+CRAMPED = SearchPlan(
+    slot_bits=8, bucket_postings=500, salt_from_bits=6, reach=2, tile_side=16, second_pass_candidates=1
+)
+ALIKE_TO_THE_LAST_BYTES = st.text("aA\0 \n", max_size=9).map(lambda end: f"{'x' * 7}{end} {'x' * 31}{end}")
 
 
 def tangled_corpus(seed: int) -> list[str | None]:
@@ -41,14 +30,16 @@ def tangled_corpus(seed: int) -> list[str | None]:
     return [*ODD_TEXTS, *("\n".join(lines[first : first + 5]) for first in range(0, len(lines), 5))]
 
 
-@given(st.lists(st.text() | st.text("aA\0 \n", max_size=9).map(lambda end: f"{'x' * 7}{end} {'x' * 31}{end}"), min_size=1))
+@given(st.lists(st.text() | ALIKE_TO_THE_LAST_BYTES, min_size=1))
 def test_tokens_have_equal_hashes_exactly_if_they_are_equal(texts):
     tokens = [token for text in texts for token in text.encode().lower().split()]
     hashes = TextBlock(pa.array(texts)).token_hashes().tolist()
     assert len(set(zip(tokens, hashes, strict=True))) == len(set(tokens)) == len(set(hashes))
 
 
-@pytest.mark.parametrize(("similarity", "plan"), [(0.8, SearchPlan()), (0.8, CRAMPED), (0.65, SearchPlan(reach=8)), (1, SearchPlan())])
+@pytest.mark.parametrize(
+    ("similarity", "plan"), [(0.8, SearchPlan()), (0.8, CRAMPED), (0.65, SearchPlan(reach=8)), (1, SearchPlan())]
+)
 def test_exactly_the_later_matches_go(spark, similarity, plan):
     texts = tangled_corpus(plan.reach)
     rows = by_id(dedup_lines(documents(spark, texts), similarity=similarity, plan=plan))

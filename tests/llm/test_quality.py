@@ -11,9 +11,11 @@ from rowtide.llm.text_measures import TextMeasures
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support.spark import sample_data
 
+PIECES = ["a ", "a ", "a a a a ", "é#", "\n", "\r", "\xa0", "<"]
+
 
 @settings(max_examples=300)
-@given(st.text() | st.lists(st.sampled_from(["a ", "a ", "a a a a ", "é#", "\n", "\r", "\xa0", "<"]), max_size=60).map("".join))
+@given(st.text() | st.lists(st.sampled_from(PIECES), max_size=60).map("".join))
 def test_measures_match_their_definitions(text):
     words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")
     windows = [words[first : first + 8] for first in range(len(words) - 7)]
@@ -47,7 +49,8 @@ def test_rules_run_by_rejections_per_cost_among_the_survivors(spark):
     def rule(name: str, cost: int, below: int, above: int = 0) -> Rule:
         return Rule(name, lambda text: sum(range(cost * 20_000)) > 0 and above <= int(text.text) < below)
 
-    rules = [rule("idle", 1, 0), rule("thorough", 20, 90), rule("shadowed", 3, 45), rule("quick", 1, 50), rule("tail", 1, 100, 90)]
+    rules = [rule("idle", 1, 0), rule("thorough", 20, 90), rule("shadowed", 3, 45)]
+    rules += [rule("quick", 1, 50), rule("tail", 1, 100, 90)]
     steps = plan_cascade(documents(spark, map(str, range(100))), rules)
     order = [("quick", 100, 50), ("tail", 50, 10), ("thorough", 40, 40), ("idle", 0, 0), ("shadowed", 0, 0)]
     assert [(step.rule.name, step.n_reached, step.n_rejected) for step in steps] == order

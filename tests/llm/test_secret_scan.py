@@ -42,13 +42,14 @@ def confirmed(text: str) -> list[tuple[str, str]]:
 
 
 VERSION, ALGORITHM = der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70"))
+SSH_HEADER = b"openssh-key-v1\0" + ssh_fields(b"none", b"none", b"") + (1).to_bytes(4)
 KEYS = {
     "rsa_key": der(0x30, VERSION, *(der(2, noise(129)) for _ in range(8))),
     "dsa_key": der(0x30, VERSION, *(der(2, noise(65)) for _ in range(5))),
     "ec_key": der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, noise(8)))),
     "pkcs8_key": der(0x30, VERSION, ALGORITHM, der(4, der(4, noise(32)))),
     "encrypted_key": der(0x30, der(0x30, der(6, noise(9)), der(0x30, der(4, noise(8)))), der(4, noise(64))),
-    "openssh_key": b"openssh-key-v1\0" + ssh_fields(b"none", b"none", b"") + b"\0\0\0\1" + ssh_fields(noise(51), noise(96)),
+    "openssh_key": SSH_HEADER + ssh_fields(noise(51), noise(96)),
 }
 SPELLINGS = {
     "base64": lambda key: base64.b64encode(key).decode(),
@@ -88,7 +89,7 @@ def test_damaged_keys_never_raise(key, at, damage):
     assert private_key_kind(key[:at] + damage + key[at + 1 :]) in (None, *KEYS)
 
 
-PIECES = ["token", "API_KEY", "paſſword", "api\u212aey", " ", "=", ":", '"', "abc", "AKIA", "0123456789", "F" * 8, "é", "."]
+PIECES = ["token", "API_KEY", "paſſword", "api\u212aey", "abc", "AKIA", "0123456789", "F" * 8, *' =:"é.']
 
 
 @settings(max_examples=1000, deadline=None)
@@ -105,4 +106,4 @@ def test_documents_are_scanned_to_their_end(spark):
     long_text = "🙂 " * 200_000 + "x" * 100_000 + " passwd: hunter22"
     *odd, last = by_id(scan_secrets(documents(spark, [*ODD_TEXTS, long_text])))
     assert all(row.secrets == [] for row in odd)
-    assert [(found.kind, long_text[found.start : found.end]) for found in last.secrets] == [("assign", "passwd: hunter22")]
+    assert [(kind, long_text[start:end]) for kind, start, end in last.secrets] == [("assign", "passwd: hunter22")]

@@ -1,38 +1,16 @@
 import random
-import re
 from itertools import combinations, pairwise
 
 import pytest
-import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
 from rowtide.llm.components import component_roots
 from rowtide.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
+from tests.llm.plain import ALL_BITS, bit_by_bit, distance, smallest_reachable
 from tests.support.spark import bag, configured, frame, rows_of
 
-ALL_BITS = (1 << 64) - 1
-
-
-def bit_by_bit(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
-    shingles = [" ".join(words[first : first + 3]) for first in range(max(1, len(words) - 2))] if words else []
-    hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
-def smallest_reachable(nodes, links) -> dict:
-    group = {node: {node} for node in nodes}
-    for one, other in links:
-        united = group[one] | group[other]
-        group.update(dict.fromkeys(united, united))
-    return {node: min(members) for node, members in group.items()}
-
-
-def distance(one: int, other: int) -> int:
-    return ((one ^ other) & ALL_BITS).bit_count()
-
 
 @given(st.text() | st.text("aAbÉ \n\x0b\x1c\xa0"))
 def test_a_fingerprint_is_the_majority_of_its_shingles_bits(text):

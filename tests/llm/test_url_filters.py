@@ -61,7 +61,8 @@ def test_the_index_decides_as_trying_every_rule_does(spark, rules_per_pass):
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     urls = pages(spark, ["shop.example.com/en/", "news.example.com/en/", "news.example.com/de/"])
-    rules = [site_rule("block", "shop.example.com/en/"), site_rule("block", "news.example.com/d"), pattern_rule("block", "ad*s")]
+    rules = [site_rule("block", "shop.example.com/en/"), site_rule("block", "news.example.com/d")]
+    rules.append(pattern_rule("block", "ad*s"))
     assert list(index_rules(urls, list(enumerate(rules)))) == ["shop", "news", ""]
 
 
