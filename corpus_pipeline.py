@@ -13,7 +13,7 @@ from rowtide.llm.bpe import Bpe
 from rowtide.llm.decontamination import find_contamination
 from rowtide.llm.lines import dedup_lines
 from rowtide.llm.quality import apply_quality_rules
-from rowtide.llm.queries import TRAINING_TOKENIZER, read_table, round_trip_digests
+from rowtide.llm.queries import TRAINING_TOKENIZER, read_documents, read_table, round_trip_digests
 from rowtide.llm.simhash import drop_near_duplicates
 from rowtide.llm.vocabulary import tokenizer_file
 from rowtide.storage import scratch_folder, scratch_scope, write_table
@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is written as Parquet to shared scratch space, and removed once the next one is complete.
     """
-    docs, previous = read_table(spark, sf_dir, "documents"), None
+    docs, previous = read_documents(spark, sf_dir), None
     for name, step in STAGES:
         folder = scratch_folder(spark, name)
         with scratch_scope():
