@@ -43,7 +43,13 @@ def stream_dedup_changes(spark: SparkSession, data_dir: str, work_dir: str | Non
     return feed.read()
 
 
-def stream_customer_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_customer_totals(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    database: str | None = None,
+    state_format: str = "parquet",
+) -> DataFrame:
     """Each customer's live orders, with their total quantity and value.
 
     Each batch takes back what its updates and deletes replace, so the totals never have to be summed again.
@@ -53,7 +59,7 @@ def stream_customer_totals(spark: SparkSession, data_dir: str, work_dir: str | N
         "total_quantity": F.col("quantity").cast("long"),
         "total_value": from_wire(F.col("total_price"), PRICE).cast("decimal(38, 2)"),
     }
-    totals = LiveTotals(work, ORDERS, ["customer_id"], sums)
+    totals = LiveTotals(work, ORDERS, ["customer_id"], sums, database, state_format)
     drain_events(envelope_source(data_dir), [ORDERS], totals.write, work)
     return totals.read().withColumnRenamed("n_rows", "n_orders")
 
@@ -76,17 +82,23 @@ def stream_tombstone_matching(spark: SparkSession, data_dir: str, work_dir: str
     """
     work = work_folder(spark, work_dir)
     matches = TombstoneMatches(work, TABLES)
-    drain_messages(envelope_source(data_dir, for_parsing=False), topics_of(TABLES), matches.write, work)
+    drain_messages(envelope_source(data_dir), topics_of(TABLES), matches.write, work)
     return matches.read()
 
 
-def stream_enrich_with_live_state(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_enrich_with_live_state(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    database: str | None = None,
+    state_format: str = "parquet",
+) -> DataFrame:
     """Order changes with the customer and product details that the state tables held when they arrived.
 
     An order that reaches the broker before a price change gets the old price, even if one batch holds both.
     """
     work = work_folder(spark, work_dir)
-    states = Lake(work, [CUSTOMERS, PRODUCTS], database=None).states
+    states = Lake(work, [CUSTOMERS, PRODUCTS], database, state_format).states
     of_customer = {"customer_name": "name", "customer_email": "email"}
     of_product = {"product_name": "name", "category": "category", "current_price": "price"}
     lookups = [

@@ -180,5 +180,5 @@ def _stored_orders(data_dir: str, work: Location, table: Table = ORDERS, databas
 
 
 def _waiting_stream(spark: SparkSession, data_dir: str, intake_bytes: int | None = DEFAULT_INTAKE_BYTES) -> DataFrame:
-    changes = stream_folder(spark, f"{data_dir}/order_changes.parquet", ddl(INPUT_TABLES["order_changes"]), intake_bytes)
-    return validate_parsed(changes, ORDERS).drop("before", "after")
+    path, schema = f"{data_dir}/order_changes.parquet", ddl(INPUT_TABLES["order_changes"])
+    return validate_parsed(stream_folder(spark, path, schema, intake_bytes), ORDERS).drop("before", "after")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,9 +118,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def envelope_source(data_dir: str, for_parsing: bool = True) -> FolderSource:
+def envelope_source(data_dir: str) -> FolderSource:
     """The broker records whose values are envelopes."""
-    return FolderSource(f"{data_dir}/cdc_messages.parquet", spread=for_parsing)
+    return FolderSource(f"{data_dir}/cdc_messages.parquet")
 
 
 def flattened_source(data_dir: str) -> FolderSource:
@@ -129,7 +130,7 @@ def flattened_source(data_dir: str) -> FolderSource:
 
 def raw_messages(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
     """The envelope messages, for a job that does not look inside them."""
-    return envelope_source(data_dir, for_parsing=False).read(spark, topics)
+    return replace(envelope_source(data_dir), spread=False).read(spark, topics)
 
 
 def changes_of(spark: SparkSession, data_dir: str, *tables: Table, operations: Sequence[str] = ()) -> DataFrame:

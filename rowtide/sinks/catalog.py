@@ -10,9 +10,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from rowtide.storage import Location
+
 logger = logging.getLogger(__name__)
 
 DEFAULT_DATABASE = "cdc_output"
+_REGISTERED = "The live rows of a compacted rowtide state"
 
 
 def quoted(name: str) -> str:
@@ -34,34 +37,44 @@ def create_database(spark: SparkSession, database: str) -> None:
 
 
 def create_table(
-    location: Location, database: str, name: str, columns: str, table_format: str, partition_by: Sequence[str] = ()
+    location: Location,
+    database: str,
+    name: str,
+    columns: str,
+    table_format: str,
+    partition_by: Sequence[str] = (),
+    comment: str = "",
 ) -> None:
     """Create the external table ``<database>.<name>``. Dropping it later leaves its files alone."""
     create_database(location.spark, database)
     partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     definition = f"({columns}) USING {quoted(table_format)} {partitions} LOCATION {string_literal(location.path)}"
-    location.spark.sql(f"CREATE TABLE {qualified(database, name)} {definition}")
+    location.spark.sql(f"CREATE TABLE {qualified(database, name)} {definition} COMMENT {string_literal(comment)}")
 
 
 def register_view(spark: SparkSession, database: str, name: str, query: str) -> None:
     """Point ``<database>.<name>`` at a query."""
     with _only_warning(database, name):
         create_database(spark, database)
-        _release(spark, qualified(database, name), {"EXTERNAL": "TABLE"})
+        _release(spark, qualified(database, name), also_from_view=False)
         spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {query}")
 
 
 def register_table(location: Location, database: str, name: str, columns: str) -> None:
     """Point ``<database>.<name>`` at a folder of plain Parquet files, which any SQL engine can read."""
     with _only_warning(database, name):
-        _release(location.spark, qualified(database, name), {"EXTERNAL": "TABLE", "VIEW": "VIEW"})
-        create_table(location, database, name, columns, "parquet")
-
-
-def _release(spark: SparkSession, name: str, keyword_by_kind: Mapping[str, str]) -> None:
-    """Free a name from an entry of these kinds. Never list managed tables, whose files would go with them."""
-    if spark.catalog.tableExists(name) and (keyword := keyword_by_kind.get(spark.catalog.getTable(name).tableType)):
-        spark.sql(f"DROP {keyword} {name}")
+        _release(location.spark, qualified(database, name), also_from_view=True)
+        create_table(location, database, name, columns, "parquet", comment=_REGISTERED)
+
+
+def _release(spark: SparkSession, name: str, also_from_view: bool) -> None:
+    """Free a name from a table that :func:`register_table` made. Any other table keeps its name."""
+    if spark.catalog.tableExists(name):
+        entry = spark.catalog.getTable(name)
+        if entry.tableType == "EXTERNAL" and entry.description == _REGISTERED:
+            spark.sql(f"DROP TABLE {name}")
+        elif entry.tableType == "VIEW" and also_from_view:
+            spark.sql(f"DROP VIEW {name}")
 
 
 @contextmanager

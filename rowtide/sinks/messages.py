@@ -30,7 +30,8 @@ class Topics:
 
     def __init__(self, location: Location) -> None:
         self.source = FolderSource(location.path)
-        self._files = FileStore(location, {**MESSAGE_COLUMNS, "series": "string", "number": "bigint"}, "parquet", ["topic"])
+        columns = {**MESSAGE_COLUMNS, "series": "string", "number": "bigint"}
+        self._files = FileStore(location, columns, "parquet", ["topic"])
 
     def read(self, series: str) -> DataFrame:
         return self._files.read().where(F.col("series") == series)

@@ -93,7 +93,7 @@ class StartOffsets:
         return _by_topic(topics, self._upper_bound) & ~self.reached()
 
     def _start(self) -> Column:
-        """A row's own start. Spark searches a map from end to end, so the partitions are hashed into many small ones."""
+        """A row's own start. Spark searches a map from end to end, so partitions are hashed into many small ones."""
         tables = {topic: [{} for _ in starts] for topic, starts in self._by_topic().items()}
         for (topic, partition), start in self.by_partition.items():
             tables[topic][partition % len(tables[topic])][partition] = start
@@ -102,7 +102,7 @@ class StartOffsets:
         return F.coalesce(F.get(table, F.pmod(partition, F.size(table)))[partition.cast("string")], F.lit(self.default))
 
     def _lower_bound(self, topic: str) -> Column:
-        """A partition that is not listed may start anywhere, so the bound holds for the unbroken run from the lowest."""
+        """An unlisted partition may start anywhere, so the bound holds for the unbroken run from the lowest."""
         starts = self._by_topic().get(topic, {})
         run = list(takewhile(starts.__contains__, count(min(starts, default=0))))
         if not run or any(starts[partition] == EARLIEST for partition in run):

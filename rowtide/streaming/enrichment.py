@@ -77,7 +77,7 @@ class EnrichedChanges(AppendLog):
         self._states = {lookup.state.table.name: lookup.state for lookup in lookups}
 
     def write(self, events: DataFrame, batch: Batch) -> None:
-        """Enrich and append the valid changes of one batch. The states move on last, so a replay sees them as before."""
+        """Enrich and append the valid changes of one batch. The states move on last, for the sake of a replay."""
         valid = events.where(is_valid()).select("table_name", *dict.fromkeys([*_CHANGE, *MERGED_EVENT_COLUMNS]))
         by_table = stage_by(valid, "table_name", [self._table.name, *self._states])
         enriched = changes = by_table[self._table.name].select(*_CHANGE, *fields_of("image", self._table.columns))

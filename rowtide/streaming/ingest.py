@@ -8,12 +8,12 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
 from threading import Event
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.functions.columns import fields_of
 from rowtide.operators.metrics import merge_counts
 from rowtide.operators.parsing import parse_messages
 from rowtide.operators.routing import for_own_table, topics_of
@@ -69,6 +69,11 @@ class IngestSettings:
         return cls(root, f"{root}/checkpoints", f"{root}/{DEAD_LETTERS}", **settings)
 
 
+class _Output(NamedTuple):
+    sink: str
+    table: Table
+
+
 class Ingest:
     """Reads and parses the stream once for all outputs that began together, and writes them side by side.
 
@@ -110,7 +115,7 @@ class Ingest:
         self._source = source
         self._settings = settings
         sinks = [sink for sink in ALL_OUTPUTS if sink in settings.outputs]
-        self._outputs = {f"{sink}/{table.name}": (sink, table) for table in self.tables for sink in sinks}
+        self._outputs = {f"{sink}/{table.name}": _Output(sink, table) for table in self.tables for sink in sinks}
         self._listener = listener
 
     def run(self, stop: Event | None = None) -> Ingest:
@@ -168,8 +173,8 @@ class Ingest:
     def _start(self, reader: Reader) -> StartOffsets:
         return StartOffsets() if reader.is_recovering else self._settings.starting_offsets
 
-    def _tables(self, reader: Reader, sinks: Collection[str] = ALL_OUTPUTS) -> list[Table]:
-        return [table for table in self.tables if any(f"{sink}/{table.name}" in reader.outputs for sink in sinks)]
+    def _tables(self, reader: Reader) -> list[Table]:
+        return [table for table in self.tables if any(self._outputs[name].table == table for name in reader.outputs)]
 
     def _write(self, reader: Reader, messages: DataFrame, batch: Batch, cache: bool = True) -> None:
         """The outputs need only one image, so the batch that they share is cached without the other two."""
@@ -177,14 +182,15 @@ class Ingest:
         events = parse_messages(messages, self._tables(reader)).drop("before", "after")
         try:
             present = _report(events.persist() if cache else events, self._tables(reader), batch)
-            due = {output: self._outputs[output] for output in reader.outputs if self._outputs[output][1] in present}
+            due = {name: self._outputs[name] for name in reader.outputs if self._outputs[name].table in present}
             seconds = side_by_side(self._writers(reader, due), events, batch)
             if self._listener and due:
-                self._listener(events, batch, {output: seconds.get(output, seconds.get(DEAD_LETTERS)) for output in due})
+                shared = seconds.get(DEAD_LETTERS)
+                self._listener(events, batch, {output: seconds.get(output, shared) for output in due})
         finally:
             events.unpersist()
 
-    def _writers(self, reader: Reader, outputs: dict[str, tuple[str, Table]]) -> dict[str, BatchWriter]:
+    def _writers(self, reader: Reader, outputs: dict[str, _Output]) -> dict[str, BatchWriter]:
         """A writer for each archive and state, and one for the dead letters of all tables."""
 
         def is_due(sink: str, table: Table) -> Column:
@@ -206,7 +212,7 @@ class Ingest:
 
 def _report(events: DataFrame, tables: Sequence[Table], batch: Batch) -> list[Table]:
     """Log what a batch holds for each table, and return the tables for which it holds anything."""
-    key = for_own_table(tables, lambda table: F.array(*(F.col(k).cast("string") for k in fields_of("image", table.keys))))
+    key = for_own_table(tables, lambda table: F.array(*(F.col("image")[name].cast("string") for name in table.keys)))
     keyed = events.withColumn("image", F.struct(key.alias("key")))
     counts = {name: figures for name, *figures in merge_counts(keyed, ["key"], by=["table_name"]).collect()}
     for name, figures in sorted(counts.items()):

@@ -12,7 +12,8 @@ from rowtide.sinks.batches import Batch
 from rowtide.sinks.state import StateTable
 from rowtide.storage import Location, stage
 
-_FIGURES = ("batch_id", "piece", "n_events", "n_upserts", "n_delete_keys", "n_inserted", "n_updated", "n_deleted", "n_live")
+_HELD, _CHANGED = ("n_events", "n_upserts", "n_delete_keys"), ("n_inserted", "n_updated", "n_deleted")
+_FIGURES = ("batch_id", "piece", *_HELD, *_CHANGED, "n_live")
 
 
 class MergeLog(AppendLog):
@@ -31,9 +32,8 @@ class MergeLog(AppendLog):
         """Log and apply one batch. The live rows are counted once per run, and followed by differences from then on."""
         changes, n_live = stage(self._state.prepare(events)), None
         if not self.has(batch):
-            held, changed = concurrently(
-                events.sparkSession, merge_counts(events, self._state.table.keys).first, self._state.tally(changes).first
-            )
+            counts, tally = merge_counts(events, self._state.table.keys), self._state.tally(changes)
+            held, changed = concurrently(events.sparkSession, counts.first, tally.first)
             n_before = self._state.read().count() if self._n_live is None else self._n_live
             n_live = n_before + changed.n_inserted - changed.n_deleted
             figures = zip(_FIGURES, (batch.number, batch.piece, *held, *changed, n_live), strict=True)

@@ -76,9 +76,10 @@ def capped(write: BatchWriter, checkpoint: Location, cap: int | None, order: Seq
         if limit == n_rows:
             write(rows.repartition(tasks) if fullest_task * tasks >= _LEAST_SPEEDUP * n_rows else rows, batch)
             return
-        numbered = with_totals_before(rows, order, {"piece": F.lit(1)}).withColumn("piece", F.expr(f"piece div {limit}"))
+        ranked = with_totals_before(rows, order, {"_rank": F.lit(1)})
+        numbered = ranked.withColumn("_piece", F.expr(f"_rank div {limit}")).drop("_rank")
         numbers = range(ceil(n_rows / limit))
-        pieces.write(numbered, "piece", numbers, lambda part, piece: write(part.repartition(tasks), piece), batch)
+        pieces.write(numbered, "_piece", numbers, lambda part, piece: write(part.repartition(tasks), piece), batch)
 
     def write_cached(rows: DataFrame, batch: Batch) -> None:
         try:

@@ -21,7 +21,7 @@ _QUERY_ID_FILE = "metadata"
 
 @dataclass(frozen=True)
 class Reader:
-    """A checkpoint, the writer that its batches carry, and for each of its outputs the offsets that it lacked at first."""
+    """A checkpoint, the writer that its batches carry, and each output with the offsets that it lacked at first."""
 
     checkpoint: Location
     writer: str
@@ -39,11 +39,12 @@ class Reader:
 
 def readers_for(root: Location, outputs: Sequence[str], lacking: Callable[[str], StartOffsets]) -> list[Reader]:
     """The readers that together feed exactly these outputs. ``lacking`` is asked about those that have none yet."""
-    names = root.names("reader*")
+    names = root.names("reader-[0-9]*")
+    generation = int(names[-1].split("-")[1]) + 1 if names else 0
     readers, unassigned = [], list(outputs)
 
     def new_checkpoint() -> Location:
-        return OwnFolder(root, f"reader{len(names):06}")
+        return OwnFolder(root, f"reader-{generation:06}")
 
     for recorded in filter(None, (_recorded(root / name) for name in reversed(names))):
         own = {output: recorded.outputs[output] for output in unassigned if output in recorded.outputs}
@@ -53,7 +54,8 @@ def readers_for(root: Location, outputs: Sequence[str], lacking: Callable[[str],
         elif own:
             readers.append(_record(replace(recorded, checkpoint=_copy(recorded, new_checkpoint()), outputs=own)))
     if unassigned:
-        readers.append(_record(Reader(new_checkpoint(), uuid.uuid4().hex, {name: lacking(name) for name in unassigned})))
+        new = {output: lacking(output) for output in unassigned}
+        readers.append(_record(Reader(new_checkpoint(), uuid.uuid4().hex, new)))
     return readers
 
 
@@ -68,7 +70,8 @@ def _recorded(checkpoint: Location) -> Reader | None:
     if not (checkpoint / _RECORD).exists():
         return None
     record = json.loads((checkpoint / _RECORD).read_text())
-    return Reader(checkpoint, record["writer"], {name: StartOffsets.parse(at) for name, at in record["outputs"].items()})
+    outputs = {name: StartOffsets.parse(lacking) for name, lacking in record["outputs"].items()}
+    return Reader(checkpoint, record["writer"], outputs)
 
 
 def _copy(reader: Reader, checkpoint: Location) -> Location:

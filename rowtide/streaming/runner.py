@@ -68,7 +68,7 @@ def side_by_side(outputs: Mapping[str, BatchWriter], rows: DataFrame, batch: Bat
 
 
 def fan_out(outputs: Mapping[str, BatchWriter]) -> BatchWriter:
-    """A writer that caches each batch, so that it is read and parsed once, and gives it to all outputs unless it is empty."""
+    """A writer that caches each batch, so that it is parsed once, and gives it to all outputs unless it is empty."""
 
     def write_all(rows: DataFrame, batch: Batch) -> None:
         try:

@@ -55,11 +55,22 @@ class LiveTotals:
     either skips them or finds the same ones.
     """
 
-    def __init__(self, location: Location, table: Table, by: Sequence[str], sums: Mapping[str, Column]) -> None:
-        """``sums`` names expressions over a row's columns, each a BIGINT or a DECIMAL of precision 38."""
+    def __init__(
+        self,
+        location: Location,
+        table: Table,
+        by: Sequence[str],
+        sums: Mapping[str, Column],
+        database: str | None = None,
+        state_format: str = "parquet",
+    ) -> None:
+        """``sums`` names expressions over a row's columns, each a BIGINT or a DECIMAL of precision 38.
+
+        ``database`` and ``state_format`` are those of the :class:`StateTable` that keeps the rows.
+        """
         self._by = list(by)
         self._amounts = sums
-        self._state = StateTable(location / "rows", table)
+        self._state = StateTable(location / "rows", table, database, state_format)
         self._sums = sums_table(location / "totals", by)
 
     def read(self) -> DataFrame:

@@ -20,8 +20,9 @@ def inbox(tmp_path):
 @pytest.fixture
 def start(folder, inbox):
     def start_capped(write, cap, pace=DRAIN):
-        messages = FolderSource(str(inbox)).stream(folder / "checkpoint", None, StartOffsets(), cap)
-        return start_stream(messages, capped(write, folder / "checkpoint", cap, MESSAGE_ORDER), folder / "checkpoint", pace)
+        checkpoint = folder / "checkpoint"
+        messages = FolderSource(str(inbox)).stream(checkpoint, None, StartOffsets(), cap)
+        return start_stream(messages, capped(write, checkpoint, cap, MESSAGE_ORDER), checkpoint, pace)
 
     return start_capped
 

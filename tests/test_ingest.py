@@ -162,7 +162,8 @@ def test_tables_that_part_during_an_unfinished_batch_each_finish_it(inbox, inges
         patch.setattr(DeadLetterLog, "write", crash)
         ingest([NOTES, MEMOS]).run()
     ingest([NOTES]).run()
-    assert rows_of(table_totals(ingest([NOTES, MEMOS]).run())) == bag(("notes", 1, 1, 1, 1, 1), ("memos", 1, 1, 1, 1, 5))
+    done = ingest([NOTES, MEMOS]).run()
+    assert rows_of(table_totals(done)) == bag(("notes", 1, 1, 1, 1, 1), ("memos", 1, 1, 1, 1, 5))
 
 
 def test_outputs_tell_where_to_go_on_when_the_checkpoints_are_lost(spark, inbox, ingest, tmp_path):

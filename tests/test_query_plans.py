@@ -42,8 +42,9 @@ def test_three_tables_cost_one_scan(spark, sample_shop, plan_of):
 def test_start_offsets_reach_the_scan(spark, sample_shop, plan_of):
     messages = FolderSource(str(sample_shop / "cdc_messages.parquet")).read(spark)
     start = StartOffsets({("t", 0): 700, ("t", 1): 900})
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(offset,700\)", plan_of(messages.where(start.reached(["t"]))))
-    assert re.search(r"PushedFilters: .*LessThan\(offset,900\)", plan_of(messages.where(start.not_reached(["t"]))))
+    stream, backlog = (plan_of(messages.where(side(["t"]))) for side in (start.reached, start.not_reached))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(offset,700\)", stream)
+    assert re.search(r"PushedFilters: .*LessThan\(offset,900\)", backlog)
 
 
 def test_forecast_reads_no_message_text_and_only_its_own_days(spark, sample_shop, plan_of):

@@ -8,6 +8,7 @@ from pyspark.errors import UnsupportedOperationException
 from rowtide import Table
 from rowtide.operators.merging import SchemaChangeError
 from rowtide.operators.parsing import parse_messages
+from rowtide.sinks.catalog import create_table
 from rowtide.sinks.keyed_table import REWRITE_BELOW_SETTING
 from rowtide.sinks.state import StateTable, read_state
 from rowtide.storage import scratch_folder
@@ -192,6 +193,12 @@ def test_compaction_registers_plain_files_and_can_leave_no_deleted_value(spark,
     assert rows_of(spark.table("plain.notes"), "id", "text") == bag((2, "u@2"))
 
 
+def test_a_table_that_someone_else_made_keeps_its_name(spark, folder):
+    create_table(folder / "theirs", "taken", "notes", "own int", "parquet")
+    StateTable(folder / "state", NOTES, "taken").merge(events_of(spark, NOTES, [note("c", 1)]))
+    assert spark.table("taken.notes").columns == ["own"]
+
+
 def test_failure_to_register_only_warns(spark, folder, caplog):
     state = StateTable(folder, NOTES, "no such name")
     with caplog.at_level(logging.WARNING, "rowtide"):
