@@ -19,6 +19,7 @@ from rowtide.llm.lines.search import SearchPlan, similar_to_earlier
 from rowtide.llm.lines.summaries import LINE, summarise_lines
 from rowtide.llm.lines.tokens import WHITE_SPACE
 from rowtide.llm.phases import run_phase
+from rowtide.llm.prefilter import may_be_listed
 from rowtide.storage import stage
 
 _DOCUMENT = ["doc", "doc_hash"]
@@ -71,7 +72,10 @@ def _surviving_lines(texts: DataFrame, jaccard: Jaccard, plan: SearchPlan) -> Da
 
 
 def _line_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    wanted = with_sealed_column(texts.join(stage(_numbers_by_document(lines)), _DOCUMENT), "lines", F.split("text", "\n"))
+    """The lines with their ``text``. Few documents have one, and the others are hardly shuffled."""
+    numbers = stage(_numbers_by_document(lines))
+    holders = texts.where(may_be_listed(numbers, "doc_hash")).join(numbers, _DOCUMENT)
+    wanted = with_sealed_column(holders, "lines", F.split("text", "\n"))
     numbered = F.arrays_zip(F.col("numbers").alias("line_no"), _picked("lines", "numbers").alias("text"))
     return wanted.select(*_DOCUMENT, F.inline(numbered))
 
