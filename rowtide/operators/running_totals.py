@@ -17,10 +17,11 @@ def with_totals_before(rows: DataFrame, order: Sequence[str | Column], weights:
     earlier ranges are added. Those totals are one row per shuffle partition, which bounds their
     broadcast. Rows that tie follow each other in some order, and may be cut into several ranges.
     """
-    width, part, arrival = shuffle_width(rows.sparkSession), spare_name("range"), spare_name("arrival")
-    numbered = rows.withColumn(arrival, F.monotonically_increasing_id())
+    width, part, origin = shuffle_width(rows.sparkSession), spare_name("range"), spare_name("origin")
+    # A row's task breaks ties. Unlike its place within the task, that stays the same when the task runs again.
+    numbered = rows.withColumn(origin, F.spark_partition_id())
     # Range bounds come from a sample, so the cut is written down before it is read twice.
-    ranged = stage(numbered.repartitionByRange(width, *order, arrival).withColumn(part, F.spark_partition_id()))
+    ranged = stage(numbered.repartitionByRange(width, *order, origin).withColumn(part, F.spark_partition_id()))
 
     def before(weight: Column, window) -> Column:
         return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight
@@ -28,10 +29,10 @@ def with_totals_before(rows: DataFrame, order: Sequence[str | Column], weights:
     bases = {name: spare_name("base") for name in weights}
     totals = ranged.groupBy(part).agg(*(F.sum(weights[name]).alias(base) for name, base in bases.items()))
     starts = totals.withColumns({base: before(F.col(base), Window.orderBy(part)) for base in bases.values()})
-    in_range = Window.partitionBy(part).orderBy(*order, arrival)
+    in_range = Window.partitionBy(part).orderBy(*order, origin)
     return (
         ranged.repartitionById(width, part)
         .join(F.broadcast(starts), part)
         .withColumns({name: F.col(base) + before(weights[name], in_range) for name, base in bases.items()})
-        .drop(part, arrival, *bases.values())
+        .drop(part, origin, *bases.values())
     )
