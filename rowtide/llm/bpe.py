@@ -6,6 +6,7 @@ A large partition is taken in blocks, which bounds the memory. Nothing is shuffl
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from rowtide.llm.pair_index import MergeTable, PairIndex
 from rowtide.llm.vocabulary import BYTE_OF_LETTER, Vocabulary
 from rowtide.llm.word_splitter import WordSplitter, added_word
 
-BLOCK_BYTES = 16 << 20
-_DECODE_BLOCK_IDS = 1 << 20
+BLOCK_BYTES = 8 << 20
+_DECODE_BLOCK_IDS = 1 << 19
 
 
 class Bpe:
@@ -39,10 +40,7 @@ class Bpe:
         shared = self.shared
 
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(Vocabulary(**shared.value))
-            for batch in batches:
-                for block in text_slices(batch, BLOCK_BYTES):
-                    yield encoder.encode(batch[block])
+            yield from Encoder(Vocabulary(**shared.value)).encode_blocks(batches)
 
         return F.arrow_udf(encode_texts, "array<int>").asNondeterministic()(whole_text(text))
 
@@ -61,6 +59,24 @@ class Bpe:
 
         return F.arrow_udf(decode_ids, "string")(ids)
 
+    def round_trip(self, text: str | Column) -> Column:
+        """:meth:`encode` and :meth:`decode` in one Python worker: a struct of ``packed_ids`` and the ``decoded`` text.
+
+        The ids are packed as little-endian 32-bit integers, which is how training files store them.
+        """
+        shared = self.shared
+
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = Vocabulary(**shared.value)
+            decoder = Decoder(vocabulary)
+            for id_lists in Encoder(vocabulary).encode_blocks(batches):
+                for part in even_slices(_list_lengths(id_lists), _DECODE_BLOCK_IDS):
+                    fields = [_packed(id_lists[part]), decoder.decode(id_lists[part])]
+                    yield pa.StructArray.from_arrays(fields, ["packed_ids", "decoded"])
+
+        both = F.arrow_udf(encode_and_decode, "struct<packed_ids: binary, decoded: string>")
+        return both.asNondeterministic()(whole_text(text))
+
 
 def encode_documents(docs: DataFrame, bpe: Bpe, text: str = "text") -> DataFrame:
     """Add ``ids`` and ``n_tokens``. A null or empty text has no tokens, and no text is cut short."""
@@ -80,6 +96,11 @@ class Encoder:
         self._added_words = pa.array(map(added_word, vocabulary.added), pa.binary())
         self._added_ids = pa.array([[number] for number in vocabulary.added.values()], pa.list_(pa.int32()))
 
+    def encode_blocks(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        for batch in batches:
+            for block in text_slices(batch, BLOCK_BYTES):
+                yield self.encode(batch[block])
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         chunks, chunks_of_text = self._splitter.chunks(texts)
         chunks = chunks.dictionary_encode()
@@ -116,6 +137,11 @@ def _list_lengths(id_lists: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(id_lists).fill_null(0).to_numpy()
 
 
+def _packed(id_lists: pa.ListArray) -> pa.Array:
+    ids = id_lists.flatten().to_numpy().astype("<u4")
+    return pa.array([ids[start:end].tobytes() for start, end in pairwise(bounds_of(_list_lengths(id_lists)))])
+
+
 def _concatenated(id_lists: pa.ListArray, picks: pa.Array, bounds: np.ndarray | pa.Array) -> pa.ListArray:
     """One list for each pair of consecutive bounds: the lists that are picked between them, end to end."""
     picked = id_lists.take(picks)

@@ -3,14 +3,11 @@
 They return counts and digests in place of long texts, so that two runs are cheap to compare.
 """
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.bpe import Bpe, encode_documents
+from rowtide.llm.bpe import Bpe
+from rowtide.llm.columns import with_fields
 from rowtide.llm.decontamination import find_contamination
 from rowtide.llm.lines import dedup_lines
 from rowtide.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, apply_quality_rules
@@ -69,12 +66,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_trip_digests(docs: DataFrame, bpe: Bpe, *more_columns: str) -> DataFrame:
-    """``ids_sha256`` is taken over the ids as little-endian 32-bit integers, as a training file stores them."""
-    return encode_documents(docs.select("doc_id", "text"), bpe).select(
+    """``more_columns`` may name ``packed_ids`` and ``decoded``, over which the digests are taken."""
+    return with_fields(docs.select("doc_id", "text"), bpe.round_trip("text")).select(
         "doc_id",
-        "n_tokens",
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         *more_columns,
     )
 
@@ -184,9 +181,3 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
-
-
-def _ids_sha256(id_lists: pa.Array) -> pa.Array:
-    ids = id_lists.values.to_numpy().astype("<i4", copy=False)
-    bounds = pairwise(id_lists.offsets.to_pylist())
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in bounds], pa.string())

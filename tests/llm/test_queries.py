@@ -8,6 +8,7 @@ from collections import Counter
 from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -91,6 +92,7 @@ def test_removed_lines_are_those_of_all_pairs(spark, data_dir, texts):
 
 
 def test_secrets_are_counted_and_spelled_in_order(spark, tmp_path):
+    # Made up for the test; it opens nothing.
     made_up = f"é AKIA{'0' * 24} Token: '{'ab' * 12}'"
     found, clean = by_id(queries.secret_scan(spark, write_tables(tmp_path, [made_up, None])))
     spans = "access:2:30,hex:6:30,assign:31:63,hex:39:63"
@@ -111,5 +113,6 @@ def test_each_stage_of_the_pipeline_takes_out_its_own_kind(spark, tmp_path):
         None,
     ]
     library = Tokenizer.from_file(tokenizer_file(queries.TRAINING_TOKENIZER))
-    encoded = corpus_pipeline.run(spark, write_tables(tmp_path, documents, [question])).select("doc_id", "ids")
-    assert by_id(encoded) == [(0, library.encode(documents[0]).ids), (2, library.encode(own).ids)]
+    encoded = corpus_pipeline.run(spark, write_tables(tmp_path, documents, [question]))
+    ids = [(row.doc_id, np.frombuffer(row.packed_ids, "<u4").tolist()) for row in by_id(encoded)]
+    assert ids == [(0, library.encode(documents[0]).ids), (2, library.encode(own).ids)]
