@@ -49,8 +49,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, with their count and digests of them and of their decoded text. Null is empty."""
-    return round_trip_digests(docs, Bpe(spark, tokenizer_file(TRAINING_TOKENIZER)), "ids")
+    """Each document's ``packed_ids``, their count, and digests of them and of their decoded text. Null is empty."""
+    return round_trip_digests(docs, Bpe(spark, tokenizer_file(TRAINING_TOKENIZER)), "packed_ids")
 
 
 STAGES = [
