@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.parsing import parse_messages
 from rowtide.operators.routing import topics_of
-from rowtide.sinks.batches import Batch, BatchWriter
+from rowtide.sinks.batches import BatchWriter
 from rowtide.sources.messages import MESSAGE_ORDER, MessageSource
 from rowtide.sources.offsets import StartOffsets
 from rowtide.storage import Location, scratch_folder
@@ -44,8 +45,5 @@ def drain_messages(
 
 def drain_events(source: MessageSource, tables: Sequence[Table], write: BatchWriter, work: Location) -> None:
     """Stream the tables' messages, parsed into events on all cores, into a writer until they are drained."""
-
-    def write_events(messages: DataFrame, batch: Batch) -> None:
-        write(parse_messages(messages, tables), batch)
-
-    drain_messages(source, topics_of(tables), capped(write_events, work / CHECKPOINT, None, MESSAGE_ORDER), work)
+    fitted = capped(write, work / CHECKPOINT, None, MESSAGE_ORDER, partial(parse_messages, tables=tables))
+    drain_messages(source, topics_of(tables), fitted, work)

@@ -141,6 +141,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in Spark's cache while the block runs. Their lineage stays, so a lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def write_table(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as Parquet to a folder that does not exist yet, and return them as a scan of it."""
     rows.write.partitionBy(*partition_by).parquet(target.path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from functools import partial
 from threading import Event
@@ -25,7 +25,7 @@ from rowtide.sinks.lake import ARCHIVE, STATE, Lake
 from rowtide.sources.folders import DEFAULT_INTAKE_BYTES
 from rowtide.sources.messages import MESSAGE_ORDER, MessageSource
 from rowtide.sources.offsets import StartOffsets
-from rowtide.storage import Location
+from rowtide.storage import Location, cached
 from rowtide.streaming.merge_log import MergeLog
 from rowtide.streaming.pieces import capped
 from rowtide.streaming.readers import Reader, readers_for
@@ -140,8 +140,9 @@ class Ingest:
         with ExitStack() as started:
             queries = []
             for reader, messages in zip(readers, streams, strict=True):
-                write = capped(partial(self._write, reader), reader.checkpoint, pace.batch_cap, MESSAGE_ORDER)
-                queries.append(start_stream(messages, write, reader.checkpoint, pace))
+                parse, write = partial(self._events, reader), partial(self._write, reader)
+                fitted = capped(write, reader.checkpoint, pace.batch_cap, MESSAGE_ORDER, parse)
+                queries.append(start_stream(messages, fitted, reader.checkpoint, pace))
                 started.callback(queries[-1].stop)
             yield queries
 
@@ -156,7 +157,8 @@ class Ingest:
             present = self._source.read(self._spark, topics)
             backlog = present.where(self._start(reader).pin(present, reader.checkpoint).not_reached(topics))
             loader = replace(reader, writer=f"backfill-{reader.writer}")
-            self._write(loader, backlog, Batch(loader.writer), cache=estimated_bytes(backlog) <= DEFAULT_INTAKE_BYTES)
+            fits_cache = estimated_bytes(backlog) <= DEFAULT_INTAKE_BYTES
+            self._write(loader, self._events(reader, backlog), Batch(loader.writer), fits_cache)
         return self
 
     def _readers(self) -> list[Reader]:
@@ -176,19 +178,19 @@ class Ingest:
     def _tables(self, reader: Reader) -> list[Table]:
         return [table for table in self.tables if any(self._outputs[name].table == table for name in reader.outputs)]
 
-    def _write(self, reader: Reader, messages: DataFrame, batch: Batch, cache: bool = True) -> None:
-        """The outputs need only one image, so the batch that they share is cached without the other two."""
+    def _events(self, reader: Reader, messages: DataFrame) -> DataFrame:
+        """The outputs need only one image, so the batch that they share is kept without the other two."""
+        return parse_messages(messages, self._tables(reader)).drop("before", "after")
+
+    def _write(self, reader: Reader, events: DataFrame, batch: Batch, cache: bool = True) -> None:
         batch = replace(batch, writer=reader.writer)
-        events = parse_messages(messages, self._tables(reader)).drop("before", "after")
-        try:
-            present = _report(events.persist() if cache else events, self._tables(reader), batch)
+        with cached(events) if cache else nullcontext():
+            present = _report(events, self._tables(reader), batch)
             due = {name: self._outputs[name] for name in reader.outputs if self._outputs[name].table in present}
             seconds = side_by_side(self._writers(reader, due), events, batch)
             if self._listener and due:
                 shared = seconds.get(DEAD_LETTERS)
                 self._listener(events, batch, {output: seconds.get(output, shared) for output in due})
-        finally:
-            events.unpersist()
 
     def _writers(self, reader: Reader, outputs: dict[str, _Output]) -> dict[str, BatchWriter]:
         """A writer for each archive and state, and one for the dead letters of all tables."""

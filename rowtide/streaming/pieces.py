@@ -6,7 +6,7 @@ when it comes. One that exceeds the cap is worked off in pieces, each a batch of
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from math import ceil
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.running_totals import with_totals_before
 from rowtide.sinks.batches import Batch, BatchWriter
-from rowtide.storage import Location, OwnFolder, scratch_scope, stage_by
+from rowtide.storage import Location, OwnFolder, cached, scratch_scope, stage_by
 
 _ROWS_PER_TASK = 2_500
 _LEAST_SPEEDUP = 2
@@ -58,36 +58,42 @@ class Pieces:
         return self._own_notes
 
 
-def capped(write: BatchWriter, checkpoint: Location, cap: int | None, order: Sequence[str]) -> BatchWriter:
-    """A writer that passes on at most ``cap`` rows at a time, spread over the cores, and skips an empty batch.
+def capped(
+    write: BatchWriter,
+    checkpoint: Location,
+    cap: int | None,
+    order: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> BatchWriter:
+    """A writer that passes on at most ``cap`` rows at a time, and skips an empty batch.
 
-    Pieces follow the ``order`` columns, in which only copies of a row may tie. The batch is cached,
-    so the source is read once; its size is bounded by the source's own intake.
+    ``prepare`` maps row to row, as parsing does. It runs on all cores, once for the whole batch. Pieces
+    follow the ``order`` columns, in which only copies of a row may tie. The batch is cached, so the
+    source is read once; its size is bounded by the source's own intake.
     """
     pieces = Pieces(checkpoint)
 
-    def write_fitted(rows: DataFrame, batch: Batch) -> None:
-        per_task = rows.groupBy(F.spark_partition_id()).count()
-        n_rows, fullest_task = per_task.select(F.sum("count"), F.max("count")).first()
-        if not n_rows:
-            return
-        limit = min(n_rows, pieces.cap_for(batch, cap) or n_rows)
-        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, ceil(limit / _ROWS_PER_TASK))
-        if limit == n_rows:
-            write(rows.repartition(tasks) if fullest_task * tasks >= _LEAST_SPEEDUP * n_rows else rows, batch)
-            return
-        ranked = with_totals_before(rows, order, {"_rank": F.lit(1)})
+    def write_in_pieces(rows: DataFrame, batch: Batch, n_rows: int, limit: int) -> None:
+        with cached(rows):
+            ranked = with_totals_before(rows, order, {"_rank": F.lit(1)})
         numbered = ranked.withColumn("_piece", F.expr(f"_rank div {limit}")).drop("_rank")
-        numbers = range(ceil(n_rows / limit))
-        pieces.write(numbered, "_piece", numbers, lambda part, piece: write(part.repartition(tasks), piece), batch)
-
-    def write_cached(rows: DataFrame, batch: Batch) -> None:
-        try:
-            write_fitted(rows.persist(), batch)
-        finally:
-            rows.unpersist()
+        pieces.write(numbered, "_piece", range(ceil(n_rows / limit)), write, batch)
 
-    return write_cached
+    def write_fitted(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            per_task = rows.groupBy(F.spark_partition_id()).count()
+            n_rows, fullest_task = per_task.select(F.sum("count"), F.max("count")).first()
+            if not n_rows:
+                return
+            tasks = min(rows.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / _ROWS_PER_TASK))
+            prepared = prepare(rows.repartition(tasks) if fullest_task * tasks >= _LEAST_SPEEDUP * n_rows else rows)
+            limit = pieces.cap_for(batch, cap)
+            if limit is None or n_rows <= limit:
+                write(prepared, batch)
+            else:
+                write_in_pieces(prepared, batch, n_rows, limit)
+
+    return write_fitted
 
 
 def by_value(write: BatchWriter, checkpoint: Location, column: str) -> BatchWriter:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.concurrency import concurrently
 from rowtide.sinks.batches import Batch, BatchWriter
-from rowtide.storage import Location, scratch_scope
+from rowtide.storage import Location, cached, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -71,11 +71,9 @@ def fan_out(outputs: Mapping[str, BatchWriter]) -> BatchWriter:
     """A writer that caches each batch, so that it is parsed once, and gives it to all outputs unless it is empty."""
 
     def write_all(rows: DataFrame, batch: Batch) -> None:
-        try:
-            if rows.persist().count():
+        with cached(rows):
+            if rows.count():
                 side_by_side(outputs, rows, batch)
-        finally:
-            rows.unpersist()
 
     return write_all
 

@@ -22,11 +22,15 @@ def start(folder, inbox):
     def start_capped(write, cap, pace=DRAIN):
         checkpoint = folder / "checkpoint"
         messages = FolderSource(str(inbox)).stream(checkpoint, None, StartOffsets(), cap)
-        return start_stream(messages, capped(write, checkpoint, cap, MESSAGE_ORDER), checkpoint, pace)
+        return start_stream(messages, capped(write, checkpoint, cap, MESSAGE_ORDER, with_task), checkpoint, pace)
 
     return start_capped
 
 
+def with_task(rows):
+    return rows.withColumn("task", F.spark_partition_id())
+
+
 def noting(written):
     return lambda rows, batch: written.append((batch.number, batch.piece, sorted(row.offset for row in rows.collect())))
 
@@ -56,8 +60,7 @@ def test_a_large_later_file_keeps_the_cap_and_uses_all_cores(spark, inbox, start
     cores, sizes = min(8, spark.sparkContext.defaultParallelism), []
 
     def measure(rows, batch):
-        tasks = rows.select(F.spark_partition_id().alias("task"))
-        sizes.append(tuple(tasks.select(F.count("*"), F.count_distinct("task")).first()))
+        sizes.append(tuple(rows.select(F.count("*"), F.count_distinct("task")).first()))
 
     if at_start:
         deliver(inbox, tombstones(0, 1))
