@@ -8,7 +8,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import spare_name, with_sealed_column
@@ -27,7 +27,11 @@ _AFTER_ALL_IDS = (1 << 63) - 1
 
 
 def dedup_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8, plan: SearchPlan = SearchPlan()
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    similarity: float = 0.8,
+    plan: SearchPlan = SearchPlan(),
 ) -> DataFrame:
     """Remove from ``text`` every line that is similar to an earlier one; add ``n_lines`` and ``removed_lines``.
 
@@ -52,8 +56,9 @@ def dedup_lines(
     numbers = F.transform(lines, lambda _, number: number)
     blank = F.filter(numbers, lambda number: F.ltrim(F.col(lines)[number], F.lit(WHITE_SPACE)) == "")
     joined = joined.withColumn(kept, F.sort_array(F.concat(F.coalesce(kept, F.array()), blank)))
+    remaining = F.transform(kept, lambda number: F.col(lines)[number])
     results = {
-        text: F.when(F.col(text).isNotNull(), F.array_join(_picked(lines, kept), "\n")),
+        text: F.when(F.col(text).isNotNull(), F.array_join(remaining, "\n")),
         "n_lines": F.size(lines).cast("long"),
         "removed_lines": F.array_except(numbers, kept),
     }
@@ -72,17 +77,13 @@ def _surviving_lines(texts: DataFrame, jaccard: Jaccard, plan: SearchPlan) -> Da
 
 
 def _line_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines with their ``text``. Few documents have one, and the others are hardly shuffled."""
-    numbers = stage(_numbers_by_document(lines))
-    holders = texts.where(may_be_listed(numbers, "doc_hash")).join(numbers, _DOCUMENT)
-    wanted = with_sealed_column(holders, "lines", F.split("text", "\n"))
-    numbered = F.arrays_zip(F.col("numbers").alias("line_no"), _picked("lines", "numbers").alias("text"))
-    return wanted.select(*_DOCUMENT, F.inline(numbered))
+    """These few lines with their ``text``. Hardly any of the others is shuffled."""
+    line_hash = F.xxhash64(*LINE)
+    wanted = stage(lines.withColumn("line_hash", line_hash))
+    all_lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    likely = all_lines.withColumn("line_hash", line_hash).where(may_be_listed(wanted, "line_hash"))
+    return likely.join(wanted, list(LINE), "left_semi").drop("line_hash")
 
 
 def _numbers_by_document(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("numbers"))
-
-
-def _picked(lines: str, numbers: str) -> Column:
-    return F.transform(numbers, lambda number: F.col(lines)[number])
