@@ -85,15 +85,15 @@ def _first_pass(lines: DataFrame, levels: Broadcast, jaccard: Jaccard, plan: Sea
             order = np.argsort(buckets, kind="stable")
             bounds = np.append(np.flatnonzero(begins_run(buckets[order])), len(order))
             packed = {name: lists(bounds, columns[name][order]) for name in (*POSTING, "tile")}
-            yield pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int64)} | packed)
+            yield pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32)} | packed)
 
     def search(bucket: pa.Table) -> pa.Table:
         postings = Postings({name: pc.list_flatten(bucket[name]).to_numpy() for name in (*POSTING, "tile")}, jaccard)
         return postings.search(1, plan.reach, n_salts(postings["token"]) > 1)
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in (POSTING | {"tile": "int"}).items())
-    dealt = lines.mapInArrow(deal, f"bucket long, {arrays}")
-    return dealt.groupBy("bucket").applyInArrow(search, SEARCHED)
+    dealt = lines.mapInArrow(deal, f"bucket int, {arrays}")
+    return _search_buckets(dealt, n_buckets, search)
 
 
 def _complete_pass(
@@ -116,8 +116,8 @@ def _complete_pass(
         columns = {name: bucket[name].to_numpy() for name in (*POSTING, "tile", "is_probe")}
         return Postings(columns, jaccard).search(best)
 
-    dealt = probes.unionByName(entries).withColumn("bucket", F.pmod(F.xxhash64("token", "tile"), F.lit(n_buckets)))
-    return dealt.groupBy("bucket").applyInArrow(search, SEARCHED).where(F.size("candidates") > 0)
+    dealt = probes.unionByName(entries).withColumn("bucket", F.pmod(F.hash("token", "tile"), F.lit(n_buckets)))
+    return _search_buckets(dealt, n_buckets, search).where(F.size("candidates") > 0)
 
 
 def _verify(searched: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -142,5 +142,10 @@ def _verify(searched: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFram
     return by_line.where(F.col("is_matched") | F.col("has_more")).drop("has_more")
 
 
+def _search_buckets(dealt: DataFrame, n_buckets: int, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Every bucket is a task of its own, so a task's input stays the same however large the corpus."""
+    return dealt.repartitionById(n_buckets, "bucket").groupBy("bucket").applyInArrow(search, SEARCHED)
+
+
 def _bucket_count(rows: DataFrame, n_postings: int | None, plan: SearchPlan) -> int:
-    return max(2 * shuffle_width(rows.sparkSession), ceil((n_postings or 0) / plan.bucket_postings))
+    return max(shuffle_width(rows.sparkSession), ceil((n_postings or 0) / plan.bucket_postings))
