@@ -27,6 +27,8 @@ from rowtide.llm.tiling import tile
 from rowtide.operators.skew import shuffle_width
 from rowtide.storage import stage
 
+_LEAST_TILE_SIDE = 64
+
 
 @dataclass(frozen=True)
 class SearchPlan:
@@ -35,7 +37,7 @@ class SearchPlan:
     Tokens are counted in ``2 ** slot_bits`` slots; give a larger corpus more. A task searches about
     ``bucket_postings`` postings at a time. The first pass salts a list into parts of at most
     ``2 ** salt_from_bits`` postings, and compares each with ``reach`` neighbours. Later passes match
-    tiles of ``tile_side`` by ``tile_side`` postings.
+    tiles of up to ``tile_side`` by ``tile_side`` postings.
     """
 
     slot_bits: int = 22
@@ -99,18 +101,22 @@ def _first_pass(lines: DataFrame, levels: Broadcast, jaccard: Jaccard, plan: Sea
 def _complete_pass(
     involved: DataFrame, undecided: DataFrame, jaccard: Jaccard, plan: SearchPlan, best: int | None
 ) -> DataFrame:
-    """Match the undecided lines' postings with their whole lists, in tiles of bounded size."""
+    """Match the undecided lines' postings with their whole lists, in tiles no larger than a task's fair share."""
     marks = undecided.select(*LINE, F.lit(True).alias("is_probe"))
     postings = stage(involved.select(*POSTING).join(marks, list(LINE), "left"))
+    side = min(plan.tile_side, max(_LEAST_TILE_SIDE, postings.count() // (2 * shuffle_width(postings.sparkSession))))
     parts = postings.groupBy("token").agg(
-        F.ceil(F.count("is_probe") / plan.tile_side).alias("probe_parts"),
-        F.ceil(F.count("*") / plan.tile_side).alias("entry_parts"),
+        F.ceil(F.count("is_probe") / side).alias("probe_parts"),
+        F.ceil(F.count("*") / side).alias("entry_parts"),
         F.count("*").alias("n"),
     )
     parts = stage(parts.where(F.col("probe_parts") > 0))
     entries = postings.withColumn("is_probe", F.lit(False)).join(parts, "token", "left_semi")
     probes, entries = tile(postings.where("is_probe"), entries, parts, ["token"], LINE)
-    n_buckets = _bucket_count(parts, parts.select(F.sum(2 * F.col("n") * F.col("probe_parts"))).first()[0], plan)
+    # Without a limit a posting may yield a whole side of candidates, so buckets are smaller by as much.
+    weight = 1 if best else ceil(side / plan.second_pass_candidates)
+    n_tiled = parts.select(F.sum(2 * F.col("n") * F.col("probe_parts") * weight)).first()[0]
+    n_buckets = _bucket_count(parts, n_tiled, plan)
 
     def search(bucket: pa.Table) -> pa.Table:
         columns = {name: bucket[name].to_numpy() for name in (*POSTING, "tile", "is_probe")}
