@@ -12,7 +12,8 @@ import numpy as np
 
 from rowtide.llm.lines.tokens import token_set
 
-_SHARED_TOKENS_PER_VOTE = 40
+# Up to about this many tokens the 128-bit bitmap tells lines apart, and one shared prefix token is enough.
+_SHARED_TOKENS_PER_VOTE = 120
 
 
 class Jaccard:
@@ -41,6 +42,22 @@ class Jaccard:
         most_overlap = np.minimum(size, size - position + self.votes(size) - 1)
         return most_overlap * (self._whole + self._part) // self._part - size
 
-    def most_unshared(self, both_sizes: np.ndarray) -> np.ndarray:
-        """Bitmap filter: each token that only one line has flips one bit, so no more bits than this may differ."""
-        return both_sizes * (self._whole - self._part) // (self._whole + self._part)
+    def may_differ_by(
+        self, unshared: np.ndarray, position: np.ndarray, size: np.ndarray, larger_size: np.ndarray
+    ) -> np.ndarray:
+        """Positional and bitmap filter, at a token that two lines share, with the lower of its two positions.
+
+        ``unshared`` counts the tokens before it in both lines, and the bits in which the parities of the
+        tokens after it differ. At the first ``votes`` shared tokens, which are all that a pair needs, it
+        counts at most ``votes - 1`` shared ones, each twice. At later ones the pair soon drops out.
+        """
+        allowed = (size + larger_size) * (self._whole - self._part) // (self._whole + self._part)
+        return unshared - 2 * np.minimum(position, self.votes(size) - 1) <= allowed
+
+
+def parity_bits(tokens: np.ndarray) -> dict[str, np.ndarray]:
+    """The one of 128 bits that each token flips in a line's parity bitmap, as the halves ``low`` and ``high``."""
+    place = tokens.astype(np.uint32) >> 25
+    bit = np.int64(1) << (place & 63)
+    high = bit * (place >> 6)
+    return {"low": bit ^ high, "high": high}

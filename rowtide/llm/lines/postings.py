@@ -1,6 +1,7 @@
 """Finding candidate pairs among the postings of one bucket of prefix tokens, inside a task.
 
-A posting is one prefix token of one line. Postings with the same ``token`` and ``tile`` form a list.
+A posting is one prefix token of one line, with its position and the parity bitmap of the tokens after it.
+Postings with the same ``token`` and ``tile`` form a list.
 """
 
 import numpy as np
@@ -26,6 +27,9 @@ SEARCHED = ", ".join(f"{name} {kind}" for name, kind in POSTING.items()) + (
 
 _PAIRS_AT_ONCE = 1 << 18
 
+# One limit for all postings, one for each, or none.
+Limit = int | np.ndarray | None
+
 
 class Postings:
     """Columns of postings, sorted by list and then by line size.
@@ -44,7 +48,7 @@ class Postings:
     def __getitem__(self, name: str) -> np.ndarray:
         return self._columns[name]
 
-    def search(self, best: int | None, reach: int | None = None, is_partial: np.ndarray | bool = False) -> pa.Table:
+    def search(self, best: Limit, reach: int | None = None, is_partial: np.ndarray | bool = False) -> pa.Table:
         """The postings that may be in a similar pair, each with up to ``best`` earlier lines as ``candidates``.
 
         A posting is compared with at most ``reach`` others that follow it in its list. ``has_more`` says that
@@ -74,8 +78,10 @@ class Postings:
     def _filtered(self, small: np.ndarray, large: np.ndarray) -> np.ndarray:
         """Of pairs that the smaller line's filters allow, those that pass the rest: (later, earlier, distance)."""
         differing = (self[half][small] ^ self[half][large] for half in ("low", "high"))
-        distance = sum(np.bitwise_count(bits.view(np.uint64)) for bits in differing)
-        passes = np.flatnonzero(distance <= self._jaccard.most_unshared(self["size"][small] + self["size"][large]))
+        before = self["position"][small], self["position"][large]
+        distance = sum(before) + sum(np.bitwise_count(bits.view(np.uint64)) for bits in differing)
+        sizes = self["size"][small], self["size"][large]
+        passes = np.flatnonzero(self._jaccard.may_differ_by(distance, np.minimum(*before), *sizes))
         passes = passes[self["size"][small[passes]] <= self._largest_partner[large[passes]]]
         small, large, distance = small[passes], large[passes], distance[passes]
 
@@ -90,12 +96,12 @@ class Postings:
         return np.stack([later, earlier, distance])[:, is_wanted]
 
 
-def _closest(pairs: np.ndarray, best: int | None, has_more: np.ndarray) -> np.ndarray:
+def _closest(pairs: np.ndarray, best: Limit, has_more: np.ndarray) -> np.ndarray:
     """Sort pairs by their later posting, keep the ``best`` closest of each, and mark those that had more."""
     later, _, distance = pairs
-    pairs = pairs[:, np.argsort(later << 8 | distance, kind="stable")]
+    pairs = pairs[:, np.argsort(later << 32 | distance, kind="stable")]
     if best is None:
         return pairs
-    is_beyond = place_in_run(begins_run(pairs[0])) >= best
+    is_beyond = place_in_run(begins_run(pairs[0])) >= np.broadcast_to(best, len(has_more))[pairs[0]]
     has_more[pairs[0, is_beyond]] = True
     return pairs[:, ~is_beyond]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import begins_run, lists, place_in_run, scramble
-from rowtide.llm.lines.filters import Jaccard
+from rowtide.llm.lines.filters import Jaccard, parity_bits
 from rowtide.llm.lines.postings import POSTING, SEARCHED, Postings
 from rowtide.llm.lines.rarity import LEVELS_PER_DOUBLING, slots_of
 from rowtide.llm.lines.summaries import LINE
@@ -45,7 +45,7 @@ class SearchPlan:
     salt_from_bits: int = 16
     reach: int = 256
     tile_side: int = 1024
-    second_pass_candidates: int = 32
+    second_pass_candidates: int = 8
 
 
 def similar_to_earlier(
@@ -83,6 +83,10 @@ def _first_pass(lines: DataFrame, levels: Broadcast, jaccard: Jaccard, plan: Sea
             salts = (columns["doc_hash"] + columns["line_no"]) & (n_salts(tokens) - 1)
             columns |= {"token": tokens, "position": place_in_run(begins_run(line)).astype(np.int32)}
             columns["tile"] = salts.astype(np.int32)
+            line_start = np.arange(len(line)) - columns["position"]
+            for half, bits in parity_bits(tokens).items():
+                so_far = np.bitwise_xor.accumulate(bits)
+                columns[half] ^= so_far ^ (so_far ^ bits)[line_start]
             buckets = (scramble((salts << 32) + tokens) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
             order = np.argsort(buckets, kind="stable")
             bounds = np.append(np.flatnonzero(begins_run(buckets[order])), len(order))
@@ -101,7 +105,10 @@ def _first_pass(lines: DataFrame, levels: Broadcast, jaccard: Jaccard, plan: Sea
 def _complete_pass(
     involved: DataFrame, undecided: DataFrame, jaccard: Jaccard, plan: SearchPlan, best: int | None
 ) -> DataFrame:
-    """Match the undecided lines' postings with their whole lists, in tiles no larger than a task's fair share."""
+    """Match the undecided lines' postings with their whole lists, in tiles no larger than a task's fair share.
+
+    The tiles that a posting is copied to share its ``best`` candidates among them.
+    """
     marks = undecided.select(*LINE, F.lit(True).alias("is_probe"))
     postings = stage(involved.select(*POSTING).join(marks, list(LINE), "left"))
     side = min(plan.tile_side, max(_LEAST_TILE_SIDE, postings.count() // (2 * shuffle_width(postings.sparkSession))))
@@ -119,8 +126,9 @@ def _complete_pass(
     n_buckets = _bucket_count(parts, n_tiled, plan)
 
     def search(bucket: pa.Table) -> pa.Table:
-        columns = {name: bucket[name].to_numpy() for name in (*POSTING, "tile", "is_probe")}
-        return Postings(columns, jaccard).search(best)
+        columns = {name: bucket[name].to_numpy() for name in (*POSTING, "tile", "entry_parts", "is_probe")}
+        tiled = Postings(columns, jaccard)
+        return tiled.search(None if best is None else -(-best // tiled["entry_parts"]))
 
     dealt = probes.unionByName(entries).withColumn("bucket", F.pmod(F.hash("token", "tile"), F.lit(n_buckets)))
     return _search_buckets(dealt, n_buckets, search).where(F.size("candidates") > 0)

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from rowtide.llm.arrays import begins_run, bounds_of, lists, ranges, text_slices
-from rowtide.llm.lines.filters import Jaccard
+from rowtide.llm.lines.filters import Jaccard, parity_bits
 from rowtide.llm.lines.rarity import slots_of
 from rowtide.llm.lines.tokens import BLOCK_BYTES, TextBlock
 
@@ -43,9 +43,6 @@ def _summarise_block(texts: pa.RecordBatch, levels: np.ndarray, jaccard: Jaccard
     tokens, bounds = _rarest_first(block.token_hashes(), np.unique(token_bounds), levels)
     starts, sizes = bounds[:-1], np.diff(bounds)
 
-    bit = np.uint64(1) << (tokens >> np.uint64(32) & np.uint64(63))
-    high = np.bitwise_xor.reduceat(bit * (tokens >> np.uint64(38) & np.uint64(1)), starts)
-    low = np.bitwise_xor.reduceat(bit, starts) ^ high
     prefix_lengths = jaccard.prefix_length(sizes)
     text_of_line = np.searchsorted(block.text_starts, byte_bounds[lines], side="right") - 1
     spans = zip(byte_bounds[lines].tolist(), byte_bounds[lines + 1].tolist())
@@ -56,8 +53,7 @@ def _summarise_block(texts: pa.RecordBatch, levels: np.ndarray, jaccard: Jaccard
             "doc_hash": texts["doc_hash"].take(text_of_line),
             "digest": pa.array([xxhash.xxh3_128_digest(block.data[start:end]) for start, end in spans], pa.binary()),
             "size": sizes.astype(np.int32),
-            "low": low.view(np.int64),
-            "high": high.view(np.int64),
+            **{half: np.bitwise_xor.reduceat(bits, starts) for half, bits in parity_bits(tokens).items()},
             "prefix": lists(bounds_of(prefix_lengths), tokens[ranges(starts, prefix_lengths)].astype(np.int32)),
         }
     )

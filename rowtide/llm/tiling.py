@@ -13,6 +13,7 @@ def tile(
 
     ``crowded`` has the keys to split, with ``probe_parts`` and ``entry_parts``. A row goes to one part
     of its own side, by a hash of its identity, and is copied once for each part of the other side.
+    Both sides also get ``entry_parts``, which is the number of copies of a probe.
     """
     probe_parts, entry_parts = (F.coalesce(name, F.lit(1)).cast("long") for name in ("probe_parts", "entry_parts"))
 
@@ -21,7 +22,8 @@ def tile(
 
     def spread(rows: DataFrame, first: Column, count: Column, step: Column) -> DataFrame:
         tiles = F.explode(F.sequence(first, first + (count - 1) * step, step))
-        return rows.join(crowded, list(keys), "left").select(*rows.columns, tiles.alias("tile"))
+        sized = rows.join(crowded, list(keys), "left")
+        return sized.select(*rows.columns, entry_parts.alias("entry_parts"), tiles.alias("tile"))
 
     return (
         spread(probes, one_of(probe_parts) * entry_parts, entry_parts, F.lit(1).cast("long")),
