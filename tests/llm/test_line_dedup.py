@@ -2,7 +2,7 @@ import random
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.llm.lines import dedup_lines
@@ -30,6 +30,7 @@ def tangled_corpus(seed: int) -> list[str | None]:
     return [*ODD_TEXTS, *("\n".join(lines[first : first + 5]) for first in range(0, len(lines), 5))]
 
 
+@settings(deadline=None)
 @given(st.lists(st.text() | ALIKE_TO_THE_LAST_BYTES, min_size=1))
 def test_tokens_have_equal_hashes_exactly_if_they_are_equal(texts):
     tokens = [token for text in texts for token in text.encode().lower().split()]

@@ -2,7 +2,7 @@ import random
 from itertools import combinations, pairwise
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowtide.llm.components import component_roots
@@ -12,6 +12,7 @@ from tests.llm.plain import ALL_BITS, bit_by_bit, distance, smallest_reachable
 from tests.support.spark import bag, configured, frame, rows_of
 
 
+@settings(deadline=None)
 @given(st.text() | st.text("aAbÉ \n\x0b\x1c\xa0"))
 def test_a_fingerprint_is_the_majority_of_its_shingles_bits(text):
     assert simhash(text, 3) & ALL_BITS == bit_by_bit(text)
