@@ -44,7 +44,9 @@ def quote_numbers(text: Column, members: Iterable[str]) -> Column:
     For a text member, Spark would take such a number through a double: ``10000000.50`` would read ``1.00000005E7``.
     """
     member = rf'("(?:{"|".join(map(re.escape, sorted(members)))})"\s*+:\s*+)'
-    return F.regexp_replace(text, rf"{member}({_NUMBER_BUT_NO_INTEGER})(?=\s*+[,}}])", '$1"$2"')
+    quoted = F.regexp_replace(text, rf"{member}({_NUMBER_BUT_NO_INTEGER})(?=\s*+[,}}])", '$1"$2"')
+    # Few texts have any such number, and looking for one costs less than trying every name.
+    return F.when(text.rlike(r":\s*+-?\d++[.eE]"), quoted).otherwise(text)
 
 
 def write_json(struct: Column) -> Column:
