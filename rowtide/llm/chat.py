@@ -71,29 +71,25 @@ def prefix_examples(
     turn. A null role or text is empty, and the rows without a ``conv_id`` are one conversation. Nothing
     is cut short, so a conversation must fit in one Spark value, as its last example does.
     """
-    head = F.concat(F.lit(template.begin), template.escape(F.col("role")), F.lit(template.body))
-    tail = template.end + "\n"
-    plain = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (
-        plain.repartition("conv_id")
-        .withColumn("piece", F.concat(head, template.escape(F.col("text")), F.lit(tail)))
-        .withColumns({"end": F.sum(F.length("piece")).over(so_far), "is_final": F.lead("role").over(in_order).isNull()})
-    )
+    of_short, of_long = prefix_examples_by_length(turns, template, target_role, keep_unanswered)
+    return of_short.union(of_long)
 
-    end, is_reply = F.col("end"), F.col("role") == target_role
-    cut = F.struct(
-        end,
-        F.when(is_reply, end - F.length("piece") + F.length(head)).otherwise(end).alias("loss_start"),
-        F.when(is_reply, end - len(tail)).otherwise(end).alias("loss_end"),
-    )
-    ends_example = is_reply | (F.col("is_final") & F.lit(keep_unanswered))
-    transcripts = placed.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("end", "piece")))["piece"], "").alias("transcript"),
-        F.sort_array(F.collect_list(F.when(ends_example, cut))).alias("cuts"),
-    )
-    return _cut_examples(transcripts)
+
+def prefix_examples_by_length(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    target_role: str = "assistant",
+    keep_unanswered: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`prefix_examples` as two tables: those of short conversations, and those of long ones.
+
+    A short conversation is expanded by the task that put it together, so grouping the first table by
+    ``conv_id`` takes no further shuffle. Only a long one is dealt out, to share its examples among tasks.
+    """
+    transcripts = _transcripts(turns, template, target_role, keep_unanswered)
+    is_short = F.col("n_examples") <= _EXAMPLES_PER_GROUP
+    short, long = transcripts.where(is_short).withColumn("first", F.lit(0)), _dealt_out(transcripts.where(~is_short))
+    return _cut_examples(short), _cut_examples(long)
 
 
 def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -123,17 +119,48 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
-def _cut_examples(transcripts: DataFrame) -> DataFrame:
-    """Each example is a prefix of the transcript. A long conversation is dealt out before its prefixes are copied."""
-    n_cuts, first = F.size("cuts"), F.col("first")
-    groups = (
-        transcripts.where(n_cuts > 0)
-        .withColumn("first", F.explode(F.sequence(F.lit(0), n_cuts - 1, F.lit(_EXAMPLES_PER_GROUP))))
-        .withColumns({"n_examples": n_cuts, "cuts": F.slice("cuts", first + 1, _EXAMPLES_PER_GROUP)})
+def _transcripts(turns: DataFrame, template: ChatTemplate, target_role: str, keep_unanswered: bool) -> DataFrame:
+    """Each conversation as one formatted ``transcript``, with the ``cuts`` at which its ``n_examples`` end."""
+    head = F.concat(F.lit(template.begin), template.escape(F.col("role")), F.lit(template.body))
+    tail = template.end + "\n"
+    plain = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
+    in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (
+        plain.repartition("conv_id")
+        .withColumn("piece", F.concat(head, template.escape(F.col("text")), F.lit(tail)))
+        .withColumns({"end": F.sum(F.length("piece")).over(so_far), "is_final": F.lead("role").over(in_order).isNull()})
+    )
+
+    end, is_reply = F.col("end"), F.col("role") == target_role
+    cut = F.struct(
+        end,
+        F.when(is_reply, end - F.length("piece") + F.length(head)).otherwise(end).alias("loss_start"),
+        F.when(is_reply, end - len(tail)).otherwise(end).alias("loss_end"),
+    )
+    ends_example = is_reply | (F.col("is_final") & F.lit(keep_unanswered))
+    transcripts = placed.groupBy("conv_id").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("end", "piece")))["piece"], "").alias("transcript"),
+        F.sort_array(F.collect_list(F.when(ends_example, cut))).alias("cuts"),
+    )
+    return transcripts.withColumn("n_examples", F.size("cuts"))
+
+
+def _dealt_out(transcripts: DataFrame) -> DataFrame:
+    """A row for each group of cuts, from the ``first``, with only as much of the transcript as they need."""
+    first = F.col("first")
+    firsts = F.sequence(F.lit(0), F.col("n_examples") - 1, F.lit(_EXAMPLES_PER_GROUP))
+    return (
+        transcripts.withColumn("first", F.explode(firsts))
+        .withColumn("cuts", F.slice("cuts", first + 1, _EXAMPLES_PER_GROUP))
         .withColumn("transcript", F.left("transcript", F.element_at("cuts", -1)["end"]))
         .repartition("conv_id", "first")
     )
-    example = first + F.col("place")
+
+
+def _cut_examples(groups: DataFrame) -> DataFrame:
+    """Each example is a prefix of the transcript."""
+    example = F.col("first") + F.col("place")
     return groups.select("*", F.posexplode("cuts").alias("place", "cut")).select(
         "conv_id",
         example.alias("example"),
