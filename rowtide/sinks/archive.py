@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,15 +61,7 @@ class Archive(AppendLog):
         task and date. Instead each date is salted into a few groups, of which Spark's rebalancing
         splits the crowded ones further and gathers the quiet ones.
         """
-        day = utc_date("event_time")
-        derived = {
-            "op_label": operation_label(F.col("cdc_op")),
-            "year": F.year(day),
-            "month": F.month(day),
-            "day": F.day(day),
-            "_salt": salt(["partition"], _SALTS_PER_DATE),
-        }
-        dated = events.where("NOT is_tombstone").withColumns(derived)
+        dated = events.where("NOT is_tombstone").withColumns(self._derived_columns)
         self.append(dated.hint("rebalance", *DATE_PARTITIONS, "_salt"), batch)
 
     def read_dates(self, first: date, last: date) -> DataFrame:
@@ -78,3 +71,14 @@ class Archive(AppendLog):
     def events(self, table: Table) -> DataFrame:
         """The archived messages parsed again, under the table's present declaration."""
         return parse_values(self.read().select(*DECODED_COLUMNS), [table])
+
+    @cached_property
+    def _derived_columns(self) -> dict[str, Column]:
+        day = utc_date("event_time")
+        return {
+            "op_label": operation_label(F.col("cdc_op")),
+            "year": F.year(day),
+            "month": F.month(day),
+            "day": F.day(day),
+            "_salt": salt(["partition"], _SALTS_PER_DATE),
+        }

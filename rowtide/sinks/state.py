@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.changes import CHANGE_ORDER_TYPE, SNAPSHOT_READ, change_order, is_delete, is_valid, last_place_at
@@ -161,12 +163,12 @@ class StateTable:
             self.register()
 
     def _stored_form(self, events: DataFrame) -> DataFrame:
-        return events.where(is_valid()).select(
-            *changed_row(self.table),
-            *audit_columns(),
-            change_order().alias("_cdc_order"),
-            is_delete().alias("_cdc_deleted"),
-        )
+        return events.where(is_valid()).select(*self._stored_columns)
+
+    @cached_property
+    def _stored_columns(self) -> list[Column]:
+        hidden = change_order().alias("_cdc_order"), is_delete().alias("_cdc_deleted")
+        return [*changed_row(self.table), *audit_columns(), *hidden]
 
     def _visible(self, stored: list[str]) -> list[str]:
         """The SQL select list that readers get. A column declared after the last write reads null."""
