@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rowtide.operators.retention import retained_letters
 from rowtide.plans import shop
 from rowtide.plans.index import all_jobs
+from rowtide.session import SESSION_SETTINGS
 from rowtide.sinks import archive_upkeep
 from rowtide.sinks.dead_letters import DeadLetterLog, replay
 from rowtide.sinks.lake import Lake
@@ -137,7 +138,7 @@ def _stop_on_signal() -> Iterator[Event]:
 
 
 def _session(args: Namespace) -> SparkSession:
-    settings = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **dict(args.conf)}
+    settings = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **SESSION_SETTINGS, **dict(args.conf)}
     return SparkSession.getActiveSession() or SparkSession.builder.appName("rowtide").config(map=settings).getOrCreate()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowtide.operators.skew import MIN_HOT_ROWS_SETTING
+from rowtide.session import SESSION_SETTINGS
 from rowtide.sinks.keyed_table import REWRITE_BELOW_SETTING
 
 # Makes a few hundred rows take the paths of a large input: hot keys, no broadcasts, tables of several folders.
@@ -27,9 +28,7 @@ FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Chatham"}
 # The tests run thousands of tiny queries, whose time goes into compiling and not into rows.
 _QUICK_STARTS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
+    **SESSION_SETTINGS,
 }
 
 
