@@ -10,7 +10,7 @@ import xxhash
 from rowtide.llm.arrays import scramble
 
 WHITE_SPACE = " \t\n\v\f\r"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _WORD_BYTES = 8
 _FIRST_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(_WORD_BYTES + 1)], np.uint64)
