@@ -7,6 +7,7 @@ survive. Public keys and certificates are well-formed too, but they are not secr
 import base64
 import json
 import re
+from collections.abc import Iterator
 
 # DER tags (ITU-T X.690).
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
@@ -14,6 +15,11 @@ _MAX_DER_DEPTH = 12
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The tag of a secret key packet, its versions, and the ids of public-key algorithms in OpenPGP (RFC 9580).
+_OPENPGP_SECRET_KEY = 5
+_OPENPGP_VERSIONS = (4, 5, 6)
+_OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+
 # Signature sizes in bytes by algorithm (RFC 7518 and 8037). An RSA signature is as long as the key.
 _SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -26,7 +32,16 @@ _SIGNATURE_BYTES = {
     "EdDSA": (64, 114),
 } | {f"{family}{bits}": range(128, 1025, 64) for family in ("RS", "PS") for bits in (256, 384, 512)}
 
-_ARMOURED_BODY = re.compile(rb"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\s]+)-----END ")
+# Armour lines may be indented, and in JSON or source code their breaks are spelled with a backslash.
+_ARMOUR = re.compile(
+    r"-----BEGIN (?P<label>[A-Z0-9 ]+)-----"
+    r"(?P<headers>(?:(?:\s|\\++[nr])++[A-Za-z][A-Za-z-]*+: (?:(?!-----)[^\r\n\\]|\\++/)*+)*+)"
+    r"(?P<body>[A-Za-z0-9+/=\s\\]++)"
+    r"-----END (?P=label)-----"
+)
+_ARMOUR_FILLING = re.compile(r"\\++[nr]?|\s")
+_ARMOUR_CHECKSUM = re.compile(r"=[A-Za-z0-9+/]{4}\Z")
+_CIPHER_HEADER = re.compile(r"DEK-Info: [A-Z0-9-]+-CBC,(?P<vector>(?:[0-9A-Fa-f]{16}){1,2})")
 _URL_SAFE = str.maketrans("-_", "+/")
 
 
@@ -41,12 +56,15 @@ def from_base64(text: str) -> bytes:
 
 def private_key_kind(data: bytes) -> str | None:
     """The kind of private key that these bytes are, or that they hold as an armoured file."""
-    if armoured := _ARMOURED_BODY.search(data):
-        data = from_base64(b"".join(armoured[1].split()).decode())
-    try:
-        return _openssh_kind(data) if data.startswith(_OPENSSH_MAGIC) else _der_kind(data)
-    except ValueError:
-        return None
+    return _binary_kind(data) or next((kind for kind, _, _ in armoured_keys(data.decode("latin-1"))), None)
+
+
+def armoured_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """The kind, start and end of each armoured block that holds a private key."""
+    for block in _ARMOUR.finditer(text):
+        data = from_base64(_ARMOUR_CHECKSUM.sub("", _ARMOUR_FILLING.sub("", block["body"])))
+        if kind := _binary_kind(data) or _enciphered_kind(block["label"], block["headers"], data):
+            yield kind, *block.span()
 
 
 def is_signed_token(header: str, payload: str, signature: str) -> bool:
@@ -60,6 +78,22 @@ def is_signed_token(header: str, payload: str, signature: str) -> bool:
     return bool(from_base64(payload)) and len(from_base64(signature)) in sizes
 
 
+def _binary_kind(data: bytes) -> str | None:
+    try:
+        if data.startswith(_OPENSSH_MAGIC):
+            return _openssh_kind(data)
+        return _der_kind(data) if data.startswith(bytes([_SEQUENCE])) else _openpgp_kind(data)
+    except ValueError:
+        return None
+
+
+def _enciphered_kind(label: str, headers: str, data: bytes) -> str | None:
+    """A key that is encrypted whole (RFC 1421) shows only that it fills blocks as long as its initial vector."""
+    cipher = _CIPHER_HEADER.search(headers)
+    fills_blocks = cipher and data and len(data) % len(bytes.fromhex(cipher["vector"])) == 0
+    return "encrypted_key" if fills_blocks and label.endswith("PRIVATE KEY") else None
+
+
 def _der_kind(data: bytes) -> str | None:
     outer = _der_elements(data)
     if [tag for tag, _ in outer] != [_SEQUENCE]:
@@ -99,6 +133,39 @@ def _der_elements(data: bytes, depth: int = 0) -> list[tuple[int, bytes | list]]
     return elements
 
 
+def _openpgp_kind(data: bytes) -> str | None:
+    """Packets fill the data. The first is the key, which opens with its version, a time and its algorithm."""
+    packets = list(_openpgp_packets(data))
+    if not packets or packets[0][0] != _OPENPGP_SECRET_KEY or len(key := packets[0][1]) <= 6:
+        return None
+    return "openpgp_key" if key[0] in _OPENPGP_VERSIONS and key[5] in _OPENPGP_ALGORITHMS else None
+
+
+def _openpgp_packets(data: bytes) -> Iterator[tuple[int, bytes]]:
+    at = 0
+    while at < len(data):
+        tag, header_size, length = _openpgp_header(data[at : at + 6].ljust(6, b"\0"))
+        start, at = at + header_size, at + header_size + length
+        if at > len(data):
+            raise ValueError("a packet runs past the key")
+        yield tag, data[start:at]
+
+
+def _openpgp_header(header: bytes) -> tuple[int, int, int]:
+    """A packet's tag, and the sizes of its header and its body. Keys may not leave the size open."""
+    first, second, third = header[:3]
+    if first >> 6 == 0b10 and first & 3 != 3:
+        header_size = 1 + (1 << (first & 3))
+        return first >> 2 & 0x0F, header_size, int.from_bytes(header[1:header_size])
+    if first >> 6 != 0b11 or 224 <= second < 255:
+        raise ValueError("not an OpenPGP packet of known size")
+    if second < 192:
+        return first & 0x3F, 2, second
+    if second < 224:
+        return first & 0x3F, 3, (second - 192) * 256 + third + 192
+    return first & 0x3F, 6, int.from_bytes(header[2:])
+
+
 def _openssh_kind(data: bytes) -> str | None:
     """After the magic come cipher, key derivation, its options, a count of public keys, those, and the secrets."""
     at = len(_OPENSSH_MAGIC)

@@ -13,10 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rowtide.llm.columns import per_text
-from rowtide.llm.key_formats import from_base64, is_signed_token, private_key_kind
+from rowtide.llm.key_formats import armoured_keys, from_base64, is_signed_token, private_key_kind
 
 PATTERN_KINDS = ("assign", "access", "hex")
-CONFIRMED_KINDS = ("rsa_key", "dsa_key", "ec_key", "pkcs8_key", "encrypted_key", "openssh_key", "signed_token")
+_KEY_KINDS = ("rsa_key", "dsa_key", "ec_key", "pkcs8_key", "encrypted_key", "openssh_key", "openpgp_key")
+CONFIRMED_KINDS = (*_KEY_KINDS, "signed_token")
 _KIND_ORDER = {kind: place for place, kind in enumerate(PATTERN_KINDS + CONFIRMED_KINDS)}
 
 _ASSIGNMENT = re.compile(
@@ -34,10 +35,6 @@ _HEX_CANDIDATE = re.compile(r"[0-9A-Fa-f]{96,}")
 _BASE64_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{64,}={0,2}")
 _TOKEN_CANDIDATE = re.compile(r"(?<![\w-])(?=([\w-]{16,}+)\.([\w-]++)\.([\w-]{43,}))", re.ASCII)
 
-# Armour lines may be indented, and in JSON or source code their breaks are spelled with a backslash.
-_ARMOUR_CANDIDATE = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s\\]++)-----END \1-----")
-_ARMOUR_FILLING = re.compile(r"\\+[nr]|[\s\\]")
-
 
 class Secret(NamedTuple):
     kind: str
@@ -56,7 +53,7 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def find_secrets(text: str) -> list[Secret]:
-    armoured = list(_armoured_keys(text))
+    armoured = [Secret(*key) for key in armoured_keys(text)]
     armour_bounds = [bound for key in armoured for bound in (key.start, key.end)]
     found = {*_assignments(text), *armoured}
     found.update(Secret("access", *match.span()) for match in _ACCESS_KEY_ID.finditer(text))
@@ -74,12 +71,6 @@ def _assignments(text: str) -> Iterator[Secret]:
                 yield Secret("assign", *match.span())
 
 
-def _armoured_keys(text: str) -> Iterator[Secret]:
-    for match in _ARMOUR_CANDIDATE.finditer(text):
-        if kind := private_key_kind(from_base64(_ARMOUR_FILLING.sub("", match[2]))):
-            yield Secret(kind, *match.span())
-
-
 def _confirmed_in_run(text: str, start: int, end: int) -> Iterator[Secret]:
     for match in _HEX_CANDIDATE.finditer(text, start, end):
         if len(match[0]) % 2 == 0 and (kind := private_key_kind(bytes.fromhex(match[0]))):

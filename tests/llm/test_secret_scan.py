@@ -27,9 +27,9 @@ def ssh_fields(*fields: bytes) -> bytes:
     return b"".join(len(field).to_bytes(4) + field for field in fields)
 
 
-def armoured(data: bytes, label: str = "PRIVATE KEY") -> str:
+def armoured(data: bytes, label: str = "PRIVATE KEY", headers: str = "", checksum: str = "") -> str:
     body = textwrap.fill(base64.b64encode(data).decode(), 64)
-    return f"-----BEGIN {label}-----\n{body}\n-----END {label}-----"
+    return f"-----BEGIN {label}-----\n{headers}{body}\n{checksum}-----END {label}-----"
 
 
 def token(header: object, signature_bytes: int) -> str:
@@ -43,6 +43,9 @@ def confirmed(text: str) -> list[tuple[str, str]]:
 
 VERSION, ALGORITHM = der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70"))
 SSH_HEADER = b"openssh-key-v1\0" + ssh_fields(b"none", b"none", b"") + (1).to_bytes(4)
+OPENPGP_BODY = b"\4" + noise(4) + b"\x1b" + noise(65)
+# A user id and two signatures, with sizes of one, two and five bytes.
+OPENPGP_REST = b"\xcd\6nobody" + b"\xc2\xc0\x08" + noise(200) + b"\xc2\xff" + (70).to_bytes(4) + noise(70)
 KEYS = {
     "rsa_key": der(0x30, VERSION, *(der(2, noise(129)) for _ in range(8))),
     "dsa_key": der(0x30, VERSION, *(der(2, noise(65)) for _ in range(5))),
@@ -50,7 +53,10 @@ KEYS = {
     "pkcs8_key": der(0x30, VERSION, ALGORITHM, der(4, der(4, noise(32)))),
     "encrypted_key": der(0x30, der(0x30, der(6, noise(9)), der(0x30, der(4, noise(8)))), der(4, noise(64))),
     "openssh_key": SSH_HEADER + ssh_fields(noise(51), noise(96)),
+    "openpgp_key": b"\x95" + len(OPENPGP_BODY).to_bytes(2) + OPENPGP_BODY + OPENPGP_REST,
 }
+PUBLIC_KEY = der(0x30, ALGORITHM, der(3, noise(65)))
+HEADERS = "Version: 2\nComment: see https://example.com/a-b\n\n"
 SPELLINGS = {
     "base64": lambda key: base64.b64encode(key).decode(),
     "url-safe": lambda key: base64.urlsafe_b64encode(key).decode().rstrip("="),
@@ -59,6 +65,10 @@ SPELLINGS = {
     "indented": lambda key: armoured(key).replace("\n", "\r\n    "),
     "in JSON": lambda key: armoured(key).replace("\n", "\\n").replace("/", "\\/"),
     "encoded file": lambda key: base64.b64encode(armoured(key).encode()).decode(),
+    "encoded bundle": lambda key: base64.b64encode(f"{armoured(PUBLIC_KEY)}\n{armoured(key)}".encode()).decode(),
+    "encoded JSON": lambda key: base64.b64encode(json.dumps({"key": armoured(key)}).encode()).decode(),
+    "with headers": lambda key: armoured(key, "PGP PRIVATE KEY BLOCK", HEADERS, "=Ab+9\n"),
+    "with headers in JSON": lambda key: armoured(key, headers=HEADERS).replace("\n", "\\n").replace("/", "\\/"),
 }
 
 
@@ -72,10 +82,25 @@ def test_a_key_is_reported_once_and_only_when_its_lengths_add_up(kind, spelling)
 
 
 def test_public_keys_and_broken_inner_lengths_are_no_secrets():
-    assert confirmed(armoured(der(0x30, ALGORITHM, der(3, noise(65))), "PUBLIC KEY")) == []
+    assert confirmed(armoured(PUBLIC_KEY, "PUBLIC KEY")) == []
+    assert confirmed(armoured(b"\x99" + KEYS["openpgp_key"][1:], "PGP PUBLIC KEY BLOCK")) == []
     assert confirmed(armoured(der(0x30, VERSION, der(0x30, b"\x06\x09abc"), der(4, noise(40))))) == []
 
 
+def test_a_key_that_is_encrypted_whole_must_fill_the_blocks_of_its_cipher():
+    headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{noise(16).hex().upper()}\n\n"
+    whole = armoured(noise(160), "RSA PRIVATE KEY", headers)
+    assert confirmed(whole) == [("encrypted_key", whole)]
+    assert confirmed(armoured(noise(152), "RSA PRIVATE KEY", headers)) == []
+    assert confirmed(armoured(noise(160), "MESSAGE", headers)) == []
+
+
+@pytest.mark.parametrize("piece", ["\\", "\nA: b", "-----BEGIN A----- B: ", " "])
+def test_a_key_is_found_after_a_long_stretch_of_broken_armour(piece):
+    key = armoured(KEYS["ec_key"])
+    assert confirmed(f"-----BEGIN A-----{piece * 300_000}-----END A----- {key}") == [("ec_key", key)]
+
+
 def test_a_token_needs_a_header_that_explains_its_signature():
     for good in token({"alg": "HS256", "typ": "JWT"}, 32), token({"kid": "k", "alg": "RS256"}, 256):
         assert confirmed(f"see.also.{good}.") == [("signed_token", good)]
