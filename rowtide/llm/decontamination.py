@@ -1,8 +1,8 @@
 """Finding the passages of a corpus that repeat the questions or answers of a benchmark.
 
 All word windows of the benchmark go into one Aho-Corasick automaton. A task normalises each text,
-walks it through the automaton once, and maps what matched back to characters of the original. The
-corpus is never shuffled.
+walks it through the automaton once, and maps what matched back to characters of the original. That
+takes no shuffle.
 """
 
 import re
@@ -19,6 +19,7 @@ from rowtide.functions.columns import spare_name
 from rowtide.llm.arrays import text_slices
 from rowtide.llm.columns import whole_text, with_fields
 from rowtide.operators.running_totals import with_totals_before
+from rowtide.operators.stacking import stack
 from rowtide.storage import stage
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. Only A to Z are lower-cased.
@@ -51,25 +52,31 @@ def find_contamination(
     A null or empty text has no words, on either side. An item without an id hits but is not listed.
 
     Only a benchmark whose automaton has at most ``max_states`` states, of about 60 bytes each, is
-    broadcast whole. A larger one is cut into parts of that size, with a pass for each and the same result.
+    broadcast whole. A larger one is cut into parts of that size, with the same result. Each part reads the
+    texts once more and writes down only its hits, which one join brings back to the documents.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = F.explode(F.array(*map(whole_text, item_texts)))
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), texts.alias("text"))
-    overlap = spare_name("overlap")
-    docs = docs.withColumn(overlap, F.lit(None).cast(_OVERLAP))
-    for number, part in enumerate(_bounded_parts(items, window, max_states)):
-        docs = stage(docs) if number else docs
-        docs = docs.withColumn(overlap, _scan(part, window, whole_text(text), F.col(overlap)))
+    overlap, digest, whole = spare_name("overlap"), spare_name("digest"), whole_text(text)
+    *earlier_parts, last_part = _bounded_parts(items, window, max_states)
+    if earlier_parts:
+        hits = _hits_by_text(docs, whole, earlier_parts, window).toDF(digest, overlap)
+        docs = docs.withColumn(digest, _digest(whole)).join(hits, digest, "left").drop(digest)
+    else:
+        docs = docs.withColumn(overlap, _no_overlap())
+    docs = docs.withColumn(overlap, _scan(last_part, window, whole, F.col(overlap)))
     n_hit = F.col("n_hit")
     contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
     return with_fields(docs, F.col(overlap)).drop(overlap).withColumn("contaminated", contaminated)
 
 
 def _bounded_parts(items: DataFrame, window: int, max_states: int) -> Iterator[DataFrame]:
-    """A byte of an item lies in at most ``window`` windows, which bounds the states that the item adds."""
-    states = (F.octet_length("text").cast("long") + 2) * window + F.coalesce(F.octet_length("id"), F.lit(0))
+    """A byte of an item adds at most one state for each window that it lies in."""
+    n_windows = F.greatest(F.regexp_count("text", F.lit(_WORD.pattern)) - window + 1, F.lit(1))
+    states_per_byte, id_bytes = F.least(n_windows, F.lit(window)), F.coalesce(F.octet_length("id"), F.lit(0))
+    states = (F.octet_length("text").cast("long") + 2) * states_per_byte + id_bytes
     total = items.select(F.sum(states)).first()[0] or 0
     if total <= max_states:
         yield items
@@ -81,6 +88,27 @@ def _bounded_parts(items: DataFrame, window: int, max_states: int) -> Iterator[D
             yield part
 
 
+def _hits_by_text(docs: DataFrame, text: Column, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """The digest of each distinct text that these parts hit, and a struct of what all of them found in it."""
+    fields = ("item_ids", "passages")
+
+    def hits_of(part: DataFrame) -> DataFrame:
+        scanned = docs.select(text.alias("text"), _scan(part, window, text, _no_overlap()).alias("found"))
+        hits = scanned.select(_digest(F.col("text")).alias("digest"), "found.*").where(F.col("n_hit") > 0)
+        return stage(hits.select("digest", *fields).distinct())
+
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in fields))
+    return stage(stack(map(hits_of, parts)).groupBy("digest").agg(gathered.alias("found")))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _no_overlap() -> Column:
+    return F.lit(None).cast(_OVERLAP)
+
+
 def _scan(items: DataFrame, window: int, text: Column, found_earlier: Column) -> Column:
     shared = items.sparkSession.sparkContext.broadcast([tuple(item) for item in items.collect()])
     result_type = to_arrow_type(DataType.fromDDL(_OVERLAP))

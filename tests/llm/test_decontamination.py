@@ -5,7 +5,7 @@ import pytest
 
 from rowtide.llm.decontamination import find_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from tests.support.spark import frame
+from tests.support.spark import bag, frame, rows_of
 
 ITEMS = "item_id long, text string"
 
@@ -26,7 +26,7 @@ def window_by_window(text: str | None, items: list[tuple], window: int) -> tuple
     return len(words), len(hit), sorted(map(str, found - {None})), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("max_states", [10**6, 700])
+@pytest.mark.parametrize("max_states", [10**6, 700, 200])
 def test_hits_match_a_plain_search_in_one_pass_or_several(spark, max_states):
     rng = random.Random(4)
     items = [(number, prose(rng, rng.randint(3, 9), 4)) for number in range(12)]
@@ -37,6 +37,21 @@ def test_hits_match_a_plain_search_in_one_pass_or_several(spark, max_states):
     assert [(row.n_words, row.n_hit, row.item_ids, row.contaminated) for row in by_id(found)] == expected
 
 
+def test_a_benchmark_in_parts_writes_no_copy_of_the_corpus(spark, as_if_large):
+    items = frame(spark, ITEMS, [(1, "red fox"), (2, "fox den"), (3, "blue jay")])
+    rows = [*[(1, "A red fox den", "own")] * 3, (1, "blue jay, red fox", "own"), (None, None, "own")]
+    found = find_contamination(frame(spark, "doc_id long, text string, digest string", rows), items, max_states=10)
+    expected = [*[(3, "1,2", 1, "own")] * 3, (4, "1,3", 1, "own"), (0, "", 0, "own")]
+    assert rows_of(found, "n_hit", "array_join(item_ids, ',')", "size(passages)", "digest") == bag(*expected)
+    assert found.columns[:3] == ["doc_id", "text", "digest"]
+    assert found.inputFiles() and "text" not in spark.read.parquet(*found.inputFiles()).columns
+
+
+def test_short_answers_count_as_one_window_towards_the_bound(spark):
+    items = frame(spark, ITEMS, [(number, f"answer {number}") for number in range(50)])
+    assert not find_contamination(documents(spark, ["answer 7"]), items, max_states=1000).inputFiles()
+
+
 def test_passages_point_into_the_original_text(spark):
     items = frame(spark, "item_id string, question string, answer string", [("q1", "What is 2 + 2?", "It is four.")])
     text = "🙂é " * 50_000 + "WHAT  is\n2+2 ... somewhat is 2 2; it -- is FOUR! it is fourteen"
