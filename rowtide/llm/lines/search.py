@@ -35,13 +35,15 @@ class SearchPlan:
     """How the work is cut up. No setting changes the result.
 
     Tokens are counted in ``2 ** slot_bits`` slots; give a larger corpus more. A task searches about
-    ``bucket_postings`` postings at a time. The first pass salts a list into parts of at most
+    ``bucket_postings`` postings at a time. Beyond ``most_tasks`` such buckets, tasks take several in turn,
+    since a shuffle bears only so many partitions. The first pass salts a list into parts of at most
     ``2 ** salt_from_bits`` postings, and compares each with ``reach`` neighbours. Later passes match
     tiles of up to ``tile_side`` by ``tile_side`` postings.
     """
 
     slot_bits: int = 22
     bucket_postings: int = 250_000
+    most_tasks: int = 1 << 16
     salt_from_bits: int = 16
     reach: int = 256
     tile_side: int = 1024
@@ -99,7 +101,7 @@ def _first_pass(lines: DataFrame, levels: Broadcast, jaccard: Jaccard, plan: Sea
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in (POSTING | {"tile": "int"}).items())
     dealt = lines.mapInArrow(deal, f"bucket int, {arrays}")
-    return _search_buckets(dealt, n_buckets, search)
+    return _search_buckets(dealt, min(n_buckets, plan.most_tasks), search)
 
 
 def _complete_pass(
@@ -131,7 +133,7 @@ def _complete_pass(
         return tiled.search(None if best is None else -(-best // tiled["entry_parts"]))
 
     dealt = probes.unionByName(entries).withColumn("bucket", F.pmod(F.hash("token", "tile"), F.lit(n_buckets)))
-    return _search_buckets(dealt, n_buckets, search).where(F.size("candidates") > 0)
+    return _search_buckets(dealt, min(n_buckets, plan.most_tasks), search).where(F.size("candidates") > 0)
 
 
 def _verify(searched: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -156,9 +158,9 @@ def _verify(searched: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFram
     return by_line.where(F.col("is_matched") | F.col("has_more")).drop("has_more")
 
 
-def _search_buckets(dealt: DataFrame, n_buckets: int, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Every bucket is a task of its own, so a task's input stays the same however large the corpus."""
-    return dealt.repartitionById(n_buckets, "bucket").groupBy("bucket").applyInArrow(search, SEARCHED)
+def _search_buckets(dealt: DataFrame, n_tasks: int, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """The buckets go to the tasks in turn. A task holds one at a time, however large the corpus."""
+    return dealt.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(search, SEARCHED)
 
 
 def _bucket_count(rows: DataFrame, n_postings: int | None, plan: SearchPlan) -> int:

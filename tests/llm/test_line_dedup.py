@@ -12,9 +12,9 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 from tests.llm.plain import pair_by_pair
 from tests.support.spark import bag, frame, rows_of
 
-# Makes a few hundred lines take the paths of a huge corpus: shared slots, salts, tiles and all passes.
+# Makes a few hundred lines take the paths of a huge corpus: shared slots and tasks, salts, tiles and all passes.
 CRAMPED = SearchPlan(
-    slot_bits=8, bucket_postings=500, salt_from_bits=6, reach=2, tile_side=16, second_pass_candidates=1
+    slot_bits=8, bucket_postings=500, most_tasks=5, salt_from_bits=6, reach=2, tile_side=16, second_pass_candidates=1
 )
 ALIKE_TO_THE_LAST_BYTES = st.text("aA\0 \n", max_size=9).map(lambda end: f"{'x' * 7}{end} {'x' * 31}{end}")
 
