@@ -41,6 +41,7 @@ DEFAULT_RULES = (
     Rule("too_short", lambda text: text.n_words < MIN_WORDS),
     Rule("repeated_passages", lambda text: 100 * text.n_repeat_words > MAX_REPEAT_PERCENT * text.n_words),
     Rule("repeated_lines", lambda text: text.dup_line_share > 0.3),
+    Rule("stuttering", lambda text: 100 * text.n_doubled_words > MAX_REPEAT_PERCENT * text.n_words),
     Rule("many_symbols", lambda text: 10 * text.n_symbols > text.n_words),
     Rule("odd_word_length", lambda text: not 2 * text.n_words <= text.word_chars <= 15 * text.n_words),
     Rule("mostly_capitals", lambda text: text.count_of(_CAPITALS) > text.count_of(_SMALL_LETTERS)),

@@ -51,6 +51,7 @@ measures AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n_covered, 0) AS n_repeat_words,
+           len([place FOR place IN range(1, len(words)) IF words[place] = words[place + 1]]) AS n_doubled,
            strlen(array_to_string(lines, '')) AS line_bytes,
            strlen(array_to_string(list_distinct(lines), '')) AS distinct_line_bytes,
            len(regexp_extract_all(whole, '[A-Z]')) AS n_capitals, len(regexp_extract_all(whole, '[a-z]')) AS n_small,
@@ -61,7 +62,7 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
        NOT (base_failed OR 10 * (line_bytes - distinct_line_bytes) > 3 * line_bytes OR 10 * n_symbols > n_words
             OR word_chars NOT BETWEEN 2 * n_words AND 15 * n_words OR n_capitals > n_small
-            OR 2 * n_not_letters > word_chars) AS kept
+            OR 2 * n_not_letters > word_chars OR 100 * n_doubled > 30 * n_words) AS kept
 FROM measures
 """
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import cached_property
+from operator import eq
 
 REPEAT_WINDOW = 8
 
@@ -59,6 +60,11 @@ class TextMeasures:
                 total, counted_to = total + first + REPEAT_WINDOW - max(first, counted_to), first + REPEAT_WINDOW
         return total
 
+    @cached_property
+    def n_doubled_words(self) -> int:
+        """Words that equal the word before them."""
+        return sum(map(eq, self.words, self.words[1:]))
+
     def count_of(self, characters: bytes) -> int:
         """How often any of these ASCII characters occurs."""
         return len(self._utf8) - len(self._utf8.translate(None, characters))

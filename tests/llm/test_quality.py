@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import groupby
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,6 +24,7 @@ def test_measures_match_their_definitions(text):
     measures = TextMeasures(text)
     assert (measures.n_words, measures.word_chars) == (len(words), sum(map(len, words)))
     assert (measures.n_symbols, measures.n_repeat_words) == (len(re.findall("[#*$%&|<>]", text)), len(repeated))
+    assert measures.n_doubled_words == len(words) - len(list(groupby(words)))
     assert measures.n_dup_lines == sum(line in lines[:at] for at, line in enumerate(lines) if line.strip(" \t\v\f\r"))
 
 
@@ -34,6 +36,7 @@ def test_each_default_rule_catches_its_fault_and_prose_is_kept(spark):
         "too_short": prose(rng, 19),
         "repeated_passages": f"{line} {line} " * 3,
         "repeated_lines": "\n".join(f"{line}\n{prose(rng, 2)}" for _ in range(9)),
+        "stuttering": " ".join(word for word in prose(rng, 8).split() for _ in range(4)),
         "many_symbols": prose(rng, 50).replace(" ", " | ", 9),
         "odd_word_length": " ".join(prose(rng, 5).replace(" ", "") for _ in range(30)),
         "mostly_capitals": prose(rng, 50).upper(),
