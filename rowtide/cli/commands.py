@@ -25,7 +25,6 @@ from rowtide.sinks.log_stores import FILE_FORMATS
 from rowtide.sources.messages import FolderSource, KafkaSource, MessageSource
 from rowtide.storage import Location
 from rowtide.streaming.ingest import Ingest, IngestSettings
-from rowtide.streaming.progress import ProgressLog
 from rowtide.streaming.runner import Pace
 from rowtide.tables import Table, tables_from_json
 
@@ -46,9 +45,9 @@ def ingest(args: Namespace) -> None:
         pace=Pace(None if args.drain else args.trigger, args.batch_cap or None),
         outputs=args.outputs,
         merge_log_path=args.merge_log_path,
+        progress_path=args.progress_path,
     )
-    listener = ProgressLog(_folder(args, args.progress_path)).record if args.progress_path else None
-    job = Ingest(_session(args), _source(args), _tables(args), settings, listener)
+    job = Ingest(_session(args), _source(args), _tables(args), settings)
     if args.backfill:
         job.backfill()
     with _stop_on_signal() as stop:

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from rowtide import FolderSource, Ingest, IngestSettings, Location, Pace
 from rowtide.operators.running_totals import with_piece
+from rowtide.plans.ingestion import stream_progress_report
+from rowtide.plans.shop import ORDERS
 from rowtide.sinks.state import StateTable
 from rowtide.streaming.control_totals import table_totals
 from tests.support.messages import NOON_MS, NOTES, deliver, envelope, note, on_topic
@@ -94,3 +96,16 @@ def test_pieces_are_exact_among_nulls_and_copies(spark, size):
     rows = frame(spark, "place bigint", [(place,) for place in reversed(places)])
     expected = Counter((place, rank // size) for rank, place in enumerate(places))
     assert rows_of(with_piece(rows, rows, size, "piece")) == expected
+
+
+def test_progress_is_reported_for_each_piece_without_jobs_for_each(spark, tmp_path):
+    def report(cap):
+        return stream_progress_report(spark, str(tmp_path), str(tmp_path / f"work{cap}"), Pace(None, cap))
+
+    deliver(tmp_path / "cdc_messages.parquet", on_topic(ORDERS, [note("c", 1, key) for key in range(24)]))
+    assert jobs_of(spark, lambda: report(2)) < jobs_of(spark, lambda: report(12)) + 10
+    assert rows_of(report(2), "output", "piece", "rows_read", "end_offsets", "backlog_rows") == Counter(
+        (f"{sink}/orders", piece, 2, f'{{"0":{2 * piece + 1}}}', 22 - 2 * piece)
+        for sink in ("raw", "current", "dlq")
+        for piece in range(12)
+    )
