@@ -9,6 +9,7 @@ from tests.support.cached_batches import assert_cached_in_small_tasks
 from tests.support.duck import assert_matches
 
 CACHING_JOBS = [
+    "add_table_and_restart",
     "route_topics",
     "orders_current_state",
 ]
