@@ -10,6 +10,7 @@ from tests.support.duck import assert_matches
 
 CACHING_JOBS = [
     "add_table_and_restart",
+    "archive_daily_counts",
     "route_topics",
     "orders_current_state",
 ]
