@@ -12,6 +12,7 @@ CACHING_JOBS = [
     "add_table_and_restart",
     "archive_daily_counts",
     "dead_letter_stream",
+    "archive_stream",
     "route_topics",
     "orders_current_state",
 ]
