@@ -15,6 +15,7 @@ CACHING_JOBS = [
     "archive_stream",
     "route_topics",
     "stream_change_rates",
+    "stream_enrich_with_live_state",
     "orders_current_state",
 ]
 
