@@ -12,7 +12,7 @@ from rowtide.operators.skew import in_bounded_tasks
 from rowtide.operators.stacking import stack
 from rowtide.sinks.append_log import AppendLog
 from rowtide.sinks.batches import Batch
-from rowtide.sources.messages import MESSAGE_COLUMNS, MESSAGE_ORDER
+from rowtide.sources.messages import MESSAGE_COLUMNS
 from rowtide.storage import Location
 from rowtide.streaming.runner import fan_out
 from rowtide.tables import Table
@@ -28,8 +28,8 @@ class TopicRouter:
         self._tables = tables
 
     def write(self, messages: DataFrame, batch: Batch) -> None:
-        """Route and count one batch of raw messages."""
-        fan_out({"tables": self._route, "counts": self._count})(in_bounded_tasks(messages, MESSAGE_ORDER), batch)
+        """Route and count one batch of raw messages, unshuffled from their source."""
+        fan_out({"tables": self._route, "counts": self._count})(in_bounded_tasks(messages), batch)
 
     def report(self) -> DataFrame:
         """Per topic: its route, the messages that came, and those now in its table's folder."""

@@ -4,19 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.plans.shop import ORDERS
 from rowtide.storage import cached
-from rowtide.streaming import pieces, runner
+from rowtide.streaming import ingest, pieces, runner
+from tests.support.awkward_shop import AwkwardShop
 from tests.support.spark import configured
 
 _TINY_TASKS = {"spark.rowtide.batchTaskBytes": "4000"}
 _MOST_ROWS = 150
 
 
+def flooded_shop(folder: Path) -> Path:
+    """A made-up shop whose one file of messages repeats an order's message more often than a task may hold."""
+    shop = AwkwardShop().write(folder, files=1)
+    (file,) = pq.ParquetDataset(shop / "cdc_messages.parquet").files
+    messages = pq.read_table(file)
+    orders = messages.filter((pc.field("topic") == ORDERS.topic) & pc.field("value").is_valid())
+    copies = orders.sort_by("timestamp").take([0] * _MOST_ROWS)
+    pq.write_table(pa.concat_tables([messages, copies]), file)
+    return shop
+
+
 @contextmanager
 def assert_cached_in_small_tasks(spark: SparkSession) -> Iterator[None]:
     """Let a few kilobytes count as a full task, and check that the block's streams cache no larger ones."""
@@ -29,7 +46,7 @@ def assert_cached_in_small_tasks(spark: SparkSession) -> Iterator[None]:
             yield rows
 
     with configured(spark, _TINY_TASKS), pytest.MonkeyPatch.context() as patch:
-        for module in (pieces, runner):
+        for module in (ingest, pieces, runner):
             patch.setattr(module, "cached", measured)
         yield
     assert max(sizes) <= _MOST_ROWS, f"one task held {max(sizes)} rows"
