@@ -19,7 +19,7 @@ from rowtide.concurrency import concurrently, thread_pool
 from rowtide.operators.metrics import merge_counts
 from rowtide.operators.parsing import parse_messages
 from rowtide.operators.routing import for_own_table, topics_of
-from rowtide.operators.skew import estimated_bytes
+from rowtide.operators.skew import estimated_bytes, in_bounded_tasks
 from rowtide.sinks.batches import PIECE, Batch, BatchWriter, Commit
 from rowtide.sinks.catalog import DEFAULT_DATABASE
 from rowtide.sinks.dead_letters import DEAD_LETTERS, DeadLetterLog
@@ -168,7 +168,8 @@ class Ingest:
             backlog = present.where(self._start(reader).pin(present, reader.checkpoint).not_reached(topics))
             loader = replace(reader, writer=f"backfill-{reader.writer}")
             fits_cache = estimated_bytes(backlog) <= DEFAULT_INTAKE_BYTES
-            self._write(loader, self._events(reader, backlog), Batch(loader.writer), fits_cache)
+            messages = in_bounded_tasks(backlog, MESSAGE_ORDER) if fits_cache else backlog
+            self._write(loader, self._events(reader, messages), Batch(loader.writer), fits_cache)
         return self
 
     def _readers(self) -> list[Reader]:

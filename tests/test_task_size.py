@@ -2,11 +2,14 @@
 
 import pytest
 
+from rowtide import FolderSource, Ingest, IngestSettings, StartOffsets
 from rowtide.plans.index import all_jobs
 from rowtide.plans.sql import statements
 from tests.support.awkward_shop import AwkwardShop
-from tests.support.cached_batches import assert_cached_in_small_tasks
+from tests.support.cached_batches import assert_cached_in_small_tasks, flooded_shop
 from tests.support.duck import assert_matches
+from tests.support.messages import NOTES, deliver, note, on_topic
+from tests.support.spark import bag, rows_of
 
 CACHING_JOBS = [
     "add_table_and_restart",
@@ -20,6 +23,10 @@ CACHING_JOBS = [
     "snapshot_handover",
     "stream_customer_totals",
 ]
+FLOODED_JOBS = [
+    "route_topics",
+    "add_table_and_restart",
+]
 
 
 @pytest.mark.parametrize("name", CACHING_JOBS)
@@ -27,3 +34,18 @@ def test_one_large_file_is_cached_in_small_tasks(spark, tmp_path, name):
     shop = AwkwardShop().write(tmp_path, files=1)
     with assert_cached_in_small_tasks(spark):
         assert_matches(all_jobs()[name](spark, str(shop)), statements()[name], shop)
+
+
+@pytest.mark.parametrize("name", FLOODED_JOBS)
+def test_copies_of_one_message_are_cached_in_small_tasks(spark, tmp_path, name):
+    shop = flooded_shop(tmp_path)
+    with assert_cached_in_small_tasks(spark):
+        assert_matches(all_jobs()[name](spark, str(shop)), statements()[name], shop)
+
+
+def test_a_backfill_is_cached_in_small_tasks(spark, tmp_path):
+    deliver(tmp_path / "inbox", on_topic(NOTES, [note("c", lsn, lsn, str(lsn**20)) for lsn in range(1000)]))
+    settings = IngestSettings.under(str(tmp_path / "out"), database=None, starting_offsets=StartOffsets.parse("latest"))
+    with assert_cached_in_small_tasks(spark):
+        ingest = Ingest(spark, FolderSource(str(tmp_path / "inbox")), [NOTES], settings).backfill()
+    assert rows_of(ingest.archives[NOTES.name].read(), "offset") == bag(*((offset,) for offset in range(1000)))
