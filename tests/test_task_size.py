@@ -28,6 +28,7 @@ FLOODED_JOBS = [
     "add_table_and_restart",
     "archive_daily_counts",
     "dead_letter_stream",
+    "archive_stream",
     "stream_enrich_with_live_state",
 ]
 
